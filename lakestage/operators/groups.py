@@ -20,7 +20,7 @@ MAX_GROUP_ROWS_SETTING = "spark.lakestage.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 50_000
 
 # Oversized groups are picked out by a list of 8-byte hashes. Beyond this many, all are sliced.
-_MAX_LISTED_GROUPS = 10_000
+MAX_LISTED_GROUPS = 10_000
 
 
 @dataclass(frozen=True)
@@ -149,12 +149,12 @@ def per_group(
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
     group_hash = f"xxhash64({', '.join(keys)})"
     sizes = rows.groupBy(F.expr(group_hash).alias("hash")).count()
-    oversized = sizes.where(F.col("count") > limit).take(_MAX_LISTED_GROUPS + 1)
+    oversized = sizes.where(F.col("count") > limit).take(MAX_LISTED_GROUPS + 1)
 
     sliced = SlicedGroups(max(limit // 4, 1))
     if not oversized:
         return job(rows.repartition(*keys), WholeGroups())
-    if len(oversized) > _MAX_LISTED_GROUPS:
+    if len(oversized) > MAX_LISTED_GROUPS:
         return job(rows, sliced)
     is_oversized = F.expr(f"{group_hash} IN ({', '.join(f'{row.hash}L' for row in oversized)})")
     ordinary = job(rows.where(~is_oversized).repartition(*keys), WholeGroups())

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A batch of up to this many rows has its 8-byte row hashes broadcast.
-_MAX_BROADCAST_HASHES = 2_000_000
+MAX_BROADCAST_HASHES = 2_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -52,7 +52,7 @@ def possible_matches(held: DataFrame, batch: DataFrame, batch_rows: int) -> Data
     This spares a small load from shuffling a large table. If `batch_rows`, the size of the batch,
     is too high for a broadcast, `held` stays whole.
     """
-    if batch_rows > _MAX_BROADCAST_HASHES:
+    if batch_rows > MAX_BROADCAST_HASHES:
         return held
     row_hash = F.xxhash64(*batch.columns)
     hashes = F.broadcast(batch.select(row_hash.alias("_row_hash")))

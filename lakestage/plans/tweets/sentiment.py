@@ -16,15 +16,19 @@ SENTIMENTS = ("negative", "neutral", "positive")
 NEGATIONS = ("bukan", "enggak", "ga", "gak", "kurang", "nggak", "tak", "tidak")
 
 _LINE = ["source_file", "line_no"]
+_TOKEN = r"[@#]?[\p{L}\d_]++|\p{So}|\z"
 _HOLD_OUT_EVERY = 5
 _MAX_VOCABULARY = 1 << 18
 _MIN_TEXTS_PER_TOKEN = 3
 
 
 def _tokens(text: Column) -> Column:
-    """The different words and emoji of a text. A negated word is a token of its own."""
+    """The different words and emoji of a text. A negated word is a token of its own.
+
+    The end of the text counts as one too, so that no text is without tokens.
+    """
     negated = F.regexp_replace(lower_ascii(text), rf"\b(?:{'|'.join(NEGATIONS)})\s++", "not_")
-    return F.array_distinct(F.regexp_extract_all(negated, F.lit(r"[@#]?[\p{L}\d_]++|\p{So}"), 0))
+    return F.array_distinct(F.regexp_extract_all(negated, F.lit(_TOKEN), 0))
 
 
 def tokenized_lines(lines: DataFrame) -> DataFrame:
@@ -43,15 +47,13 @@ def predict(model: PipelineModel | None, tokenized: DataFrame) -> DataFrame:
     return model.transform(tokenized).select(*tokenized.columns, "predicted")
 
 
-def _fit(examples: DataFrame, classes: list[str]) -> PipelineModel | None:
+def _fit(examples: DataFrame, n_examples: int, classes: list[str]) -> PipelineModel:
     vectorizer = CountVectorizer(
         inputCol="tokens",
         outputCol="features",
         vocabSize=_MAX_VOCABULARY,
-        minDF=_MIN_TEXTS_PER_TOKEN,
+        minDF=min(_MIN_TEXTS_PER_TOKEN, n_examples),
     ).fit(examples)
-    if not vectorizer.vocabulary:
-        return None
     label = F.find_in_set("sentiment", F.lit(",".join(classes))) - 1
     classifier = NaiveBayes().fit(vectorizer.transform(examples).withColumn("label", label))
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)
@@ -66,9 +68,12 @@ def train(tokenized: DataFrame, labels: DataFrame) -> tuple[PipelineModel | None
     sentiment, held_out = F.col("sentiment"), F.col("held_out")
     examples, seen = cut_and_measure(
         lookup(labels.where(sentiment.isin(*SENTIMENTS)), tokenized, _LINE),
+        n_training=F.count_if(~held_out),
         classes=F.collect_set(F.when(~held_out, sentiment)),
     )
-    model = _fit(examples.where(~held_out), sorted(seen["classes"]))
+    model = None
+    if seen["n_training"]:
+        model = _fit(examples.where(~held_out), seen["n_training"], sorted(seen["classes"]))
     shares = [F.avg((sentiment == name).cast("double")) for name in SENTIMENTS]
     scores = predict(model, examples.where(held_out)).agg(
         F.count("*").alias("n_held_out"),

@@ -61,22 +61,23 @@ def _decodes(decoder: codecs.IncrementalDecoder, block: bytes) -> bool:
 def describe_file(stream: BinaryIO, is_csv: bool, piece_bytes: int) -> Record:
     """Read a file once for its length, checksum, UTF-8 validity and the starts of its pieces."""
     digest, decoder = hashlib.sha256(), codecs.getincrementaldecoder("utf-8")()
-    n_bytes, n_quotes, is_utf8, piece_starts = 0, 0, True, [0]
+    n_bytes, n_quotes, is_utf8, cuts = 0, 0, True, []
     while block := stream.read(piece_bytes):
         digest.update(block)
         is_utf8 = is_utf8 and _decodes(decoder, block)
         if n_bytes and (end := _first_record_end(block, n_quotes if is_csv else None)):
-            piece_starts.append(n_bytes + end)
+            cuts.append(n_bytes + end)
         n_quotes += block.count(b'"')
         n_bytes += len(block)
     is_utf8 = is_utf8 and _decodes(decoder, b"")
     stream.seek(0)
+    header = _read_csv_header(stream) if is_csv and is_utf8 else b""
     return {
         "n_bytes": n_bytes,
         "sha256": digest.hexdigest(),
         "is_utf8": is_utf8,
-        "csv_header": _read_csv_header(stream) if is_csv and is_utf8 else None,
-        "piece_starts": piece_starts,
+        "csv_header": header,
+        "piece_starts": [0, *(cut for cut in cuts if cut > len(header))],
     }
 
 

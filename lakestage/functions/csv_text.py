@@ -5,6 +5,9 @@ fields it had. The loaders need whole files, and they need to see short and long
 All quantifiers are possessive, so matching is linear and needs no stack however long a field is.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,13 +34,13 @@ def split_fields(record: Column) -> Column:
     )
 
 
-def write_field(value: Column) -> Column:
-    """A value as a CSV field: null is empty, edge spaces stay, quotes come only where needed."""
-    text = value.cast("string")
+def write_field(text: Column) -> Column:
+    """A text as a CSV field: null is empty, edge spaces stay, quotes come only where needed."""
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
+    needs_quotes = reduce(or_, map(text.contains, '",\r\n'))
+    return F.when(needs_quotes, quoted).otherwise(F.coalesce(text, F.lit("")))
 
 
 def write_record(*names: str) -> Column:
-    """The named columns as one CSV record, without a line end."""
+    """The named text columns as one CSV record, without a line end."""
     return F.concat_ws(",", *(write_field(F.col(name)) for name in names))

@@ -2,10 +2,9 @@
 
 import string
 
-from lakestage.functions.text import WHITE_SPACE
 from lakestage.functions.values import MISSING_TOKENS
 
-_SPACE = "[" + "".join(rf"\x{{{ord(character):x}}}" for character in WHITE_SPACE) + "]"
+_SPACE = r"[\t-\r\x1c- \x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _MISSING = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
 
 
@@ -68,4 +67,4 @@ def day_first_time(text: str) -> str:
 
 def after_load(table: str, batch: str) -> str:
     """A staging table with one copy of each row of the query `batch` that it lacks."""
-    return f"FROM {table} UNION ALL (({batch}) EXCEPT FROM {table})"
+    return f"SELECT * FROM {table} UNION ALL (({batch}) EXCEPT FROM {table})"

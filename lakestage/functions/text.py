@@ -5,19 +5,24 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Contents of regex character classes. Java tests listed characters with a single table lookup but
+# ranges one after another, so listing them makes sanitising a text several times faster.
+ALPHANUMERIC = string.ascii_letters + string.digits
 # Unicode White_Space, plus the separators U+001C to U+001F. Spark's `trim` knows only U+0020.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+WHITE_SPACE = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}"
 
 MAX_FILE_NAME_BYTES = 255
 
 
 def strip(text: Column | str) -> Column:
     """Remove white space from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, f"(?s)[^{WHITE_SPACE}](?:.*[^{WHITE_SPACE}])?", 0)
+
+
+def matches(text: Column | str, pattern: str, padded: bool = False) -> Column:
+    """Whether all of `text` matches `pattern`; if `padded`, apart from white space around it."""
+    edge = f"[{WHITE_SPACE}]*+" if padded else ""
+    return F.rlike(text, F.lit(rf"\A{edge}(?:{pattern}){edge}\z"))
 
 
 def lower_ascii(text: Column | str) -> Column:
@@ -42,12 +47,12 @@ def strip_thousands(text: Column | str) -> Column:
 
 def sanitize_username(text: Column | str) -> Column:
     """Turn each code point that cannot be part of a handle into one space."""
-    return F.regexp_replace(text, "[^a-zA-Z0-9_]", " ")
+    return F.regexp_replace(text, f"[^{ALPHANUMERIC}_ ]", " ")
 
 
 def sanitize_message(text: Column | str) -> Column:
     """Turn each code point other than an ASCII letter or digit into one space."""
-    return F.regexp_replace(text, "[^a-zA-Z0-9]", " ")
+    return F.regexp_replace(text, f"[^{ALPHANUMERIC} ]", " ")
 
 
 def extract_date(stamp: Column | str) -> Column:
@@ -57,7 +62,8 @@ def extract_date(stamp: Column | str) -> Column:
 
 def name_key(name: Column | str) -> Column:
     """A name without spacing, punctuation or case; null if nothing remains."""
-    return F.regexp_substr(lower_ascii(F.regexp_replace(name, "[^A-Za-z0-9]+", "")), F.lit(".+"))
+    key = lower_ascii(F.regexp_replace(name, f"[^{ALPHANUMERIC}]+", ""))
+    return F.when(F.rlike(name, F.lit(f"[{ALPHANUMERIC}]")), key)
 
 
 def file_name(name: Column | str, max_bytes: int = MAX_FILE_NAME_BYTES) -> Column:

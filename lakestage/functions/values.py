@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakestage.functions.text import WHITE_SPACE, strip
+from lakestage.functions.text import WHITE_SPACE, matches, strip
+from lakestage.schemas import DATE, DOUBLE, LONG, TIME
 
 # What spreadsheets, databases and data frames write in place of a missing value.
 MISSING_TOKENS = (
@@ -33,16 +34,17 @@ MISSING_TOKENS = (
     "null",
 )
 
-_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_WHOLE_PART = r"\A[+-]?\d++(?=(?:\.0*+)?\z)"
+_PLAIN_NUMBER = r"-?\d{1,30}+(?:\.\d++)?"
+_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_WHOLE_NUMBER = r"[+-]?\d++(?:\.0*+)?"
 _YEAR = r"(?!0000)\d{4}"
 _DATE = rf"{_YEAR}-\d\d-\d\d"
 _TIME = rf"{_DATE} \d\d:\d\d:\d\d"
-_DAY_FIRST_TIME = rf"\A(\d\d?)-(\d\d?)-({_YEAR})[{WHITE_SPACE}]++(\d\d?):(\d\d?)\z"
+_FIXED_WIDTH_TIME = rf"\d\d-\d\d-{_YEAR} \d\d:\d\d"
+_DAY_FIRST_TIME = rf"(\d\d?)-(\d\d?)-({_YEAR})[{WHITE_SPACE}]++(\d\d?):(\d\d?)"
 
-
-def _matched(text: Column | str, pattern: str) -> Column:
-    return F.regexp_substr(text, F.lit(pattern))
+# Position and length of `yyyy`, `-MM-`, `dd` and ` HH:mm` in a day-first time of fixed width.
+_YEAR_FIRST_SPANS = ((7, 4), (3, 4), (1, 2), (11, 6))
 
 
 def present(text: Column) -> Column:
@@ -57,28 +59,32 @@ def is_finite(value: Column | str) -> Column:
 
 def number(text: Column | str) -> Column:
     """A finite decimal number with an optional exponent, as a double."""
-    value = _matched(strip(text), _NUMBER).try_cast(T.DoubleType())
-    return F.when(is_finite(value), value)
+    # Nearly all numbers are plain, and those need neither stripping nor a range check.
+    is_number = matches(text, _NUMBER, padded=True) & is_finite(strip(text).try_cast(DOUBLE))
+    digits = F.when(matches(text, _PLAIN_NUMBER), F.trim(text)).when(is_number, strip(text))
+    return digits.cast(DOUBLE)
 
 
-def whole_number(text: Column | str, data_type: T.IntegralType = T.LongType()) -> Column:
+def whole_number(text: Column | str, data_type: T.IntegralType = LONG) -> Column:
     """An integer that fits `data_type`. `2007.0` counts, as exports of sparse columns write it."""
-    return _matched(strip(text), _WHOLE_PART).try_cast(data_type)
+    digits = F.substring_index(strip(text), ".", 1)
+    return F.when(matches(text, _WHOLE_NUMBER, padded=True), digits).try_cast(data_type)
 
 
-def iso_date(text: Column | str) -> Column:
+def iso_date(text: Column) -> Column:
     """A real date written exactly `yyyy-MM-dd`."""
-    return _matched(text, rf"\A{_DATE}\z").try_cast(T.DateType())
+    return F.when(matches(text, _DATE), text).try_cast(DATE)
 
 
-def iso_time(text: Column | str) -> Column:
+def iso_time(text: Column) -> Column:
     """A real time written exactly `yyyy-MM-dd HH:mm:ss`."""
-    return _matched(text, rf"\A{_TIME}\z").try_cast(T.TimestampNTZType())
+    return F.when(matches(text, _TIME), text).try_cast(TIME)
 
 
-def bracketed_time(text: Column | str) -> Column:
+def bracketed_time(text: Column) -> Column:
     """A real time written `[yyyy-MM-dd HH:mm:ss]`, with any white space around it."""
-    return _matched(strip(text), rf"(?<=\A\[){_TIME}(?=\]\z)").try_cast(T.TimestampNTZType())
+    inside = F.substring_index(F.substring_index(text, "[", -1), "]", 1)
+    return F.when(matches(text, rf"\[{_TIME}\]", padded=True), inside).try_cast(TIME)
 
 
 def day_first_time(text: Column | str) -> Column:
@@ -86,9 +92,13 @@ def day_first_time(text: Column | str) -> Column:
 
     It never passes through a time zone, so daylight saving cannot shift it.
     """
-    year_first = F.regexp_replace(text, _DAY_FIRST_TIME, "$3-$2-$1 $4:$5")
-    well_formed = F.rlike(text, F.lit(_DAY_FIRST_TIME))
-    return F.when(well_formed, year_first).try_cast(T.TimestampNTZType())
+    by_position = F.concat(*(F.substring(text, *span) for span in _YEAR_FIRST_SPANS))
+    by_pattern = F.regexp_replace(text, _DAY_FIRST_TIME, "$3-$2-$1 $4:$5")
+    return (
+        F.when(matches(text, _FIXED_WIDTH_TIME), by_position)
+        .when(matches(text, _DAY_FIRST_TIME), by_pattern)
+        .try_cast(TIME)
+    )
 
 
 def parse(text: Column, data_type: T.DataType) -> Column:

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestage.operators.joins import lookup
-from lakestage.workspace import Snapshot
+from lakestage.workspace import Snapshot, cut_lineage
 
-_RANK_STEPS_PER_PASS = 6
+_RANK_STEPS_PER_PASS = 9
 
 
 def _relabelled(edges: DataFrame, leaders: DataFrame, end: str) -> DataFrame:
@@ -40,14 +40,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.min("first")["node"].alias("component"))
         )
-        levels.append(Snapshot.of(leaders).rows)
+        levels.append(cut_lineage(leaders))
         contracted = (
             _relabelled(_relabelled(edges, levels[-1], "src"), levels[-1], "dst")
             .where(F.col("src") != F.col("dst"))
             .select(F.array_min(ends).alias("src"), F.array_max(ends).alias("dst"))
             .distinct()
         )
-        remaining = remaining.followed_by(contracted) if remaining else Snapshot.of(contracted)
+        remaining = Snapshot.of(contracted, replacing=remaining)
         if not remaining.metrics["n_rows"]:
             break
         edges = remaining.rows
@@ -55,7 +55,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     members = levels.pop()
     for leaders in reversed(levels):
         members = _relabelled(leaders, members, "component")
-    return Snapshot.of(members).rows
+    return cut_lineage(members)
 
 
 def _best_per_pair(chains: DataFrame) -> DataFrame:
@@ -97,21 +97,26 @@ def strongest_chains(edges: DataFrame) -> DataFrame:
         )
         length *= 2
         merged = _best_per_pair(known.rows.unionByName(extended))
-        known = known.followed_by(merged, n_longest=F.count_if(is_longest(length)))
+        known = Snapshot.of(merged, replacing=known, n_longest=F.count_if(is_longest(length)))
     return known.rows.drop("links")
 
 
-def _passed_on(links: DataFrame, received: DataFrame | None) -> DataFrame:
-    """What each node receives when all pass on their base score of 1 plus what they `received`."""
-    amount = F.col("share")
-    if received is not None:
-        links = lookup(links, received.withColumnRenamed("node", "src"), ["src"], "left")
-        amount *= 1 + F.coalesce("received", F.lit(0.0))
-    return links.groupBy(F.col("dst").alias("node")).agg(F.sum(amount).alias("received"))
+def _passed_on(links: DataFrame, state: DataFrame | None) -> DataFrame:
+    """One step, in which each node passes on a base score of 1 plus what it has `received`.
+
+    `gain` is how much more a node receives than in the step before.
+    """
+    received = gain = F.col("share")
+    if state is not None:
+        links = lookup(links, state.withColumnRenamed("node", "src"), ["src"], "left")
+        received, gain = F.expr("share * (1 + coalesce(received, 0))"), F.expr("share * gain")
+    return links.groupBy(F.col("dst").alias("node")).agg(
+        F.sum(received).alias("received"), F.sum(gain).alias("gain")
+    )
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """`nodes`, one row per `node`, with the PageRank `score` over edges that have a `weight`.
 
@@ -127,21 +132,18 @@ def page_rank(
     links = Snapshot.of(weighted.select("src", "dst", share, "is_relayed"))
     relayed = links.rows.where("is_relayed")
 
-    # Each step adds at most `damping` times what the step before it added.
-    decay = damping**_RANK_STEPS_PER_PASS
-    n_nodes, state, total, error = nodes.count(), None, 0.0, float("inf")
-    while error > tolerance * (n_nodes + total):
-        received = state and state.rows
+    n_nodes, snapshot, error = nodes.count(), None, float("inf")
+    while error > tolerance * n_nodes:
+        state = snapshot and snapshot.rows
         for _ in range(_RANK_STEPS_PER_PASS):
-            received = _passed_on(relayed, received)
-        write = state.followed_by if state else Snapshot.of
-        state = write(received, total=F.coalesce(F.sum("received"), F.lit(0.0)))
-        gain, total = state.metrics["total"] - total, state.metrics["total"]
-        error = 2 * gain * decay / (1 - decay)
-
-    scored = nodes.join(_passed_on(links.rows, state.rows), "node", "left").select(
-        *nodes.columns, (1 + F.coalesce("received", F.lit(0.0))).alias("score")
+            state = _passed_on(relayed, state)
+        snapshot = Snapshot.of(state, replacing=snapshot, gain=F.sum("gain"))
+        # Each step gains at most `damping` times the last one's; rescaling can double the error.
+        error = 2 * (snapshot.metrics["gain"] or 0) * damping / (1 - damping)
+
+    scored = nodes.join(_passed_on(links.rows, snapshot.rows), "node", "left").select(
+        *nodes.columns, F.expr("1 + coalesce(received, 0)").alias("score")
     )
-    final = state.followed_by(scored, total=F.sum("score"))
+    final = Snapshot.of(scored, replacing=snapshot, total=F.sum("score"))
     links.folder.discard()
     return final.rows.withColumn("score", F.col("score") / final.metrics["total"])

@@ -6,11 +6,12 @@ worked on side by side, and only one row per slice passes between them. A job is
 against `Groups`, and gives the same rows either way.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakestage.operators.joins import lookup
@@ -18,6 +19,7 @@ from lakestage.workspace import cut_lineage
 
 MAX_GROUP_ROWS_SETTING = "spark.lakestage.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 50_000
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 2_000, 2_000_000
 
 # Oversized groups are picked out by a list of 8-byte hashes. Beyond this many, all are sliced.
 MAX_LISTED_GROUPS = 10_000
@@ -139,6 +141,12 @@ class SlicedGroups:
         return lookup(rows, rows.groupBy(*keys).agg(*named), keys)
 
 
+def _task_count(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to use every core and to keep each sort in memory, but no nearly empty ones."""
+    even_share = n_rows / spark.sparkContext.defaultParallelism
+    return max(math.ceil(n_rows / min(max(even_share, _MIN_TASK_ROWS), _MAX_TASK_ROWS)), 1)
+
+
 def per_group(
     rows: DataFrame, keys: Sequence[str], job: Callable[[DataFrame, Groups], DataFrame]
 ) -> DataFrame:
@@ -146,16 +154,23 @@ def per_group(
 
     This counts the groups at once, in a pass that reads only the keys and filters of `rows`.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
+    sliced = SlicedGroups(max(limit // 4, 1))
+
     group_hash = f"xxhash64({', '.join(keys)})"
     sizes = rows.groupBy(F.expr(group_hash).alias("hash")).count()
-    oversized = sizes.where(F.col("count") > limit).take(MAX_LISTED_GROUPS + 1)
-
-    sliced = SlicedGroups(max(limit // 4, 1))
-    if not oversized:
-        return job(rows.repartition(*keys), WholeGroups())
+    hash_if_oversized = F.when(F.col("count") > limit, F.col("hash"))
+    oversized = dict(sizes.groupBy(hash_if_oversized).sum("count").take(MAX_LISTED_GROUPS + 2))
+    n_ordinary_rows = oversized.pop(None, 0)
     if len(oversized) > MAX_LISTED_GROUPS:
         return job(rows, sliced)
-    is_oversized = F.expr(f"{group_hash} IN ({', '.join(f'{row.hash}L' for row in oversized)})")
-    ordinary = job(rows.where(~is_oversized).repartition(*keys), WholeGroups())
+
+    def in_whole_groups(ordinary: DataFrame) -> DataFrame:
+        return job(ordinary.repartition(_task_count(spark, n_ordinary_rows), *keys), WholeGroups())
+
+    if not oversized:
+        return in_whole_groups(rows)
+    is_oversized = F.expr(f"{group_hash} IN ({', '.join(f'{value}L' for value in oversized)})")
+    ordinary = in_whole_groups(rows.where(~is_oversized))
     return ordinary.unionByName(job(rows.where(is_oversized), sliced))

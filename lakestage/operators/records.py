@@ -17,6 +17,17 @@ def by_position(values: str, names: Sequence[str]) -> list[Column]:
     return [F.get(values, position).alias(name) for position, name in enumerate(names)]
 
 
+def computed_once(rows: DataFrame, **values: Column) -> DataFrame:
+    """Set columns that are costly to compute and that later filters test.
+
+    Spark pushes a filter through a projection by repeating the projected expression in it, which
+    would parse each value twice. It pushes none through a generator, even one of a single row.
+    """
+    others = [name for name in rows.columns if name not in values]
+    row = F.struct(*(value.alias(name) for name, value in values.items()))
+    return rows.select(*others, F.inline(F.array(row)))
+
+
 def fold_records(
     rows: DataFrame, keys: Sequence[str], order: str, rules: Mapping[str, FoldRule]
 ) -> DataFrame:

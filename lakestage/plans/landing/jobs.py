@@ -1,7 +1,5 @@
 """Jobs on `landed_files`. Those that write do so in `lake`, or else in a new scratch lake."""
 
-from collections.abc import Container
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lakestage.feeds import REPORTS, TEMPERATURES, Feed
@@ -12,8 +10,7 @@ from lakestage.sources.tables import read_table
 from lakestage.workspace import cut_lineage
 
 
-def landed_feed(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
-    """The landed files that belong to one feed."""
+def _landed_feed(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
     return read_table(spark, tables_dir, "landed_files").where(routing.belongs_to(feed))
 
 
@@ -29,28 +26,28 @@ def decode_report_tables(
     spark: SparkSession,
     tables_dir: str,
     lake: Lake | None = None,
-    decoder: documents.Decoder = documents.decode_json_tables,
-    pages: Container[int] = documents.REPORT_PAGES,
+    decoder: documents.Decoder = documents.json_tables,
+    pages: documents.Pages = documents.REPORT_PAGES,
 ) -> DataFrame:
     """Decode landed reports into ordered table rows, setting unreadable documents aside."""
     lake = lake or Lake.scratch(spark)
-    files = landed_feed(spark, tables_dir, REPORTS)
-    decoded = cut_lineage(documents.decode_documents(files, decoder, pages))
+    files = _landed_feed(spark, tables_dir, REPORTS)
+    decoded = cut_lineage(decoder(files, pages))
     lake.rejected_files(REPORTS).insert_absent(documents.unreadable_documents(decoded))
     return documents.document_rows(decoded)
 
 
 def count_document_tables(
-    spark: SparkSession, tables_dir: str, decoder: documents.Decoder = documents.decode_json_tables
+    spark: SparkSession, tables_dir: str, decoder: documents.Decoder = documents.json_tables
 ) -> DataFrame:
     """Count the tables of each landed report, to spot empty, short and unreadable documents."""
-    files = landed_feed(spark, tables_dir, REPORTS)
-    return inspection.table_counts(documents.decode_documents(files, decoder))
+    files = _landed_feed(spark, tables_dir, REPORTS)
+    return inspection.table_counts(decoder(files, documents.REPORT_PAGES))
 
 
 def infer_csv_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show each landed CSV file's column names and types, since loading by position hides drift."""
-    return inspection.csv_schemas(landed_feed(spark, tables_dir, TEMPERATURES))
+    return inspection.csv_schemas(_landed_feed(spark, tables_dir, TEMPERATURES))
 
 
 def duplicate_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakestage.feeds import REPORTS, TEMPERATURES, TWEETS, Feed
 from lakestage.lake import Lake
+from lakestage.plans.landing.routing import route_files
+from lakestage.plans.pipeline import raw_rows
 from lakestage.plans.pipeline.drill import restart_drill
 from lakestage.plans.pipeline.run import run_pipeline
-from lakestage.sources.documents import Decoder, decode_json_tables
+from lakestage.sources.documents import Decoder, json_tables
 from lakestage.sources.tables import read_table
 
 
@@ -23,7 +25,7 @@ def _load(
     tables_dir: str,
     feed: Feed,
     lake: Lake | None,
-    decoder: Decoder = decode_json_tables,
+    decoder: Decoder = json_tables,
 ) -> DataFrame:
     lake = lake or Lake.scratch(spark, seed=tables_dir)
     run_pipeline(_landed(spark, tables_dir), lake, decoder, [feed])
@@ -34,7 +36,7 @@ def load_financial_feed(
     spark: SparkSession,
     tables_dir: str,
     lake: Lake | None = None,
-    decoder: Decoder = decode_json_tables,
+    decoder: Decoder = json_tables,
 ) -> DataFrame:
     """Route, decode, repair and load the landed reports; return `financial_statement`."""
     return _load(spark, tables_dir, REPORTS, lake, decoder)
@@ -56,7 +58,7 @@ def run_all_feeds(
     spark: SparkSession,
     tables_dir: str,
     lake: Lake | None = None,
-    decoder: Decoder = decode_json_tables,
+    decoder: Decoder = json_tables,
 ) -> DataFrame:
     """Take all three feeds from landing to staging, and report files and rows per table."""
     lake = lake or Lake.scratch(spark, seed=tables_dir)
@@ -66,3 +68,26 @@ def run_all_feeds(
 def resume_stopped_run(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Stop a run in mid-load, restart it and rerun it, counting the visible rows each time."""
     return restart_drill(_landed(spark, tables_dir), lake or Lake.scratch(spark, seed=tables_dir))
+
+
+def _with_raw_zone(spark: SparkSession, tables_dir: str, lake: Lake | None) -> Lake:
+    lake = lake or Lake.scratch(spark)
+    route_files(_landed(spark, tables_dir), lake)
+    return lake
+
+
+def scan_files(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Route, then list the raw zone and flag files that are lost, resized or unaccounted for."""
+    return raw_rows.raw_inventory(_with_raw_zone(spark, tables_dir, lake))
+
+
+def scan_csv(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Route, then read the raw zone's temperature files as numbered records of text."""
+    lake = _with_raw_zone(spark, tables_dir, lake)
+    return raw_rows.temperature_rows(lake.routed_files().read(), lake)
+
+
+def scan_text_lines(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Route, then read the raw zone's tweet exports as numbered lines."""
+    lake = _with_raw_zone(spark, tables_dir, lake)
+    return raw_rows.tweet_lines(lake.routed_files().read(), lake)

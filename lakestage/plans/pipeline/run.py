@@ -18,12 +18,12 @@ from lakestage.plans.landing.routing import Landing, route_files
 from lakestage.plans.pipeline import structuring
 from lakestage.plans.staging.loading import Batch, LoadCounts, load_batch
 from lakestage.sources.contents import csv_records
-from lakestage.sources.documents import Decoder, decode_json_tables
+from lakestage.sources.documents import Decoder, json_tables
 from lakestage.sources.folders import read_files, spread_files
 from lakestage.workspace import concurrently
 
 
-def structure_feed(lake: Lake, feed: Feed, decoder: Decoder = decode_json_tables) -> None:
+def structure_feed(lake: Lake, feed: Feed, decoder: Decoder = json_tables) -> None:
     """Write structured files for the feed's raw files that have none yet."""
     ledger, outputs = lake.routed_files(), lake.structured_outputs(feed)
     if outputs.progress == ledger.version:
@@ -72,7 +72,7 @@ def _summary(lake: Lake, feed: Feed, routed: DataFrame, counts: LoadCounts) -> D
 def run_pipeline(
     landing: Landing,
     lake: Lake,
-    decoder: Decoder = decode_json_tables,
+    decoder: Decoder = json_tables,
     feeds: Sequence[Feed] = FEEDS,
 ) -> DataFrame:
     """Take newly landed files all the way to staging, and return one row of counts per table.

@@ -10,55 +10,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestage.feeds import REPORTS, TEMPERATURES, TWEETS, Feed
-from lakestage.functions.csv_text import split_fields, split_records, write_field, write_record
+from lakestage.functions.csv_text import write_field, write_record
 from lakestage.lake import Lake
-from lakestage.operators.records import by_position
+from lakestage.plans.pipeline import raw_rows
 from lakestage.plans.reports import structure as reports
 from lakestage.plans.temperatures import structure as temperatures
 from lakestage.plans.tweets import structure as tweets
-from lakestage.sinks.csv_files import output_name, write_parts
-from lakestage.sinks.raw_zone import file_pieces
-from lakestage.sources.contents import csv_records, text_lines
+from lakestage.sinks.csv_files import write_parts
 from lakestage.sources.documents import Decoder
-from lakestage.sources.folders import read_files, spread_files
 from lakestage.workspace import cut_lineage
 
-# The only names that a temperature file must use; its other columns may be called anything.
-_REQUIRED_HEADERS = ("id", "noted_date")
-
 
 class Structuring(NamedTuple):
-    """`written` writes the structured files when computed; `rejected` lists files set aside."""
+    """The structured files that were written, and the raw files that were set aside."""
 
     written: DataFrame
     rejected: DataFrame
 
 
-def _pieces(routed: DataFrame, lake: Lake, feed: Feed) -> DataFrame:
-    pieces = file_pieces(routed).withColumn("output", output_name("path", feed.zone))
-    return read_files(spread_files(pieces, ["output", "part"]), lake.raw / feed.zone)
-
-
-def _write_pieces(rows: DataFrame, record: Column, place: str, lake: Lake, feed: Feed) -> DataFrame:
+def _write_pieces(rows: DataFrame, record: Column, lake: Lake, feed: Feed) -> DataFrame:
     # Raw files never change, so there are no parts of an earlier, longer version to supersede.
     records = rows.withColumns({"record": record, "is_last": F.lit(False)})
-    return write_parts(records, lake.structured(feed), feed.header, ["path", place])
+    return write_parts(records, lake.structured(feed), feed.header, ["path", "line_no"])
 
 
 def _rejected(routed: DataFrame, reason: Column) -> DataFrame:
     return routed.select("path", reason.alias("reason")).where(F.isnotnull("reason"))
 
 
-def _encoding_fault() -> Column:
-    return F.when(~F.col("is_utf8"), "not_utf8")
-
-
 def structure_tweet_files(routed: DataFrame, lake: Lake) -> Structuring:
     """Parse raw exports. A file that is not valid UTF-8 is rejected whole."""
-    pieces = _pieces(routed.where("is_utf8"), lake, TWEETS)
-    rows = tweets.parse_tweets(text_lines(pieces))
-    written = _write_pieces(rows, write_record(*tweets.FIELDS), "line_no", lake, TWEETS)
-    return Structuring(written, _rejected(routed, _encoding_fault()))
+    rows = tweets.parse_tweets(raw_rows.piece_lines(routed, lake))
+    written = _write_pieces(rows, write_record(*tweets.FIELDS), lake, TWEETS)
+    return Structuring(written, _rejected(routed, raw_rows.encoding_fault()))
 
 
 def structure_temperature_files(routed: DataFrame, lake: Lake) -> Structuring:
@@ -67,27 +51,15 @@ def structure_temperature_files(routed: DataFrame, lake: Lake) -> Structuring:
     A record with too many fields keeps them, so that the loader refuses and quarantines it.
     """
     names = temperatures.FIELDS
-    header = split_fields(F.get(split_records(F.col("csv_header").cast("string")), 0))
-    fault = _encoding_fault().when(~F.size(header).eqNullSafe(len(names)), "header_width")
-    for name in _REQUIRED_HEADERS:
-        fault = fault.when(F.get(header, names.index(name)) != name, f"header_lacks_{name}")
-
-    pieces = _pieces(routed.where(fault.isNull()), lake, TEMPERATURES)
-    with_header = F.concat("csv_header", F.lit(b"\n"), "content")
-    content = F.when(F.col("part") > 0, with_header).otherwise(F.col("content"))
-    records = csv_records(
-        pieces.select("path", "output", "part", content.alias("content")), spread=False
-    )
-    rows = temperatures.clean_readings(records.select("*", *by_position("fields", names)))
+    rows = temperatures.as_text(temperatures.clean_readings(raw_rows.piece_records(routed, lake)))
     surplus = F.transform(F.slice("fields", len(names) + 1, F.size("fields")), write_field)
     record = F.concat_ws(",", write_record(*names), surplus)
-    written = _write_pieces(rows, record, "record_no", lake, TEMPERATURES)
-    return Structuring(written, _rejected(routed, fault))
+    written = _write_pieces(rows, record, lake, TEMPERATURES)
+    return Structuring(written, _rejected(routed, raw_rows.csv_fault()))
 
 
 def structure_report_files(routed: DataFrame, lake: Lake, decoder: Decoder) -> Structuring:
     """Decode and repair raw reports. Unreadable and malformed documents are rejected whole."""
-    files = read_files(spread_files(routed.select("path", "n_bytes")), lake.raw / REPORTS.zone)
-    rows, rejected = reports.structure_reports(files, decoder)
+    rows, rejected = reports.structure_reports(raw_rows.whole_files(routed, lake, REPORTS), decoder)
     written = reports.write_subsidiaries(cut_lineage(rows), lake.structured(REPORTS))
     return Structuring(written, rejected)

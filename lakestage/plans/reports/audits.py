@@ -12,13 +12,9 @@ from lakestage.plans.reports.structure import CONTINUED_TABLE, TABLE_HEADER, WRA
 _ASSET_HEADER = "Jumlah Aset"
 
 
-def _subsidiary_tables(report_rows: DataFrame) -> DataFrame:
-    return report_rows.where(in_table(WRAPPED_TABLE) | in_table(CONTINUED_TABLE))
-
-
 def misshapen_tables(report_rows: DataFrame) -> DataFrame:
     """The subsidiary tables whose header has too few or too many entries, with that header."""
-    tables = _subsidiary_tables(report_rows).groupBy("source_file", "table_idx")
+    tables = structure.subsidiary_tables(report_rows).groupBy("source_file", "table_idx")
     header = F.min_by("header", "row_idx")
     return tables.agg(
         F.size(header).alias("n_columns"), header.alias("header"), F.count("*").alias("n_rows")
@@ -84,7 +80,7 @@ def number_gaps(report_rows: DataFrame) -> DataFrame:
             "source_file", (previous + 1).alias("gap_from"), (F.col("number") - 1).alias("gap_to")
         ).where(F.col("gap_from") <= F.col("gap_to"))
 
-    numbers = _subsidiary_tables(report_rows).select(
+    numbers = structure.subsidiary_tables(report_rows).select(
         "source_file", whole_number(F.get("cells", 0)).alias("number")
     )
     return per_group(numbers.where(F.col("number") >= 1), ["source_file"], find_gaps)

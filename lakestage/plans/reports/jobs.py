@@ -27,7 +27,7 @@ def structure_financials(
     rejected = structure.rejected_documents(structure.document_statuses(report_rows))
     lake.rejected_files(REPORTS).insert_absent(rejected)
     rows = cut_lineage(structure.subsidiary_rows(report_rows))
-    structure.write_subsidiaries(rows, lake.structured(REPORTS)).count()
+    structure.write_subsidiaries(rows, lake.structured(REPORTS))
     return rows
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from lakestage.functions.text import name_key
 from lakestage.operators.groups import Groups, per_group
 from lakestage.operators.joins import lookup
-from lakestage.operators.records import check_types
+from lakestage.operators.records import check_types, computed_once
 from lakestage.plans.reports.structure import structure_documents, subsidiary_cells
 from lakestage.schemas import FINANCIAL_STATEMENT, INT, LONG, TEXT, columns
 from lakestage.sinks.stored_table import StoredTable
@@ -32,18 +32,18 @@ def _name_part(part: int) -> Column:
 
 
 def _revision() -> Column:
-    return F.coalesce(_name_part(_REVISION).try_cast(INT), F.lit(0))
+    """A digit, or the empty text, which sorts first, for the original."""
+    return _name_part(_REVISION)
 
 
 def _identified(report_rows: DataFrame) -> DataFrame:
     """The rows of documents named like a report, with what the name says. 20253 is 2025-III."""
     quarter = F.find_in_set(_name_part(_QUARTER), F.lit(",".join(_QUARTERS)))
-    return report_rows.where(F.col("source_file").rlike(_REPORT_NAME)).withColumns(
-        {
-            "issuer_code": _name_part(_ISSUER),
-            "report_period": _name_part(_YEAR).try_cast(INT) * 10 + quarter,
-            "revision": _revision(),
-        }
+    return computed_once(
+        report_rows.where(F.col("source_file").rlike(_REPORT_NAME)),
+        issuer_code=_name_part(_ISSUER),
+        report_period=_name_part(_YEAR).try_cast(INT) * 10 + quarter,
+        revision=_revision(),
     )
 
 

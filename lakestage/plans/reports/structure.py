@@ -31,10 +31,10 @@ CELLS = ["record_no", *FIELDS]
 # Within a table, records without a numeric record number come first.
 RECORD_ORDER = ["record_value", "record_no"]
 
-_JOINED_FIELDS = ("nama", "kegiatan_usaha")
-_PROSE_FIELDS = ("nama", "kegiatan_usaha", "lokasi", "status_operasi")
+JOINED_FIELDS = ("nama", "kegiatan_usaha")
+PROSE_FIELDS = ("nama", "kegiatan_usaha", "lokasi", "status_operasi")
 _FOLD_RULES = {
-    **{name: concat_ordered if name in _JOINED_FIELDS else first_non_null for name in FIELDS},
+    **{name: concat_ordered if name in JOINED_FIELDS else first_non_null for name in FIELDS},
     "width": first_non_null,
     "row_idx": first_non_null,
 }
@@ -45,14 +45,25 @@ def in_table(table_idx: int) -> Column:
     return F.col("table_idx") == table_idx
 
 
+def subsidiary_tables(report_rows: DataFrame) -> DataFrame:
+    """The rows of both subsidiary tables."""
+    return report_rows.where(in_table(WRAPPED_TABLE) | in_table(CONTINUED_TABLE))
+
+
 def subsidiary_cells(report_rows: DataFrame) -> DataFrame:
     """The rows of both subsidiary tables, with named cells and the `width` of their header."""
     others = [name for name in report_rows.columns if name not in ("header", "cells")]
-    return report_rows.where(in_table(WRAPPED_TABLE) | in_table(CONTINUED_TABLE)).select(
+    return subsidiary_tables(report_rows).select(
         *others, F.size("header").alias("width"), *by_position("cells", CELLS)
     )
 
 
+def wrapped_cells(report_rows: DataFrame) -> DataFrame:
+    """As `subsidiary_cells`, for the wrapped tables that have the right width."""
+    fits = F.col("width") == len(TABLE_HEADER)
+    return subsidiary_cells(report_rows).where(in_table(WRAPPED_TABLE) & fits)
+
+
 def table_widths() -> dict[str, Column]:
     """Aggregates for the header width of each subsidiary table, null if a document lacks it."""
     return {
@@ -106,7 +117,7 @@ def fold_rows(cells: DataFrame, groups: Groups, document: Sequence[str]) -> Data
     no_text = F.when(in_table(WRAPPED_TABLE), "")
     return fold_records(keyed, keys, "row_idx", _FOLD_RULES).withColumns(
         {"record_value": number("record_no")}
-        | {name: F.coalesce(name, no_text) for name in _JOINED_FIELDS}
+        | {name: F.coalesce(name, no_text) for name in JOINED_FIELDS}
     )
 
 
@@ -118,8 +129,7 @@ def repaired_records(report_rows: DataFrame) -> DataFrame:
         placed = groups.scan(records, ["source_file"], RECORD_ORDER, record_pos=row_position())
         return placed.select("source_file", "record_no", "record_pos", "n_rows", *FIELDS)
 
-    usable = in_table(WRAPPED_TABLE) & (F.col("width") == len(TABLE_HEADER))
-    return per_group(subsidiary_cells(report_rows).where(usable), ["source_file"], repair)
+    return per_group(wrapped_cells(report_rows), ["source_file"], repair)
 
 
 def structure_documents(
@@ -149,7 +159,7 @@ def structure_documents(
     return placed.select(
         *document,
         (F.col("place") - F.least("n_wrapped", F.lit(skip_records))).alias("row_pos"),
-        *((clean_text(v) if name in _PROSE_FIELDS else v).alias(name) for name, v in values.items()),
+        *((clean_text(v) if name in PROSE_FIELDS else v).alias(name) for name, v in values.items()),
     ).where(F.col("row_pos") > 0)
 
 
@@ -164,7 +174,7 @@ def subsidiary_rows(report_rows: DataFrame, skip_records: int = 1) -> DataFrame:
 
 def structure_reports(files: DataFrame, decoder: documents.Decoder) -> tuple[DataFrame, DataFrame]:
     """Decode each file once; return the subsidiary rows and the rejected files with a reason."""
-    decoded = cut_lineage(documents.decode_documents(files, decoder))
+    decoded = cut_lineage(decoder(files, documents.REPORT_PAGES))
 
     def width(table_idx: int) -> Column:
         table = F.get("tables", table_idx)
@@ -187,6 +197,6 @@ def checked_subsidiaries(rows: DataFrame) -> DataFrame:
 
 
 def write_subsidiaries(rows: DataFrame, folder: Folder) -> DataFrame:
-    """Plan one structured CSV output per document. `rows` is read twice."""
+    """Write one structured CSV output per document, and list the files. `rows` is read twice."""
     output = output_name("source_file", REPORTS.zone)
     return write_per_source(rows, folder, REPORTS.header, output, "row_pos", write_record(*FIELDS))

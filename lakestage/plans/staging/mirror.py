@@ -1,0 +1,16 @@
+"""Keeping a relational database in step with the lake."""
+
+from lakestage.feeds import FEEDS
+from lakestage.lake import Lake
+from lakestage.operators.row_sets import absent_rows
+from lakestage.sinks.relational import Database, RelationalTable
+
+
+def mirror_staging(lake: Lake, database: Database) -> dict[str, int]:
+    """Add the staged rows that the database lacks, one transaction per table; count them."""
+    added = {}
+    for feed in FEEDS:
+        table = RelationalTable(lake.spark, database, feed.table, feed.schema)
+        rows = lake.staging(feed).read()
+        added[feed.table] = table.append(absent_rows(rows, table.read()) if table.exists() else rows)
+    return added

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestage.feeds import Feed
+from lakestage.feeds import FEEDS, Feed
 from lakestage.lake import Lake
+from lakestage.operators.row_sets import union_all
 from lakestage.plans.staging.loading import checked_records, refusals
-from lakestage.workspace import cut_lineage
+from lakestage.workspace import concurrently, cut_lineage
 
 
 def _first_arrivals(committed: DataFrame, held: DataFrame) -> DataFrame:
@@ -18,13 +19,7 @@ def _first_arrivals(committed: DataFrame, held: DataFrame) -> DataFrame:
     return arrivals.where(~F.col("is_held"))
 
 
-def load_daily_batches(structured_files: DataFrame, feed: Feed, lake: Lake) -> DataFrame:
-    """Load a feed's backlog of daily batches and return what each batch did.
-
-    Whether a batch passes depends on no other batch, and a row counts for the first one that brings
-    it. So the whole backlog is one job and one commit, with the outcome of loading day by day. The
-    records that failed a batch are named, with their files, in the feed's quarantine.
-    """
+def _load_feed(structured_files: DataFrame, feed: Feed, lake: Lake) -> DataFrame:
     files = structured_files.withColumn("batch_date", F.col("modified_at").cast("date"))
     checked = cut_lineage(
         checked_records(files.drop("modified_at"), feed, keep_empty=True).withColumn(
@@ -49,14 +44,22 @@ def load_daily_batches(structured_files: DataFrame, feed: Feed, lake: Lake) -> D
     new_rows = cut_lineage(_first_arrivals(committed, table.read()))
     table.append(new_rows)
 
-    inserted = F.coalesce("count", F.lit(0))
-    so_far = Window.partitionBy("staging_table").orderBy("batch_date")
-    return (
-        batches.join(new_rows.groupBy("batch_date").count(), "batch_date", "left")
-        .select(
-            F.lit(feed.table).alias("staging_table"),
-            *batches.columns,
-            inserted.alias("rows_inserted"),
-        )
-        .withColumn("rows_after", rows_before + F.sum("rows_inserted").over(so_far))
+    return batches.join(new_rows.groupBy("batch_date").count(), "batch_date", "left").select(
+        F.lit(feed.table).alias("staging_table"),
+        *batches.columns,
+        F.coalesce("count", F.lit(0)).alias("rows_inserted"),
+        F.lit(rows_before).alias("rows_before"),
     )
+
+
+def load_daily_batches(structured_files: DataFrame, lake: Lake) -> DataFrame:
+    """Load every feed's backlog of daily batches and return what each batch did.
+
+    Whether a batch passes depends on no other batch, and a row counts for the first one that brings
+    it. So a feed's whole backlog is one job and one commit, with the outcome of loading day by day.
+    The records that failed a batch are named, with their files, in the feed's quarantine.
+    """
+    loads = concurrently(lake.spark, lambda feed: _load_feed(structured_files, feed, lake), FEEDS)
+    so_far = Window.partitionBy("staging_table").orderBy("batch_date")
+    rows_after = F.col("rows_before") + F.sum("rows_inserted").over(so_far)
+    return union_all(loads).withColumn("rows_after", rows_after).drop("rows_before")

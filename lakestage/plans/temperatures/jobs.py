@@ -24,7 +24,7 @@ def structure_temperatures(
     """Clean the ids and times of all raw records, and write one CSV output per source file."""
     lake = lake or Lake.scratch(spark)
     readings = structure.clean_readings(_raw_rows(spark, tables_dir).drop("received_at"))
-    structure.write_readings(readings, lake.structured(TEMPERATURES)).count()
+    structure.write_readings(readings, lake.structured(TEMPERATURES))
     return readings
 
 

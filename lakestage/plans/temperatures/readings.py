@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakestage.functions.text import lower_ascii, strip
+from lakestage.functions.text import matches, strip
 from lakestage.functions.values import day_first_time, is_finite, number, present
+from lakestage.operators.records import computed_once
 
 INSIDE, OUTSIDE = "in", "out"
 SENSOR = ["room_id", "side"]
@@ -12,14 +13,17 @@ SENSOR = ["room_id", "side"]
 
 def side() -> Column:
     """`in` or `out`, whatever the case and padding of `in_out`; null for anything else."""
-    word = lower_ascii(strip("in_out"))
-    return F.when(word.isin(INSIDE, OUTSIDE), word)
+
+    def says(word: str) -> Column:
+        return matches("in_out", f"(?i){word}", padded=True)
+
+    return F.when(says(INSIDE), INSIDE).when(says(OUTSIDE), OUTSIDE)
 
 
 def placed_readings(staged: DataFrame) -> DataFrame:
     """The staged rows with a room, a time and a finite temperature, and their `side` if any."""
     usable = F.isnotnull("room_id") & F.isnotnull("noted_date") & is_finite("temp")
-    return staged.where(usable).withColumn("side", side())
+    return computed_once(staged.where(usable), side=side())
 
 
 def sensor_readings(staged: DataFrame) -> DataFrame:
@@ -28,14 +32,16 @@ def sensor_readings(staged: DataFrame) -> DataFrame:
 
 
 def raw_sensor_readings(raw_rows: DataFrame) -> DataFrame:
-    """The raw records with a room, a side and a numeric temperature. Their time may be null."""
-    typed = raw_rows.withColumns(
-        {
-            "id": present(strip("id")),
-            "room_id": present(F.col("room_id")),
-            "noted_date": day_first_time("noted_date"),
-            "temp": number("temp"),
-            "side": side(),
-        }
+    """The raw records with a room, a side and a numeric temperature."""
+    typed = computed_once(
+        raw_rows.withColumns({"id": present(strip("id")), "room_id": present(F.col("room_id"))}),
+        temp=number("temp"),
+        side=side(),
     )
     return typed.dropna(subset=[*SENSOR, "temp"])
+
+
+def timed_sensor_readings(raw_rows: DataFrame) -> DataFrame:
+    """The raw sensor readings that also have a readable time."""
+    timed = computed_once(raw_sensor_readings(raw_rows), noted_date=day_first_time("noted_date"))
+    return timed.where(F.isnotnull("noted_date"))

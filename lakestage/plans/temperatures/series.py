@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakestage.functions.times import hour_start, minutes, time_slot, whole_minutes
 from lakestage.operators.groups import Groups, per_group, trailing
+from lakestage.operators.records import computed_once
 from lakestage.plans.temperatures.readings import INSIDE, OUTSIDE, SENSOR, sensor_readings
 
 _BLOCK_MINUTES = 6 * 60
@@ -136,11 +137,10 @@ def spikes(staged: DataFrame, threshold: float = 10.0, history: int = 5) -> Data
         return groups.scan(points.distinct(), SENSOR, ["noted_date", "temp"], recent=recent)
 
     points = sensor_readings(staged).select(*SENSOR, "noted_date", "temp")
-    before = F.sort_array(F.slice("recent", 1, history))
-    lower, upper = before[(history - 1) // 2], before[history // 2]
+    eligible = per_group(points, SENSOR, with_recent).where(F.size("recent") > history)
+    lower, upper = F.get("recent", (history - 1) // 2), F.get("recent", history // 2)
     return (
-        per_group(points, SENSOR, with_recent)
-        .where(F.size("recent") > history)
+        computed_once(eligible, recent=F.sort_array(F.slice("recent", 1, history)))
         .withColumn("baseline", lower / 2 + upper / 2)
         .withColumn("deviation", F.col("temp") - F.col("baseline"))
         .where(F.abs("deviation") > threshold)

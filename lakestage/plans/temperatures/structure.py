@@ -21,10 +21,15 @@ def clean_readings(raw_rows: DataFrame) -> DataFrame:
     return normalize_nulls(raw_rows, FIELDS).withColumns(cleaned)
 
 
+def as_text(readings: DataFrame) -> DataFrame:
+    """Clean readings with their time written `yyyy-MM-dd HH:mm:ss`."""
+    return readings.withColumn("noted_date", F.col("noted_date").cast("string"))
+
+
 def write_readings(readings: DataFrame, folder: Folder) -> DataFrame:
-    """Plan one structured CSV output per source file, under that file's name."""
-    output, record = F.col("source_file"), write_record(*FIELDS)
-    return write_per_source(readings, folder, TEMPERATURES.header, output, "line_no", record)
+    """Write one structured CSV output per source file, under its name, and list the files."""
+    rows, output, record = as_text(readings), F.col("source_file"), write_record(*FIELDS)
+    return write_per_source(rows, folder, TEMPERATURES.header, output, "line_no", record)
 
 
 def checked_readings(raw_rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestage.functions.text import lower_ascii, strip
+from lakestage.functions.text import ALPHANUMERIC, lower_ascii, strip
 from lakestage.operators.ranking import top_rows
 from lakestage.schemas import BYTES, DATE, LONG, columns
 
@@ -24,7 +24,7 @@ def author() -> Column:
 
 def terms() -> Column:
     """All runs of three or more ASCII letters and digits in `tweet`, in lower case."""
-    return F.regexp_extract_all(lower_ascii("tweet"), F.lit("[a-z0-9]{3,}+"), 0)
+    return F.regexp_extract_all(lower_ascii("tweet"), F.lit(f"[{ALPHANUMERIC}]{{3,}}"), 0)
 
 
 def daily_activity(tweets: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ _TERMS = f"regexp_extract_all({lower_ascii('tweet')}, '[a-z0-9]{{3,}}')"
 
 SPLIT_LINES = "SELECT *, string_split(value, '|') AS fields FROM tweet_lines"
 
-_PARSED = f"""(
+PARSED_LINES = f"""(
     SELECT *, string_split(({strip("fields[1]")})[2:-2], ' ')[1] AS date,
            regexp_replace(fields[2], '[^a-zA-Z0-9_]', ' ', 'g') AS username,
            regexp_replace(array_to_string(fields[3:], '|'), '[^a-zA-Z0-9]', ' ', 'g') AS tweet
@@ -32,7 +32,7 @@ HASHTAG_USES = _signed_names("#", "hashtag")
 STRUCTURE_TWEETS = f"""
 SELECT source_file, line_no, replace(source_file, '.txt', '.csv') AS output_file,
        date, username, tweet
-FROM {_PARSED}
+FROM {PARSED_LINES}
 WHERE len(fields) = 3
 """
 
@@ -43,7 +43,7 @@ SELECT source_file, line_no,
        END AS reason,
        len(fields)::INT AS n_fields, value,
        CASE WHEN len(fields) > 3 THEN tweet END AS recovered_tweet
-FROM {_PARSED}
+FROM {PARSED_LINES}
 WHERE {strip("value")} <> '' AND reason IS NOT NULL
 """
 
@@ -52,7 +52,7 @@ SELECT date, username, tweet, count(*) AS n_lines, count(DISTINCT source_file) A
        first(source_file ORDER BY received_at, source_file, line_no) AS first_file,
        first(line_no ORDER BY received_at, source_file, line_no) AS first_line,
        min(received_at) AS first_received, max(received_at) AS last_received
-FROM {_PARSED}
+FROM {PARSED_LINES}
 WHERE len(fields) = 3
 GROUP BY ALL
 """

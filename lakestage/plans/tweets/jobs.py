@@ -20,7 +20,7 @@ def structure_tweets(spark: SparkSession, tables_dir: str, lake: Lake | None = N
     """Parse exported lines into date, username and tweet, and write one CSV output per export."""
     lake = lake or Lake.scratch(spark)
     tweets = structure.structured_tweets(_lines(spark, tables_dir))
-    structure.write_tweets(tweets, lake.structured(TWEETS)).count()
+    structure.write_tweets(tweets, lake.structured(TWEETS))
     return tweets
 
 

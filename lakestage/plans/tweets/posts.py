@@ -7,6 +7,7 @@ from lakestage.functions.text import lower_ascii, strip
 from lakestage.functions.values import bracketed_time
 from lakestage.operators.graphs import page_rank
 from lakestage.operators.ranking import top_rows
+from lakestage.operators.records import computed_once
 from lakestage.plans.tweets.structure import HANDLE, MESSAGE, STAMP, complete_lines
 from lakestage.workspace import cut_lineage
 
@@ -18,12 +19,12 @@ def parse_posts(lines: DataFrame) -> DataFrame:
 
     A post that was exported twice appears twice.
     """
-    posts = complete_lines(lines).select(
-        bracketed_time(F.get("fields", STAMP)).alias("posted_at"),
-        lower_ascii(F.regexp_substr(F.get("fields", HANDLE), F.lit(r"\w+"))).alias("author"),
-        strip(F.get("fields", MESSAGE)).alias("text"),
-    )
-    return posts.dropna(subset=["posted_at", "author"])
+    posts = computed_once(
+        complete_lines(lines),
+        posted_at=bracketed_time(F.get("fields", STAMP)),
+        author=lower_ascii(F.regexp_extract(F.get("fields", HANDLE), r"\w+", 0)),
+    ).where(F.isnotnull("posted_at") & (F.col("author") != ""))
+    return posts.select("posted_at", "author", strip(F.get("fields", MESSAGE)).alias("text"))
 
 
 def posts_with(sign: str, lines: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def posts_with(sign: str, lines: DataFrame) -> DataFrame:
 
 def names_after(sign: str) -> Column:
     """The different names, in lower case, that follow `sign` at the start of a word in `text`."""
-    names = F.regexp_extract_all("text", F.lit(rf"(?<!\w){sign}(\w+)"), 1)
+    names = F.regexp_extract_all("text", F.lit(rf"{sign}(?<!\w{sign})(\w+)"), 1)
     return F.array_distinct(F.transform(names, lambda name: lower_ascii(name)))
 
 

@@ -7,7 +7,7 @@ from lakestage.feeds import TWEETS
 from lakestage.functions.csv_text import write_record
 from lakestage.functions.text import extract_date, sanitize_message, sanitize_username, strip
 from lakestage.functions.values import iso_date, present
-from lakestage.operators.records import check_types
+from lakestage.operators.records import check_types, computed_once
 from lakestage.sinks.csv_files import output_name, write_per_source
 from lakestage.storage import Folder
 
@@ -22,7 +22,7 @@ def line_fields(limit: int = -1) -> Column:
 
 def complete_lines(lines: DataFrame) -> DataFrame:
     """The lines with exactly three `fields`. That excludes tweets that contain a pipe."""
-    return lines.withColumn("fields", line_fields()).where(F.size("fields") == len(FIELDS))
+    return computed_once(lines, fields=line_fields()).where(F.size("fields") == len(FIELDS))
 
 
 def parse_tweets(lines: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def structured_tweets(lines: DataFrame) -> DataFrame:
 
 
 def write_tweets(tweets: DataFrame, folder: Folder) -> DataFrame:
-    """Plan one structured CSV output per source file."""
+    """Write one structured CSV output per source file, and list the files."""
     output, record = F.col("output_file"), write_record(*FIELDS)
     return write_per_source(tweets, folder, TWEETS.header, output, "line_no", record)
 

@@ -1,7 +1,68 @@
-"""What the tweets are about."""
+"""What the tweets are about, by latent Dirichlet allocation."""
 
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lakestage.plans.tweets.activity import terms
+from lakestage.workspace import cut_and_measure
 
-def main_topics(tweets: DataFrame) -> DataFrame:
-    return tweets
+# The model has one weight per topic and term, so this bounds its size whatever the input.
+_MAX_VOCABULARY = 50_000
+_MIN_TWEETS_PER_TERM = 5
+# Words in more of the tweets, such as the brand and fillers, tell no topic from another.
+_MAX_SHARE_PER_TERM = 0.1
+
+
+def _with_topic_shares(
+    tweets: DataFrame, n_tweets: int, n_topics: int, n_terms: int, seed: int
+) -> tuple[DataFrame, list[str]]:
+    """`tweets` with their `shares` of each topic, and each topic's leading terms."""
+    vectorizer = CountVectorizer(
+        inputCol="terms",
+        outputCol="features",
+        vocabSize=_MAX_VOCABULARY,
+        minDF=_MIN_TWEETS_PER_TERM,
+        maxDF=max(_MAX_SHARE_PER_TERM * n_tweets, _MIN_TWEETS_PER_TERM),
+    ).fit(tweets)
+    vocabulary = vectorizer.vocabulary
+    if not vocabulary:
+        return tweets.withColumn("shares", F.lit([0.0])), [""]
+
+    counted = vectorizer.transform(tweets)
+    model = LDA(
+        k=n_topics,
+        seed=seed,
+        # A tweet is short and mostly about one thing.
+        docConcentration=[0.05],
+        optimizeDocConcentration=False,
+        # Twenty minibatches make four passes, so the first ones must already move the model.
+        maxIter=20,
+        subsamplingRate=0.2,
+        learningOffset=2.0,
+    ).fit(counted)
+    topics = sorted(model.describeTopics(n_terms).take(n_topics))
+    names = [" ".join(vocabulary[term] for term in topic.termIndices) for topic in topics]
+    shares = vector_to_array(F.col("topicDistribution"))
+    return model.transform(counted).withColumn("shares", shares), names
+
+
+def main_topics(staged: DataFrame, n_topics: int = 6, n_terms: int = 10, seed: int = 1) -> DataFrame:
+    """Each different tweet with its main `topic_id`, that topic's share of it and its top terms.
+
+    All three are null for a tweet without any telling word.
+    """
+    tweets, measured = cut_and_measure(
+        staged.where(F.isnotnull("tweet")).distinct().withColumn("terms", F.array_distinct(terms()))
+    )
+    scored, names = _with_topic_shares(tweets, measured["n_rows"], n_topics, n_terms, seed)
+    share = F.when(F.array_max("shares") > 0, F.array_max("shares"))
+    topic_id = (F.array_position("shares", share) - 1).cast("int")
+    return scored.select(
+        *staged.columns,
+        topic_id.alias("topic_id"),
+        share.alias("topic_share"),
+        F.get(F.lit(names), topic_id).alias("topic_terms"),
+    )

@@ -17,6 +17,7 @@ from lakestage.functions.text import MAX_FILE_NAME_BYTES, file_name
 from lakestage.operators.tasks import Record, map_batches
 from lakestage.schemas import LONG, TEXT, columns
 from lakestage.storage import Folder
+from lakestage.workspace import cut_lineage
 
 ROWS_PER_PART = 100_000
 
@@ -53,12 +54,11 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Record, bytes]]:
 def write_parts(
     records: DataFrame, folder: Folder, header: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Plan one file per `output` and `part`, holding the texts of `record` in `order`.
+    """Write one file per `output` and `part`, holding the texts of `record` in `order`.
 
     All rows of a file must be in one partition already. Part 0 is named like the output, and later
     parts get a numbered ending. Where `is_last` is true, further parts from an earlier and longer
-    run are replaced by a bare header. The files are written when the result, their `path` and
-    `n_bytes`, is computed.
+    run are replaced by a bare header. Returns each file's `path` and `n_bytes`.
     """
     first_line = (",".join(header) + "\n").encode()
 
@@ -80,7 +80,7 @@ def write_parts(
     ordered = records.sortWithinPartitions("output", "part", *order).select(
         file_name("output", _MAX_OUTPUT_NAME_BYTES).alias("output"), "part", "is_last", "record"
     )
-    return map_batches(ordered, task, _WRITTEN)
+    return cut_lineage(map_batches(ordered, task, _WRITTEN))
 
 
 def write_per_source(
@@ -92,7 +92,7 @@ def write_per_source(
     record: Column,
     rows_per_part: int = ROWS_PER_PART,
 ) -> DataFrame:
-    """Plan one output per `source_file`, in the order of `position`, as `write_parts` does.
+    """Write one output per `source_file`, in the order of `position`, as `write_parts` does.
 
     A source longer than `rows_per_part` continues in further parts, written side by side. Other
     sources' outputs are left alone.

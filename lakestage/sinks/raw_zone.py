@@ -23,7 +23,7 @@ from lakestage.storage import Folder
 PIECE_BYTES_SETTING = "spark.lakestage.pieceBytes"
 _DEFAULT_PIECE_BYTES = 8 << 20
 
-_LINE_END = re.compile(rb"\r\n?|\n")
+_LINE_END = re.compile(rb"\n|\r(?=[^\n])")
 _CSV_HEADER = re.compile(rb'(?:\xef\xbb\xbf)?+(?:[ \t]*+[\r\n])*+(?:[^"\r\n]++|"[^"]*+"?+)*+')
 
 
@@ -108,10 +108,6 @@ def file_pieces(routed: DataFrame) -> DataFrame:
     starts = F.col("piece_starts")
     ends = F.array_append(F.slice(starts, 2, F.size(starts)), F.col("n_bytes"))
     spans = F.arrays_zip(starts.alias("start"), ends.alias("end"))
-    return routed.select("path", "csv_header", F.posexplode(spans).alias("part", "span")).select(
-        "path",
-        "csv_header",
-        "part",
-        "span.start",
-        (F.col("span.end") - F.col("span.start")).alias("n_bytes"),
-    )
+    of_file = ("path", "modified_at", "csv_header")
+    pieces = routed.select(*of_file, F.posexplode(spans).alias("part", "span"))
+    return pieces.selectExpr(*of_file, "part", "span.start", "span.end - span.start AS n_bytes")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestage.functions.csv_text import split_fields, split_records
+from lakestage.operators.records import computed_once
 
 _SLAB_RECORDS = 5_000
 
@@ -29,6 +30,11 @@ def text_lines(files: DataFrame) -> DataFrame:
     return numbered.withColumn("line_no", F.col("line_no").cast("long") + 1)
 
 
+def csv_header(content: Column) -> Column:
+    """The header fields of CSV text or bytes; null if there is no header."""
+    return split_fields(F.get(split_records(content.cast("string")), 0))
+
+
 def csv_records(files: DataFrame, spread: bool = True, keep_empty: bool = False) -> DataFrame:
     """One row per CSV record: the file's `header`, `record_no` from 1 and the record's `fields`.
 
@@ -51,9 +57,5 @@ def csv_records(files: DataFrame, spread: bool = True, keep_empty: bool = False)
     explode = F.posexplode_outer if keep_empty else F.posexplode
     record_no = F.col("_slab").cast("long") * _SLAB_RECORDS + F.col("_place") + 1
     records = slabs.select(*kept, "header", "_slab", explode("_records").alias("_place", "_record"))
-    return records.select(
-        *kept,
-        "header",
-        record_no.alias("record_no"),
-        split_fields(F.col("_record")).alias("fields"),
-    )
+    parsed = computed_once(records, fields=split_fields(F.col("_record")))
+    return parsed.select(*kept, "header", record_no.alias("record_no"), "fields")

@@ -21,18 +21,37 @@ class Table(NamedTuple):
     rows: Sequence[Cells]
 
 
-# Takes a document's bytes and the page numbers wanted, from 1. Gives the tables on those pages in
-# reading order, or raises ValueError if the document cannot be read. Any other error is taken to
-# be a fault of the decoder, not of the document, and stops the job.
-Decoder = Callable[[bytes, Container[int]], Iterable[Table]]
-
-# Reports list their subsidiaries on the first two pages.
+# The wanted page numbers, from 1. Reports list their subsidiaries on the first two pages.
+Pages = Container[int]
 REPORT_PAGES = range(1, 3)
 
-_DOCUMENTS = columns(
+# Each file gives one row, with either its tables in reading order or the error that it met.
+DOCUMENTS = columns(
     path=TEXT, error=TEXT, tables=ArrayType(columns(header=TEXTS, rows=ArrayType(TEXTS)))
 )
 
+# Turns files, with `path` and `content`, into `DOCUMENTS`.
+Decoder = Callable[[DataFrame, Pages], DataFrame]
+
+
+def each_document(read_tables: Callable[[bytes, Pages], Iterable[Table]]) -> Decoder:
+    """Make a decoder of a function that reads one document, such as a call into a PDF library.
+
+    The function raises ValueError for a document that it cannot read. Any other error is taken to
+    be a fault of its own, not of the document, and stops the job.
+    """
+
+    def decoder(files: DataFrame, pages: Pages) -> DataFrame:
+        def decode(file: Record) -> Record:
+            try:
+                return {"tables": [tuple(table) for table in read_tables(file["content"], pages)]}
+            except ValueError as error:
+                return {"error": str(error)}
+
+        return map_files(files.select("path", "content"), decode, DOCUMENTS)
+
+    return decoder
+
 
 def _expect(value: Any, kind: type) -> Any:
     if type(value) is not kind:
@@ -48,8 +67,8 @@ def _cells(value: Any) -> Cells:
     return value
 
 
-def decode_json_tables(content: bytes, pages: Container[int]) -> list[Table]:
-    """Decode tables extracted upstream: a JSON list of objects with `page`, `header` and `rows`."""
+def read_json_tables(content: bytes, pages: Pages) -> list[Table]:
+    """Read tables extracted upstream: a JSON list of objects with `page`, `header` and `rows`."""
     try:
         entries = json.loads(content.decode())
     except RecursionError as error:
@@ -64,18 +83,7 @@ def decode_json_tables(content: bytes, pages: Container[int]) -> list[Table]:
     return tables
 
 
-def decode_documents(
-    files: DataFrame, decoder: Decoder = decode_json_tables, pages: Container[int] = REPORT_PAGES
-) -> DataFrame:
-    """One row per file: `path` and either its `tables` or the `error` that makes it unreadable."""
-
-    def decode(file: Record) -> Record:
-        try:
-            return {"tables": [tuple(table) for table in decoder(file["content"], pages)]}
-        except ValueError as error:
-            return {"error": f"{type(error).__name__}: {error}"}
-
-    return map_files(files.select("path", "content"), decode, _DOCUMENTS)
+json_tables = each_document(read_json_tables)
 
 
 def document_rows(documents: DataFrame) -> DataFrame:

@@ -1,0 +1,188 @@
+"""Where a PDF page draws its text and its horizontal rules.
+
+This reads the text layer of machine-made PDFs and no more: not scans, encrypted files, rotated
+text or text inside form objects. For those, wrap a PDF library with `documents.each_document`.
+"""
+
+import re
+import zlib
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+
+from lakestage.sources.documents import Pages
+
+_OBJECT = re.compile(rb"\b(\d+)\s+\d+\s+obj\b(.*?)(?:stream\r?\n(.*)endstream\s*)?\Z", re.DOTALL)
+_LINK = rb"(\d+)\s+\d+\s+R"
+_HEX = rb"<([0-9A-Fa-f\s]*)>"
+_LITERAL = rb"\((?:[^\\()]|\\.|\((?:[^\\()]|\\.)*+\))*+\)"
+_TOKEN = re.compile(_LITERAL + rb"|<[0-9A-Fa-f\s]*>|%[^\r\n]*|/?[^\s()<>\[\]/%]+", re.DOTALL)
+
+# A shift to the right of this many thousandths of the font size parts two words.
+_WORD_GAP = 200
+
+_Font = Callable[[bytes], str]
+
+
+class Mark(NamedTuple):
+    """A run of text, or a rule if `text` is None. `x` grows to the right and `y` downwards."""
+
+    page: int
+    x: float
+    y: float
+    size: float = 0.0
+    text: str | None = None
+
+
+class _Objects:
+    """The numbered objects of a file, each a head and possibly a stream."""
+
+    def __init__(self, content: bytes):
+        self.heads, self._streams = {}, {}
+        for found in filter(None, map(_OBJECT.search, content.split(b"endobj"))):
+            number, self.heads[number], self._streams[number] = found.groups()
+            if b"/ObjStm" in self.heads[number]:
+                self._unpack(number)
+
+    def _unpack(self, number: bytes) -> None:
+        packed, first = self.stream(number), int(re.findall(rb"/First\s+(\d+)", self.heads[number])[0])
+        index = packed[:first].split()
+        bounds = pairwise([*(first + int(offset) for offset in index[1::2]), len(packed)])
+        self.heads |= {n: packed[a:b] for n, (a, b) in zip(index[::2], bounds, strict=True)}
+
+    def stream(self, number: bytes) -> bytes:
+        data = self._streams[number]
+        return zlib.decompress(data) if b"/Filter" in self.heads[number] else data
+
+    def pages(self, head: bytes, inherited: bytes = b"") -> Iterator[bytes]:
+        """The pages under a node in order, each followed by its ancestors, whose fonts it shares."""
+        if re.search(rb"/Type\s*/Page\b", head):
+            yield head + inherited
+        for child in _links(head, b"Pages") or _links(head, b"Kids"):
+            yield from self.pages(self.heads.pop(child), head + inherited)
+
+    def fonts(self, page: bytes) -> dict[bytes, _Font]:
+        resources = b"".join(self.heads[n] for n in _links(page, b"Resources")) + page
+        listed = [self.heads[n] for n in _links(resources, b"Font")]
+        listed += re.findall(rb"/Font\s*<<([^>]*)", resources) or [b""]
+        named = re.findall(rb"(/[^\s/]+)\s+" + _LINK, listed[0])
+        return {name: self._font(self.heads[number]) for name, number in named}
+
+    def _font(self, head: bytes) -> _Font:
+        for number in _links(head, b"ToUnicode"):
+            texts, width = _character_map(self.stream(number)), 2 if b"/Type0" in head else 1
+            return lambda codes: "".join(
+                texts.get(code, "�") for code in np.frombuffer(codes, f">u{width}").tolist()
+            )
+        return _plain_font
+
+
+def _links(head: bytes, key: bytes) -> list[bytes]:
+    value = re.search(rb"/%b\b\s*(\[[^\]]*|%b)" % (key, _LINK), head)
+    return re.findall(_LINK, value[1]) if value else []
+
+
+def _plain_font(codes: bytes) -> str:
+    return codes.decode("cp1252", errors="replace")
+
+
+def _character_map(cmap: bytes) -> dict[int, str]:
+    texts = {}
+    for kind, block in re.findall(rb"beginbf(char|range)(.*?)endbf", cmap, re.DOTALL):
+        last_code = _HEX if kind == b"range" else b"()"
+        entries = re.findall(rb"%b\s*%b\s*(\[[^\]]*|<[^>]*>)" % (_HEX, last_code), block)
+        for first, last, value in entries:
+            listed = [_string(b"<%b>" % text).decode("utf-16-be") for text in re.findall(_HEX, value)]
+            for step, code in enumerate(range(int(first, 16), int(last or first, 16) + 1)):
+                counted_on = listed[0][:-1] + chr(ord(listed[0][-1]) + step)
+                texts[code] = listed[step] if len(listed) > 1 else counted_on
+    return texts
+
+
+def _string(token: bytes) -> bytes:
+    if token.startswith(b"<"):
+        return bytes.fromhex(token[1:-1].decode())
+    escaped = re.sub(rb"(\\[\\0-7nrtbf\n])|\\", rb"\1", token[1:-1])
+    return escaped.decode("unicode_escape").encode("latin-1")
+
+
+def _shown(operands: list[bytes], font: _Font) -> str:
+    return "".join(
+        font(_string(item)) if item[:1] in b"(<" else " " * (float(item) < -_WORD_GAP)
+        for item in operands
+    )
+
+
+def _matrix(*values: bytes | float) -> np.ndarray:
+    a, b, c, d, x, y = map(float, values)
+    return np.array([[a, b, 0], [c, d, 0], [x, y, 1]])
+
+
+def _page_marks(page: int, drawing: bytes, fonts: dict[bytes, _Font]) -> list[Mark]:
+    marks, operands, saved = [], [], []
+    placement = line = np.eye(3)
+    font, size, leading, pen_y = _plain_font, 0.0, 0.0, None
+
+    def mark(at: np.ndarray, text: str | None = None) -> None:
+        (_, scale, _), (x, y, _) = (at @ placement)[1:].tolist()
+        new = Mark(page, x, -y, abs(size * scale), text)
+        # Text shown again without a move continues the same run.
+        if text and marks and marks[-1].text and marks[-1][:3] == new[:3]:
+            new = new._replace(text=marks.pop().text + text)
+        marks.append(new)
+
+    for token in _TOKEN.findall(drawing):
+        if token[:1] in b"(</+-.0123456789":
+            operands.append(token)
+            continue
+        match token, operands:
+            case b"q", _:
+                saved.append(placement)
+            case b"Q", _:
+                placement = saved.pop()
+            case b"cm", _:
+                placement = _matrix(*operands) @ placement
+            case b"BT", _:
+                line = np.eye(3)
+            case b"Tm", _:
+                line = _matrix(*operands)
+            case b"Td" | b"TD", [x, y]:
+                line = _matrix(1, 0, 0, 1, x, y) @ line
+                leading = -float(y) if token == b"TD" else leading
+            case b"TL", [distance]:
+                leading = float(distance)
+            case b"Tf", [name, points]:
+                font, size = fonts.get(name, _plain_font), float(points)
+            case b"T*" | b"'" | b'"', _:
+                line = _matrix(1, 0, 0, 1, 0, -leading) @ line
+                mark(line, _shown(operands[-1:], font))
+            case b"Tj" | b"TJ", _:
+                mark(line, _shown(operands, font))
+            case b"m" | b"l", [x, y]:
+                if token == b"l" and y == pen_y:
+                    mark(_matrix(1, 0, 0, 1, x, y))
+                pen_y = y
+            case b"re", [x, y, _, height]:
+                for edge in (float(y), float(y) + float(height)):
+                    mark(_matrix(1, 0, 0, 1, x, edge))
+        operands = []
+    return [found for found in marks if found.text is None or found.text.strip()]
+
+
+def read_marks(content: bytes, pages: Pages) -> list[Mark]:
+    """The marks on the wanted pages. Raises ValueError if the file cannot be read."""
+    if not content.startswith(b"%PDF-") or re.search(rb"/Encrypt\b", content):
+        raise ValueError("not a PDF, or an encrypted one")
+    marks = []
+    try:
+        objects = _Objects(content)
+        catalog = [head for head in objects.heads.values() if b"/Catalog" in head][-1]
+        for number, page in enumerate(objects.pages(catalog), 1):
+            if number in pages:
+                drawing = b"\n".join(map(objects.stream, _links(page, b"Contents")))
+                marks += _page_marks(number, drawing, objects.fonts(page))
+    except (LookupError, TypeError, RecursionError, zlib.error) as error:
+        raise ValueError(f"damaged or unsupported PDF ({error!r})") from error
+    return marks

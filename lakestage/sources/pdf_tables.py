@@ -1,0 +1,110 @@
+"""Finding tables in PDF pages from where their text lies.
+
+Tasks only list the marks on each page. Lines, tables, columns and rows are then found by windows
+that never span more than a page, and that all share one shuffle.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from lakestage.functions.text import strip
+from lakestage.operators.tasks import Record, map_files
+from lakestage.schemas import DOUBLE, INT, TEXT, columns
+from lakestage.sources.documents import Pages
+from lakestage.sources.pdf_marks import read_marks
+from lakestage.workspace import cut_lineage
+
+# Distances, in multiples of the font size.
+_LINE_TOLERANCE = 0.4
+_TABLE_GAP = 2.5
+_CHARACTER_WIDTH = 0.5
+_COLUMN_GAP = 0.5
+
+_PAGE = ["path", "page"]
+_TABLE = [*_PAGE, "table"]
+_MARKED_FILES = columns(
+    path=TEXT,
+    error=TEXT,
+    marks=ArrayType(columns(page=INT, x=DOUBLE, y=DOUBLE, size=DOUBLE, text=TEXT)),
+)
+
+
+def _marked_files(files: DataFrame, pages: Pages) -> DataFrame:
+    def read(file: Record) -> Record:
+        try:
+            return {"marks": read_marks(file["content"], pages)}
+        except ValueError as error:
+            return {"error": str(error)}
+
+    return map_files(files.select("path", "content"), read, _MARKED_FILES)
+
+
+def _gaps_so_far(wider_than: float, window: WindowSpec) -> Column:
+    return F.count_if(F.col("gap") > wider_than * F.col("size")).over(window)
+
+
+def _placed_text(marks: DataFrame) -> DataFrame:
+    """Each run of text with its `table`, `line` and `column`, and the `band` between two rules."""
+    downwards = Window.partitionBy(*_PAGE).orderBy("y")
+    rightwards = Window.partitionBy(*_TABLE).orderBy("x")
+    right_end = F.col("x") + F.length("text") * F.col("size") * _CHARACTER_WIDTH
+    covered_to = F.max(right_end).over(rightwards.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        marks.withColumn("band", F.count_if(F.isnull("text")).over(downwards))
+        .where(F.isnotnull("text"))
+        .withColumn("gap", F.col("y") - F.lag("y").over(downwards))
+        .withColumn("line", _gaps_so_far(_LINE_TOLERANCE, downwards))
+        .withColumn("table", _gaps_so_far(_TABLE_GAP, downwards))
+        .withColumn("gap", F.col("x") - covered_to)
+        .withColumn("column", _gaps_so_far(_COLUMN_GAP, rightwards))
+    )
+
+
+def _with_rows(placed: DataFrame) -> DataFrame:
+    """Add `row`. Where rules part all entries of the first column, a row is a band, else a line."""
+    table, band = Window.partitionBy(*_TABLE), Window.partitionBy(*_TABLE, "band")
+    entry = F.when(F.col("column") == 0, F.col("line"))
+    has_rules = F.min("band").over(table) < F.max("band").over(table)
+    is_ruled = has_rules & F.bool_and("one_entry").over(table)
+    return (
+        placed.withColumn("one_entry", F.min(entry).over(band) == F.max(entry).over(band))
+        .withColumn("row", F.when(is_ruled, F.col("band")).otherwise(F.col("line")))
+        .withColumn("last_column", F.max("column").over(table))
+    )
+
+
+def detect_tables(marks: DataFrame) -> DataFrame:
+    """`path` and `tables` of the documents that have a block of text in two or more columns."""
+
+    def listed(name: str, *order: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(*order, name)))[name]
+
+    row = [*_TABLE, "last_column", "row"]
+    by_column = F.map_from_entries(F.collect_list(F.struct("column", "text")))
+    cells = F.transform(F.sequence(F.lit(0), "last_column"), lambda n: F.try_element_at("found", n))
+    body = F.slice("rows", 2, F.size("rows")).alias("rows")
+    return (
+        _with_rows(_placed_text(marks.repartition("path")))
+        .where(F.col("last_column") > 0)
+        .groupBy(*row, "column", "line")
+        .agg(strip(F.array_join(listed("text", "x"), " ")).alias("text"))
+        .groupBy(*row, "column")
+        .agg(F.array_join(listed("text", "line"), "\r").alias("text"))
+        .groupBy(*row)
+        .agg(by_column.alias("found"))
+        .withColumn("cells", cells)
+        .groupBy(*_TABLE)
+        .agg(listed("cells", "row").alias("rows"))
+        .withColumn("content", F.struct(F.get("rows", 0).alias("header"), body))
+        .groupBy("path")
+        .agg(listed("content", "page", "table").alias("tables"))
+    )
+
+
+def pdf_tables(files: DataFrame, pages: Pages) -> DataFrame:
+    """A decoder for PDFs with a text layer. Lines inside a ruled cell are joined by CR."""
+    marked = cut_lineage(_marked_files(files, pages))
+    found = detect_tables(marked.select("path", F.inline("marks")))
+    tables = F.when(F.isnull("error"), F.coalesce("tables", F.array()))
+    return marked.join(found, "path", "left").select("path", "error", tables.alias("tables"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakestage.feeds import REPORTS, TEMPERATURES, TWEETS
 from lakestage.lake import Lake
 from lakestage.plans.landing.routing import belongs_to, daily_volumes
-from lakestage.sources.documents import Decoder, decode_json_tables
+from lakestage.sources.documents import Decoder, json_tables
 from lakestage.sources.tables import stream_table
 from lakestage.streaming import loads, temperatures, tweets
 
@@ -25,7 +25,7 @@ def stream_load_financials(
     spark: SparkSession,
     tables_dir: str,
     lake: Lake | None = None,
-    decoder: Decoder = decode_json_tables,
+    decoder: Decoder = json_tables,
 ) -> DataFrame:
     """Decode, repair and stage reports as they land; return `financial_statement`."""
     lake = lake or Lake.scratch(spark, seed=tables_dir)

@@ -13,7 +13,7 @@ from lakestage.plans.reports.structure import checked_subsidiaries, structure_re
 from lakestage.plans.staging.loading import Batch, load_batch
 from lakestage.plans.temperatures.structure import checked_readings
 from lakestage.plans.tweets.structure import checked_tweets
-from lakestage.sources.documents import Decoder, decode_json_tables
+from lakestage.sources.documents import Decoder, json_tables
 from lakestage.streaming.runner import drain
 
 
@@ -22,7 +22,7 @@ def route_arrivals(landed: DataFrame, lake: Lake) -> None:
     drain(landed, lake.stream_checkpoint("routed_files"), lambda files: route_files(files, lake))
 
 
-def load_reports(documents: DataFrame, lake: Lake, decoder: Decoder = decode_json_tables) -> None:
+def load_reports(documents: DataFrame, lake: Lake, decoder: Decoder = json_tables) -> None:
     """Decode, repair and stage a stream of whole documents."""
 
     def load(files: DataFrame) -> None:

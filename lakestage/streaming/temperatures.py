@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakestage.functions.times import hour_start
 from lakestage.lake import Lake
-from lakestage.plans.temperatures.readings import SENSOR, raw_sensor_readings
+from lakestage.plans.temperatures.readings import SENSOR, timed_sensor_readings
 from lakestage.schemas import DOUBLE, LONG, TEXT, TIME, columns
 from lakestage.streaming.runner import drain
 from lakestage.streaming.views import Change, View, regrouped
@@ -15,10 +15,6 @@ _LATEST_READINGS = columns(
 )
 
 
-def _timed_readings(raw_rows: DataFrame) -> DataFrame:
-    return raw_sensor_readings(raw_rows).where(F.isnotnull("noted_date"))
-
-
 def _refresh_hours(readings: DataFrame, _stored: DataFrame) -> Change:
     return regrouped(
         readings,
@@ -50,7 +46,7 @@ HOURLY_TEMPERATURE = View(
 
 def track_hours(raw_rows: DataFrame, lake: Lake) -> DataFrame:
     """Hourly figures. A resent reading counts once; a correction counts beside its original."""
-    readings = _timed_readings(raw_rows).select("id", *SENSOR, "noted_date", "temp")
+    readings = timed_sensor_readings(raw_rows).select("id", *SENSOR, "noted_date", "temp")
     return HOURLY_TEMPERATURE.follow(readings, lake)
 
 
@@ -61,7 +57,7 @@ def track_latest(raw_rows: DataFrame, lake: Lake) -> DataFrame:
     """
     name = "latest_room_reading"
     latest = F.max(F.struct("noted_date", "received_at", "source_file", "line_no", "temp"))
-    updates = _timed_readings(raw_rows).groupBy(*SENSOR).agg(latest.alias("latest"))
+    updates = timed_sensor_readings(raw_rows).groupBy(*SENSOR).agg(latest.alias("latest"))
     drain(
         updates.select(*SENSOR, "latest.*"),
         lake.stream_checkpoint(name),

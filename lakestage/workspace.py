@@ -74,20 +74,16 @@ class Snapshot:
     folder: ScratchFolder
 
     @classmethod
-    def of(cls, rows: DataFrame, **metrics: Column) -> Snapshot:
-        """Write `rows`, computing `n_rows` and `metrics` on the way."""
+    def of(cls, rows: DataFrame, replacing: Snapshot | None = None, **metrics: Column) -> Snapshot:
+        """Write `rows`, computing `n_rows` and `metrics` on the way; then free `replacing`."""
         spark = rows.sparkSession
         folder = scratch_folder(spark, "snapshot")
         measured, observation = observed(rows, **metrics)
         measured.write.parquet(folder.uri)
+        if replacing:
+            replacing.folder.discard()
         return cls(spark.read.schema(rows.schema).parquet(folder.uri), observation.get, folder)
 
-    def followed_by(self, rows: DataFrame, **metrics: Column) -> Snapshot:
-        """Write the next pass, then free the storage of this one."""
-        following = Snapshot.of(rows, **metrics)
-        self.folder.discard()
-        return following
-
 
 def concurrently[T, R](spark: SparkSession, task: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run independent Spark jobs side by side, so that the tail of one does not idle the rest."""

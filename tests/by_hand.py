@@ -158,12 +158,15 @@ def _report_records(text):
         yield record
 
 
-def _temperature_records(text):
+def raw_temperature_records(text):
     header, *records = read_csv(text) or [[]]
-    if len(header) == 5 and (header[0], header[2]) == ("id", "noted_date"):
-        for record in (padded(fields, 5) for fields in records):
-            time = day_first_time(record[2])
-            yield [record[0].strip(), record[1], time and str(time), *record[3:]]
+    return records if len(header) == 5 and (header[0], header[2]) == ("id", "noted_date") else []
+
+
+def _temperature_records(text):
+    for record in (padded(fields, 5) for fields in raw_temperature_records(text)):
+        time = day_first_time(record[2])
+        yield [record[0].strip(), record[1], time and str(time), *record[3:]]
 
 
 def _blanked(text, also_kept=""):

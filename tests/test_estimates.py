@@ -1,6 +1,7 @@
 """Sketches stay within their error bounds, and models beat a naive guess on held-out data."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -14,6 +15,8 @@ from lakestage.plans.temperatures import models
 from lakestage.plans.tweets import activity, sentiment
 from lakestage.plans.tweets import duckdb_sql as tweets_sql
 from lakestage.plans.tweets import jobs as tweets
+from lakestage.plans.tweets.topics import main_topics
+from lakestage.schemas import TWEET_DATA
 from lakestage.sources.tables import read_table
 from tests.support import (
     assert_matches_sql,
@@ -173,6 +176,26 @@ def test_sentiment_with_next_to_nothing_to_learn_from(spark, odd_dir, tmp_path,
     assert_same_rows(scored, [("a.txt", n, n % 5 == 0, expected) for n in range(1, 11)])
 
 
+def test_topics_follow_planted_vocabularies(spark):
+    rng, day = random.Random(5), date(2026, 3, 1)
+    rows = [
+        (day, subject, " ".join(f"{subject}{n}" for n in rng.sample(range(40), 6)) + " brand")
+        for subject in ("parcel", "price", "repair")
+        for _ in range(400)
+    ]
+    staged = spark.createDataFrame([*rows, (day, "none", "brand"), (day, "none", None)], TWEET_DATA)
+
+    found = main_topics(staged, n_topics=3).select("username", "topic_terms")
+
+    matches = Counter(terms and subject in terms.split()[0] for subject, terms in tuples(found))
+    assert matches[None] == 1 and matches[True] >= 0.95 * len(rows)
+
+
+def test_every_different_tweet_gets_a_row_of_topics(spark, tables_dir):
+    staged = {row for row in table_rows(tables_dir, "tweet_data") if row[2] is not None}
+    assert_same_rows([row[:3] for row in tuples(tweets.tweet_topics(spark, tables_dir))], staged)
+
+
 @pytest.mark.parametrize(
     "job",
     [

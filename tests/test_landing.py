@@ -11,7 +11,7 @@ from lakestage.feeds import FEEDS, REPORTS, TEMPERATURES
 from lakestage.plans.landing import jobs
 from lakestage.plans.landing.routing import route_files
 from lakestage.sinks.raw_zone import describe_file
-from lakestage.sources.documents import Table, decode_json_tables
+from lakestage.sources.documents import Table, each_document, read_json_tables
 from lakestage.storage import Folder
 from tests import by_hand
 from tests.support import assert_same_rows, files_in, local_path, table_rows, tuples, write_tables
@@ -78,6 +78,7 @@ def test_decoded_rows_keep_their_order(spark, tables_dir, new_lake):
 
 
 def test_caller_chooses_decoder_and_pages(spark, tmp_path):
+    @each_document
     def one_table_per_page(content, pages):
         return [Table([content.decode()], [[str(page)]]) for page in pages]
 
@@ -113,7 +114,7 @@ def test_table_counts(spark, tables_dir):
 )
 def test_malformed_document_is_unreadable(content):
     with pytest.raises(ValueError):
-        decode_json_tables(content, [1, 2])
+        read_json_tables(content, [1, 2])
 
 
 def _inferred_type(values):

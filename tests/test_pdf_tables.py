@@ -1,0 +1,124 @@
+"""Tables in real PDF files. The files and their contents are made up for the tests."""
+
+import zlib
+from contextlib import suppress
+
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from lakestage.feeds import REPORTS
+from lakestage.plans.pipeline.run import run_pipeline
+from lakestage.sources.pdf_marks import Mark, read_marks
+from lakestage.sources.pdf_tables import pdf_tables
+from lakestage.storage import Folder
+from tests.support import assert_same_rows, tuples
+
+CHARACTER_MAP = b"""
+1 beginbfchar <0001> <00E9> endbfchar
+2 beginbfrange <0002> <0004> <0061> <0005> <0006> [<00660069> <0021>] endbfrange
+"""
+
+
+def _stream(data, entries=b""):
+    return b"<< /Filter /FlateDecode %b >>\nstream\n%b\nendstream" % (entries, zlib.compress(data))
+
+
+def _pdf(*drawings):
+    """A file whose pages are stored last to first, and whose font lies in an object stream."""
+    numbers = [100 - 2 * place for place in range(len(drawings))]
+    kids = b" ".join(b"%d 0 R" % number for number in numbers)
+    objects = {
+        1: b"<< /Type /Catalog /Pages 2 0 R >>",
+        2: b"<< /Type /Pages /Kids [%b] /Resources << /Font << /Wide 5 0 R >> >> >>" % kids,
+        3: _stream(b"5 0 << /Subtype /Type0 /ToUnicode 4 0 R >>", b"/Type /ObjStm /N 1 /First 4"),
+        4: _stream(CHARACTER_MAP),
+    }
+    for number, drawing in zip(numbers, drawings, strict=True):
+        objects[number] = b"<< /Type /Page /Parent 2 0 R /Contents [%d 0 R] >>" % (number + 1)
+        objects[number + 1] = _stream(drawing)
+    return b"%PDF-1.5\n" + b"".join(b"%d 0 obj\n%b\nendobj\n" % o for o in sorted(objects.items()))
+
+
+def _lines(top, *lines):
+    """Draws lines of comma-separated cells downwards from `top`; a dash is a rule."""
+    commands = []
+    for line in lines:
+        if line == "-":
+            commands.append(f"0 {top + 10} m 500 {top + 10} l S")
+            continue
+        for column, text in enumerate(line.split(",")):
+            commands.append(f"BT /F 10 Tf {100 * column} {top + column % 2} Td ({text}) Tj ET")
+        top -= 14
+    return " ".join(commands).encode() + b" "
+
+
+def test_text_is_decoded_and_placed():
+    drawing = rb"""
+        q 2 0 0 2 10 0 cm BT /F 5 Tf 1 0 0 1 20 300 Tm [(a\(b\)) -50 (\351) -300 (c)] TJ (d) Tj
+        0 -10 TD (e) Tj (f) ' ET Q
+        BT /Wide 12 Tf 5 6 Td <0001 0002 0004 0005 0006> Tj ET
+    """
+    assert read_marks(_pdf(b"", drawing, drawing), [1, 2]) == [
+        Mark(2, 50, -600, 10, "a(b)é cd"),
+        Mark(2, 50, -580, 10, "e"),
+        Mark(2, 50, -560, 10, "f"),
+        Mark(2, 5, -6, 12, "éacfi!"),
+    ]
+
+
+@settings(database=None, deadline=None)
+@given(st.integers(0, 700), st.integers(0, 30), st.binary(max_size=4))
+def test_damage_gives_no_error_but_unreadable(start, length, noise):
+    content = _pdf(_lines(700, "a,b", "-", "1,2"))
+    with suppress(ValueError):
+        read_marks(content[:start] + noise + content[start + length :], [1])
+
+
+@pytest.mark.parametrize("content", [b"", b"[]", b"%PDF-1.4", _pdf(b"") + b"/Encrypt 9 0 R"])
+def test_unreadable_file(content):
+    with pytest.raises(ValueError):
+        read_marks(content, [1])
+
+
+def test_tables_are_found_with_and_without_rules(spark):
+    title = _lines(800, "A title is no table")
+    underlined = _lines(700, "No,Name,Town", "-", "1,PT Aru,Bali", ",Raya", "2,,Solo")
+    ruled = _lines(500, "-", "No,Name", "-", "3,PT Bima", ",Sakti", "-")
+    files = [
+        ("a.pdf", _pdf(title + underlined + ruled, _lines(700, "x,y"), _lines(700, "later,page"))),
+        ("plain.pdf", _pdf(title)),
+        ("broken.pdf", b"?"),
+    ]
+    decoded = pdf_tables(spark.createDataFrame(files, "path string, content binary"), [1, 2])
+
+    unruled_rows = [["1", "PT Aru", "Bali"], [None, "Raya", None], ["2", None, "Solo"]]
+    assert dict(tuples(decoded.drop("error"))) == {
+        "a.pdf": [
+            {"header": ["No", "Name", "Town"], "rows": unruled_rows},
+            {"header": ["No", "Name"], "rows": [["3", "PT Bima\rSakti"]]},
+            {"header": ["x", "y"], "rows": []},
+        ],
+        "plain.pdf": [],
+        "broken.pdf": None,
+    }
+
+
+def test_pdf_report_reaches_staging(spark, tmp_path, new_lake):
+    header = "No," + ",".join(REPORTS.header)
+    cover = _lines(800, "Butir,Isian", "Nama Emiten,PT Induk")
+    first = "1,PT Aru,Jasa,Jawa,2011,Aktif,1.234,RIBUAN,IDR,99.5"
+    wrapped = _lines(700, header, "No,,Usaha", first, ",Raya,angkut,Timur")
+    continued = _lines(800, header, "-", "2,PT Bima,Kelapa,Bali,,Aktif,7,JUTAAN,IDR,51", ",,Sawit")
+    (tmp_path / "report.pdf").write_bytes(_pdf(cover + wrapped, continued))
+    lake = new_lake()
+
+    run_pipeline(Folder.at(spark, tmp_path), lake, pdf_tables, [REPORTS])
+
+    assert_same_rows(
+        lake.staging(REPORTS).read(),
+        [
+            ("PT Aru Raya", "Jasaangkut", "Jawa", 2011, "Aktif", 1234, "RIBUAN", "IDR", 99.5),
+            ("PT Bima", "Kelapa Sawit", "Bali", None, "Aktif", 7, "JUTAAN", "IDR", 51.0),
+        ],
+    )

@@ -1,3 +1,5 @@
+import io
+
 import pytest
 
 from lakestage.feeds import FEEDS, REPORTS, TEMPERATURES, TWEETS
@@ -77,6 +79,35 @@ def test_deliveries_to_a_real_folder_add_up_to_one_run(spark, odd_dir, tmp_path,
     assert files_in(lake.structured(TWEETS))["copy.csv"].startswith(b"Date,Username,Tweet\n")
 
 
+def test_raw_zone_reads_back_as_numbered_rows_across_pieces(spark, odd_dir, configure, new_lake):
+    configure({PIECE_BYTES_SETTING: 61})
+    lake, landed = new_lake(), table_rows(odd_dir, "landed_files")
+    lines = [
+        (path, line_no, line)
+        for path, text in by_hand.routed_texts(landed, TWEETS).items()
+        for line_no, line in enumerate(io.StringIO(text, newline=None), 1)
+    ]
+    records = [
+        (path, line_no, *by_hand.padded(fields, 5))
+        for path, text in by_hand.routed_texts(landed, TEMPERATURES).items()
+        for line_no, fields in enumerate(by_hand.raw_temperature_records(text or ""), 1)
+        if len(fields) <= 5
+    ]
+    assert_same_rows(jobs.scan_text_lines(spark, odd_dir, lake).drop("received_at"), lines)
+    assert_same_rows(jobs.scan_csv(spark, odd_dir, lake).drop("received_at"), records)
+
+
+def test_inventory_shows_tampering_with_the_raw_zone(spark, odd_dir, new_lake):
+    lake = new_lake()
+    assert tuples(jobs.scan_files(spark, odd_dir, lake).select("state").distinct()) == [("ok",)]
+    zone = local_path(lake.raw / "txt")
+    (zone / "bom.txt").rename(zone / "moved.txt")
+    (zone / "empty.txt").write_text("x")
+
+    flagged = jobs.scan_files(spark, odd_dir, lake).where("state != 'ok'").select("path", "state")
+    assert dict(tuples(flagged)) == {"bom.txt": "lost", "moved.txt": "unknown", "empty.txt": "resized"}
+
+
 def test_stopped_load_leaves_no_trace_and_the_restart_finishes(spark, odd_dir, new_lake):
     lake, expected = new_lake(odd_dir), []
     for attempt in (1, 2, 3):

@@ -74,7 +74,7 @@ def test_rerun_replaces_only_its_own_outputs(spark, tmp_path, new_lake):
 def _write_numbers(spark, folder, name, n_rows, rows_per_part):
     rows = spark.range(1, n_rows + 1, 1, 4).withColumn("source_file", F.lit(name))
     output, record = F.col("source_file"), F.col("id").cast("string")
-    write_per_source(rows, folder, ["n"], output, "id", record, rows_per_part).count()
+    write_per_source(rows, folder, ["n"], output, "id", record, rows_per_part)
     return [data.decode().split()[1:] for _, data in sorted(files_in(folder).items())]
 
 

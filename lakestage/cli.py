@@ -57,7 +57,8 @@ def _database() -> Database | None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = Lake.at(spark, args.zones, args.staging, args.seed)
-    run_pipeline(Folder.at(spark, args.landing), lake, args.decoder).show(truncate=False)
+    summary = run_pipeline(Folder.at(spark, args.landing), lake, args.decoder, strict=args.strict)
+    summary.show(truncate=False)
     if database := _database():
         for table, n_rows in mirror_staging(lake, database).items():
             print(f"{table}: {n_rows} rows added to the database")
@@ -101,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="take newly landed files all the way to staging")
     run.add_argument("--landing", required=True, help="folder in which files land")
+    run.add_argument("--strict", action="store_true", help="stop at a feed with a refused record")
     _add_lake_options(run, required=True)
     run.set_defaults(action=_run)
 

@@ -47,7 +47,8 @@ def whole_number(text: str, sql_type: str = "BIGINT") -> str:
 
 def _time(text: str, pattern: str, layout: str) -> str:
     time = f"try_strptime(regexp_replace({text}, '{_SPACE}+', ' '), '{layout}')"
-    return f"(CASE WHEN regexp_full_match({text}, '{pattern}') AND year({time}) > 0 THEN {time} END)"
+    is_real = f"regexp_full_match({text}, '{pattern}') AND year({time}) > 0"
+    return f"(CASE WHEN {is_real} THEN {time} END)"
 
 
 def iso_date(text: str) -> str:

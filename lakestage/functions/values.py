@@ -49,7 +49,7 @@ _YEAR_FIRST_SPANS = ((7, 4), (3, 4), (1, 2), (11, 6))
 
 def present(text: Column) -> Column:
     """The text, or null where it stands for a missing value."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.when(F.find_in_set(text, F.lit(",".join(MISSING_TOKENS))) == 0, text)
 
 
 def is_finite(value: Column | str) -> Column:

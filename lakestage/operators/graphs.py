@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from lakestage.operators.joins import lookup
 from lakestage.workspace import Snapshot, cut_lineage
 
+# A hub leaves a pass with a very low hash. Keeping the hash lets it absorb all its neighbours.
+_PASSES_PER_HASH = 3
 _RANK_STEPS_PER_PASS = 9
 
 
@@ -25,14 +27,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component`, which is the same arbitrary member for all nodes that are connected.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour
-    that ranks first under a hash that changes with each pass. The graph shrinks geometrically, so
+    that ranks first under a hash that changes every few passes. The graph shrinks geometrically, so
     even a long chain takes a logarithmic number of passes.
     """
     ends = F.array("src", "dst")
     levels, remaining = [], None
     for level in count():
         ranked = [
-            F.struct(F.xxhash64(end, F.lit(level)), F.col(end).alias("node"))
+            F.struct(F.xxhash64(end, F.lit(level // _PASSES_PER_HASH)), F.col(end).alias("node"))
             for end in ("src", "dst")
         ]
         leaders = (

@@ -6,23 +6,24 @@ worked on side by side, and only one row per slice passes between them. A job is
 against `Groups`, and gives the same rows either way.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakestage.operators.joins import lookup
-from lakestage.workspace import cut_lineage
+from lakestage.operators.sizing import task_count
+from lakestage.workspace import cut_and_measure, cut_lineage
 
 MAX_GROUP_ROWS_SETTING = "spark.lakestage.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 50_000
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 2_000, 2_000_000
 
 # Oversized groups are picked out by a list of 8-byte hashes. Beyond this many, all are sliced.
 MAX_LISTED_GROUPS = 10_000
+# Up to this many rows of per-slice or per-group results are broadcast; more are shuffled.
+MAX_BROADCAST_SUMMARIES = 100_000
 
 
 @dataclass(frozen=True)
@@ -105,23 +106,32 @@ class WholeGroups:
         return rows.withColumns({name: total.over(window) for name, total in aggregates.items()})
 
 
+def _attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    summary, measured = cut_and_measure(summary)
+    is_small = measured["n_rows"] <= MAX_BROADCAST_SUMMARIES
+    return lookup(rows, F.broadcast(summary) if is_small else summary, keys)
+
+
 @dataclass(frozen=True)
 class SlicedGroups:
     """Two-level windows over slices of at most `slice_rows` rows, for groups of any size."""
 
     slice_rows: int
+    n_tasks: int
 
     def scan(
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan
     ) -> DataFrame:
-        # The ids depend on sampled range bounds, so they are fixed before being read twice.
-        placed = cut_lineage(
-            rows.repartitionByRange(*keys, *order)
+        slice_keys = ["_slice", *keys]
+        sliced = (
+            rows.repartitionByRange(self.n_tasks, *keys, *order)
             .sortWithinPartitions(*keys, *order)
             .withColumn("_place", F.monotonically_increasing_id())
-        ).withColumn("_slice", F.expr(f"_place div {self.slice_rows}"))
-        slice_keys = [*keys, "_slice"]
-        inside = WholeGroups().scan(placed, slice_keys, ["_place"], **scans)
+            .withColumn("_slice", F.expr(f"_place div {self.slice_rows}"))
+            .repartition(self.n_tasks, "_slice")
+        )
+        # The slices depend on sampled range bounds, so they are fixed before being read twice.
+        inside = cut_lineage(WholeGroups().scan(sliced, slice_keys, ["_place"], **scans))
 
         ends = inside.groupBy(*slice_keys).agg(*(F.max_by(n, "_place").alias(n) for n in scans))
         across = Window.partitionBy(*keys).orderBy("_slice")
@@ -131,20 +141,15 @@ class SlicedGroups:
 
         combined = {n: s.combine(F.col(f"_earlier_{n}"), F.col(n)) for n, s in scans.items()}
         return (
-            lookup(inside, carried, slice_keys)
+            _attach(inside, carried, slice_keys)
             .withColumns(combined)
             .drop("_place", "_slice", *(f"_earlier_{name}" for name in scans))
         )
 
     def totals(self, rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+        rows = cut_lineage(rows)
         named = [total.alias(name) for name, total in aggregates.items()]
-        return lookup(rows, rows.groupBy(*keys).agg(*named), keys)
-
-
-def _task_count(spark: SparkSession, n_rows: int) -> int:
-    """Enough tasks to use every core and to keep each sort in memory, but no nearly empty ones."""
-    even_share = n_rows / spark.sparkContext.defaultParallelism
-    return max(math.ceil(n_rows / min(max(even_share, _MIN_TASK_ROWS), _MAX_TASK_ROWS)), 1)
+        return _attach(rows, rows.groupBy(*keys).agg(*named), keys)
 
 
 def per_group(
@@ -156,21 +161,22 @@ def per_group(
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
-    sliced = SlicedGroups(max(limit // 4, 1))
-
     group_hash = f"xxhash64({', '.join(keys)})"
     sizes = rows.groupBy(F.expr(group_hash).alias("hash")).count()
     hash_if_oversized = F.when(F.col("count") > limit, F.col("hash"))
     oversized = dict(sizes.groupBy(hash_if_oversized).sum("count").take(MAX_LISTED_GROUPS + 2))
     n_ordinary_rows = oversized.pop(None, 0)
-    if len(oversized) > MAX_LISTED_GROUPS:
-        return job(rows, sliced)
 
-    def in_whole_groups(ordinary: DataFrame) -> DataFrame:
-        return job(ordinary.repartition(_task_count(spark, n_ordinary_rows), *keys), WholeGroups())
+    def whole(part: DataFrame) -> DataFrame:
+        return job(part.repartition(task_count(spark, n_ordinary_rows), *keys), WholeGroups())
+
+    def sliced(part: DataFrame, n_rows: int) -> DataFrame:
+        return job(part, SlicedGroups(max(limit // 4, 1), task_count(spark, n_rows)))
 
     if not oversized:
-        return in_whole_groups(rows)
+        return whole(rows)
+    if len(oversized) > MAX_LISTED_GROUPS:
+        return sliced(rows, rows.count())
     is_oversized = F.expr(f"{group_hash} IN ({', '.join(f'{value}L' for value in oversized)})")
-    ordinary = in_whole_groups(rows.where(~is_oversized))
-    return ordinary.unionByName(job(rows.where(is_oversized), sliced))
+    large = sliced(rows.where(is_oversized), sum(oversized.values()))
+    return whole(rows.where(~is_oversized)).unionByName(large)

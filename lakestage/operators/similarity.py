@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestage.operators.joins import lookup
-from lakestage.workspace import cut_lineage
+from lakestage.operators.sizing import task_count
+from lakestage.workspace import cut_and_measure, cut_lineage
 
 ITEMS_PER_TILE = 256
+# Each key turns into one row per character.
+_MAX_KEYS_PER_TASK = 100_000
 
 
 def _neighbours(keys: DataFrame) -> DataFrame:
@@ -29,6 +32,8 @@ def _neighbours(keys: DataFrame) -> DataFrame:
 
     # At most one key per letter of the alphabet shares a variant and a position.
     left, right = (deletions.withColumnRenamed("group", side) for side in "ab")
+    # Spark's size estimate ignores the explosion, and might have it broadcast every variant.
+    left = left.hint("merge")
     replaced = left.join(right, ["variant", "position"]).where(F.col("a") < F.col("b"))
     whole = keys.select(F.col("group.id").alias("variant"), F.col("group").alias("b"))
     inserted = left.where("ends_run").join(whole, "variant")
@@ -41,12 +46,14 @@ def pairs_within_one_edit(items: DataFrame, items_per_tile: int = ITEMS_PER_TILE
     `items` has one row per `item`. Keys are matched once however many items share them. Those
     items are then joined back in tiles, so a popular key's results come from many tasks.
     """
-    items = cut_lineage(items.withColumn("id", F.unhex(F.sha1("key"))))
-    n_tiles = F.ceil(F.count("*") / items_per_tile).alias("n_tiles")
-    keys = cut_lineage(items.groupBy("key", "id").agg(F.struct("id", n_tiles).alias("group")))
-    tiled = lookup(items, keys.select("group.*").where(F.col("n_tiles") > 1), ["id"], "left").select(
-        "id", F.coalesce(F.pmod(F.xxhash64("item"), "n_tiles"), F.lit(0)).alias("tile"), "item"
-    )
+    items, measured = cut_and_measure(items.withColumn("id", F.unhex(F.sha1("key"))))
+    group = F.struct("id", F.ceil(F.count("*") / items_per_tile).alias("n_tiles")).alias("group")
+    n_tasks = task_count(items.sparkSession, measured["n_rows"], most=_MAX_KEYS_PER_TASK)
+    keys = cut_lineage(items.groupBy("key", "id").agg(group).repartition(n_tasks, "id"))
+
+    popular = keys.select("group.*").where(F.col("n_tiles") > 1)
+    tile = F.coalesce(F.pmod(F.xxhash64("item"), "n_tiles"), F.lit(0)).alias("tile")
+    tiled = lookup(items, popular, ["id"], "left").select("id", tile, "item")
 
     def expand(pairs: DataFrame, side: str) -> DataFrame:
         tiles = F.sequence(F.lit(0), F.col(f"{side}.n_tiles") - 1)

@@ -30,7 +30,7 @@ class _StoppingLake(Lake):
         table = super().staging(feed)
         if feed != TEMPERATURES:
             return table
-        return _StoppingTable(self.spark, table.location, table.schema, table.sort_by, table.initial)
+        return _StoppingTable(self.spark, table.location, feed.schema, table.sort_by, table.initial)
 
 
 def _visible_rows(lake: Lake, attempt: int) -> list[DataFrame]:
@@ -50,7 +50,7 @@ def _visible_rows(lake: Lake, attempt: int) -> list[DataFrame]:
 
 
 def restart_drill(landing: Landing, lake: Lake) -> DataFrame:
-    """Run three times: stopped in mid-load, restarted, and rerun. Count what readers see after each.
+    """Stop a run in mid-load, restart it and rerun it, counting what readers see each time.
 
     The attempts share nothing but the lake's folders.
     """

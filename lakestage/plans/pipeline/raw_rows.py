@@ -41,7 +41,7 @@ def whole_files(routed: DataFrame, lake: Lake, feed: Feed) -> DataFrame:
 
 
 def _pieces(routed: DataFrame, lake: Lake, feed: Feed) -> DataFrame:
-    """The feed's pieces, partitioned by the structured file, `output` and `part`, that each fills."""
+    """The feed's pieces, partitioned by the `output` and `part` that each is structured into."""
     pieces = file_pieces(routed.where(F.col("zone") == feed.zone))
     named = pieces.withColumn("output", output_name("path", feed.zone))
     return read_files(spread_files(named, ["output", "part"]), lake.raw / feed.zone)
@@ -79,14 +79,14 @@ def tweet_lines(routed: DataFrame, lake: Lake) -> DataFrame:
 
 
 def temperature_rows(routed: DataFrame, lake: Lake) -> DataFrame:
-    """The raw temperature files as a `temperature_rows` table, without records that are too wide."""
+    """The raw temperature files as a `temperature_rows` table, without too wide records."""
     records = _numbered_per_file(piece_records, routed, lake)
     fitting = records.where(F.size("fields") <= len(TEMPERATURES.schema))
     return fitting.select(*schemas.TEMPERATURE_ROWS.names)
 
 
 def raw_inventory(lake: Lake) -> DataFrame:
-    """The raw zone's folders against its ledger: each file is `ok`, `lost`, `resized` or `unknown`."""
+    """The raw zone against its ledger: each file is `ok`, `lost`, `resized` or `unknown`."""
     found = union_all(
         list_files(lake.spark, lake.raw / feed.zone).withColumn("zone", F.lit(feed.zone))
         for feed in FEEDS

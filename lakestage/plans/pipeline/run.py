@@ -5,6 +5,7 @@ therefore does only what earlier runs left undone, whether they finished or stop
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from lakestage.operators.records import bind_schema
 from lakestage.operators.row_sets import union_all
 from lakestage.plans.landing.routing import Landing, route_files
 from lakestage.plans.pipeline import structuring
-from lakestage.plans.staging.loading import Batch, LoadCounts, load_batch
+from lakestage.plans.staging.loading import Batch, LoadCounts
 from lakestage.sources.contents import csv_records
 from lakestage.sources.documents import Decoder, json_tables
 from lakestage.sources.folders import read_files, spread_files
@@ -40,15 +41,15 @@ def structure_feed(lake: Lake, feed: Feed, decoder: Decoder = json_tables) -> No
     outputs.append(written.withColumn("delivery", delivery), progress=ledger.version)
 
 
-def load_feed(lake: Lake, feed: Feed) -> LoadCounts:
-    """Load the feed's structured files that its staging table does not reflect yet."""
+def pending_batch(lake: Lake, feed: Feed) -> Batch | None:
+    """The records of the structured files that the feed's staging table does not reflect yet."""
     outputs, loaded = lake.structured_outputs(feed), lake.staging(feed).progress
     if loaded == outputs.progress:
-        return LoadCounts()
+        return None
     pending = outputs.read().where(F.col("delivery") > loaded)
     files = read_files(spread_files(pending), lake.structured(feed)).select("path", "content")
     checked = bind_schema(csv_records(files, spread=False), feed.schema)
-    return load_batch(Batch.of(checked, feed), lake, progress=outputs.progress)
+    return Batch(checked, feed, progress=outputs.progress)
 
 
 def _summary(lake: Lake, feed: Feed, routed: DataFrame, counts: LoadCounts) -> DataFrame:
@@ -74,12 +75,22 @@ def run_pipeline(
     lake: Lake,
     decoder: Decoder = json_tables,
     feeds: Sequence[Feed] = FEEDS,
+    strict: bool = False,
 ) -> DataFrame:
     """Take newly landed files all the way to staging, and return one row of counts per table.
 
     All feeds are structured, side by side, before any is loaded. They are then committed one by
-    one, so a failure leaves the earlier feeds loaded and the others untouched.
+    one, so a failure leaves the earlier feeds loaded and the others untouched. With `strict`, a
+    refused record is such a failure.
     """
+
+    def prepare(feed: Feed) -> Batch | None:
+        structure_feed(lake, feed, decoder)
+        return pending_batch(lake, feed)
+
     routed = route_files(landing, lake, feeds)
-    concurrently(lake.spark, lambda feed: structure_feed(lake, feed, decoder), feeds)
-    return union_all([_summary(lake, feed, routed, load_feed(lake, feed)) for feed in feeds])
+    with ExitStack() as scope:
+        prepared = concurrently(lake.spark, prepare, feeds)
+        batches = [scope.enter_context(batch) for batch in prepared if batch]
+        counts = {batch.feed: batch.load(lake, strict=strict) for batch in batches}
+    return union_all(_summary(lake, feed, routed, counts.get(feed, LoadCounts())) for feed in feeds)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from lakestage.functions.text import name_key
 from lakestage.operators.groups import Groups, per_group
 from lakestage.operators.joins import lookup
-from lakestage.operators.records import check_types, computed_once
+from lakestage.operators.records import check_types
 from lakestage.plans.reports.structure import structure_documents, subsidiary_cells
 from lakestage.schemas import FINANCIAL_STATEMENT, INT, LONG, TEXT, columns
 from lakestage.sinks.stored_table import StoredTable
@@ -23,45 +23,49 @@ REGISTER = StructType(
 )
 
 _QUARTERS = ("I", "II", "III", "IV")
-_REPORT_NAME = rf"\ALaporan-(\d{{4}})-({'|'.join(_QUARTERS)})-([A-Z]+)(?:-r([1-9]))?\.pdf\z"
-_YEAR, _QUARTER, _ISSUER, _REVISION = 1, 2, 3, 4
+_PREFIX = "Laporan-"
+_REPORT_NAME = rf"\A{_PREFIX}\d{{4}}-({'|'.join(_QUARTERS)})-[A-Z]+(-r[1-9])?\.pdf\z"
+_YEAR, _QUARTER, _ISSUER = 1, 2, 3
 
 
-def _name_part(part: int) -> Column:
-    return F.regexp_extract("source_file", _REPORT_NAME, part)
+def _report() -> Column:
+    """`YEAR-QUARTER-CODE`, which all revisions of a report have in their name."""
+    stem = F.substring_index(F.substring_index("source_file", ".", 1), "-r", 1)
+    return F.substr(stem, F.lit(len(_PREFIX) + 1))
 
 
-def _revision() -> Column:
-    """A digit, or the empty text, which sorts first, for the original."""
-    return _name_part(_REVISION)
+def _name_part(part: int) -> Column:
+    return F.split_part("report", F.lit("-"), F.lit(part))
 
 
-def _identified(report_rows: DataFrame) -> DataFrame:
-    """The rows of documents named like a report, with what the name says. 20253 is 2025-III."""
-    quarter = F.find_in_set(_name_part(_QUARTER), F.lit(",".join(_QUARTERS)))
-    return computed_once(
-        report_rows.where(F.col("source_file").rlike(_REPORT_NAME)),
-        issuer_code=_name_part(_ISSUER),
-        report_period=_name_part(_YEAR).try_cast(INT) * 10 + quarter,
-        revision=_revision(),
-    )
+def _revision() -> Column:
+    """A text that sorts revisions in order; it is empty for the original."""
+    return F.split_part("source_file", F.lit("-r"), F.lit(2))
 
 
 def build_register(report_rows: DataFrame) -> DataFrame:
     """The rows of the highest valid revision of each issuer's report for each quarter.
 
-    A value that does not fit its type becomes null and its row stays. `company_key` identifies a
-    subsidiary across reports that space or punctuate its name differently.
+    `report_period` 20253 is the third quarter of 2025. A value that does not fit its type becomes
+    null and its row stays. `company_key` identifies a subsidiary across reports that space or
+    punctuate its name differently.
     """
 
     def latest_revision(cells: DataFrame, groups: Groups) -> DataFrame:
-        rows = structure_documents(cells, groups, [*REPORT_KEY, "revision", "source_file"])
-        rows = groups.totals(rows, REPORT_KEY, latest=F.max("revision"))
-        return rows.where(F.col("revision") == F.col("latest"))
+        rows = structure_documents(cells, groups, ["report", "source_file"])
+        rows = groups.totals(rows, ["report"], latest=F.max(_revision()))
+        return rows.where(_revision() == F.col("latest"))
 
-    rows = per_group(subsidiary_cells(_identified(report_rows)), REPORT_KEY, latest_revision)
-    typed = check_types(rows, FINANCIAL_STATEMENT)
-    return typed.withColumn("company_key", name_key("nama")).select(*REGISTER.names)
+    named = report_rows.where(F.col("source_file").rlike(_REPORT_NAME))
+    cells = subsidiary_cells(named).withColumn("report", _report())
+    quarter = F.find_in_set(_name_part(_QUARTER), F.lit(",".join(_QUARTERS)))
+    keys = {
+        "issuer_code": _name_part(_ISSUER),
+        "report_period": _name_part(_YEAR).try_cast(INT) * 10 + quarter,
+        "company_key": name_key("nama"),
+    }
+    rows = check_types(per_group(cells, ["report"], latest_revision), FINANCIAL_STATEMENT)
+    return rows.withColumns(keys).select(*REGISTER.names)
 
 
 def update_register(table: StoredTable, register: DataFrame) -> None:

@@ -18,7 +18,11 @@ from lakestage.operators.records import bind_schema
 from lakestage.operators.row_sets import absent_rows, possible_matches
 from lakestage.schemas import REFUSED_RECORDS
 from lakestage.sources.contents import csv_records
-from lakestage.workspace import cut_and_measure
+from lakestage.workspace import Snapshot
+
+
+class RefusedRecordsError(ValueError):
+    """A strict load met records that its staging table cannot take."""
 
 
 @dataclass(frozen=True)
@@ -48,34 +52,31 @@ def refusals(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("reason")).select(*REFUSED_RECORDS.names)
 
 
-@dataclass(frozen=True)
 class Batch:
-    """Checked records, parsed once and measured on the way."""
-
-    feed: Feed
-    accepted: DataFrame
-    refused: DataFrame
-    n_accepted: int
-    n_refused: int
-    days: list[int]
-
-    @classmethod
-    def of(cls, checked: DataFrame, feed: Feed) -> Batch:
-        """Compute `checked`, which has the feed's columns and those of the quarantine."""
-        refusal = F.when(F.isnotnull("reason"), F.struct(*REFUSED_RECORDS.names))
+    """Checked records, parsed once and measured on the way. Use it in a `with` block."""
+
+    def __init__(self, checked: DataFrame, feed: Feed, progress: int | None = None):
+        """Compute `checked`, which has the feed's columns and those of the quarantine.
+
+        `progress` is committed to the staging table together with the rows.
+        """
+        refusal = F.when(F.isnotnull("reason"), F.struct(*REFUSED_RECORDS.names)).alias("refusal")
         metrics = {"n_refused": F.count("refusal")}
         if feed.time_column:
             metrics["days"] = F.collect_set(day_number(F.col(feed.time_column)))
-        slim = checked.select(*feed.schema.names, refusal.alias("refusal"))
-        rows, measured = cut_and_measure(slim, **metrics)
-        return cls(
-            feed,
-            accepted=rows.where(F.isnull("refusal")).drop("refusal"),
-            refused=rows.where(F.isnotnull("refusal")).select("refusal.*"),
-            n_accepted=measured["n_rows"] - measured["n_refused"],
-            n_refused=measured["n_refused"],
-            days=measured.get("days", []),
-        )
+        self.feed = feed
+        self.progress = progress
+        self._parsed = Snapshot.of(checked.select(*feed.schema.names, refusal), **metrics)
+        self.accepted = self._parsed.rows.where(F.isnull("refusal.reason")).drop("refusal")
+        self.refused = self._parsed.rows.where(F.isnotnull("refusal.reason")).select("refusal.*")
+        self.n_refused: int = self._parsed.metrics["n_refused"]
+        self.n_accepted: int = self._parsed.metrics["n_rows"] - self.n_refused
+
+    def __enter__(self) -> Batch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._parsed.folder.discard()
 
     def quarantine(self, lake: Lake) -> None:
         """Set the refused records aside, unless an earlier run did."""
@@ -89,22 +90,26 @@ class Batch:
         to the batch's row hashes.
         """
         if name := self.feed.time_column:
-            time = F.col(name)
-            on_batch_days = covers_days(time, self.feed.schema[name].dataType, self.days)
+            time, days = F.col(name), self._parsed.metrics["days"]
+            on_batch_days = covers_days(time, self.feed.schema[name].dataType, days)
             held = held.where(time.isNull() | on_batch_days)
         held = possible_matches(held, self.accepted, self.n_accepted)
         return absent_rows(self.accepted, held, nulls_equal)
 
+    def load(self, lake: Lake, nulls_equal: bool = True, strict: bool = False) -> LoadCounts:
+        """Quarantine the refused records, then add the new rows to staging in one commit.
 
-def load_batch(
-    batch: Batch, lake: Lake, nulls_equal: bool = True, progress: int | None = None
-) -> LoadCounts:
-    """Quarantine the refused records, then add the new rows to the staging table in one commit.
-
-    `nulls_equal=False` follows a default SQL unique constraint, under which a row that holds a
-    null never conflicts and so is added again by every load.
-    """
-    batch.quarantine(lake)
-    table = lake.staging(batch.feed)
-    inserted = table.append(batch.rows_to_add(table.read(), nulls_equal), progress)
-    return LoadCounts(batch.n_accepted, batch.n_refused, inserted)
+        `nulls_equal=False` follows a default SQL unique constraint, under which a row that holds a
+        null never conflicts and so is added again by every load. With `strict`, a refused record
+        keeps the whole batch out.
+        """
+        self.quarantine(lake)
+        if strict and self.n_refused:
+            example = self.refused.first()
+            raise RefusedRecordsError(
+                f"{self.feed.table} refuses {self.n_refused} record(s), such as record "
+                f"{example.record_no} of {example.path} ({example.reason}). It is unchanged."
+            )
+        table = lake.staging(self.feed)
+        inserted = table.append(self.rows_to_add(table.read(), nulls_equal), self.progress)
+        return LoadCounts(self.n_accepted, self.n_refused, inserted)

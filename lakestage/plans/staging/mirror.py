@@ -12,5 +12,7 @@ def mirror_staging(lake: Lake, database: Database) -> dict[str, int]:
     for feed in FEEDS:
         table = RelationalTable(lake.spark, database, feed.table, feed.schema)
         rows = lake.staging(feed).read()
-        added[feed.table] = table.append(absent_rows(rows, table.read()) if table.exists() else rows)
+        if table.exists():
+            rows = absent_rows(rows, table.read())
+        added[feed.table] = table.append(rows)
     return added

@@ -8,7 +8,7 @@ from lakestage.operators.groups import Groups, per_group
 from lakestage.plans.landing.jobs import count_document_tables
 from lakestage.plans.reports import structure
 from lakestage.plans.reports.jobs import repair_wrapped_records
-from lakestage.plans.reports.structure import CELLS, CONTINUED_TABLE, FIELDS, JOINED_FIELDS
+from lakestage.plans.reports.structure import CELLS, CONTINUED_TABLE, JOINED_FIELDS
 from lakestage.sources.tables import read_table
 
 _DOCUMENT = ["source_file"]
@@ -76,7 +76,7 @@ def skip_leading_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Those records followed by the rows of the continued tables, of valid and invalid documents."""
+    """Those records and the continued tables' rows, before invalid documents are set aside."""
     place = {"table_idx": F.lit(structure.WRAPPED_TABLE), "row_idx": F.col("record_pos")}
     wrapped = skip_leading_rows(spark, tables_dir).withColumns(place)
     continued = rename_positional(spark, tables_dir).where(structure.in_table(CONTINUED_TABLE))

@@ -7,7 +7,7 @@ from lakestage.feeds import TEMPERATURES
 from lakestage.lake import Lake
 from lakestage.plans.staging.loading import refusals
 from lakestage.plans.temperatures.structure import FIELDS, checked_readings
-from lakestage.workspace import cut_lineage
+from lakestage.workspace import Snapshot
 
 _VALUES = [name for name in FIELDS if name != "id"]
 
@@ -35,9 +35,8 @@ def merge_by_id(raw_rows: DataFrame, lake: Lake) -> None:
     """
     reason = F.coalesce("reason", F.when(F.isnull("id"), "missing_id"))
     refusal = {"reason": reason, "fields": F.when(reason.isNotNull(), F.col("fields"))}
-    checked = cut_lineage(checked_readings(raw_rows).withColumns(refusal))
-    lake.refused_records(TEMPERATURES).insert_absent(refusals(checked))
-
     last = F.max(F.struct("received_at", "path", "record_no", *_VALUES)).alias("last")
-    winners = checked.where(F.isnull("reason")).groupBy("id").agg(last).select("id", "last.*")
-    lake.staging(TEMPERATURES).merge(winners, ["id"])
+    with Snapshot.of(checked_readings(raw_rows).withColumns(refusal)) as checked:
+        lake.refused_records(TEMPERATURES).insert_absent(refusals(checked.rows))
+        winners = checked.rows.where(F.isnull("reason")).groupBy("id").agg(last)
+        lake.staging(TEMPERATURES).merge(winners.select("id", "last.*"), ["id"])

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lakestage.feeds import TEMPERATURES
 from lakestage.lake import Lake
 from lakestage.plans.temperatures import corrections, models, series, structure, summaries
-from lakestage.sources.tables import read_table
+from lakestage.sources.tables import read_lines, read_table
 
 
 def _raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "temperature_rows")
+    return read_lines(spark, tables_dir, "temperature_rows")
 
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:

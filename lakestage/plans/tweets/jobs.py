@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lakestage.feeds import TWEETS
 from lakestage.lake import Lake
 from lakestage.plans.tweets import activity, posts, sentiment, structure, topics
-from lakestage.sources.tables import read_table
+from lakestage.sources.tables import read_lines, read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "tweet_lines")
+    return read_lines(spark, tables_dir, "tweet_lines")
 
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def approx_frequent_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tweet_sentiment(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Learn sentiment from labelled lines, store the model and its accuracy, and score all lines."""
+    """Learn sentiment from labels, store the model with its accuracy, and score all lines."""
     tokenized = sentiment.tokenized_lines(_lines(spark, tables_dir))
     model, scores = sentiment.train(tokenized, read_table(spark, tables_dir, "tweet_labels"))
     (lake or Lake.scratch(spark)).model("tweet_sentiment").publish(scores, model)

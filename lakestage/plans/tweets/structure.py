@@ -1,4 +1,4 @@
-"""From exported lines, `[time] | @handle | text`, to the date, username and tweet that are staged."""
+"""From exported lines, `[time] | @handle | text`, to a date, a username and a tweet."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -1,11 +1,12 @@
 """What the tweets are about, by latent Dirichlet allocation."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakestage.operators.sizing import task_count
 from lakestage.plans.tweets.activity import terms
 from lakestage.workspace import cut_and_measure
 
@@ -14,23 +15,34 @@ _MAX_VOCABULARY = 50_000
 _MIN_TWEETS_PER_TERM = 5
 # Words in more of the tweets, such as the brand and fillers, tell no topic from another.
 _MAX_SHARE_PER_TERM = 0.1
+# A word that follows one and the same word more often than this is part of a set phrase.
+_MAX_PHRASE_SHARE = 0.4
+
+
+def _vocabulary(tweets: DataFrame, n_tweets: int) -> list[str]:
+    """The commonest terms that can tell topics apart.
+
+    A set phrase keeps only its first word. Otherwise its words, which always occur together, would
+    pass for a topic.
+    """
+    uses = tweets.select("terms", F.posexplode("terms").alias("place", "term"))
+    pairs = uses.groupBy("term", F.get("terms", F.col("place") - 1).alias("previous")).count()
+    n_uses, after_same_word = F.sum("count"), F.max(F.when(F.isnotnull("previous"), F.col("count")))
+    counted = pairs.groupBy("term").agg(
+        n_uses.alias("n"), F.coalesce(after_same_word / n_uses, F.lit(0.0)).alias("phrase_share")
+    )
+    is_telling = F.col("n").between(_MIN_TWEETS_PER_TERM, _MAX_SHARE_PER_TERM * n_tweets)
+    telling = counted.where(is_telling & (F.col("phrase_share") < _MAX_PHRASE_SHARE))
+    return [row.term for row in telling.orderBy(F.desc("n"), "term").take(_MAX_VOCABULARY)]
 
 
 def _with_topic_shares(
-    tweets: DataFrame, n_tweets: int, n_topics: int, n_terms: int, seed: int
+    tweets: DataFrame, vocabulary: list[str], n_topics: int, n_terms: int, seed: int
 ) -> tuple[DataFrame, list[str]]:
     """`tweets` with their `shares` of each topic, and each topic's leading terms."""
-    vectorizer = CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        vocabSize=_MAX_VOCABULARY,
-        minDF=_MIN_TWEETS_PER_TERM,
-        maxDF=max(_MAX_SHARE_PER_TERM * n_tweets, _MIN_TWEETS_PER_TERM),
-    ).fit(tweets)
-    vocabulary = vectorizer.vocabulary
     if not vocabulary:
         return tweets.withColumn("shares", F.lit([0.0])), [""]
-
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     counted = vectorizer.transform(tweets)
     model = LDA(
         k=n_topics,
@@ -49,15 +61,20 @@ def _with_topic_shares(
     return model.transform(counted).withColumn("shares", shares), names
 
 
-def main_topics(staged: DataFrame, n_topics: int = 6, n_terms: int = 10, seed: int = 1) -> DataFrame:
+def main_topics(
+    staged: DataFrame, n_topics: int = 6, n_terms: int = 10, seed: int = 1
+) -> DataFrame:
     """Each different tweet with its main `topic_id`, that topic's share of it and its top terms.
 
     All three are null for a tweet without any telling word.
     """
+    texts = staged.where(F.isnotnull("tweet"))
+    n_tasks = task_count(staged.sparkSession, texts.count())
     tweets, measured = cut_and_measure(
-        staged.where(F.isnotnull("tweet")).distinct().withColumn("terms", F.array_distinct(terms()))
+        texts.distinct().repartition(n_tasks).withColumn("terms", F.array_distinct(terms()))
     )
-    scored, names = _with_topic_shares(tweets, measured["n_rows"], n_topics, n_terms, seed)
+    vocabulary = _vocabulary(tweets, measured["n_rows"])
+    scored, names = _with_topic_shares(tweets, vocabulary, n_topics, n_terms, seed)
     share = F.when(F.array_max("shares") > 0, F.array_max("shares"))
     topic_id = (F.array_position("shares", share) - 1).cast("int")
     return scored.select(

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from lakestage.operators.joins import lookup
 from lakestage.operators.row_sets import absent_rows
 from lakestage.storage import Folder, ScratchFolder
-from lakestage.workspace import cut_lineage, observed
+from lakestage.workspace import Snapshot, observed
 
 _MANIFEST_NAME = re.compile(r"\d{10}\.json")
 
@@ -84,11 +84,11 @@ class StoredTable:
         if not self.paths:
             self.append(rows, progress)
             return
-        rows = cut_lineage(rows)
-        outdated = (rows if outdated is None else outdated).select(*keys).distinct()
-        touched, untouched = self._files_by_match(outdated)
-        survivors = lookup(self._read(touched), outdated, keys, "left_anti")
-        self._write(survivors.unionByName(rows), untouched, progress)
+        with Snapshot.of(rows) as incoming:
+            outdated = (incoming.rows if outdated is None else outdated).select(*keys).distinct()
+            touched, untouched = self._files_to_rewrite(outdated)
+            survivors = lookup(self._read(touched), outdated, keys, "left_anti")
+            self._write(survivors.unionByName(incoming.rows), untouched, progress)
 
     def commit(self, paths: Sequence[str], progress: int) -> None:
         """Make `paths` the table's content, in one step."""
@@ -136,8 +136,10 @@ class StoredTable:
             self.commit(paths, progress)
         return n_rows
 
-    def _files_by_match(self, wanted: DataFrame) -> tuple[list[str], list[str]]:
-        """The table's files with and without a row that matches a row of `wanted`."""
+    def _files_to_rewrite(self, wanted: DataFrame) -> tuple[list[str], list[str]]:
+        """The table's files that may have a row matching one of `wanted`, and the others."""
+        if len(self.read().inputFiles()) == 1:
+            return self.paths, []
         stored = self.read().select(*wanted.columns, F.col("_metadata.file_path").alias("file"))
         marked = lookup(stored, wanted.withColumn("match", F.lit(1)), wanted.columns, "left")
         files = marked.groupBy("file").agg(F.count("match").alias("n_matches")).collect()

@@ -4,7 +4,6 @@ Listing and reading are separate steps, so a job can drop the files it has seen
 a single byte of them.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lakestage.functions.text import file_name
+from lakestage.operators.sizing import task_count
 from lakestage.operators.tasks import Record, map_batches, map_files
 from lakestage.schemas import BYTES, LONG, TEXT, TIME, columns
 from lakestage.storage import Folder
@@ -39,10 +39,9 @@ def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
 
 def spread_files(files: DataFrame, keys: Sequence[str] = ("path",)) -> DataFrame:
     """Partition a listing by the `n_bytes` that its rows stand for, not by its own small size."""
-    total = files.agg(F.sum(F.col("n_bytes") + _OPEN_COST_BYTES)).first()[0] or 1
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    task_bytes = min(max(total / cores, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
-    return files.repartition(math.ceil(total / task_bytes), *keys)
+    total = files.agg(F.sum(F.col("n_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
+    n_tasks = task_count(files.sparkSession, total, _MIN_TASK_BYTES, _MAX_TASK_BYTES)
+    return files.repartition(n_tasks, *keys)
 
 
 def read_files(files: DataFrame, folder: Folder) -> DataFrame:

@@ -47,7 +47,8 @@ class _Objects:
                 self._unpack(number)
 
     def _unpack(self, number: bytes) -> None:
-        packed, first = self.stream(number), int(re.findall(rb"/First\s+(\d+)", self.heads[number])[0])
+        packed = self.stream(number)
+        first = int(re.findall(rb"/First\s+(\d+)", self.heads[number])[0])
         index = packed[:first].split()
         bounds = pairwise([*(first + int(offset) for offset in index[1::2]), len(packed)])
         self.heads |= {n: packed[a:b] for n, (a, b) in zip(index[::2], bounds, strict=True)}
@@ -57,7 +58,7 @@ class _Objects:
         return zlib.decompress(data) if b"/Filter" in self.heads[number] else data
 
     def pages(self, head: bytes, inherited: bytes = b"") -> Iterator[bytes]:
-        """The pages under a node in order, each followed by its ancestors, whose fonts it shares."""
+        """The pages under a node in order, each followed by the ancestors it inherits from."""
         if re.search(rb"/Type\s*/Page\b", head):
             yield head + inherited
         for child in _links(head, b"Pages") or _links(head, b"Kids"):
@@ -94,7 +95,7 @@ def _character_map(cmap: bytes) -> dict[int, str]:
         last_code = _HEX if kind == b"range" else b"()"
         entries = re.findall(rb"%b\s*%b\s*(\[[^\]]*|<[^>]*>)" % (_HEX, last_code), block)
         for first, last, value in entries:
-            listed = [_string(b"<%b>" % text).decode("utf-16-be") for text in re.findall(_HEX, value)]
+            listed = [_string(text[0]).decode("utf-16-be") for text in re.finditer(_HEX, value)]
             for step, code in enumerate(range(int(first, 16), int(last or first, 16) + 1)):
                 counted_on = listed[0][:-1] + chr(ord(listed[0][-1]) + step)
                 texts[code] = listed[step] if len(listed) > 1 else counted_on

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lakestage.functions.text import strip
+from lakestage.operators.sizing import task_count
 from lakestage.operators.tasks import Record, map_files
 from lakestage.schemas import DOUBLE, INT, TEXT, columns
 from lakestage.sources.documents import Pages
 from lakestage.sources.pdf_marks import read_marks
-from lakestage.workspace import cut_lineage
+from lakestage.workspace import cut_and_measure
 
 # Distances, in multiples of the font size.
 _LINE_TOLERANCE = 0.4
@@ -85,7 +86,7 @@ def detect_tables(marks: DataFrame) -> DataFrame:
     cells = F.transform(F.sequence(F.lit(0), "last_column"), lambda n: F.try_element_at("found", n))
     body = F.slice("rows", 2, F.size("rows")).alias("rows")
     return (
-        _with_rows(_placed_text(marks.repartition("path")))
+        _with_rows(_placed_text(marks))
         .where(F.col("last_column") > 0)
         .groupBy(*row, "column", "line")
         .agg(strip(F.array_join(listed("text", "x"), " ")).alias("text"))
@@ -104,7 +105,9 @@ def detect_tables(marks: DataFrame) -> DataFrame:
 
 def pdf_tables(files: DataFrame, pages: Pages) -> DataFrame:
     """A decoder for PDFs with a text layer. Lines inside a ruled cell are joined by CR."""
-    marked = cut_lineage(_marked_files(files, pages))
-    found = detect_tables(marked.select("path", F.inline("marks")))
+    n_marks = F.coalesce(F.sum(F.array_size("marks")), F.lit(0))
+    marked, measured = cut_and_measure(_marked_files(files, pages), n_marks=n_marks)
+    n_tasks = task_count(files.sparkSession, measured["n_marks"])
+    found = detect_tables(marked.repartition(n_tasks, "path").select("path", F.inline("marks")))
     tables = F.when(F.isnull("error"), F.coalesce("tables", F.array()))
     return marked.join(found, "path", "left").select("path", "error", tables.alias("tables"))

@@ -3,6 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakestage.schemas import TABLES
+from lakestage.storage import stored_bytes
+
+# Below this size, one task is done with a table before a shuffle would be.
+_MIN_SPREAD_BYTES = 1 << 20
+# Parquet can be split only between row groups, and writers make those up to this large.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -23,3 +29,18 @@ def stream_table(
     pattern = table_path(tables_dir, f"{{{name}}}")
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(pattern)
+
+
+def read_lines(spark: SparkSession, tables_dir: str, name: str, stream: bool = False) -> DataFrame:
+    """Read a table of raw lines for a job whose main cost is parsing them.
+
+    A table too small to be sure of one split per core is dealt out to all cores first. Larger ones
+    are not shuffled.
+    """
+    table, cores = read_table(spark, tables_dir, name), spark.sparkContext.defaultParallelism
+    lines = stream_table(spark, tables_dir, name) if stream else table
+    if len(table.inputFiles()) < cores:
+        n_bytes = stored_bytes(spark, table_path(tables_dir, name))
+        if _MIN_SPREAD_BYTES < n_bytes < cores * _ROW_GROUP_BYTES:
+            return lines.repartition(cores, "source_file", "line_no")
+    return lines

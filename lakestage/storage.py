@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,17 @@ _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+def _in_hadoop(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    storage, hadoop_path = _in_hadoop(spark, path)
+    return storage.getContentSummary(hadoop_path).getLength()
+
+
 class Folder:
     """A folder, named by a fully qualified Hadoop URI. It need not exist yet."""
 
@@ -35,8 +47,7 @@ class Folder:
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> Folder:
         """Resolve `path` as Spark does, so a path without a scheme is on the default storage."""
-        hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        storage = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        storage, hadoop_path = _in_hadoop(spark, path)
         return cls(storage.makeQualified(hadoop_path).toString())
 
     def __truediv__(self, name: str) -> Folder:

@@ -10,7 +10,7 @@ from lakestage.feeds import REPORTS, TEMPERATURES, TWEETS
 from lakestage.lake import Lake
 from lakestage.plans.landing.routing import belongs_to, daily_volumes
 from lakestage.sources.documents import Decoder, json_tables
-from lakestage.sources.tables import stream_table
+from lakestage.sources.tables import read_lines, stream_table
 from lakestage.streaming import loads, temperatures, tweets
 
 
@@ -39,14 +39,14 @@ def stream_load_temperatures(
 ) -> DataFrame:
     """Clean and stage raw readings as they arrive; return `warehouse_temperature`."""
     lake = lake or Lake.scratch(spark, seed=tables_dir)
-    loads.load_readings(stream_table(spark, tables_dir, "temperature_rows"), lake)
+    loads.load_readings(read_lines(spark, tables_dir, "temperature_rows", stream=True), lake)
     return lake.staging(TEMPERATURES).read()
 
 
 def stream_load_tweets(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Parse and stage tweet lines as they arrive; return `tweet_data`."""
     lake = lake or Lake.scratch(spark, seed=tables_dir)
-    loads.load_tweets(stream_table(spark, tables_dir, "tweet_lines"), lake)
+    loads.load_tweets(read_lines(spark, tables_dir, "tweet_lines", stream=True), lake)
     return lake.staging(TWEETS).read()
 
 
@@ -54,7 +54,7 @@ def stream_hourly_temperature(
     spark: SparkSession, tables_dir: str, lake: Lake | None = None
 ) -> DataFrame:
     """Keep hourly figures per room and side current, late and repeated readings included."""
-    raw_rows = stream_table(spark, tables_dir, "temperature_rows")
+    raw_rows = read_lines(spark, tables_dir, "temperature_rows", stream=True)
     return temperatures.track_hours(raw_rows, lake or Lake.scratch(spark))
 
 
@@ -62,7 +62,7 @@ def stream_latest_room_reading(
     spark: SparkSession, tables_dir: str, lake: Lake | None = None
 ) -> DataFrame:
     """Keep the current temperature of every room and side, though readings come out of order."""
-    raw_rows = stream_table(spark, tables_dir, "temperature_rows")
+    raw_rows = read_lines(spark, tables_dir, "temperature_rows", stream=True)
     return temperatures.track_latest(raw_rows, lake or Lake.scratch(spark))
 
 
@@ -70,7 +70,7 @@ def stream_hashtag_counts(
     spark: SparkSession, tables_dir: str, lake: Lake | None = None
 ) -> DataFrame:
     """Keep hashtag counts over sliding day-long windows current."""
-    lines = stream_table(spark, tables_dir, "tweet_lines")
+    lines = read_lines(spark, tables_dir, "tweet_lines", stream=True)
     return tweets.track_hashtags(lines, lake or Lake.scratch(spark))
 
 
@@ -78,5 +78,5 @@ def stream_author_sessions(
     spark: SparkSession, tables_dir: str, lake: Lake | None = None
 ) -> DataFrame:
     """Keep each author's bursts of activity current, though lines come newest first and late."""
-    lines = stream_table(spark, tables_dir, "tweet_lines")
+    lines = read_lines(spark, tables_dir, "tweet_lines", stream=True)
     return tweets.track_sessions(lines, lake or Lake.scratch(spark))

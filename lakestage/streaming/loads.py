@@ -6,17 +6,22 @@ watermarked deduplication could.
 
 from pyspark.sql import DataFrame
 
-from lakestage.feeds import REPORTS, TEMPERATURES, TWEETS
+from lakestage.feeds import REPORTS, TEMPERATURES, TWEETS, Feed
 from lakestage.lake import Lake
 from lakestage.plans.landing.routing import route_files
 from lakestage.plans.reports.structure import checked_subsidiaries, structure_reports
-from lakestage.plans.staging.loading import Batch, load_batch
+from lakestage.plans.staging.loading import Batch
 from lakestage.plans.temperatures.structure import checked_readings
 from lakestage.plans.tweets.structure import checked_tweets
 from lakestage.sources.documents import Decoder, json_tables
 from lakestage.streaming.runner import drain
 
 
+def _stage(checked: DataFrame, feed: Feed, lake: Lake) -> None:
+    with Batch(checked, feed) as batch:
+        batch.load(lake)
+
+
 def route_arrivals(landed: DataFrame, lake: Lake) -> None:
     """Copy a stream of landed files to the raw zone."""
     drain(landed, lake.stream_checkpoint("routed_files"), lambda files: route_files(files, lake))
@@ -28,7 +33,7 @@ def load_reports(documents: DataFrame, lake: Lake, decoder: Decoder = json_table
     def load(files: DataFrame) -> None:
         rows, rejected = structure_reports(files, decoder)
         lake.rejected_files(REPORTS).insert_absent(rejected)
-        load_batch(Batch.of(checked_subsidiaries(rows), REPORTS), lake)
+        _stage(checked_subsidiaries(rows), REPORTS, lake)
 
     drain(documents, lake.stream_checkpoint(REPORTS.table), load)
 
@@ -38,7 +43,7 @@ def load_readings(raw_rows: DataFrame, lake: Lake) -> None:
     drain(
         checked_readings(raw_rows),
         lake.stream_checkpoint(TEMPERATURES.table),
-        lambda checked: load_batch(Batch.of(checked, TEMPERATURES), lake),
+        lambda checked: _stage(checked, TEMPERATURES, lake),
     )
 
 
@@ -47,5 +52,5 @@ def load_tweets(lines: DataFrame, lake: Lake) -> None:
     drain(
         checked_tweets(lines),
         lake.stream_checkpoint(TWEETS.table),
-        lambda checked: load_batch(Batch.of(checked, TWEETS), lake),
+        lambda checked: _stage(checked, TWEETS, lake),
     )

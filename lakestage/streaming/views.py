@@ -19,7 +19,7 @@ from lakestage.operators.row_sets import mark_new
 from lakestage.schemas import TIME
 from lakestage.sinks.stored_table import StoredTable
 from lakestage.streaming.runner import drain
-from lakestage.workspace import cut_and_measure, cut_lineage
+from lakestage.workspace import Snapshot
 
 
 class Change(NamedTuple):
@@ -65,16 +65,16 @@ class View:
         A stop between the two commits leaves the summary one ahead, so the replayed batch skips it.
         """
         time = F.col(self.time_column)
-        batch, measured = cut_and_measure(batch, days=F.collect_set(day_number(time)))
-        if not measured["n_rows"]:
-            return
-        offsets = range(-self.reach_days, self.reach_days + 1)
-        days = [day + offset for day in measured["days"] for offset in offsets]
+        summary = self.table(lake)
         seen = lake.table(f"{self.name}_facts", batch.schema, sort_by=self.time_column)
-        facts = cut_lineage(mark_new(batch, seen.read().where(covers_days(time, TIME, days))))
+        n_batches = seen.progress + 1
 
-        summary, n_batches = self.table(lake), seen.progress + 1
-        if summary.progress < n_batches:
-            rows, outdated = self.refresh(facts, summary.read())
-            summary.merge(rows, self.keys, outdated, progress=n_batches)
-        seen.append(facts.where("is_new"), progress=n_batches)
+        arrived = Snapshot.of(batch, days=F.collect_set(day_number(time)))
+        offsets = range(-self.reach_days, self.reach_days + 1)
+        days = [day + offset for day in arrived.metrics["days"] for offset in offsets]
+        nearby = seen.read().where(covers_days(time, TIME, days))
+        with Snapshot.of(mark_new(arrived.rows, nearby), replacing=arrived) as facts:
+            if summary.progress < n_batches:
+                rows, outdated = self.refresh(facts.rows, summary.read())
+                summary.merge(rows, self.keys, outdated, progress=n_batches)
+            seen.append(facts.rows.where("is_new"), progress=n_batches)

@@ -63,10 +63,10 @@ def cut_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The state of an iterative job after one pass, written as a table.
+    """Intermediate rows, written as a table. A `with` block frees their storage at its end.
 
-    A checkpoint would inherit the size estimate of the joins that made it, and that estimate
-    compounds from pass to pass. A written table is planned by its true size.
+    Unlike a checkpoint, a table is compressed by column, lets each reader skip what it does not
+    need, and is planned by its true size and not by an estimate that compounds from pass to pass.
     """
 
     rows: DataFrame
@@ -84,6 +84,12 @@ class Snapshot:
             replacing.folder.discard()
         return cls(spark.read.schema(rows.schema).parquet(folder.uri), observation.get, folder)
 
+    def __enter__(self) -> Snapshot:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.folder.discard()
+
 
 def concurrently[T, R](spark: SparkSession, task: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run independent Spark jobs side by side, so that the tail of one does not idle the rest."""

@@ -32,7 +32,8 @@ def number(text):
 
 def whole_number(text, bits=64):
     match = re.fullmatch(r"([+-]?\d+)(\.0*)?", text.strip(), re.ASCII)
-    return int(match[1]) if match and -(2 ** (bits - 1)) <= int(match[1]) < 2 ** (bits - 1) else None
+    limit = 2 ** (bits - 1)
+    return int(match[1]) if match and -limit <= int(match[1]) < limit else None
 
 
 def _calendar(kind, pattern, text):
@@ -147,7 +148,8 @@ def _report_records(text):
     records = []
     for key in sorted(by_number, key=lambda k: (number(k) is not None, number(k) or 0, k))[1:]:
         name, business, *others = (
-            [cell for cell in cells if cell is not None] for cells in zip(*by_number[key], strict=True)
+            [cell for cell in cells if cell is not None]
+            for cells in zip(*by_number[key], strict=True)
         )
         firsts = [next(iter(cells), None) for cells in others]
         records.append([" ".join(name), "".join(business).replace(" ", ""), *firsts])

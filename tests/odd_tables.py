@@ -22,15 +22,17 @@ BUSINESSES = ["Jasa angkut", "Jasaangkut", "JASA ANGKUT", 'Sewa, "alat"', " Teh\
 LOCATIONS = ["Jawa Timur", "Jawa", "JAWA\rBarat", "\u00a0Bali ", "İzmir", "n/a", None]
 YEARS = ["2007", "2007.0", " 1999 ", "+2010.", "2007", "2007.5", "2147483648", "nan", None]
 STATUSES = ["Aktif", "AKTIF", "Tidak\rAktif", "a\u212atif", None]
-ASSETS = ["1.234", "1.234", "7", "-5", "9.223.372.036.854.775.807", "9223372036854775808", "-", None]
+ASSETS = ["1.234", "1.234", "7", "-5", "9.223.372.036.854.775.807", str(2**63), "-", None]
 UNITS = ["RIBUAN", "RIBUAN", "RIBUAN", "ribuan", "JUTAAN", "PENUH", None]
-STAKES = ["100", "100.0", "50", "50", "99.9", "1e1", ".5", "0", "-0.0", "120", "51,5", "1e999", None]
+STAKES = ["100", "100.0", "50", "50", "99.9", "1e1", ".5", "0", "-0.0", "120"]
+STAKES += ["51,5", "1e999", None]
 RECORD_NUMBERS = [None] * 8 + ["1", "2", "3", "3.0", "03", " 4", "7", "10", "1e1", "No", "-0", "0"]
 
 IDS = ["a", "a", "A", " a\t", "007", "7", "b", "c", "d", " NA ", "NA", "\u2003", "", None]
 ROOMS = ["hall", "hall", "hall", "hall ", 'Rak "B", 2', "two\r\nlines", "null", None]
 SIDES = ["In", "In", "Out", "Out", " IN\u3000", "out", "İn", "both", "", None]
-TEMPS = ["21.5", "21.50", " 22 ", "-0.0", "0", "3e1", "5.", "1d", "21,5", "inf", "1e400", "NaN", None]
+TEMPS = ["21.5", "21.50", " 22 ", "-0.0", "0", "3e1", "5."]
+TEMPS += ["1d", "21,5", "inf", "1e400", "NaN", None]
 DAY_FIRST_TIMES = [
     *["08-03-2026 02:30", "8-3-2026 2:5", "08-03-2026 \t\u00a002:30", "8-03-2026 23:59"] * 3,
     *["29-02-2024 0:0", "01-01-0001 00:00", "31-12-9999 23:59", "1-1-1960 10:01"],
@@ -81,7 +83,8 @@ def _documents(rng):
         owner = rng.choice([*COMPANIES, "PT Lain", "?", None])
         cover = [["Kode", "X"], ["Nama Emiten", owner], ["Nama Emiten", "PT Salah"]]
         tables = [{"page": 1, "header": ["Butir", "Isian"], "rows": rng.choice([cover] * 9 + [[]])}]
-        tables += [_subsidiary_table(rng, rng.choice(headers)) for _ in range(rng.choice([2, 2, 3]))]
+        for _ in range(rng.choice([2, 2, 3])):
+            tables.append(_subsidiary_table(rng, rng.choice(headers)))
         tables.insert(rng.randint(0, 3), {"page": 3, "header": ["Catatan"], "rows": [["x"]]})
         yield name, tables
     unnumbered = {"page": 1, "header": TABLE_HEADER, "rows": [[None, "PT Aru"]]}

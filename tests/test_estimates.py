@@ -31,7 +31,8 @@ IS_HELD_OUT = "noted_date >= TIMESTAMP_NTZ '2026-02-23'"
 
 
 def test_distinct_authors(spark, tables_dir):
-    exact = {row[:3]: row[3] for row in tuples(run_sql(tables_dir, tweets_sql.EXACT_DISTINCT_AUTHORS))}
+    counted = run_sql(tables_dir, tweets_sql.EXACT_DISTINCT_AUTHORS)
+    exact = {row[:3]: row[3] for row in tuples(counted)}
     found = {row[:3]: row[3] for row in tuples(tweets.approx_distinct_authors(spark, tables_dir))}
     assert found == pytest.approx(exact, rel=0.05, abs=2)
 
@@ -79,7 +80,8 @@ def test_percentiles(spark, tables_dir):
         assert n_rows == len(values) and estimates == sorted(estimates)
         for q, estimate in zip((0.05, 0.5, 0.95, 0.99), estimates, strict=True):
             assert estimate in values
-            assert np.mean(values < estimate) <= q + 0.005 and np.mean(values <= estimate) >= q - 0.005
+            assert np.mean(values < estimate) <= q + 0.005
+            assert np.mean(values <= estimate) >= q - 0.005
 
 
 def test_forecast_covers_the_held_out_hours(spark, tables_dir):

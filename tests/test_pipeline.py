@@ -5,7 +5,9 @@ import pytest
 from lakestage.feeds import FEEDS, REPORTS, TEMPERATURES, TWEETS
 from lakestage.plans.pipeline import jobs
 from lakestage.plans.pipeline.run import run_pipeline
+from lakestage.plans.staging.loading import RefusedRecordsError
 from lakestage.sinks.raw_zone import PIECE_BYTES_SETTING
+from lakestage.sources.tables import read_table
 from lakestage.storage import Folder
 from tests import by_hand
 from tests.support import assert_same_rows, files_in, local_path, table_rows, tuples
@@ -54,6 +56,16 @@ def test_run_loads_all_feeds_and_a_rerun_does_nothing(spark, tables_dir, new_lak
         assert_same_rows(lake.staging(feed).read(), _after_run(tables_dir, feed))
 
 
+def test_strict_run_stops_at_a_refused_record_and_a_lenient_one_goes_on(spark, odd_dir, new_lake):
+    lake, landed = new_lake(odd_dir), read_table(spark, odd_dir, "landed_files")
+    with pytest.raises(RefusedRecordsError, match="tweet_data refuses"):
+        run_pipeline(landed, lake, feeds=[TWEETS], strict=True)
+    assert_same_rows(lake.staging(TWEETS).read(), table_rows(odd_dir, TWEETS.table))
+
+    run_pipeline(landed, lake, feeds=[TWEETS])
+    assert_same_rows(lake.staging(TWEETS).read(), _after_run(odd_dir, TWEETS))
+
+
 def test_run_without_files_shows_zeros(spark, empty_dir):
     assert_same_rows(jobs.run_all_feeds(spark, empty_dir), [_summary(f, [], []) for f in FEEDS])
 
@@ -105,7 +117,8 @@ def test_inventory_shows_tampering_with_the_raw_zone(spark, odd_dir, new_lake):
     (zone / "empty.txt").write_text("x")
 
     flagged = jobs.scan_files(spark, odd_dir, lake).where("state != 'ok'").select("path", "state")
-    assert dict(tuples(flagged)) == {"bom.txt": "lost", "moved.txt": "unknown", "empty.txt": "resized"}
+    expected = [("bom.txt", "lost"), ("moved.txt", "unknown"), ("empty.txt", "resized")]
+    assert_same_rows(flagged, expected)
 
 
 def test_stopped_load_leaves_no_trace_and_the_restart_finishes(spark, odd_dir, new_lake):

@@ -18,4 +18,5 @@ def test_revision_replaces_its_report_and_an_older_one_does_not(spark, tmp_path,
     for rows in deliveries:
         register = subsidiary_register(spark, write_tables(tmp_path, report_rows=rows), lake)
 
-    assert_same_rows(register.select("report_period", "nama"), [(20251, "revised"), (20252, "kept")])
+    names = register.select("report_period", "nama")
+    assert_same_rows(names, [(20251, "revised"), (20252, "kept")])

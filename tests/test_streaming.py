@@ -27,7 +27,7 @@ SOURCES = {
 
 @pytest.fixture
 def run_in_instalments(spark, odd_dir, tmp_path, new_lake, monkeypatch):
-    """Delivers a shuffled table in three files. The second run dies right after its first commit."""
+    """Delivers a shuffled table in three files. The second run dies after its first commit."""
     commit = StoredTable.commit
 
     def commit_then_die(table, paths, progress):

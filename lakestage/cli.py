@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lakestage.lake import Lake
 from lakestage.plans.landing import jobs as landing
 from lakestage.plans.pipeline import jobs as pipeline
-from lakestage.plans.pipeline.export import export_tables
+from lakestage.plans.pipeline.export import export_tables, pack_landing, pack_structured
 from lakestage.plans.pipeline.run import run_pipeline
 from lakestage.plans.reports import jobs as reports
 from lakestage.plans.staging import jobs as staging
+from lakestage.plans.staging.loading import RefusedRecordsError
 from lakestage.plans.staging.mirror import mirror_staging
 from lakestage.plans.steps import lines as line_steps
 from lakestage.plans.steps import loads as load_steps
@@ -68,6 +69,13 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     export_tables(Lake.at(spark, args.zones, args.staging, args.seed), args.tables, args.decoder)
 
 
+def _pack(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.landing:
+        pack_landing(spark, Folder.at(spark, args.landing), args.tables)
+    else:
+        pack_structured(spark, Folder.at(spark, args.structured), args.tables)
+
+
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:
     job = JOBS[args.name]
     offered = {
@@ -111,6 +119,13 @@ def _parser() -> argparse.ArgumentParser:
     _add_lake_options(export, required=True)
     export.set_defaults(action=_export)
 
+    pack = commands.add_parser("pack", help="write a folder of files as a table of files")
+    pack.add_argument("--tables", required=True, help="folder to write the Parquet table to")
+    source = pack.add_mutually_exclusive_group(required=True)
+    source.add_argument("--landing", help="folder that becomes landed_files")
+    source.add_argument("--structured", help="structured zone that becomes structured_files")
+    pack.set_defaults(action=_pack)
+
     job = commands.add_parser("job", help="run one job on a folder of Parquet tables")
     job.add_argument("name", help="a job from `lakestage list`")
     job.add_argument("--tables", required=True, help="folder of the input tables")
@@ -130,8 +145,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if args.command == "job" and args.name not in JOBS:
         parser.error(f"there is no job {args.name!r}; see `lakestage list`")
-    if bool(args.zones) != bool(args.staging):
+    if args.command == "job" and bool(args.zones) != bool(args.staging):
         parser.error("--zones and --staging go together")
     logging.basicConfig()
     logging.getLogger("lakestage").setLevel(logging.INFO)
-    args.action(build_session(), args)
+    try:
+        args.action(build_session(), args)
+    except (FileNotFoundError, RefusedRecordsError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")

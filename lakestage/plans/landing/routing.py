@@ -40,7 +40,7 @@ def route_files(landing: Landing, lake: Lake, feeds: Sequence[Feed] = FEEDS) ->
         return routable.join(ledger.read(), "path", "left_anti")
 
     if isinstance(landing, Folder):
-        files = spread_files(not_yet_taken(list_files(lake.spark, landing)))
+        files = spread_files(not_yet_taken(list_files(lake.spark, landing.required())))
         stored = store_files(files, lake.raw, landing)
     else:
         stored = store_files(not_yet_taken(landing), lake.raw)

@@ -1,14 +1,20 @@
-"""A lake as the folder of Parquet tables that the analysis jobs read."""
+"""Making the folder of Parquet tables that the jobs read. No existing table is overwritten."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakestage.feeds import FEEDS, REPORTS
 from lakestage.lake import Lake
+from lakestage.operators.row_sets import union_all
 from lakestage.plans.pipeline import raw_rows
 from lakestage.sources.documents import REPORT_PAGES, Decoder, document_rows
+from lakestage.sources.folders import list_files, read_files, spread_files
 from lakestage.sources.tables import table_path
+from lakestage.storage import Folder
 
 
 def export_tables(lake: Lake, tables_dir: str, decoder: Decoder) -> None:
-    """Write the three raw tables and the three staging tables. None of them may exist yet."""
+    """Write a lake's three raw tables and its three staging tables."""
     routed = lake.routed_files().read()
     reports = raw_rows.whole_files(routed, lake, REPORTS)
     tables = {
@@ -19,3 +25,25 @@ def export_tables(lake: Lake, tables_dir: str, decoder: Decoder) -> None:
     }
     for name, rows in tables.items():
         rows.write.parquet(table_path(tables_dir, name))
+
+
+def _whole_files(spark: SparkSession, folder: Folder) -> DataFrame:
+    return read_files(spread_files(list_files(spark, folder)), folder).drop("n_bytes")
+
+
+def pack_landing(spark: SparkSession, landing: Folder, tables_dir: str) -> None:
+    """Write a folder as `landed_files`. Each file becomes one value, so it must be under 2 GB."""
+    _whole_files(spark, landing.required()).write.parquet(table_path(tables_dir, "landed_files"))
+
+
+def pack_structured(spark: SparkSession, zone: Folder, tables_dir: str) -> None:
+    """Write the UTF-8 files in a zone's `pdf`, `csv` and `txt` folders as `structured_files`."""
+    zone.required()
+    files = union_all(
+        _whole_files(spark, zone / feed.zone).withColumn("zone", F.lit(feed.zone)) for feed in FEEDS
+    )
+    files.select(
+        F.concat_ws("/", "zone", "path").alias("path"),
+        "modified_at",
+        F.validate_utf8(F.col("content").cast("string")).alias("content"),
+    ).write.parquet(table_path(tables_dir, "structured_files"))

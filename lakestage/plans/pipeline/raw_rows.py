@@ -43,21 +43,24 @@ def whole_files(routed: DataFrame, lake: Lake, feed: Feed) -> DataFrame:
 def _pieces(routed: DataFrame, lake: Lake, feed: Feed) -> DataFrame:
     """The feed's pieces, partitioned by the `output` and `part` that each is structured into."""
     pieces = file_pieces(routed.where(F.col("zone") == feed.zone))
-    named = pieces.withColumn("output", output_name("path", feed.zone))
+    named = pieces.withColumn("output", output_name("path", feed))
     return read_files(spread_files(named, ["output", "part"]), lake.raw / feed.zone)
 
 
 def piece_lines(routed: DataFrame, lake: Lake) -> DataFrame:
-    """The lines of the readable tweet exports, with a `line_no` that restarts in each piece."""
+    """The lines of the readable tweet exports, with a `line_no` that restarts in each piece.
+
+    A piece without any gives one row whose `line_no` is null.
+    """
     return text_lines(_pieces(routed.where(encoding_fault().isNull()), lake, TWEETS))
 
 
 def piece_records(routed: DataFrame, lake: Lake) -> DataFrame:
-    """The records of the readable temperature files, with a `line_no` that restarts likewise."""
+    """The records of the readable temperature files, numbered as in `piece_lines`."""
     pieces = _pieces(routed.where(csv_fault().isNull()), lake, TEMPERATURES)
     with_header = F.concat("csv_header", F.lit(b"\n"), "content")
     content = F.when(F.col("part") > 0, with_header).otherwise(F.col("content"))
-    records = csv_records(pieces.withColumn("content", content), spread=False)
+    records = csv_records(pieces.withColumn("content", content), spread=False, keep_empty=True)
     named = records.select("*", *by_position("fields", TEMPERATURES.schema.names))
     return named.withColumnRenamed("record_no", "line_no")
 
@@ -66,10 +69,15 @@ def _numbered_per_file(
     read: Callable[[DataFrame, Lake], DataFrame], routed: DataFrame, lake: Lake
 ) -> DataFrame:
     """Let `line_no` run on across pieces. Only files of several pieces are read twice for it."""
-    counts = read(routed.where(F.size("piece_starts") > 1), lake).groupBy("path", "part").count()
-    earlier = F.sum("count").over(Window.partitionBy("path").orderBy("part")) - F.col("count")
-    rows = read(routed, lake).join(counts.withColumn("earlier", earlier), ["path", "part"], "left")
-    numbered = rows.withColumn("line_no", F.col("line_no") + F.coalesce("earlier", F.lit(0)))
+    long_files = read(routed.where(F.size("piece_starts") > 1), lake)
+    counts = long_files.groupBy("path", "part").agg(F.count("line_no").alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("path").orderBy("part")) - F.col("n")
+    numbered = (
+        read(routed, lake)
+        .where(F.isnotnull("line_no"))
+        .join(counts.withColumn("earlier", earlier), ["path", "part"], "left")
+        .withColumn("line_no", F.col("line_no") + F.coalesce("earlier", F.lit(0)))
+    )
     return numbered.withColumnsRenamed({"path": "source_file", "modified_at": "received_at"})
 
 

@@ -28,9 +28,9 @@ class Structuring(NamedTuple):
     rejected: DataFrame
 
 
-def _write_pieces(rows: DataFrame, record: Column, lake: Lake, feed: Feed) -> DataFrame:
+def _write_pieces(records: DataFrame, lake: Lake, feed: Feed) -> DataFrame:
     # Raw files never change, so there are no parts of an earlier, longer version to supersede.
-    records = rows.withColumns({"record": record, "is_last": F.lit(False)})
+    records = records.withColumn("is_last", F.lit(False))
     return write_parts(records, lake.structured(feed), feed.header, ["path", "line_no"])
 
 
@@ -40,8 +40,7 @@ def _rejected(routed: DataFrame, reason: Column) -> DataFrame:
 
 def structure_tweet_files(routed: DataFrame, lake: Lake) -> Structuring:
     """Parse raw exports. A file that is not valid UTF-8 is rejected whole."""
-    rows = tweets.parse_tweets(raw_rows.piece_lines(routed, lake))
-    written = _write_pieces(rows, write_record(*tweets.FIELDS), lake, TWEETS)
+    written = _write_pieces(tweets.with_records(raw_rows.piece_lines(routed, lake)), lake, TWEETS)
     return Structuring(written, _rejected(routed, raw_rows.encoding_fault()))
 
 
@@ -53,8 +52,8 @@ def structure_temperature_files(routed: DataFrame, lake: Lake) -> Structuring:
     names = temperatures.FIELDS
     rows = temperatures.as_text(temperatures.clean_readings(raw_rows.piece_records(routed, lake)))
     surplus = F.transform(F.slice("fields", len(names) + 1, F.size("fields")), write_field)
-    record = F.concat_ws(",", write_record(*names), surplus)
-    written = _write_pieces(rows, record, lake, TEMPERATURES)
+    record = F.when(F.isnotnull("fields"), F.concat_ws(",", write_record(*names), surplus))
+    written = _write_pieces(rows.withColumn("record", record), lake, TEMPERATURES)
     return Structuring(written, _rejected(routed, raw_rows.csv_fault()))
 
 

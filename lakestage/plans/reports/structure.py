@@ -17,7 +17,7 @@ from lakestage.functions.text import clean_text, remove_spaces, strip_thousands
 from lakestage.functions.values import number
 from lakestage.operators.groups import Groups, fill_forward, per_group, row_position
 from lakestage.operators.records import by_position, check_types, fold_records
-from lakestage.sinks.csv_files import output_name, write_per_source
+from lakestage.sinks.csv_files import write_per_source
 from lakestage.sources import documents
 from lakestage.storage import Folder
 from lakestage.workspace import cut_lineage
@@ -198,5 +198,5 @@ def checked_subsidiaries(rows: DataFrame) -> DataFrame:
 
 def write_subsidiaries(rows: DataFrame, folder: Folder) -> DataFrame:
     """Write one structured CSV output per document, and list the files. `rows` is read twice."""
-    output = output_name("source_file", REPORTS.zone)
-    return write_per_source(rows, folder, REPORTS.header, output, "row_pos", write_record(*FIELDS))
+    records = rows.withColumn("record", write_record(*FIELDS))
+    return write_per_source(records, folder, REPORTS, "row_pos")

@@ -4,31 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestage.feeds import REPORTS, TWEETS, Feed
-from lakestage.functions.csv_text import write_record
 from lakestage.functions.text import strip
 from lakestage.lake import Lake
 from lakestage.operators import records
 from lakestage.operators.row_sets import absent_rows
 from lakestage.plans.staging.loading import feed_files
-from lakestage.plans.tweets.structure import structured_tweets, write_tweets
+from lakestage.plans.tweets.structure import with_records, write_tweets
 from lakestage.sources.contents import csv_header, csv_records
 from lakestage.sources.tables import read_table
 
 
-def _tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return structured_tweets(read_table(spark, tables_dir, "tweet_lines"))
-
-
 def write_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each tweet as the CSV `record` that is written for it."""
-    record = write_record(*TWEETS.schema.names).alias("record")
-    return _tweets(spark, tables_dir).select("source_file", "line_no", record)
+    lines = with_records(read_table(spark, tables_dir, "tweet_lines"))
+    return lines.select("source_file", "line_no", "record").dropna()
 
 
 def write_per_source(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write those records, one output per export, and list the files with their sizes."""
     folder = (lake or Lake.scratch(spark)).structured(TWEETS)
-    return write_tweets(_tweets(spark, tables_dir), folder)
+    return write_tweets(read_table(spark, tables_dir, "tweet_lines"), folder)
 
 
 def filter_by_suffix(spark: SparkSession, tables_dir: str, feed: Feed = REPORTS) -> DataFrame:

@@ -28,8 +28,8 @@ def as_text(readings: DataFrame) -> DataFrame:
 
 def write_readings(readings: DataFrame, folder: Folder) -> DataFrame:
     """Write one structured CSV output per source file, under its name, and list the files."""
-    rows, output, record = as_text(readings), F.col("source_file"), write_record(*FIELDS)
-    return write_per_source(rows, folder, TEMPERATURES.header, output, "line_no", record)
+    records = as_text(readings).withColumn("record", write_record(*FIELDS))
+    return write_per_source(records, folder, TEMPERATURES, "line_no")
 
 
 def checked_readings(raw_rows: DataFrame) -> DataFrame:

@@ -19,9 +19,9 @@ def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
 def structure_tweets(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Parse exported lines into date, username and tweet, and write one CSV output per export."""
     lake = lake or Lake.scratch(spark)
-    tweets = structure.structured_tweets(_lines(spark, tables_dir))
-    structure.write_tweets(tweets, lake.structured(TWEETS))
-    return tweets
+    lines = _lines(spark, tables_dir)
+    structure.write_tweets(lines, lake.structured(TWEETS))
+    return structure.structured_tweets(lines)
 
 
 def lost_tweet_lines(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:

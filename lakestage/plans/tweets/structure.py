@@ -20,32 +20,43 @@ def line_fields(limit: int = -1) -> Column:
     return F.split("value", r"\|", limit)
 
 
+def _is_complete() -> Column:
+    return F.size("fields") == len(FIELDS)
+
+
 def complete_lines(lines: DataFrame) -> DataFrame:
     """The lines with exactly three `fields`. That excludes tweets that contain a pipe."""
-    return computed_once(lines, fields=line_fields()).where(F.size("fields") == len(FIELDS))
+    return computed_once(lines, fields=line_fields()).where(_is_complete())
+
+
+def _staged_texts() -> dict[str, Column]:
+    return {
+        "date": extract_date(F.get("fields", STAMP)),
+        "username": sanitize_username(F.get("fields", HANDLE)),
+        "tweet": sanitize_message(F.get("fields", MESSAGE)),
+    }
 
 
 def parse_tweets(lines: DataFrame) -> DataFrame:
     """Complete lines with `date`, `username` and `tweet`, all unvalidated and untrimmed text."""
-    return complete_lines(lines).withColumns(
-        {
-            "date": extract_date(F.get("fields", STAMP)),
-            "username": sanitize_username(F.get("fields", HANDLE)),
-            "tweet": sanitize_message(F.get("fields", MESSAGE)),
-        }
-    )
+    return complete_lines(lines).withColumns(_staged_texts())
 
 
 def structured_tweets(lines: DataFrame) -> DataFrame:
     """The parsed tweets with their place and the name of their structured output."""
-    output_file = output_name("source_file", TWEETS.zone).alias("output_file")
+    output_file = output_name("source_file", TWEETS).alias("output_file")
     return parse_tweets(lines).select("source_file", "line_no", output_file, *FIELDS)
 
 
-def write_tweets(tweets: DataFrame, folder: Folder) -> DataFrame:
-    """Write one structured CSV output per source file, and list the files."""
-    output, record = F.col("output_file"), write_record(*FIELDS)
-    return write_per_source(tweets, folder, TWEETS.header, output, "line_no", record)
+def with_records(lines: DataFrame) -> DataFrame:
+    """All lines with the CSV `record` of their tweet, which is null for an incomplete line."""
+    parsed = computed_once(lines, fields=line_fields()).withColumns(_staged_texts())
+    return parsed.withColumn("record", F.when(_is_complete(), write_record(*FIELDS)))
+
+
+def write_tweets(lines: DataFrame, folder: Folder) -> DataFrame:
+    """Write one structured CSV output per export, even one without a tweet, and list the files."""
+    return write_per_source(with_records(lines), folder, TWEETS, "line_no")
 
 
 def checked_tweets(lines: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakestage.feeds import Feed
 from lakestage.functions.text import MAX_FILE_NAME_BYTES, file_name
 from lakestage.operators.tasks import Record, map_batches
 from lakestage.schemas import LONG, TEXT, columns
@@ -26,9 +27,9 @@ _MAX_OUTPUT_NAME_BYTES = MAX_FILE_NAME_BYTES - 20
 _WRITTEN = columns(path=TEXT, n_bytes=LONG)
 
 
-def output_name(source_file: Column | str, suffix: str) -> Column:
-    """The name of a source's output: every `.<suffix>` in it becomes `.csv`."""
-    return F.replace(source_file, F.lit(f".{suffix}"), F.lit(".csv"))
+def output_name(source_file: Column | str, feed: Feed) -> Column:
+    """The name of a source's output: each occurrence of the feed's suffix becomes `.csv`."""
+    return F.replace(source_file, F.lit(f".{feed.zone}"), F.lit(".csv"))
 
 
 def _part_name(output: str, part: int) -> str:
@@ -46,7 +47,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Record, bytes]]:
         }
         start = 0
         for end in sorted(ends):
-            text = "\n".join(records[start:end]) + "\n"
+            text = "\n".join([*filter(None, records[start:end]), ""])
             yield files.slice(start, 1).to_pylist()[0], text.encode()
             start = end
 
@@ -56,9 +57,10 @@ def write_parts(
 ) -> DataFrame:
     """Write one file per `output` and `part`, holding the texts of `record` in `order`.
 
-    All rows of a file must be in one partition already. Part 0 is named like the output, and later
-    parts get a numbered ending. Where `is_last` is true, further parts from an earlier and longer
-    run are replaced by a bare header. Returns each file's `path` and `n_bytes`.
+    All rows of a file must be in one partition already. A null record adds no line, but its file
+    is still written. Part 0 is named like the output, and later parts get a numbered ending. Where
+    `is_last` is true, further parts from an earlier and longer run are replaced by a bare header.
+    Returns each file's `path` and `n_bytes`.
     """
     first_line = (",".join(header) + "\n").encode()
 
@@ -84,25 +86,19 @@ def write_parts(
 
 
 def write_per_source(
-    rows: DataFrame,
-    folder: Folder,
-    header: Sequence[str],
-    output: Column,
-    position: str,
-    record: Column,
-    rows_per_part: int = ROWS_PER_PART,
+    rows: DataFrame, folder: Folder, feed: Feed, position: str, rows_per_part: int = ROWS_PER_PART
 ) -> DataFrame:
-    """Write one output per `source_file`, in the order of `position`, as `write_parts` does.
+    """Write each `source_file`'s `record` texts in the order of `position`, as `write_parts` does.
 
     A source longer than `rows_per_part` continues in further parts, written side by side. Other
     sources' outputs are left alone.
     """
     records = rows.select(
-        output.alias("output"),
+        output_name("source_file", feed).alias("output"),
         F.expr(f"({position} - 1) div {rows_per_part}").alias("block"),
         "source_file",
         position,
-        record.alias("record"),
+        "record",
     )
     in_output = Window.partitionBy("output").orderBy("block")
     parts = (
@@ -113,4 +109,4 @@ def write_per_source(
     )
     # An explicit repartition is one that adaptive execution never splits.
     placed = records.repartition("output", "block").join(parts, ["output", "block"], "left")
-    return write_parts(placed, folder, header, ["source_file", position])
+    return write_parts(placed, folder, feed.header, ["source_file", position])

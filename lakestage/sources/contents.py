@@ -23,10 +23,13 @@ def is_utf8() -> Column:
 
 
 def text_lines(files: DataFrame) -> DataFrame:
-    """One row per line: `line_no` from 1, and `value` with its CRLF, CR or LF as one LF."""
+    """One row per line: `line_no` from 1, and `value` with its CRLF, CR or LF as one LF.
+
+    An empty file gives one row in which both are null.
+    """
     unified = F.regexp_replace(_text(), r"\r\n?", "\n")
-    lines = F.regexp_extract_all(unified, F.lit(r"[^\n]++\n?|\n"), 0)
-    numbered = files.select(*_other_columns(files), F.posexplode(lines).alias("line_no", "value"))
+    lines = F.posexplode_outer(F.regexp_extract_all(unified, F.lit(r"[^\n]++\n?|\n"), 0))
+    numbered = files.select(*_other_columns(files), lines.alias("line_no", "value"))
     return numbered.withColumn("line_no", F.col("line_no").cast("long") + 1)
 
 

@@ -61,6 +61,12 @@ class Folder:
         self._fs.create_dir(self._path)
         return self
 
+    def required(self) -> Folder:
+        """The folder, which must exist, so that a mistyped path does not pass for an empty one."""
+        if self._fs.get_file_info(self._path).type != fs.FileType.Directory:
+            raise FileNotFoundError(f"There is no folder {self.uri}.")
+        return self
+
     def holds(self, name: str) -> bool:
         """Whether the folder has a file of this name."""
         return self._fs.get_file_info(f"{self._path}/{name}").is_file

@@ -4,7 +4,7 @@ import pytest
 
 from lakestage import cli
 from lakestage.sinks.relational import Database
-from tests.support import tuples
+from tests.support import table_rows, tuples
 
 
 def test_list_describes_every_job(capsys):
@@ -26,6 +26,25 @@ def test_bad_arguments_are_refused(command):
         cli.main(command.split())
 
 
+def test_mistyped_landing_folder_is_an_error(spark, tmp_path, capsys):
+    folders = [f"--{name}={tmp_path}/{name}" for name in ("landing", "zones", "staging")]
+    with pytest.raises(SystemExit):
+        cli.main(["run", *folders, "--decoder=json"])
+    assert "There is no folder" in capsys.readouterr().err
+
+
+def test_folders_are_packed_as_tables_of_files(spark, tmp_path):
+    (tmp_path / "txt").mkdir()
+    (tmp_path / "txt/_a.csv").write_bytes("é".encode())
+    tables = f"{tmp_path}/tables"
+
+    cli.main(["pack", f"--landing={tmp_path}/txt", f"--tables={tables}"])
+    cli.main(["pack", f"--structured={tmp_path}", f"--tables={tables}"])
+
+    assert [row[::2] for row in table_rows(tables, "landed_files")] == [("_a.csv", "é".encode())]
+    assert [row[::2] for row in table_rows(tables, "structured_files")] == [("txt/_a.csv", "é")]
+
+
 def test_from_landing_to_a_database_and_an_analysis(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setenv(cli.DATABASE_VARIABLE, Database.embedded(spark).url)
     (tmp_path / "in").mkdir()

@@ -89,6 +89,8 @@ def test_deliveries_to_a_real_folder_add_up_to_one_run(spark, odd_dir, tmp_path,
     assert reasons["none.pdf"] == "lacks_table"
     assert reasons["cut.pdf"].startswith("unreadable")
     assert files_in(lake.structured(TWEETS))["copy.csv"].startswith(b"Date,Username,Tweet\n")
+    assert files_in(lake.structured(TWEETS))["empty.csv"] == b"Date,Username,Tweet\n"
+    assert files_in(lake.structured(TEMPERATURES))["header only.csv"].count(b"\n") == 1
 
 
 def test_raw_zone_reads_back_as_numbered_rows_across_pieces(spark, odd_dir, configure, new_lake):

@@ -62,19 +62,21 @@ def test_rerun_replaces_only_its_own_outputs(spark, tmp_path, new_lake):
 
     lake = new_lake()
     # Made-up tweets.
-    for lines in ([line("a.txt", "old"), line("b.txt", "é😀_x\n")], [line("a.txt", "new")]):
+    first = [line("a.txt", "old"), line("b.txt", "é😀_x\n"), line("c.txt", "old")]
+    for lines in (first, [line("a.txt", "new"), line("c.txt", "lost | to a pipe")]):
         structure_tweets(spark, write_tables(tmp_path, tweet_lines=lines), lake)
 
     assert files_in(lake.structured(TWEETS)) == {
         "a.csv": b"Date,Username,Tweet\n2030-01-02,  ana_b , new\n",
         "b.csv": b"Date,Username,Tweet\n2030-01-02,  ana_b ,    x \n",
+        "c.csv": b"Date,Username,Tweet\n",
     }
 
 
 def _write_numbers(spark, folder, name, n_rows, rows_per_part):
     rows = spark.range(1, n_rows + 1, 1, 4).withColumn("source_file", F.lit(name))
-    output, record = F.col("source_file"), F.col("id").cast("string")
-    write_per_source(rows, folder, ["n"], output, "id", record, rows_per_part)
+    records = rows.withColumn("record", F.col("id").cast("string"))
+    write_per_source(records, folder, TEMPERATURES, "id", rows_per_part)
     return [data.decode().split()[1:] for _, data in sorted(files_in(folder).items())]
 
 

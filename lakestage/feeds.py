@@ -29,6 +29,7 @@ class Feed:
 REPORTS = Feed(
     zone="pdf",
     table="financial_statement",
+    # The column titles of a report's subsidiary tables; `schemas` says what each one means.
     header=(
         "Nama",
         "Kegiatan Usaha",

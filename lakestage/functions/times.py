@@ -11,7 +11,6 @@ from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _MAX_RANGES = 8
@@ -42,7 +41,7 @@ def day_number(time: Column) -> Column:
     return F.unix_date(time.cast("date"))
 
 
-def covers_days(time: Column, data_type: DataType, days: Iterable[int]) -> Column:
+def covers_days(date: Column, days: Iterable[int]) -> Column:
     """A filter that keeps at least the given day numbers and that Parquet scans can push down.
 
     The days become a few ranges, parted at the widest gaps, so some other days may pass too.
@@ -54,12 +53,8 @@ def covers_days(time: Column, data_type: DataType, days: Iterable[int]) -> Colum
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1])
     firsts = [ordered[0], *(first for _, first in widest)]
     lasts = [*(last for last, _ in widest), ordered[-1]]
-
-    def midnight(day: int) -> Column:
-        return F.date_from_unix_date(F.lit(day)).cast(data_type)
-
     ranges = (
-        (time >= midnight(first)) & (time < midnight(last + 1))
+        date.between(F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last)))
         for first, last in zip(firsts, lasts, strict=True)
     )
     return reduce(or_, ranges)

@@ -52,9 +52,9 @@ class Lake:
         """The feed's folder in the structured zone."""
         return self.zones / f"structured/{feed.zone}"
 
-    def table(self, name: str, schema: StructType, sort_by: str | None = None) -> StoredTable:
+    def table(self, name: str, schema: StructType, time_column: str | None = None) -> StoredTable:
         """Open a stored table at its latest version."""
-        return StoredTable(self.spark, self.tables / name, schema, sort_by)
+        return StoredTable(self.spark, self.tables / name, schema, time_column)
 
     def staging(self, feed: Feed) -> StoredTable:
         """The feed's staging table."""

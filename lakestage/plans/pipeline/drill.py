@@ -30,7 +30,9 @@ class _StoppingLake(Lake):
         table = super().staging(feed)
         if feed != TEMPERATURES:
             return table
-        return _StoppingTable(self.spark, table.location, feed.schema, table.sort_by, table.initial)
+        return _StoppingTable(
+            self.spark, table.location, table.schema, table.time_column, table.initial
+        )
 
 
 def _visible_rows(lake: Lake, attempt: int) -> list[DataFrame]:

@@ -15,9 +15,8 @@ from lakestage.sinks.stored_table import StoredTable
 REPORT_KEY = ["issuer_code", "report_period"]
 REGISTER = StructType(
     [
-        *columns(
-            issuer_code=TEXT, report_period=INT, row_pos=LONG, source_file=TEXT, company_key=TEXT
-        ),
+        *columns(issuer_code=TEXT, report_period=INT, row_pos=LONG),
+        *columns(source_file=TEXT, company_key=TEXT),
         *FINANCIAL_STATEMENT,
     ]
 )

@@ -1,7 +1,8 @@
 """Loading structured records into a staging table, so that loading twice equals loading once.
 
 All columns together are a staging table's key. A corrected row therefore stands beside the old
-one, and equal rows from different files collapse.
+one, and equal rows from different files collapse. A table soon dwarfs any batch, so it is narrowed
+in its scan before the two are compared: to the batch's days, and then to the batch's row hashes.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestage.feeds import Feed
-from lakestage.functions.times import covers_days, day_number
+from lakestage.functions.times import day_number
 from lakestage.lake import Lake
 from lakestage.operators.records import bind_schema
 from lakestage.operators.row_sets import absent_rows, possible_matches
@@ -69,6 +70,7 @@ class Batch:
         self._parsed = Snapshot.of(checked.select(*feed.schema.names, refusal), **metrics)
         self.accepted = self._parsed.rows.where(F.isnull("refusal.reason")).drop("refusal")
         self.refused = self._parsed.rows.where(F.isnotnull("refusal.reason")).select("refusal.*")
+        self.days: list[int] = self._parsed.metrics.get("days", [])
         self.n_refused: int = self._parsed.metrics["n_refused"]
         self.n_accepted: int = self._parsed.metrics["n_rows"] - self.n_refused
 
@@ -84,15 +86,7 @@ class Batch:
             lake.refused_records(self.feed).insert_absent(self.refused)
 
     def rows_to_add(self, held: DataFrame, nulls_equal: bool = True) -> DataFrame:
-        """The accepted rows that a table holding `held` lacks.
-
-        A table soon dwarfs any batch, so it is narrowed in its scan: to the batch's days, and then
-        to the batch's row hashes.
-        """
-        if name := self.feed.time_column:
-            time, days = F.col(name), self._parsed.metrics["days"]
-            on_batch_days = covers_days(time, self.feed.schema[name].dataType, days)
-            held = held.where(time.isNull() | on_batch_days)
+        """The accepted rows that a table holding `held` lacks."""
         held = possible_matches(held, self.accepted, self.n_accepted)
         return absent_rows(self.accepted, held, nulls_equal)
 
@@ -111,5 +105,5 @@ class Batch:
                 f"{example.record_no} of {example.path} ({example.reason}). It is unchanged."
             )
         table = lake.staging(self.feed)
-        inserted = table.append(self.rows_to_add(table.read(), nulls_equal), self.progress)
-        return LoadCounts(self.n_accepted, self.n_refused, inserted)
+        new_rows = self.rows_to_add(table.read_days(self.days), nulls_equal)
+        return LoadCounts(self.n_accepted, self.n_refused, table.append(new_rows, self.progress))

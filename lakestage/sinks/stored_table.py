@@ -7,18 +7,21 @@ the table. A job that stops before its manifest exists has changed nothing.
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from lakestage.functions.times import covers_days
 from lakestage.operators.joins import lookup
 from lakestage.operators.row_sets import absent_rows
+from lakestage.schemas import DATE
 from lakestage.storage import Folder, ScratchFolder
 from lakestage.workspace import Snapshot, observed
 
+_DAY = "_day"
 _MANIFEST_NAME = re.compile(r"\d{10}\.json")
 
 
@@ -30,8 +33,10 @@ class StoredTable:
     """A table as of the moment it was opened, plus this object's own commits.
 
     A table takes one writer at a time. Readers are never disturbed, since no committed file is
-    changed or deleted. Rows are sorted by `sort_by` inside each file, so that filters on it skip
-    most pages. `initial` names Parquet data that the table holds before its first commit.
+    changed or deleted. `initial` names Parquet data that the table holds before its first commit.
+
+    With a `time_column`, each file is sorted by time and also stores each row's day. Spark pushes
+    filters on a date into Parquet, but none on a time without a zone.
 
     `progress` is a number that a writer commits together with its rows, to record how much of its
     input the table reflects.
@@ -42,13 +47,13 @@ class StoredTable:
         spark: SparkSession,
         location: Folder,
         schema: StructType,
-        sort_by: str | None = None,
+        time_column: str | None = None,
         initial: str | None = None,
     ):
         self.spark = spark
         self.location = location
         self.schema = schema
-        self.sort_by = sort_by
+        self.time_column = time_column
         self.initial = initial
         self._manifests = location / "manifests"
         self._use(self._latest_manifest())
@@ -57,6 +62,17 @@ class StoredTable:
         """The table's rows."""
         return self._read(self.paths)
 
+    def read_days(self, days: Collection[int]) -> DataFrame:
+        """At least the rows on these day numbers or without a time. Other pages are skipped."""
+        if not (self.time_column and self.paths):
+            return self.read()
+        with_day = StructType([*self.schema, StructField(_DAY, DATE)])
+        rows = self.spark.read.schema(with_day).parquet(*self.paths)
+        # Initial files have no stored day, so they are filtered by the day of their time.
+        for day in (F.col(_DAY), self._day()):
+            rows = rows.where(day.isNull() | covers_days(day, days))
+        return rows.drop(_DAY)
+
     def append(self, rows: DataFrame, progress: int | None = None) -> int:
         """Add `rows` and return how many they were."""
         return self._write(rows, self.paths, progress)
@@ -113,6 +129,9 @@ class StoredTable:
         self.paths: list[str] = manifest["paths"]
         self.progress: int = manifest["progress"]
 
+    def _day(self) -> Column:
+        return F.col(self.time_column).cast(DATE)
+
     def _read(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
@@ -121,8 +140,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, kept: Sequence[str], progress: int | None) -> int:
         rows = rows.select(*self.schema.names)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(self.sort_by)
+        if self.time_column:
+            rows = rows.sortWithinPartitions(self.time_column).withColumn(_DAY, self._day())
         folder = ScratchFolder(self.location / "data", f"v{self.version + 1}")
         counted, observation = observed(rows)
         counted.write.parquet(folder.uri)

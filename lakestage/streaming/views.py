@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakestage.functions.times import covers_days, day_number
+from lakestage.functions.times import day_number
 from lakestage.lake import Lake
 from lakestage.operators.row_sets import mark_new
-from lakestage.schemas import TIME
 from lakestage.sinks.stored_table import StoredTable
 from lakestage.streaming.runner import drain
 from lakestage.workspace import Snapshot
@@ -66,13 +65,13 @@ class View:
         """
         time = F.col(self.time_column)
         summary = self.table(lake)
-        seen = lake.table(f"{self.name}_facts", batch.schema, sort_by=self.time_column)
+        seen = lake.table(f"{self.name}_facts", batch.schema, self.time_column)
         n_batches = seen.progress + 1
 
         arrived = Snapshot.of(batch, days=F.collect_set(day_number(time)))
         offsets = range(-self.reach_days, self.reach_days + 1)
         days = [day + offset for day in arrived.metrics["days"] for offset in offsets]
-        nearby = seen.read().where(covers_days(time, TIME, days))
+        nearby = seen.read_days(days)
         with Snapshot.of(mark_new(arrived.rows, nearby), replacing=arrived) as facts:
             if summary.progress < n_batches:
                 rows, outdated = self.refresh(facts.rows, summary.read())

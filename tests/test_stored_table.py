@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lakestage.schemas import LONG, TEXT, columns
+from lakestage.schemas import DATE, LONG, TEXT, TIME, columns
 from lakestage.sinks.stored_table import ConcurrentWriteError
 from tests.support import assert_same_rows
 
@@ -44,6 +44,26 @@ def test_writer_that_missed_a_commit_is_refused(spark, open_table):
     assert_same_rows(open_table().read(), [(0, "first")])
 
 
+def test_reading_a_few_days_skips_most_of_the_file(spark, new_lake):
+    table = new_lake().table("times", columns(time=TIME), "time")
+    time = "if(id = 0, NULL, TIMESTAMP_NTZ '1970-01-01' + (1000000 - id) * INTERVAL 1 MINUTE)"
+    table.append(spark.range(0, 1_000_000, 1, 1).select(F.expr(time).alias("time")))
+
+    rows = table.read_days([100, 400])
+
+    assert len(rows.collect()) == 2 * 24 * 60 + 1
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 100_000
+
+
+def test_scattered_days_are_all_read(spark, new_lake):
+    table = new_lake().table("dates", columns(date=DATE), "date")
+    table.append(spark.range(-500, 500).selectExpr("date_from_unix_date(int(id)) AS date"))
+    days = [n * abs(n) for n in range(-20, 20)]
+    read = table.read_days(days).select(F.unix_date("date")).collect()
+    assert {day for (day,) in read} >= set(days)
+
+
 def test_merge_rewrites_only_files_with_a_replaced_row(spark, open_table):
     open_table().append(_rows(spark, 0, 2, "cold"))
     cold_files = set(open_table().read().inputFiles())

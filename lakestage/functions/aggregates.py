@@ -4,11 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def concat_ordered(value: Column, order: Column) -> Column:
-    """The non-null values joined by one space in `order`; null if there are none."""
+def concat_ordered(value: Column, order: Column, separator: str = " ") -> Column:
+    """The non-null values joined in `order`; null if there are none."""
     placed = F.when(value.isNotNull(), F.struct(order.alias("place"), value.alias("value")))
     values = F.sort_array(F.collect_list(placed))["value"]
-    return F.when(F.count(value) > 0, F.array_join(values, " "))
+    return F.when(F.count(value) > 0, F.array_join(values, separator))
 
 
 def first_non_null(value: Column, order: Column) -> Column:

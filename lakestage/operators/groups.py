@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from lakestage.operators.joins import lookup
 from lakestage.operators.sizing import task_count
-from lakestage.workspace import cut_and_measure, cut_lineage
+from lakestage.workspace import cut_and_measure, cut_lineage, observed
 
 MAX_GROUP_ROWS_SETTING = "spark.lakestage.maxGroupRows"
-_DEFAULT_MAX_GROUP_ROWS = 50_000
+# One task is done with a group of this size before slicing it would be.
+_NEVER_SLICED_ROWS = 50_000
+# Slices are dealt to tasks by hash, which evens out only if each task gets many.
+_SLICES_PER_LIMIT = 32
 
 # Oversized groups are picked out by a list of 8-byte hashes. Beyond this many, all are sliced.
 MAX_LISTED_GROUPS = 10_000
@@ -152,6 +155,23 @@ class SlicedGroups:
         return _attach(rows, rows.groupBy(*keys).agg(*named), keys)
 
 
+def _census(rows: DataFrame, group_hash: str) -> tuple[int, int, dict[int, int]]:
+    """The number of rows, the most that one group may have, and the groups that have more.
+
+    Unless the session sets a limit, a group may be as large as a task's share of the rows.
+    """
+    spark = rows.sparkSession
+    fixed_limit = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, "0"))
+    sizes = rows.groupBy(F.expr(group_hash)).count()
+    sizes, observation = observed(sizes, total=F.coalesce(F.sum("count"), F.lit(0)))
+    sizeable = sizes.where(F.col("count") > (fixed_limit or _NEVER_SLICED_ROWS))
+    largest = sizeable.orderBy(F.desc("count")).take(MAX_LISTED_GROUPS + 1)
+
+    n_rows = observation.get["total"]
+    limit = fixed_limit or max(n_rows // task_count(spark, n_rows), _NEVER_SLICED_ROWS)
+    return n_rows, limit, {group: size for group, size in largest if size > limit}
+
+
 def per_group(
     rows: DataFrame, keys: Sequence[str], job: Callable[[DataFrame, Groups], DataFrame]
 ) -> DataFrame:
@@ -159,24 +179,20 @@ def per_group(
 
     This counts the groups at once, in a pass that reads only the keys and filters of `rows`.
     """
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
-    group_hash = f"xxhash64({', '.join(keys)})"
-    sizes = rows.groupBy(F.expr(group_hash).alias("hash")).count()
-    hash_if_oversized = F.when(F.col("count") > limit, F.col("hash"))
-    oversized = dict(sizes.groupBy(hash_if_oversized).sum("count").take(MAX_LISTED_GROUPS + 2))
-    n_ordinary_rows = oversized.pop(None, 0)
+    spark, group_hash = rows.sparkSession, f"xxhash64({', '.join(keys)})"
+    n_rows, limit, oversized = _census(rows, group_hash)
 
-    def whole(part: DataFrame) -> DataFrame:
-        return job(part.repartition(task_count(spark, n_ordinary_rows), *keys), WholeGroups())
+    def whole(part: DataFrame, size: int) -> DataFrame:
+        return job(part.repartition(task_count(spark, size), *keys), WholeGroups())
 
-    def sliced(part: DataFrame, n_rows: int) -> DataFrame:
-        return job(part, SlicedGroups(max(limit // 4, 1), task_count(spark, n_rows)))
+    def sliced(part: DataFrame, size: int) -> DataFrame:
+        return job(part, SlicedGroups(max(limit // _SLICES_PER_LIMIT, 2), task_count(spark, size)))
 
     if not oversized:
-        return whole(rows)
+        return whole(rows, n_rows)
     if len(oversized) > MAX_LISTED_GROUPS:
-        return sliced(rows, rows.count())
+        return sliced(rows, n_rows)
     is_oversized = F.expr(f"{group_hash} IN ({', '.join(f'{value}L' for value in oversized)})")
-    large = sliced(rows.where(is_oversized), sum(oversized.values()))
-    return whole(rows.where(~is_oversized)).unionByName(large)
+    n_oversized = sum(oversized.values())
+    ordinary = whole(rows.where(~is_oversized), n_rows - n_oversized)
+    return ordinary.unionByName(sliced(rows.where(is_oversized), n_oversized))

@@ -329,3 +329,33 @@ SELECT a.nama AS name_a, b.nama AS name_b, levenshtein(a.key, b.key)::INT AS dis
 FROM names a JOIN names b ON len(b.key) BETWEEN len(a.key) - 1 AND len(a.key) + 1
 WHERE a.nama < b.nama AND distance <= 1
 """
+
+RESOLVE_COMPANY_NAMES = f"""
+WITH RECURSIVE names AS (
+    SELECT nama, count(*) AS n_rows
+    FROM financial_statement WHERE {name_key("nama")} IS NOT NULL GROUP BY nama
+),
+pairs AS MATERIALIZED (SELECT name_a, name_b FROM ({SIMILAR_SUBSIDIARY_NAMES})),
+both_ways AS MATERIALIZED (FROM pairs UNION ALL SELECT name_b, name_a FROM pairs),
+reached AS (
+    SELECT nama, nama AS other FROM names
+    UNION
+    SELECT nama, name_b FROM reached JOIN both_ways ON other = name_a
+)
+SELECT own.nama, first(other ORDER BY others.n_rows DESC, other) AS canonical, own.n_rows,
+       count(*) AS n_spellings
+FROM reached JOIN names own USING (nama) JOIN names others ON others.nama = other
+GROUP BY own.nama, own.n_rows
+"""
+
+RESTORE_CUT_LOCATIONS = f"""
+WITH places AS (
+    SELECT {name_key("nama")} AS company_key, lokasi, count(*) AS n_rows
+    FROM financial_statement GROUP BY ALL
+)
+SELECT company_key, cut.lokasi AS cut_location, min(longer.lokasi) AS full_location, cut.n_rows
+FROM places cut JOIN places longer USING (company_key)
+WHERE NOT contains(cut.lokasi, ' ') AND starts_with(longer.lokasi, cut.lokasi || ' ')
+GROUP BY company_key, cut.lokasi, cut.n_rows
+HAVING count(*) = 1
+"""

@@ -115,3 +115,13 @@ def restore_business_spelling(spark: SparkSession, tables_dir: str) -> DataFrame
 def similar_subsidiary_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pair staged company names that are likely the same but for formatting or one typo."""
     return spelling.similar_names(read_table(spark, tables_dir, REPORTS.table))
+
+
+def resolve_company_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Propose one spelling for each staged company, however its name was spaced or mistyped."""
+    return spelling.canonical_names(read_table(spark, tables_dir, REPORTS.table))
+
+
+def restore_cut_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete the locations that record repair cut short, from the company's other rows."""
+    return spelling.full_locations(read_table(spark, tables_dir, REPORTS.table))

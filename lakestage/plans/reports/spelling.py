@@ -1,11 +1,13 @@
-"""Repairs for names and lines of business that were staged in several spellings."""
+"""Repairs for names, lines of business and locations that were staged in several forms."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestage.functions.text import lower_ascii, name_key, remove_spaces
+from lakestage.operators.graphs import connected_components
 from lakestage.operators.joins import lookup
 from lakestage.operators.similarity import pairs_within_one_edit
+from lakestage.workspace import cut_lineage
 
 
 def preferred_spellings(statements: DataFrame) -> DataFrame:
@@ -30,3 +32,38 @@ def similar_names(statements: DataFrame) -> DataFrame:
     names = statements.select("nama").distinct().select("nama", name_key("nama"))
     pairs = pairs_within_one_edit(names.toDF("item", "key").where(F.isnotnull("key")))
     return pairs.toDF("name_a", "name_b", "distance")
+
+
+def canonical_names(statements: DataFrame) -> DataFrame:
+    """Each name with the commonest of all names that a chain of single typos links it to."""
+    names = cut_lineage(
+        statements.groupBy("nama")
+        .agg(F.count("*").alias("n_rows"), name_key("nama").alias("node"))
+        .where(F.isnotnull("node"))
+    )
+    keys = names.select("node").distinct().selectExpr("node AS item", "node AS key")
+    typos = cut_lineage(pairs_within_one_edit(keys).selectExpr("first AS src", "second AS dst"))
+    grouped = lookup(names, connected_components(typos), ["node"], "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )
+    companies = grouped.groupBy("component").agg(
+        F.min_by("nama", F.struct(-F.col("n_rows"), "nama")).alias("canonical"),
+        F.count("*").alias("n_spellings"),
+    )
+    mapped = lookup(grouped, companies, ["component"])
+    return mapped.select("nama", "canonical", "n_rows", "n_spellings")
+
+
+def full_locations(statements: DataFrame) -> DataFrame:
+    """The one-word locations of a company for which it is staged with exactly one longer form.
+
+    Wrapped tables keep only the first line of a location, while continued tables keep all of it.
+    """
+    location = F.col("lokasi")
+    longer = F.when(location.contains(" "), location)
+    first_word = F.substring_index(location, " ", 1).alias("cut_location")
+    places = statements.groupBy(name_key("nama").alias("company_key"), first_word).agg(
+        F.when(F.min(longer) == F.max(longer), F.min(longer)).alias("full_location"),
+        F.count_if(longer.isNull()).alias("n_rows"),
+    )
+    return places.where(F.col("n_rows") > 0).dropna()

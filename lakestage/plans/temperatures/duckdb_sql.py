@@ -47,6 +47,27 @@ FROM (SELECT *, {day_first_time("noted_date")} AS noted FROM temperature_rows)
 GROUP BY source_file
 """
 
+REPAIR_RESET_CLOCKS = f"""
+WITH timed AS (
+    SELECT source_file, line_no, room_id, noted_date, {day_first_time("noted_date")} AS noted,
+           coalesce(noted >= received_at - INTERVAL 365 DAY, false) AS is_believable
+    FROM temperature_rows
+    WHERE {present("room_id")} IS NOT NULL
+),
+anchors AS (FROM timed WHERE is_believable)
+SELECT t.source_file, t.line_no, t.room_id, t.noted_date,
+       CASE WHEN date_diff('minute', b.noted, a.noted) BETWEEN 0 AND 120 THEN b.noted + to_minutes(
+           date_diff('minute', b.noted, a.noted) * (t.line_no - b.line_no)
+           // (a.line_no - b.line_no)
+       ) END AS estimated_at
+FROM timed t
+ASOF LEFT JOIN anchors b
+  ON b.source_file = t.source_file AND b.room_id = t.room_id AND t.line_no > b.line_no
+ASOF LEFT JOIN anchors a
+  ON a.source_file = t.source_file AND a.room_id = t.room_id AND t.line_no < a.line_no
+WHERE NOT t.is_believable
+"""
+
 MERGE_CORRECTED_READINGS = f"""
 WITH winners AS (
     SELECT id, room_id, noted_date, temp, in_out

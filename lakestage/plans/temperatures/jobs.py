@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakestage.feeds import TEMPERATURES
 from lakestage.lake import Lake
-from lakestage.plans.temperatures import corrections, models, series, structure, summaries
+from lakestage.plans.temperatures import clocks, corrections, models, series, structure, summaries
 from lakestage.sources.tables import read_lines, read_table
 
 
@@ -33,6 +33,11 @@ def temperature_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return structure.file_quality(_raw_rows(spark, tables_dir))
 
 
+def repair_reset_clocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimate reset and unreadable times from the readings around them in their file."""
+    return clocks.estimate_lost_times(read_table(spark, tables_dir, "temperature_rows"))
+
+
 def merge_corrected_readings(
     spark: SparkSession, tables_dir: str, lake: Lake | None = None
 ) -> DataFrame:

@@ -47,6 +47,23 @@ FROM {PARSED_LINES}
 WHERE {strip("value")} <> '' AND reason IS NOT NULL
 """
 
+REJOIN_BROKEN_TWEET_LINES = f"""
+WITH RECURSIVE grown AS (
+    SELECT source_file, line_no, 1::BIGINT AS n_lines, fields[3] AS text
+    FROM ({SPLIT_LINES}) WHERE len(fields) = 3
+    UNION ALL
+    SELECT g.source_file, g.line_no, n_lines + 1, text || value
+    FROM grown g JOIN tweet_lines l
+      ON l.source_file = g.source_file AND l.line_no = g.line_no + n_lines
+    WHERE NOT contains(value, '|') AND {strip("value")} <> ''
+)
+SELECT source_file, line_no, max(n_lines) AS n_lines,
+       regexp_replace(arg_max(text, n_lines), '[^a-zA-Z0-9]', ' ', 'g') AS tweet
+FROM grown
+WHERE grown.n_lines > 1
+GROUP BY source_file, line_no
+"""
+
 TRACE_TWEET_SOURCES = f"""
 SELECT date, username, tweet, count(*) AS n_lines, count(DISTINCT source_file) AS n_files,
        first(source_file ORDER BY received_at, source_file, line_no) AS first_file,

@@ -32,6 +32,11 @@ def lost_tweet_lines(spark: SparkSession, tables_dir: str, lake: Lake | None = N
     return quarantine.read()
 
 
+def rejoin_broken_tweet_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recover the full text of tweets that a line break split over several lines."""
+    return structure.rejoined_tweets(read_table(spark, tables_dir, "tweet_lines"))
+
+
 def trace_tweet_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show where each different tweet first arrived and how often, which staging forgets."""
     return structure.tweet_lineage(_lines(spark, tables_dir))

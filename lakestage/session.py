@@ -10,6 +10,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One run generates a few hundred classes, and every batch of a stream needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

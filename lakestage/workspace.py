@@ -8,7 +8,7 @@ import tempfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +18,9 @@ from lakestage.storage import Folder, ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, made ready for `DataFrame.checkpoint`.
@@ -91,7 +94,7 @@ class Snapshot:
         self.folder.discard()
 
 
-def concurrently[T, R](spark: SparkSession, task: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def concurrently(spark: SparkSession, task: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run independent Spark jobs side by side, so that the tail of one does not idle the rest."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]

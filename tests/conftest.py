@@ -12,7 +12,8 @@ from tests.support import write_tables
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[4]",
+            # Four cores, and a second attempt for a task that fails.
+            "spark.master": "local[4,2]",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with daylight saving, so that a time that passes through it shows up.

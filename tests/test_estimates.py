@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lakestage.functions.values import day_first_time
 from lakestage.plans.temperatures import duckdb_sql as temperatures_sql
 from lakestage.plans.temperatures import jobs as temperatures
 from lakestage.plans.temperatures import models
+from lakestage.plans.temperatures.clocks import estimate_lost_times
 from lakestage.plans.tweets import activity, sentiment
 from lakestage.plans.tweets import duckdb_sql as tweets_sql
 from lakestage.plans.tweets import jobs as tweets
@@ -84,6 +86,20 @@ def test_percentiles(spark, tables_dir):
             assert np.mean(values <= estimate) >= q - 0.005
 
 
+def test_hidden_times_are_estimated_to_within_minutes(spark, sample_dir):
+    raw = read_table(spark, sample_dir, "temperature_rows")
+    is_hidden = F.col("line_no") % 10 == 0
+    reset = F.when(is_hidden, "01-01-2000 00:00").otherwise(F.col("noted_date"))
+    truth = raw.where(is_hidden).select("source_file", "line_no", day_first_time("noted_date"))
+
+    estimates = estimate_lost_times(raw.withColumn("noted_date", reset))
+
+    compared = tuples(estimates.join(truth, ["source_file", "line_no"]))
+    pairs = [(estimate, time) for *_, estimate, time in compared if time]
+    errors = [abs(estimate - time).total_seconds() / 60 for estimate, time in pairs if estimate]
+    assert len(errors) >= 0.8 * len(pairs) and np.percentile(errors, 95) <= 10
+
+
 def test_forecast_covers_the_held_out_hours(spark, tables_dir):
     forecasts = temperatures.forecast_room_temperature(spark, tables_dir)
     assert_matches_sql(forecasts.drop("forecast_temp"), tables_dir, temperatures_sql.HELD_OUT_HOURS)

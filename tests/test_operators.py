@@ -37,7 +37,7 @@ def _all_windows(rows, in_groups):
     return in_groups.totals(scanned, ["key"], size=F.count("*"))
 
 
-@pytest.mark.parametrize(("max_rows", "max_listed"), [(20, 100), (4, 100), (4, 1)])
+@pytest.mark.parametrize(("max_rows", "max_listed"), [(160, 100), (20, 100), (4, 100), (4, 1)])
 def test_sliced_groups_equal_plain_windows(spark, configure, monkeypatch, max_rows, max_listed):
     configure({groups.MAX_GROUP_ROWS_SETTING: max_rows})
     monkeypatch.setattr(groups, "MAX_LISTED_GROUPS", max_listed)
@@ -46,6 +46,16 @@ def test_sliced_groups_equal_plain_windows(spark, configure, monkeypatch, max_ro
     assert_same_rows(groups.per_group(rows, ["key"], _all_windows), expected)
 
 
+def test_group_with_a_third_of_the_rows_is_worked_on_by_several_tasks(spark):
+    def number(rows, in_groups):
+        numbered = in_groups.scan(rows, ["key"], ["id"], place=groups.row_position())
+        return numbered.withColumn("task", F.spark_partition_id())
+
+    hot = groups.per_group(_with_hot_key(spark, 300_000), ["key"], number).where("key IS NULL")
+    assert hot.where("place != id / 3 + 1").isEmpty()
+    assert max(n for _, n in tuples(hot.groupBy("task").count())) <= 50_000
+
+
 def test_lookup_lets_spark_split_a_hot_key(spark, eager_skew_splitting, capsys):
     rows = _with_hot_key(spark, 60_000)
     joined = lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max("id"))

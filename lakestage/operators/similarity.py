@@ -5,39 +5,62 @@ and by an insertion exactly if deleting some position from one gives the other.
 joins in which every match is a result, so no pair is ever compared on suspicion.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestage.operators.joins import lookup
+from lakestage.operators.row_sets import union_all
 from lakestage.operators.sizing import task_count
-from lakestage.workspace import cut_and_measure, cut_lineage
+from lakestage.workspace import Snapshot, cut_and_measure, cut_lineage
 
 ITEMS_PER_TILE = 256
 # Each key turns into one row per character.
 _MAX_KEYS_PER_TASK = 100_000
 
 
-def _neighbours(keys: DataFrame) -> DataFrame:
-    """Each unordered pair of different keys one edit apart, as their `group` values `a` and `b`.
+def _deletions(keys: DataFrame) -> DataFrame:
+    """Per key and `position`, the hash of the `whole` key and of the `variant` that lacks it.
 
-    A variant travels as a digest, so a long key does not multiply its length in the shuffle.
+    A text's hash is the XOR of the hashes of its characters with their positions. All variants then
+    follow from one running XOR, in time linear in the length of the key.
     """
-    key, position = F.col("key"), F.col("position")
-    shortened = F.overlay(key, F.lit(""), position, F.lit(1))
-    # Deleting any character of a run such as `aaa` gives the same variant; the last one stands in.
-    ends_run = key.substr(position, F.lit(1)) != key.substr(position + 1, F.lit(1))
-    deletions = keys.withColumn("position", F.explode(F.sequence(F.lit(1), F.length(key)))).select(
-        "group", position, F.unhex(F.sha1(shortened)).alias("variant"), ends_run.alias("ends_run")
+    in_order = Window.partitionBy("id").orderBy("position")
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    character = F.col("character")
+    in_place = F.xxhash64("position", character)
+    shifted = F.xxhash64(F.col("position") - 1, character)
+    all_shifted = F.bit_xor(shifted).over(whole_key)
+    moved_back = F.bit_xor(in_place.bitwiseXOR(shifted)).over(so_far)
+    characters = F.posexplode(F.split("key", "")).alias("position", "character")
+    return keys.select("id", "group", characters).select(
+        "group",
+        "position",
+        F.bit_xor(in_place).over(whole_key).alias("whole"),
+        all_shifted.bitwiseXOR(moved_back).bitwiseXOR(in_place).alias("variant"),
+        # Deleting any character of a run such as `aaa` gives one variant; the last stands for all.
+        (~character.eqNullSafe(F.lead(character).over(in_order))).alias("ends_run"),
     )
 
-    # At most one key per letter of the alphabet shares a variant and a position.
+
+def _neighbours(keys: DataFrame) -> DataFrame:
+    """Each pair of keys one edit apart: their groups `a` and `b`, and the edit's `position`."""
+    deletions = Snapshot.of(_deletions(keys)).rows
     left, right = (deletions.withColumnRenamed("group", side) for side in "ab")
-    # Spark's size estimate ignores the explosion, and might have it broadcast every variant.
-    left = left.hint("merge")
+    # At most one key per letter of the alphabet shares a variant and a position.
     replaced = left.join(right, ["variant", "position"]).where(F.col("a") < F.col("b"))
-    whole = keys.select(F.col("group.id").alias("variant"), F.col("group").alias("b"))
-    inserted = left.where("ends_run").join(whole, "variant")
-    return replaced.select("a", "b").unionByName(inserted.select("a", "b"))
+    shorter = right.where(F.col("position") == 0).select("b", F.col("whole").alias("variant"))
+    inserted = left.where("ends_run").join(shorter, "variant")
+    return union_all(pairs.select("a", "b", "position") for pairs in (replaced, inserted))
+
+
+def _is_one_edit_apart() -> Column:
+    """Rules out a hash collision. Spark's `levenshtein` would take quadratic time for this."""
+
+    def shortened(key: str) -> Column:
+        return F.overlay(key, F.lit(""), F.col("position") + 1, F.lit(1))
+
+    return shortened("a.key").isin(F.col("b.key"), shortened("b.key"))
 
 
 def pairs_within_one_edit(items: DataFrame, items_per_tile: int = ITEMS_PER_TILE) -> DataFrame:
@@ -49,23 +72,29 @@ def pairs_within_one_edit(items: DataFrame, items_per_tile: int = ITEMS_PER_TILE
     items, measured = cut_and_measure(items.withColumn("id", F.unhex(F.sha1("key"))))
     group = F.struct("id", F.ceil(F.count("*") / items_per_tile).alias("n_tiles")).alias("group")
     n_tasks = task_count(items.sparkSession, measured["n_rows"], most=_MAX_KEYS_PER_TASK)
-    keys = cut_lineage(items.groupBy("key", "id").agg(group).repartition(n_tasks, "id"))
+    keys = cut_lineage(items.groupBy("key", "id").agg(group))
 
     popular = keys.select("group.*").where(F.col("n_tiles") > 1)
     tile = F.coalesce(F.pmod(F.xxhash64("item"), "n_tiles"), F.lit(0)).alias("tile")
-    tiled = lookup(items, popular, ["id"], "left").select("id", tile, "item")
+    member = F.struct("item", "key").alias("member")
+    tiled = lookup(items, popular, ["id"], "left").select("id", tile, member)
 
     def expand(pairs: DataFrame, side: str) -> DataFrame:
         tiles = F.sequence(F.lit(0), F.col(f"{side}.n_tiles") - 1)
         spread = pairs.select("*", f"{side}.id", F.explode(tiles).alias("tile")).drop(side)
-        joined = spread.repartition("id", "tile").join(tiled, ["id", "tile"])
-        return joined.drop("id", "tile").withColumnRenamed("item", side)
+        joined = spread.repartition(n_tasks, "id", "tile").join(tiled, ["id", "tile"])
+        return joined.drop("id", "tile").withColumnRenamed("member", side)
 
     equal = keys.select(F.col("group").alias("a"), F.col("group").alias("b"))
-    key_pairs = equal.withColumn("distance", F.lit(0)).unionByName(
-        _neighbours(keys).withColumn("distance", F.lit(1))
-    )
-    pairs = expand(expand(key_pairs, "a"), "b")
-    return pairs.where((F.col("distance") > 0) | (F.col("a") < F.col("b"))).select(
-        F.least("a", "b").alias("first"), F.greatest("a", "b").alias("second"), "distance"
+    key_pairs = _neighbours(keys).unionByName(equal, allowMissingColumns=True)
+    is_edited = F.isnotnull("position")
+    is_result = F.when(is_edited, _is_one_edit_apart()).otherwise(F.col("a.item") < F.col("b.item"))
+    return (
+        expand(expand(key_pairs, "a"), "b")
+        .where(is_result)
+        .select(
+            F.least("a.item", "b.item").alias("first"),
+            F.greatest("a.item", "b.item").alias("second"),
+            is_edited.cast("int").alias("distance"),
+        )
     )

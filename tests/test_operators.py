@@ -89,6 +89,13 @@ def test_similarity_join_finds_every_pair_once(spark):
     assert_same_rows(pairs_within_one_edit(frame, items_per_tile=2), expected)
 
 
+def test_similarity_join_copes_with_very_long_keys(spark):
+    key = "".join(random.Random(6).choices("abcdef", k=200_000))
+    items = [(1, key), (2, key[:-5] + key[-4:]), (3, key[:-2] + "xy")]
+    frame = spark.createDataFrame(items, "item int, key string")
+    assert tuples(pairs_within_one_edit(frame)) == [(1, 2, 1)]
+
+
 def test_components_of_a_long_path_a_star_and_a_lone_node(spark):
     path = random.Random(3).sample(range(300), 300)
     edges = [*pairwise(path), *((leaf, 1_000) for leaf in range(1_001, 1_100)), (5_000, 5_000)]

@@ -9,11 +9,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakestage.feeds import FEEDS
 from lakestage.lake import Lake
 from lakestage.plans.landing import jobs as landing
 from lakestage.plans.pipeline import jobs as pipeline
 from lakestage.plans.pipeline.export import export_tables, pack_landing, pack_structured
-from lakestage.plans.pipeline.run import run_pipeline
+from lakestage.plans.pipeline.run import forget_progress, run_pipeline
 from lakestage.plans.reports import jobs as reports
 from lakestage.plans.staging import jobs as staging
 from lakestage.plans.staging.loading import RefusedRecordsError
@@ -58,6 +59,9 @@ def _database() -> Database | None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = Lake.at(spark, args.zones, args.staging, args.seed)
+    for feed in FEEDS:
+        if feed.zone in args.redo:
+            forget_progress(lake, feed)
     summary = run_pipeline(Folder.at(spark, args.landing), lake, args.decoder, strict=args.strict)
     summary.show(truncate=False)
     if database := _database():
@@ -111,6 +115,13 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="take newly landed files all the way to staging")
     run.add_argument("--landing", required=True, help="folder in which files land")
     run.add_argument("--strict", action="store_true", help="stop at a feed with a refused record")
+    run.add_argument(
+        "--redo",
+        action="append",
+        default=[],
+        choices=[feed.zone for feed in FEEDS],
+        help="structure and load all raw files of this kind again",
+    )
     _add_lake_options(run, required=True)
     run.set_defaults(action=_run)
 

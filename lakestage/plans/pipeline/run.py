@@ -25,7 +25,10 @@ from lakestage.workspace import concurrently
 
 
 def structure_feed(lake: Lake, feed: Feed, decoder: Decoder = json_tables) -> None:
-    """Write structured files for the feed's raw files that have none yet."""
+    """Write structured files for the feed's raw files, if any were routed since the last time.
+
+    Files that still await their load are written again with them, as two can share an output.
+    """
     ledger, outputs = lake.routed_files(), lake.structured_outputs(feed)
     if outputs.progress == ledger.version:
         return
@@ -34,7 +37,7 @@ def structure_feed(lake: Lake, feed: Feed, decoder: Decoder = json_tables) -> No
         TEMPERATURES: structuring.structure_temperature_files,
         TWEETS: structuring.structure_tweet_files,
     }[feed]
-    is_pending = (F.col("zone") == feed.zone) & (F.col("delivery") > outputs.progress)
+    is_pending = (F.col("zone") == feed.zone) & (F.col("delivery") > lake.staging(feed).progress)
     written, rejected = structure(ledger.read().where(is_pending), lake)
     lake.rejected_files(feed).insert_absent(rejected)
     delivery = F.lit(ledger.version).cast("long")
@@ -43,15 +46,25 @@ def structure_feed(lake: Lake, feed: Feed, decoder: Decoder = json_tables) -> No
 
 def pending_batch(lake: Lake, feed: Feed) -> Batch | None:
     """The records of the structured files that the feed's staging table does not reflect yet."""
-    outputs, loaded = lake.structured_outputs(feed), lake.staging(feed).progress
-    if loaded == outputs.progress:
+    outputs = lake.structured_outputs(feed)
+    if lake.staging(feed).progress == outputs.progress:
         return None
-    pending = outputs.read().where(F.col("delivery") > loaded)
+    pending = outputs.read().where(F.col("delivery") == outputs.progress)
     files = read_files(spread_files(pending), lake.structured(feed)).select("path", "content")
     checked = bind_schema(csv_records(files, spread=False), feed.schema)
     return Batch(checked, feed, progress=outputs.progress)
 
 
+def forget_progress(lake: Lake, feed: Feed) -> None:
+    """Make the next run redo all of the feed's raw files, as is needed after a change of decoder.
+
+    Staged rows stay, and the run adds only those that are absent.
+    """
+    staging = lake.staging(feed)
+    staging.commit(staging.paths, progress=0)
+    lake.structured_outputs(feed).commit([], progress=0)
+
+
 def _summary(lake: Lake, feed: Feed, routed: DataFrame, counts: LoadCounts) -> DataFrame:
     n_routed = routed.where(F.col("zone") == feed.zone).agg(F.count("*")).scalar()
     return (

@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakestage.feeds import REPORTS
-from lakestage.plans.pipeline.run import run_pipeline
+from lakestage.plans.pipeline.run import forget_progress, run_pipeline
+from lakestage.sources.documents import json_tables
 from lakestage.sources.pdf_marks import Mark, read_marks
 from lakestage.sources.pdf_tables import pdf_tables
 from lakestage.storage import Folder
@@ -104,16 +105,20 @@ def test_tables_are_found_with_and_without_rules(spark):
     }
 
 
-def test_pdf_report_reaches_staging(spark, tmp_path, new_lake):
+@pytest.mark.parametrize("wrong_decoder_first", [False, True])
+def test_pdf_report_reaches_staging(spark, tmp_path, new_lake, wrong_decoder_first):
     header = "No," + ",".join(REPORTS.header)
     cover = _lines(800, "Butir,Isian", "Nama Emiten,PT Induk")
     first = "1,PT Aru,Jasa,Jawa,2011,Aktif,1.234,RIBUAN,IDR,99.5"
     wrapped = _lines(700, header, "No,,Usaha", first, ",Raya,angkut,Timur")
     continued = _lines(800, header, "-", "2,PT Bima,Kelapa,Bali,,Aktif,7,JUTAAN,IDR,51", ",,Sawit")
     (tmp_path / "report.pdf").write_bytes(_pdf(cover + wrapped, continued))
-    lake = new_lake()
+    lake, landing = new_lake(), Folder.at(spark, tmp_path)
+    if wrong_decoder_first:
+        assert run_pipeline(landing, lake, json_tables, [REPORTS]).first().rows_after == 0
+        forget_progress(lake, REPORTS)
 
-    run_pipeline(Folder.at(spark, tmp_path), lake, pdf_tables, [REPORTS])
+    run_pipeline(landing, lake, pdf_tables, [REPORTS])
 
     assert_same_rows(
         lake.staging(REPORTS).read(),

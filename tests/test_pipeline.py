@@ -3,8 +3,9 @@ import io
 import pytest
 
 from lakestage.feeds import FEEDS, REPORTS, TEMPERATURES, TWEETS
+from lakestage.plans.landing.routing import route_files
 from lakestage.plans.pipeline import jobs
-from lakestage.plans.pipeline.run import run_pipeline
+from lakestage.plans.pipeline.run import run_pipeline, structure_feed
 from lakestage.plans.staging.loading import RefusedRecordsError
 from lakestage.sinks.raw_zone import PIECE_BYTES_SETTING
 from lakestage.sources.tables import read_table
@@ -66,6 +67,17 @@ def test_strict_run_stops_at_a_refused_record_and_a_lenient_one_goes_on(spark, o
     assert_same_rows(lake.staging(TWEETS).read(), _after_run(odd_dir, TWEETS))
 
 
+def test_later_file_with_the_same_output_does_not_displace_unloaded_rows(spark, tmp_path, new_lake):
+    lake, landing = new_lake(), Folder.at(spark, tmp_path)
+    (tmp_path / "a.txt.txt").write_text("|u|first")
+    route_files(landing, lake)
+    structure_feed(lake, TWEETS)
+    (tmp_path / "a.csv.txt").write_text("|u|second")
+
+    assert run_pipeline(landing, lake, feeds=[TWEETS]).first().rows_accepted == 2
+    assert_same_rows(lake.staging(TWEETS).read(), [(None, "u", "first"), (None, "u", "second")])
+
+
 def test_run_without_files_shows_zeros(spark, empty_dir):
     assert_same_rows(jobs.run_all_feeds(spark, empty_dir), [_summary(f, [], []) for f in FEEDS])
 

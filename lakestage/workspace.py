@@ -22,27 +22,28 @@ T = TypeVar("T")
 R = TypeVar("R")
 
 
-def shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by `spark.checkpoint.dir`, made ready for `DataFrame.checkpoint`.
 
     Only a local session may leave it unset. It then gets a temporary folder for its lifetime.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
-    if not folder:
+    path = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+    if not path:
         if not context.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="lakestage-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    if not in_use:
-        context.setCheckpointDir(folder)
+        path = tempfile.mkdtemp(prefix="lakestage-")
+        atexit.register(shutil.rmtree, path, ignore_errors=True)
+    folder = Folder.at(spark, path)
+    if not (in_use and f"{in_use}/".startswith(f"{folder.uri}/")):
+        context.setCheckpointDir(folder.uri)
     return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
     """A new folder inside the shared one."""
-    return ScratchFolder(Folder.at(spark, shared_folder(spark)), purpose)
+    return ScratchFolder(shared_folder(spark), purpose)
 
 
 def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:

@@ -60,6 +60,19 @@ def test_snapshot_lies_in_the_shared_folder_until_its_block_ends(spark):
     assert not folder.exists()
 
 
+def test_checkpoints_follow_the_setting_of_the_session(spark, tmp_path, configure):
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False})
+    earlier = spark.conf.get(workspace.CHECKPOINT_SETTING)
+    spark.conf.set(workspace.CHECKPOINT_SETTING, str(tmp_path))
+    try:
+        for _ in range(2):
+            workspace.cut_lineage(spark.range(3))
+    finally:
+        spark.conf.set(workspace.CHECKPOINT_SETTING, earlier)
+    (folder,) = tmp_path.iterdir()
+    assert len(list(folder.iterdir())) == 2
+
+
 def test_cluster_gets_neither_a_local_folder_nor_an_embedded_database():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     session = SimpleNamespace(conf={}, sparkContext=context)

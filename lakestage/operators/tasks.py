@@ -16,8 +16,13 @@ Record = dict[str, Any]
 
 _OUTPUT_BATCH_ROWS = 256
 
-# Task code travels with the task, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(lakestage)
+
+def ship_package() -> None:
+    """Have task code travel with the task, so that the executors need not have the package."""
+    cloudpickle.register_pickle_by_value(lakestage)
+
+
+ship_package()
 
 
 def map_batches(

@@ -5,8 +5,9 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, TypeVar
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from lakestage.storage import Folder, ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -95,6 +97,20 @@ class Snapshot:
         self.folder.discard()
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends, not at some later garbage collection.
+
+    For steps that store their results, so that their shuffles do not add up on the disks.
+    """
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+
+
 def concurrently(spark: SparkSession, task: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run independent Spark jobs side by side, so that the tail of one does not idle the rest."""
     with ThreadPoolExecutor() as pool:

@@ -27,7 +27,6 @@ from lakestage.plans.tweets import jobs as tweets
 from lakestage.session import build_session
 from lakestage.sinks.relational import Database
 from lakestage.sources.documents import Decoder, each_document, json_tables
-from lakestage.sources.pdf_tables import pdf_tables
 from lakestage.storage import Folder
 from lakestage.streaming import jobs as streaming
 
@@ -35,7 +34,6 @@ DATABASE_VARIABLE = "LAKESTAGE_JDBC_URL"
 
 _JOB_MODULES = (pipeline, landing, staging, reports, temperatures, tweets, streaming)
 _STEP_MODULES = (report_steps, line_steps, load_steps)
-_DECODERS = {"pdf": pdf_tables, "json": json_tables}
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
@@ -47,7 +45,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 def _decoder(name: str) -> Decoder:
     try:
-        return _DECODERS.get(name) or each_document(pkgutil.resolve_name(name))
+        return json_tables if name == "json" else each_document(pkgutil.resolve_name(name))
     except (ImportError, AttributeError) as error:
         raise argparse.ArgumentTypeError(str(error)) from error
 
@@ -103,7 +101,7 @@ def _add_lake_options(parser: argparse.ArgumentParser, required: bool) -> None:
         "--decoder",
         type=_decoder,
         required=required,
-        help="how reports are read: pdf, json, or module:function for a reader of your own",
+        help="how reports are read: json, or module:function for a call into your PDF library",
     )
 
 

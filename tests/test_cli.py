@@ -51,7 +51,7 @@ def test_from_landing_to_a_database_and_an_analysis(spark, tmp_path, monkeypatch
     (tmp_path / "in/readings.csv").write_text(
         "id,room,noted_date,temp,side\n1,hall,1-3-2026 8:00,20,In\n2,hall,1-3-2026 12:00,21,In\n"
     )
-    lake = [f"--zones={tmp_path}/zones", f"--staging={tmp_path}/staging", "--decoder=pdf"]
+    lake = [f"--zones={tmp_path}/zones", f"--staging={tmp_path}/staging", "--decoder=json"]
 
     for n_added in (2, 0):
         cli.main(["run", f"--landing={tmp_path}/in", *lake])

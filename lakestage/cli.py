@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakestage.feeds import FEEDS
 from lakestage.lake import Lake
 from lakestage.plans.landing import jobs as landing
+from lakestage.plans.landing.routing import name_conflicts
 from lakestage.plans.pipeline import jobs as pipeline
 from lakestage.plans.pipeline.export import export_tables, pack_landing, pack_structured
 from lakestage.plans.pipeline.run import forget_progress, run_pipeline
@@ -62,6 +63,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
             forget_progress(lake, feed)
     summary = run_pipeline(Folder.at(spark, args.landing), lake, args.decoder, strict=args.strict)
     summary.show(truncate=False)
+    conflicts = name_conflicts(lake).select("landed_path", "modified_at", "sha256")
+    if n_conflicts := conflicts.count():
+        print(f"{n_conflicts} file(s) were not loaded, because other bytes hold their name:")
+        conflicts.orderBy("modified_at", ascending=False).show(truncate=False)
     if database := _database():
         for table, n_rows in mirror_staging(lake, database).items():
             print(f"{table}: {n_rows} rows added to the database")

@@ -11,9 +11,12 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
-_SKIPPED = r"(?:\A\uFEFF)?+(?:[ \t]*+[\r\n])*+"
-_RECORD = rf"\G{_SKIPPED}(?![ \t]*+\z)({_FIELD}(?:,{_FIELD})*+)"
+# Whatever cuts a file into pieces must use these two as well.
+INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+SKIPPED_LINES = r"(?:[ \t]*+[\r\n])*+"
+
+_FIELD = rf'(?:"{INSIDE_QUOTES}")?+[^,\r\n]*+'
+_RECORD = rf"\G(?:\A\uFEFF)?+{SKIPPED_LINES}(?![ \t]*+\z)({_FIELD}(?:,{_FIELD})*+)"
 
 
 def split_records(text: Column | str) -> Column:
@@ -21,6 +24,11 @@ def split_records(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 1)
 
 
+def first_record(text: Column | str) -> Column:
+    """The first of `split_records`, or null, without looking at the rest of the text."""
+    return F.nullif(F.regexp_extract(text, _RECORD, 1), F.lit(""))
+
+
 def _unquoted(field: Column) -> Column:
     inside = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.like('"%"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
@@ -44,3 +52,8 @@ def write_field(text: Column) -> Column:
 def write_record(*names: str) -> Column:
     """The named text columns as one CSV record, without a line end."""
     return F.concat_ws(",", *(write_field(F.col(name)) for name in names))
+
+
+def write_fields(fields: Column) -> Column:
+    """An array of texts as one CSV record, without a line end."""
+    return F.array_join(F.transform(fields, write_field), ",")

@@ -66,8 +66,12 @@ class Lake:
         """One row per file in the raw zone."""
         return self.table("routed_files", schemas.ROUTED_FILES)
 
+    def redeliveries(self) -> StoredTable:
+        """One row per file that landed under a name which the raw zone already held."""
+        return self.table("redeliveries", schemas.REDELIVERIES)
+
     def structured_outputs(self, feed: Feed) -> StoredTable:
-        """One row per file that the pipeline wrote to the feed's structured zone."""
+        """One row per block of the files that the pipeline wrote to the feed's structured zone."""
         return self.table(f"{feed.table}_outputs", schemas.STRUCTURED_OUTPUTS)
 
     def rejected_files(self, feed: Feed) -> StoredTable:

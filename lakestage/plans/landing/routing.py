@@ -1,4 +1,7 @@
-"""Sorting landed files into the raw zone by suffix."""
+"""Sorting landed files into the raw zone by suffix.
+
+All decisions are made on names and checksums. The bytes go from their scan straight to the zone.
+"""
 
 from collections.abc import Sequence
 
@@ -6,63 +9,150 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestage.feeds import FEEDS, Feed
+from lakestage.functions.text import file_name
 from lakestage.lake import RAW_ZONE, Lake
-from lakestage.sinks.raw_zone import store_files
+from lakestage.operators.joins import lookup
+from lakestage.sinks.raw_zone import checksums, store_files
 from lakestage.sources.folders import list_files, spread_files
 from lakestage.storage import Folder
+from lakestage.workspace import cut_and_measure
 
 # A real folder, or a table of its files with `path`, `modified_at` and `content`.
 Landing = Folder | DataFrame
 
+# Up to this many new files have the 16-byte digests of their paths broadcast.
+MAX_BROADCAST_PATHS = 1_000_000
+
+
+def _has_suffix(feed: Feed) -> Column:
+    return F.col("path").endswith(f".{feed.zone}")
+
 
 def belongs_to(feed: Feed) -> Column:
     """Whether `path` is outside any subfolder and ends in the feed's suffix, in lower case."""
-    path = F.col("path")
-    return path.endswith(f".{feed.zone}") & ~path.contains("/")
+    return _has_suffix(feed) & ~F.col("path").contains("/")
 
 
-def zone_of(feeds: Sequence[Feed] = FEEDS) -> Column:
+def zone_of(feeds: Sequence[Feed] = FEEDS, subfolders: bool = False) -> Column:
     """The zone that takes `path`, or null if the file stays behind."""
-    return F.coalesce(*(F.when(belongs_to(feed), feed.zone) for feed in feeds))
+    is_taken = _has_suffix if subfolders else belongs_to
+    return F.coalesce(*(F.when(is_taken(feed), feed.zone) for feed in feeds))
+
+
+def _routable(files: DataFrame, feeds: Sequence[Feed], subfolders: bool) -> DataFrame:
+    """The files that have a `zone`, with their bare name as `path` and their `landed_path`."""
+    named = {
+        "zone": zone_of(feeds, subfolders),
+        "landed_path": F.col("path"),
+        "path": F.substring_index("path", "/", -1),
+    }
+    return files.withColumns(named).where(F.isnotnull("zone"))
+
+
+def _measured(files: DataFrame) -> DataFrame:
+    measures = {"n_bytes": F.length("content").cast("long"), "sha256": F.sha2("content", 256)}
+    return files.withColumns(measures).drop("content")
+
+
+def _raw_path() -> Column:
+    return F.concat_ws("/", F.lit(RAW_ZONE), "zone", file_name("path")).alias("raw_path")
+
+
+def _store_from_table(files: DataFrame, new: DataFrame, measured: dict, lake: Lake) -> DataFrame:
+    if measured["n_rows"] <= MAX_BROADCAST_PATHS:
+        digest = F.unhex(F.md5("landed_path"))
+        wanted = F.broadcast(new.select(digest.alias("wanted")))
+        return store_files(files.join(wanted, digest == F.col("wanted"), "left_semi"), lake.raw)
+    if measured["most_rivals"] == 1:
+        # Storing never overwrites, so all files may be offered and the new ones picked out after.
+        return store_files(files, lake.raw).join(new, "landed_path", "left_semi")
+    return store_files(files.join(new, "landed_path", "left_semi"), lake.raw)
+
+
+def _against_kept(arrivals: DataFrame, routed: DataFrame) -> DataFrame:
+    """Measured arrivals with the file that holds their name: `repeat` or `conflict`."""
+    kept = routed.selectExpr("path", "landed_path AS kept_path", "sha256 AS kept_sha256")
+    outcome = F.when(F.col("sha256") == F.col("kept_sha256"), "repeat").otherwise("conflict")
+    return lookup(arrivals, kept, ["path"]).withColumn("outcome", outcome)
 
 
-def route_files(landing: Landing, lake: Lake, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Copy the files that no earlier run took into the raw zone, and return their ledger rows.
+def _record_redeliveries(files: DataFrame, landing: Landing, lake: Lake) -> None:
+    """Compare the files whose name is taken. In a folder, only changed sizes and times are read."""
+    routed, report = lake.routed_files().read(), lake.redeliveries()
+    known = routed.unionByName(report.read(), allowMissingColumns=True)
+    if isinstance(landing, Folder):
+        changed = files.join(known, ["landed_path", "modified_at", "n_bytes"], "left_anti")
+        unseen = checksums(spread_files(changed), landing)
+    else:
+        unseen = _measured(files).join(known, ["landed_path", "sha256"], "left_anti")
+    report.append(_against_kept(unseen, routed))
+
+
+def route_files(
+    landing: Landing, lake: Lake, feeds: Sequence[Feed] = FEEDS, subfolders: bool = False
+) -> DataFrame:
+    """Copy the files with a new name into the raw zone, and return their ledger rows.
 
     Landed files are never moved or deleted; the ledger of routed files is what keeps a rerun from
     taking them twice. The files of one run share a `delivery` number, the ledger's new version.
+
+    A name keeps its first file for good. Any other file under that name is recorded once in the
+    lake's `redeliveries`, as a `conflict` if its bytes differ. With `subfolders`, a table's files
+    in subfolders compete for their bare names too: the earliest wins, and then the least path.
     """
     ledger = lake.routed_files()
     delivery = ledger.version + 1
+    is_folder = isinstance(landing, Folder)
+    landed = list_files(lake.spark, landing.required()) if is_folder else landing
+    files = _routable(landed, feeds, subfolders)
+
+    listed = ["modified_at", "landed_path", "zone", *(["n_bytes"] if is_folder else [])]
+    new, measured = cut_and_measure(
+        files.select("path", *listed)
+        .join(ledger.read(), "path", "left_anti")
+        .groupBy("path")
+        .agg(F.min(F.struct(*listed)).alias("first"), F.count("*").alias("n_rivals"))
+        .select("path", "first.*", "n_rivals"),
+        most_rivals=F.max("n_rivals"),
+    )
+    if measured["n_rows"]:
+        if is_folder:
+            stored = store_files(spread_files(new), lake.raw, landing)
+        else:
+            stored = _store_from_table(files, new, measured, lake)
+        ledger.append(stored.withColumn("delivery", F.lit(delivery).cast("long")))
+    if delivery > 1 or (measured["most_rivals"] or 0) > 1:
+        _record_redeliveries(files, landing, lake)
+    return ledger.read().where(F.col("delivery") == delivery)
 
-    def not_yet_taken(files: DataFrame) -> DataFrame:
-        routable = files.withColumn("zone", zone_of(feeds)).where(F.isnotnull("zone"))
-        return routable.join(ledger.read(), "path", "left_anti")
 
-    if isinstance(landing, Folder):
-        files = spread_files(not_yet_taken(list_files(lake.spark, landing.required())))
-        stored = store_files(files, lake.raw, landing)
-    else:
-        stored = store_files(not_yet_taken(landing), lake.raw)
-    ledger.append(stored.withColumn("delivery", F.lit(delivery).cast("long")))
-    return ledger.read().where(F.col("delivery") == delivery)
+def name_conflicts(lake: Lake) -> DataFrame:
+    """The landed files that were not taken in because other bytes hold their name."""
+    return lake.redeliveries().read().where(F.col("outcome") == "conflict")
 
 
 def routing_report(landed: DataFrame, routed: DataFrame) -> DataFrame:
     """Where each landed file went. Size and checksum of a routed file are its raw copy's."""
-    stored = routed.join(landed, "path", "left_semi").select(
-        "path",
-        "zone",
-        F.concat_ws("/", F.lit(RAW_ZONE), "zone", "path").alias("raw_path"),
-        "n_bytes",
-        "sha256",
+    stored = routed.join(landed, "path", "left_semi")
+    left_behind = _measured(landed.where(zone_of().isNull())).drop("modified_at")
+    return stored.select("path", "zone", _raw_path(), "n_bytes", "sha256").unionByName(
+        left_behind, allowMissingColumns=True
     )
-    left_behind = landed.where(zone_of().isNull()).select(
-        "path",
-        F.length("content").cast("long").alias("n_bytes"),
-        F.sha2("content", 256).alias("sha256"),
+
+
+def route_delivery(landed: DataFrame, lake: Lake) -> DataFrame:
+    """Route a table of files, subfolders included: is each `stored`, a `repeat` or a `conflict`?"""
+    stored = route_files(landed, lake, subfolders=True).select("landed_path", "delivery")
+    arrivals = _measured(_routable(landed, FEEDS, subfolders=True))
+    compared = _against_kept(arrivals, lake.routed_files().read())
+    return compared.join(stored, "landed_path", "left").select(
+        F.col("landed_path").alias("path"),
+        _raw_path(),
+        F.when(F.isnotnull("delivery"), "stored").otherwise(F.col("outcome")).alias("outcome"),
+        "kept_path",
+        "sha256",
+        "kept_sha256",
     )
-    return stored.unionByName(left_behind, allowMissingColumns=True)
 
 
 def daily_volumes(routed: DataFrame) -> DataFrame:

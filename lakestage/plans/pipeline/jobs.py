@@ -5,6 +5,7 @@ They work in `lake`, or else in a new scratch lake whose staging tables start wi
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakestage.feeds import REPORTS, TEMPERATURES, TWEETS, Feed
 from lakestage.lake import Lake
@@ -81,13 +82,20 @@ def scan_files(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -
     return raw_rows.raw_inventory(_with_raw_zone(spark, tables_dir, lake))
 
 
+def _scanned_files(lake: Lake, feed: Feed) -> DataFrame:
+    """The feed's ledger rows, after setting the unreadable files aside."""
+    routed = lake.routed_files().read().where(F.col("zone") == feed.zone)
+    lake.rejected_files(feed).insert_absent(raw_rows.faulty_files(routed, raw_rows.encoding_fault()))
+    return routed
+
+
 def scan_csv(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Route, then read the raw zone's temperature files as numbered records of text."""
+    """Route, then read every record of the raw CSV files; unreadable files are set aside."""
     lake = _with_raw_zone(spark, tables_dir, lake)
-    return raw_rows.temperature_rows(lake.routed_files().read(), lake)
+    return raw_rows.csv_rows(_scanned_files(lake, TEMPERATURES), lake)
 
 
 def scan_text_lines(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Route, then read the raw zone's tweet exports as numbered lines."""
+    """Route, then read every line of the raw tweet exports; unreadable files are set aside."""
     lake = _with_raw_zone(spark, tables_dir, lake)
-    return raw_rows.tweet_lines(lake.routed_files().read(), lake)
+    return raw_rows.tweet_lines(_scanned_files(lake, TWEETS), lake)

@@ -10,7 +10,6 @@ from lakestage.feeds import FEEDS, TEMPERATURES, TWEETS, Feed
 from lakestage.lake import Lake
 from lakestage.operators.records import by_position
 from lakestage.operators.row_sets import union_all
-from lakestage.sinks.csv_files import output_name
 from lakestage.sinks.raw_zone import file_pieces
 from lakestage.sources.contents import csv_header, csv_records, text_lines
 from lakestage.sources.folders import list_files, read_files, spread_files
@@ -34,6 +33,11 @@ def csv_fault() -> Column:
     return fault
 
 
+def faulty_files(routed: DataFrame, fault: Column) -> DataFrame:
+    """`path` and `reason` of the files that have this fault."""
+    return routed.select("path", fault.alias("reason")).where(F.isnotnull("reason"))
+
+
 def whole_files(routed: DataFrame, lake: Lake, feed: Feed) -> DataFrame:
     """`path` and `content` of the feed's files."""
     files = routed.where(F.col("zone") == feed.zone).select("path", "n_bytes")
@@ -41,10 +45,8 @@ def whole_files(routed: DataFrame, lake: Lake, feed: Feed) -> DataFrame:
 
 
 def _pieces(routed: DataFrame, lake: Lake, feed: Feed) -> DataFrame:
-    """The feed's pieces, partitioned by the `output` and `part` that each is structured into."""
     pieces = file_pieces(routed.where(F.col("zone") == feed.zone))
-    named = pieces.withColumn("output", output_name("path", feed))
-    return read_files(spread_files(named, ["output", "part"]), lake.raw / feed.zone)
+    return read_files(spread_files(pieces, ["path", "part"]), lake.raw / feed.zone)
 
 
 def piece_lines(routed: DataFrame, lake: Lake) -> DataFrame:
@@ -56,13 +58,18 @@ def piece_lines(routed: DataFrame, lake: Lake) -> DataFrame:
 
 
 def piece_records(routed: DataFrame, lake: Lake) -> DataFrame:
-    """The records of the readable temperature files, numbered as in `piece_lines`."""
-    pieces = _pieces(routed.where(csv_fault().isNull()), lake, TEMPERATURES)
+    """`header` and `fields` of all records of the readable CSV files, numbered likewise."""
+    pieces = _pieces(routed.where(encoding_fault().isNull()), lake, TEMPERATURES)
     with_header = F.concat("csv_header", F.lit(b"\n"), "content")
     content = F.when(F.col("part") > 0, with_header).otherwise(F.col("content"))
     records = csv_records(pieces.withColumn("content", content), spread=False, keep_empty=True)
-    named = records.select("*", *by_position("fields", TEMPERATURES.schema.names))
-    return named.withColumnRenamed("record_no", "line_no")
+    return records.withColumnRenamed("record_no", "line_no")
+
+
+def piece_readings(routed: DataFrame, lake: Lake) -> DataFrame:
+    """The records of the files that have a temperature header, with their fields named."""
+    records = piece_records(routed.where(csv_fault().isNull()), lake)
+    return records.select("*", *by_position("fields", TEMPERATURES.schema.names))
 
 
 def _numbered_per_file(
@@ -86,9 +93,15 @@ def tweet_lines(routed: DataFrame, lake: Lake) -> DataFrame:
     return _numbered_per_file(piece_lines, routed, lake).select(*schemas.TWEET_LINES.names)
 
 
-def temperature_rows(routed: DataFrame, lake: Lake) -> DataFrame:
-    """The raw temperature files as a `temperature_rows` table, without too wide records."""
+def csv_rows(routed: DataFrame, lake: Lake) -> DataFrame:
+    """Every record of every readable CSV file, whatever its header and its width."""
     records = _numbered_per_file(piece_records, routed, lake)
+    return records.select("source_file", "line_no", "received_at", "header", "fields")
+
+
+def temperature_rows(routed: DataFrame, lake: Lake) -> DataFrame:
+    """The records that fit a `temperature_rows` table. A run sets the others aside."""
+    records = _numbered_per_file(piece_readings, routed, lake)
     fitting = records.where(F.size("fields") <= len(TEMPERATURES.schema))
     return fitting.select(*schemas.TEMPERATURE_ROWS.names)
 

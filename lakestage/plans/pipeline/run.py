@@ -18,9 +18,8 @@ from lakestage.operators.row_sets import union_all
 from lakestage.plans.landing.routing import Landing, route_files
 from lakestage.plans.pipeline import structuring
 from lakestage.plans.staging.loading import Batch, LoadCounts
-from lakestage.sources.contents import csv_records
+from lakestage.sinks.csv_files import read_blocks
 from lakestage.sources.documents import Decoder, json_tables
-from lakestage.sources.folders import read_files, spread_files
 from lakestage.workspace import concurrently
 
 
@@ -50,9 +49,9 @@ def pending_batch(lake: Lake, feed: Feed) -> Batch | None:
     if lake.staging(feed).progress == outputs.progress:
         return None
     pending = outputs.read().where(F.col("delivery") == outputs.progress)
-    files = read_files(spread_files(pending), lake.structured(feed)).select("path", "content")
-    checked = bind_schema(csv_records(files, spread=False), feed.schema)
-    return Batch(checked, feed, progress=outputs.progress)
+    # A refused record is filed under the landed file that it came from.
+    records = read_blocks(pending, lake.structured(feed)).withColumn("path", F.col("source_file"))
+    return Batch(bind_schema(records, feed.schema), feed, progress=outputs.progress)
 
 
 def forget_progress(lake: Lake, feed: Feed) -> None:

@@ -1,12 +1,12 @@
 """From the raw zone to the structured zone.
 
-Text and CSV files need no shuffle: each piece of a raw file becomes one structured file, written
-by the task that read it.
+The records of text and CSV files are never shuffled: the task that reads a piece of a raw file
+renders one block of its output.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestage.feeds import REPORTS, TEMPERATURES, TWEETS, Feed
@@ -16,32 +16,26 @@ from lakestage.plans.pipeline import raw_rows
 from lakestage.plans.reports import structure as reports
 from lakestage.plans.temperatures import structure as temperatures
 from lakestage.plans.tweets import structure as tweets
-from lakestage.sinks.csv_files import write_parts
+from lakestage.sinks.csv_files import write_blocks
 from lakestage.sources.documents import Decoder
-from lakestage.workspace import cut_lineage
 
 
 class Structuring(NamedTuple):
-    """The structured files that were written, and the raw files that were set aside."""
+    """The blocks of structured files that were written, and the raw files that were set aside."""
 
     written: DataFrame
     rejected: DataFrame
 
 
 def _write_pieces(records: DataFrame, lake: Lake, feed: Feed) -> DataFrame:
-    # Raw files never change, so there are no parts of an earlier, longer version to supersede.
-    records = records.withColumn("is_last", F.lit(False))
-    return write_parts(records, lake.structured(feed), feed.header, ["path", "line_no"])
-
-
-def _rejected(routed: DataFrame, reason: Column) -> DataFrame:
-    return routed.select("path", reason.alias("reason")).where(F.isnotnull("reason"))
+    blocks = records.withColumnsRenamed({"path": "source_file", "part": "block"})
+    return write_blocks(blocks, lake.structured(feed), feed, "line_no")
 
 
 def structure_tweet_files(routed: DataFrame, lake: Lake) -> Structuring:
     """Parse raw exports. A file that is not valid UTF-8 is rejected whole."""
     written = _write_pieces(tweets.with_records(raw_rows.piece_lines(routed, lake)), lake, TWEETS)
-    return Structuring(written, _rejected(routed, raw_rows.encoding_fault()))
+    return Structuring(written, raw_rows.faulty_files(routed, raw_rows.encoding_fault()))
 
 
 def structure_temperature_files(routed: DataFrame, lake: Lake) -> Structuring:
@@ -50,15 +44,15 @@ def structure_temperature_files(routed: DataFrame, lake: Lake) -> Structuring:
     A record with too many fields keeps them, so that the loader refuses and quarantines it.
     """
     names = temperatures.FIELDS
-    rows = temperatures.as_text(temperatures.clean_readings(raw_rows.piece_records(routed, lake)))
+    rows = temperatures.as_text(temperatures.clean_readings(raw_rows.piece_readings(routed, lake)))
     surplus = F.transform(F.slice("fields", len(names) + 1, F.size("fields")), write_field)
     record = F.when(F.isnotnull("fields"), F.concat_ws(",", write_record(*names), surplus))
     written = _write_pieces(rows.withColumn("record", record), lake, TEMPERATURES)
-    return Structuring(written, _rejected(routed, raw_rows.csv_fault()))
+    return Structuring(written, raw_rows.faulty_files(routed, raw_rows.csv_fault()))
 
 
 def structure_report_files(routed: DataFrame, lake: Lake, decoder: Decoder) -> Structuring:
     """Decode and repair raw reports. Unreadable and malformed documents are rejected whole."""
     rows, rejected = reports.structure_reports(raw_rows.whole_files(routed, lake, REPORTS), decoder)
-    written = reports.write_subsidiaries(cut_lineage(rows), lake.structured(REPORTS))
+    written = reports.write_subsidiaries(rows, lake.structured(REPORTS))
     return Structuring(written, rejected)

@@ -197,6 +197,6 @@ def checked_subsidiaries(rows: DataFrame) -> DataFrame:
 
 
 def write_subsidiaries(rows: DataFrame, folder: Folder) -> DataFrame:
-    """Write one structured CSV output per document, and list the files. `rows` is read twice."""
+    """Write one structured CSV output per document, and list its blocks."""
     records = rows.withColumn("record", write_record(*FIELDS))
     return write_per_source(records, folder, REPORTS, "row_pos")

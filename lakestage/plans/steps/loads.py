@@ -10,20 +10,21 @@ from lakestage.operators import records
 from lakestage.operators.row_sets import absent_rows
 from lakestage.plans.staging.loading import feed_files
 from lakestage.plans.tweets.structure import with_records, write_tweets
+from lakestage.sinks.csv_files import file_sizes, read_blocks
 from lakestage.sources.contents import csv_header, csv_records
 from lakestage.sources.tables import read_table
 
 
-def write_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each tweet as the CSV `record` that is written for it."""
-    lines = with_records(read_table(spark, tables_dir, "tweet_lines"))
-    return lines.select("source_file", "line_no", "record").dropna()
+def write_csv(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Write the tweets as headered CSV, and show each record as it reads back from its file."""
+    folder = (lake or Lake.scratch(spark)).structured(TWEETS)
+    return read_blocks(write_tweets(read_table(spark, tables_dir, "tweet_lines"), folder), folder)
 
 
 def write_per_source(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Write those records, one output per export, and list the files with their sizes."""
+    """Write them likewise, one output per export, and list the files with their sizes."""
     folder = (lake or Lake.scratch(spark)).structured(TWEETS)
-    return write_tweets(read_table(spark, tables_dir, "tweet_lines"), folder)
+    return file_sizes(write_tweets(read_table(spark, tables_dir, "tweet_lines"), folder))
 
 
 def filter_by_suffix(spark: SparkSession, tables_dir: str, feed: Feed = REPORTS) -> DataFrame:

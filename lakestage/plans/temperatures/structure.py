@@ -27,7 +27,7 @@ def as_text(readings: DataFrame) -> DataFrame:
 
 
 def write_readings(readings: DataFrame, folder: Folder) -> DataFrame:
-    """Write one structured CSV output per source file, under its name, and list the files."""
+    """Write one structured CSV output per source file, under its name, and list its blocks."""
     records = as_text(readings).withColumn("record", write_record(*FIELDS))
     return write_per_source(records, folder, TEMPERATURES, "line_no")
 

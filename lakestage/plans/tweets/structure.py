@@ -57,7 +57,7 @@ def with_records(lines: DataFrame) -> DataFrame:
 
 
 def write_tweets(lines: DataFrame, folder: Folder) -> DataFrame:
-    """Write one structured CSV output per export, even one without a tweet, and list the files."""
+    """Write one structured CSV output per export, even one without a tweet, and list its blocks."""
     return write_per_source(with_records(lines), folder, TWEETS, "line_no")
 
 

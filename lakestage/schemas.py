@@ -64,6 +64,7 @@ TABLES = {
 # What the pipeline records about its own work.
 ROUTED_FILES = columns(
     path=TEXT,
+    landed_path=TEXT,
     zone=TEXT,
     modified_at=TIME,
     delivery=LONG,
@@ -73,7 +74,19 @@ ROUTED_FILES = columns(
     csv_header=BYTES,
     piece_starts=T.ArrayType(LONG),
 )
-STRUCTURED_OUTPUTS = columns(path=TEXT, n_bytes=LONG, delivery=LONG)
+REDELIVERIES = columns(
+    landed_path=TEXT,
+    modified_at=TIME,
+    n_bytes=LONG,
+    sha256=TEXT,
+    outcome=TEXT,
+    kept_path=TEXT,
+    kept_sha256=TEXT,
+)
+WRITTEN_BLOCKS = columns(
+    path=TEXT, source_file=TEXT, header_bytes=LONG, start=LONG, n_bytes=LONG, records_before=LONG
+)
+STRUCTURED_OUTPUTS = T.StructType([*WRITTEN_BLOCKS, *columns(delivery=LONG)])
 REJECTED_FILES = columns(path=TEXT, reason=TEXT)
 REFUSED_RECORDS = columns(
     path=TEXT, record_no=LONG, reason=TEXT, column_name=TEXT, bad_text=TEXT, fields=TEXTS

@@ -1,30 +1,37 @@
-"""Headered CSV files with names of the job's choosing.
+"""Headered CSV files with names of the job's choosing: exactly one per output, at any size.
 
-Spark renders and orders the records, and each task streams them into its own files. Unlike a
-partitioned write, this needs no folder per output and no serial commit over all outputs.
+Spark renders and sorts the records in blocks, side by side, and each task spools its blocks to the
+shared folder. An output is then its header and its blocks' bytes, streamed in order. Only that copy
+is sequential. Where each block went is returned, so that readers can work side by side as well.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import count, groupby, takewhile
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestage.feeds import Feed
-from lakestage.functions.text import MAX_FILE_NAME_BYTES, file_name
+from lakestage.functions.text import file_name
 from lakestage.operators.tasks import Record, map_batches
-from lakestage.schemas import LONG, TEXT, columns
+from lakestage.schemas import LONG, TEXT, WRITTEN_BLOCKS, columns
+from lakestage.sources.contents import csv_records
+from lakestage.sources.folders import read_files, spread_files
 from lakestage.storage import Folder
-from lakestage.workspace import cut_lineage
+from lakestage.workspace import cut_lineage, scratch_folder
 
-ROWS_PER_PART = 100_000
+ROWS_PER_BLOCK = 100_000
 
-_CONTINUATION = "{output}.part-{part:06d}.csv"
-_MAX_OUTPUT_NAME_BYTES = MAX_FILE_NAME_BYTES - 20
-_WRITTEN = columns(path=TEXT, n_bytes=LONG)
+_BLOCK = ("source_file", "block")
+_SPOOLED = columns(
+    source_file=TEXT, block=LONG, header=TEXT, spool=TEXT, start=LONG, n_bytes=LONG, n_records=LONG
+)
+_COPY_BYTES = 8 << 20
 
 
 def output_name(source_file: Column | str, feed: Feed) -> Column:
@@ -32,81 +39,99 @@ def output_name(source_file: Column | str, feed: Feed) -> Column:
     return F.replace(source_file, F.lit(f".{feed.zone}"), F.lit(".csv"))
 
 
-def _part_name(output: str, part: int) -> str:
-    return _CONTINUATION.format(output=output, part=part) if part else output
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Record, bytes]]:
-    """Each stretch of rows that go to one file, as that file and the bytes for it."""
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Record, list[str]]]:
+    """Each stretch of rows of one block, as that block and its records."""
     for batch in batches:
-        files, records = batch.drop_columns("record"), batch["record"].to_numpy(False)
-        ends = {
-            end
-            for name in ("output", "part")
-            for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()
-        }
+        blocks, records = batch.drop_columns("record"), batch["record"].to_numpy(False)
+        ends = {end for key in _BLOCK for end in pc.run_end_encode(batch[key]).run_ends.to_pylist()}
         start = 0
         for end in sorted(ends):
-            text = "\n".join([*filter(None, records[start:end]), ""])
-            yield files.slice(start, 1).to_pylist()[0], text.encode()
+            yield blocks.slice(start, 1).to_pylist()[0], list(filter(None, records[start:end]))
             start = end
 
 
-def write_parts(
-    records: DataFrame, folder: Folder, header: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Write one file per `output` and `part`, holding the texts of `record` in `order`.
+def _spool(batches: Iterator[pa.RecordBatch], spools: Folder) -> Iterator[Record]:
+    name = uuid.uuid4().hex
+    with spools.create(name) as stream:
+        for block, runs in groupby(_runs(batches), key=itemgetter(0)):
+            start, n_records = stream.tell(), 0
+            for _, records in runs:
+                stream.write("\n".join([*records, ""]).encode())
+                n_records += len(records)
+            place = {"spool": name, "start": start, "n_bytes": stream.tell() - start}
+            yield block | place | {"n_records": n_records}
+
+
+def _assemble(blocks: Iterable[Record], spools: Folder, target: pa.NativeFile) -> Iterator[Record]:
+    header_bytes, records_before = 0, Counter()
+    for block in blocks:
+        header_bytes = header_bytes or target.write(f"{block['header']}\n".encode())
+        source, end = block["source_file"], block["start"] + block["n_bytes"]
+        yield block | {
+            "path": block["output"],
+            "header_bytes": header_bytes,
+            "start": target.tell(),
+            "records_before": records_before[source],
+        }
+        records_before[source] += block["n_records"]
+        with spools.open(block["spool"]) as spool:
+            for at in range(block["start"], end, _COPY_BYTES):
+                target.write(spool.read_at(min(_COPY_BYTES, end - at), at))
 
-    All rows of a file must be in one partition already. A null record adds no line, but its file
-    is still written. Part 0 is named like the output, and later parts get a numbered ending. Where
-    `is_last` is true, further parts from an earlier and longer run are replaced by a bare header.
-    Returns each file's `path` and `n_bytes`.
-    """
-    first_line = (",".join(header) + "\n").encode()
-
-    def write(name: str, chunks: Iterator[bytes]) -> Record:
-        with folder.create(name) as stream:
-            n_bytes = stream.write(first_line) + sum(map(stream.write, chunks))
-        return {"path": name, "n_bytes": n_bytes}
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
-        for file, runs in groupby(_runs(batches), key=itemgetter(0)):
-            output, part = file["output"], file["part"]
-            yield write(_part_name(output, part), map(itemgetter(1), runs))
-            if file["is_last"]:
-                later_names = (_part_name(output, later) for later in count(part + 1))
-                for name in takewhile(folder.holds, later_names):
-                    write(name, iter(()))
 
+def write_blocks(records: DataFrame, folder: Folder, feed: Feed, position: str) -> DataFrame:
+    """Write the texts of `record` to the output of their `source_file`, replacing no other file.
+
+    Records are ordered by source, `block` and `position`, and all rows of a block must be in one
+    partition already. A null record adds no line, but its output is still written. An output starts
+    with the feed's header, or with the text of a `header_record` column if there is one.
+
+    Returns one row per block, as `read_blocks` takes them.
+    """
+    spark = records.sparkSession
+    spools = scratch_folder(spark, "blocks").make()
     folder.make()
-    ordered = records.sortWithinPartitions("output", "part", *order).select(
-        file_name("output", _MAX_OUTPUT_NAME_BYTES).alias("output"), "part", "is_last", "record"
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for output, blocks in groupby(rows, key=itemgetter("output")):
+            with folder.create(output) as target:
+                yield from _assemble(blocks, spools, target)
+
+    own_header = F.col("header_record") if "header_record" in records.columns else F.lit(None)
+    ordered = records.sortWithinPartitions("source_file", "block", position).select(
+        "source_file", F.col("block").cast(LONG), own_header.cast(TEXT).alias("header"), "record"
+    )
+    spooled = map_batches(ordered, lambda batches: _spool(batches, spools), _SPOOLED).withColumns(
+        {
+            "output": file_name(output_name("source_file", feed)),
+            "header": F.coalesce("header", F.lit(",".join(feed.header))),
+        }
     )
-    return cut_lineage(map_batches(ordered, task, _WRITTEN))
+    # With a count, since Spark would size the tasks by these small rows and not by their bytes.
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_output = spooled.repartition(n_tasks, "output").sortWithinPartitions("output", *_BLOCK)
+    written = cut_lineage(map_batches(by_output, assemble, WRITTEN_BLOCKS))
+    spools.discard()
+    return written
 
 
 def write_per_source(
-    rows: DataFrame, folder: Folder, feed: Feed, position: str, rows_per_part: int = ROWS_PER_PART
+    rows: DataFrame, folder: Folder, feed: Feed, position: str, rows_per_block: int = ROWS_PER_BLOCK
 ) -> DataFrame:
-    """Write each `source_file`'s `record` texts in the order of `position`, as `write_parts` does.
+    """As `write_blocks`, for rows in any layout. The size of the blocks changes no file."""
+    blocked = rows.withColumn("block", F.expr(f"coalesce({position}, 0) div {rows_per_block}"))
+    return write_blocks(blocked.repartition("source_file", "block"), folder, feed, position)
 
-    A source longer than `rows_per_part` continues in further parts, written side by side. Other
-    sources' outputs are left alone.
-    """
-    records = rows.select(
-        output_name("source_file", feed).alias("output"),
-        F.expr(f"({position} - 1) div {rows_per_part}").alias("block"),
-        "source_file",
-        position,
-        "record",
-    )
-    in_output = Window.partitionBy("output").orderBy("block")
-    parts = (
-        records.select("output", "block")
-        .distinct()
-        .withColumn("part", F.row_number().over(in_output) - 1)
-        .withColumn("is_last", F.lead("block").over(in_output).isNull())
-    )
-    # An explicit repartition is one that adaptive execution never splits.
-    placed = records.repartition("output", "block").join(parts, ["output", "block"], "left")
-    return write_parts(placed, folder, feed.header, ["source_file", position])
+
+def read_blocks(blocks: DataFrame, folder: Folder) -> DataFrame:
+    """The written records: `path`, `source_file`, `header`, `record_no` in the source, `fields`."""
+    contents = read_files(spread_files(blocks, ["path", "start"]), folder)
+    records = csv_records(contents.select("path", "source_file", "records_before", "content"), False)
+    record_no = F.col("records_before") + F.col("record_no")
+    return records.withColumn("record_no", record_no).drop("records_before")
+
+
+def file_sizes(blocks: DataFrame) -> DataFrame:
+    """`path` and `n_bytes` of each written file."""
+    return blocks.groupBy("path").agg(F.max(F.col("start") + F.col("n_bytes")).alias("n_bytes"))

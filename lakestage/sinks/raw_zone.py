@@ -1,53 +1,29 @@
 """The raw zone: landed files, with their names and bytes unchanged.
 
-Storing a file is the only sequential pass over it, and it streams. That pass also notes where the
-file can be cut between records, so that later steps read it in pieces, side by side.
+Storing a file is the only sequential work on it, and it streams. It also notes where the file can be
+cut between records, so that later steps read it in pieces, side by side.
 """
 
 import codecs
 import hashlib
 import io
-import re
 import shutil
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from lakestage.feeds import FEEDS, TEMPERATURES
 from lakestage.functions.text import file_name
 from lakestage.operators.tasks import Record, map_files
-from lakestage.schemas import ROUTED_FILES
+from lakestage.schemas import ROUTED_FILES, TEXT
+from lakestage.sources.cuts import CsvCuts, line_cuts
 from lakestage.storage import Folder
 
 PIECE_BYTES_SETTING = "spark.lakestage.pieceBytes"
 _DEFAULT_PIECE_BYTES = 8 << 20
-
-_LINE_END = re.compile(rb"\n|\r(?=[^\n])")
-_CSV_HEADER = re.compile(rb'(?:\xef\xbb\xbf)?+(?:[ \t]*+[\r\n])*+(?:[^"\r\n]++|"[^"]*+"?+)*+')
-
-
-def _first_record_end(block: bytes, quotes_before: int | None) -> int | None:
-    """The end of the first line that closes a record. `quotes_before` is None for plain text."""
-    quotes, counted_to = quotes_before, 0
-    for line_end in _LINE_END.finditer(block):
-        if quotes is None:
-            return line_end.end()
-        quotes += block.count(b'"', counted_to, line_end.end())
-        counted_to = line_end.end()
-        if quotes % 2 == 0:
-            return counted_to
-    return None
-
-
-def _read_csv_header(stream: BinaryIO) -> bytes:
-    """The bytes up to the end of the header, without its line end."""
-    opening = b""
-    while block := stream.read(max(len(opening), io.DEFAULT_BUFFER_SIZE)):
-        opening += block
-        if (end := _CSV_HEADER.match(opening).end()) < len(opening):
-            return opening[:end]
-    return opening
+_READ_BYTES = 1 << 20
 
 
 def _decodes(decoder: codecs.IncrementalDecoder, block: bytes) -> bool:
@@ -59,28 +35,35 @@ def _decodes(decoder: codecs.IncrementalDecoder, block: bytes) -> bool:
 
 
 def describe_file(stream: BinaryIO, is_csv: bool, piece_bytes: int) -> Record:
-    """Read a file once for its length, checksum, UTF-8 validity and the starts of its pieces."""
+    """A file's length, checksum and UTF-8 validity, and the starts of its pieces."""
     digest, decoder = hashlib.sha256(), codecs.getincrementaldecoder("utf-8")()
-    n_bytes, n_quotes, is_utf8, cuts = 0, 0, True, []
-    while block := stream.read(piece_bytes):
+    n_bytes, is_utf8 = 0, True
+    while block := stream.read(_READ_BYTES):
         digest.update(block)
         is_utf8 = is_utf8 and _decodes(decoder, block)
-        if n_bytes and (end := _first_record_end(block, n_quotes if is_csv else None)):
-            cuts.append(n_bytes + end)
-        n_quotes += block.count(b'"')
         n_bytes += len(block)
     is_utf8 = is_utf8 and _decodes(decoder, b"")
-    stream.seek(0)
-    header = _read_csv_header(stream) if is_csv and is_utf8 else b""
+    csv = CsvCuts(stream, n_bytes) if is_csv and is_utf8 else None
+    cuts = csv.every(piece_bytes) if csv else line_cuts(stream, n_bytes, piece_bytes)
     return {
         "n_bytes": n_bytes,
         "sha256": digest.hexdigest(),
         "is_utf8": is_utf8,
-        "csv_header": header,
-        "piece_starts": [0, *(cut for cut in cuts if cut > len(header))],
+        "csv_header": csv.header if csv else b"",
+        "piece_starts": [0, *cuts],
     }
 
 
+def checksums(files: DataFrame, landing: Folder) -> DataFrame:
+    """Add the `sha256` of each `landed_path`."""
+
+    def measure(file: Record) -> Record:
+        with landing.open(file["landed_path"]) as stream:
+            return {"sha256": hashlib.file_digest(stream, "sha256").hexdigest()}
+
+    return map_files(files, measure, StructType([*files.schema, StructField("sha256", TEXT)]))
+
+
 def store_files(files: DataFrame, raw: Folder, landing: Folder | None = None) -> DataFrame:
     """Plan to store each file under its `zone` and `path`, and describe what is then there.
 
@@ -94,9 +77,9 @@ def store_files(files: DataFrame, raw: Folder, landing: Folder | None = None) ->
     def store(file: Record) -> Record:
         zone, name = zones[file["zone"]], file["_name"]
         if not zone.holds(name):
-            source = landing.open(file["path"]) if landing else io.BytesIO(file["content"])
+            source = landing.open(file["landed_path"]) if landing else io.BytesIO(file["content"])
             with source, zone.create(name) as target:
-                shutil.copyfileobj(source, target, _DEFAULT_PIECE_BYTES)
+                shutil.copyfileobj(source, target, _READ_BYTES)
         with zone.open(name) as stored:
             return describe_file(stored, file["zone"] == csv_zone, piece_bytes)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakestage.functions.csv_text import split_fields, split_records
+from lakestage.functions.csv_text import first_record, split_fields, split_records
 from lakestage.operators.records import computed_once
 
 _SLAB_RECORDS = 5_000
@@ -35,7 +35,7 @@ def text_lines(files: DataFrame) -> DataFrame:
 
 def csv_header(content: Column) -> Column:
     """The header fields of CSV text or bytes; null if there is no header."""
-    return split_fields(F.get(split_records(content.cast("string")), 0))
+    return split_fields(first_record(content.cast("string")))
 
 
 def csv_records(files: DataFrame, spread: bool = True, keep_empty: bool = False) -> DataFrame:

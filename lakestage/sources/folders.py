@@ -45,13 +45,18 @@ def spread_files(files: DataFrame, keys: Sequence[str] = ("path",)) -> DataFrame
 
 
 def read_files(files: DataFrame, folder: Folder) -> DataFrame:
-    """Add `content`: the file `path`, or its `n_bytes` from `start` if there is such a column."""
+    """Add `content`: the file `path`.
+
+    With a `start` column it is only the `n_bytes` from there, after the file's first `header_bytes`
+    if there is such a column too.
+    """
 
     def read(file: Record) -> Record:
         with folder.open(file["_name"]) as stream:
-            if "start" in file:
-                return {"content": stream.read_at(file["n_bytes"], file["start"])}
-            return {"content": stream.read()}
+            if "start" not in file:
+                return {"content": stream.read()}
+            header = stream.read_at(file.get("header_bytes", 0), 0)
+            return {"content": header + stream.read_at(file["n_bytes"], file["start"])}
 
     schema = StructType([*files.schema, StructField("content", BYTES)])
     return map_files(files.withColumn("_name", file_name("path")), read, schema)

@@ -1,16 +1,23 @@
 import hashlib
 import io
+import random
 import re
 from datetime import datetime
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakestage.feeds import FEEDS, REPORTS, TEMPERATURES
-from lakestage.plans.landing import jobs
-from lakestage.plans.landing.routing import route_files
+from lakestage.plans.landing import jobs, routing
+from lakestage.plans.landing.routing import name_conflicts, route_delivery, route_files
+from lakestage.schemas import LANDED_FILES
 from lakestage.sinks.raw_zone import describe_file
+from lakestage.sinks.stored_table import StoredTable
+from lakestage.sources import cuts
+from lakestage.sources.contents import csv_records
 from lakestage.sources.documents import Table, each_document, read_json_tables
 from lakestage.storage import Folder
 from tests import by_hand
@@ -64,6 +71,65 @@ def test_routing_a_real_folder_leaves_it_as_it_is(spark, tmp_path, new_lake):
     assert all((tmp_path / name).read_bytes() == content for name, content in files.items())
 
 
+def test_changed_file_in_a_real_folder_is_reported_once(spark, tmp_path, new_lake):
+    lake, landing = new_lake(), Folder.at(spark, tmp_path)
+    (tmp_path / "a.txt").write_bytes(b"first")
+    route_files(landing, lake)
+    (tmp_path / "a.txt").write_bytes(b"corrected")
+    for _ in range(2):
+        route_files(landing, lake)
+
+    digests = [hashlib.sha256(content).hexdigest() for content in (b"corrected", b"first")]
+    reported = name_conflicts(lake).select("landed_path", "sha256", "kept_sha256")
+    assert tuples(reported) == [("a.txt", *digests)]
+    assert files_in(lake.raw / "txt") == {"a.txt": b"first"}
+
+
+@pytest.mark.parametrize("max_paths", [0, 10])
+def test_second_delivery_shuffles_no_content(spark, new_lake, configure, monkeypatch, max_paths):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(routing, "MAX_BROADCAST_PATHS", max_paths)
+    lake, append, shuffled = new_lake(), StoredTable.append, []
+    route_files(spark.createDataFrame([("a.txt", NOON, b"first")], LANDED_FILES), lake)
+
+    def append_noting_shuffles(table, rows):
+        plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        shuffled.extend(re.findall(r"\) \w*Exchange\nInput (.*)", plan))
+        return append(table, rows)
+
+    monkeypatch.setattr(StoredTable, "append", append_noting_shuffles)
+    second = [("a.txt", NOON, b"other"), ("b.txt", NOON, b"new")]
+    stored = route_files(spark.createDataFrame(second, LANDED_FILES), lake)
+
+    assert shuffled and not any("content" in columns for columns in shuffled)
+    assert tuples(stored.select("path")) == [("b.txt",)]
+    assert tuples(name_conflicts(lake).select("landed_path")) == [("a.txt",)]
+    assert files_in(lake.raw / "txt") == {"a.txt": b"first", "b.txt": b"new"}
+
+
+@pytest.mark.parametrize("max_paths", [0, 10])
+def test_files_in_subfolders_compete_for_their_names(spark, new_lake, monkeypatch, max_paths):
+    monkeypatch.setattr(routing, "MAX_BROADCAST_PATHS", max_paths)
+    lake, later = new_lake(), NOON.replace(hour=13)
+    files = [("b.txt", later, b"2"), ("z/b.txt", NOON, b"1"), ("y/b.txt", NOON, b"1")]
+    landed = spark.createDataFrame([*files, ("c.TXT", NOON, b"")], LANDED_FILES)
+
+    for winner in ("stored", "repeat"):
+        outcomes = {"b.txt": "conflict", "y/b.txt": winner, "z/b.txt": "repeat"}
+        assert_same_rows(
+            route_delivery(landed, lake).drop("sha256", "kept_sha256"),
+            [(path, "Raw/txt/b.txt", outcome, "y/b.txt") for path, outcome in outcomes.items()],
+        )
+    assert tuples(name_conflicts(lake).select("landed_path", "kept_path")) == [("b.txt", "y/b.txt")]
+    assert files_in(lake.raw / "txt") == {"b.txt": b"1"}
+
+
+def test_report_names_the_stand_in_for_an_overlong_name(spark, tmp_path, new_lake):
+    lake, tables = new_lake(), write_tables(tmp_path, landed_files=[("é" * 200 + ".txt", NOON, b"x")])
+    raw_path = jobs.route_landed_files(spark, tables, lake).first().raw_path
+    assert (local_path(lake.zones) / raw_path).read_bytes() == b"x"
+
+
 def test_decoded_rows_keep_their_order(spark, tables_dir, new_lake):
     lake, documents = new_lake(), _documents(tables_dir)
     expected = [
@@ -139,19 +205,30 @@ def test_csv_schemas(spark, tables_dir):
     assert_same_rows(jobs.infer_csv_schemas(spark, tables_dir), expected)
 
 
-_FIELDS = st.sampled_from(["", "a", "é", '"x\ny"', '"x\r\n"', '""""', '","'])
-_RECORDS = st.lists(st.lists(_FIELDS, min_size=2, max_size=3).map(",".join), min_size=1)
+def test_pieces_hold_the_same_records_as_their_file_however_it_is_quoted(spark, monkeypatch):
+    draw, wholes, pieces = random.Random(4), [], []
+    for number in range(3_000):
+        signs = draw.choices(['"', '"', ",", "\n", "\r", " ", "é"], k=draw.randrange(40))
+        content = "".join([draw.choice(["", "\ufeff"]), *signs]).encode()
+        monkeypatch.setattr(cuts, "_WINDOW_BYTES", draw.choice([1, 2, 5, 100]))
+        file = describe_file(io.BytesIO(content), is_csv=True, piece_bytes=draw.randint(1, 9))
+        wholes.append((number, 0, content))
+        for start, end in pairwise([*file["piece_starts"], len(content)]):
+            header = file["csv_header"] + b"\n" if start else b""
+            pieces.append((number, start, header + content[start:end]))
+
+    def records(files):
+        table = pa.table(list(zip(*files, strict=True)), ["path", "start", "content"])
+        found = tuples(csv_records(spark.createDataFrame(table), spread=False))
+        return [(path, header, fields) for path, _, header, _, fields in sorted(found)]
+
+    assert len(pieces) > 2 * len(wholes) and records(pieces) == records(wholes)
 
 
 @settings(database=None, deadline=None)
-@given(_RECORDS, st.sampled_from(["\n", "\r\n", "\r"]), st.integers(0, 9), st.integers(1, 20))
-def test_pieces_hold_the_same_records_as_their_file(records, line_end, n_blank, piece_bytes):
-    content = (line_end * n_blank + line_end.join(records)).encode()
-    file = describe_file(io.BytesIO(content), is_csv=True, piece_bytes=piece_bytes)
-    assert file["is_utf8"] and file["n_bytes"] == len(content)
-
-    found, starts = [], file["piece_starts"]
-    for start, end in zip(starts, [*starts[1:], len(content)], strict=True):
-        piece = (file["csv_header"] + b"\n" if start else b"") + content[start:end]
-        found += by_hand.read_csv(piece.decode())[1:]
-    assert found == by_hand.read_csv(content.decode())[1:]
+@given(st.text("aé\r\n"), st.integers(1, 9))
+def test_pieces_hold_the_same_lines_as_their_file(text, piece_bytes):
+    content = text.encode()
+    starts = describe_file(io.BytesIO(content), False, piece_bytes)["piece_starts"]
+    pieces = [content[start:end] for start, end in pairwise([*starts, len(content)])]
+    assert [line for piece in pieces for line in piece.splitlines(True)] == content.splitlines(True)

@@ -114,13 +114,39 @@ def test_raw_zone_reads_back_as_numbered_rows_across_pieces(spark, odd_dir, conf
         for line_no, line in enumerate(io.StringIO(text, newline=None), 1)
     ]
     records = [
-        (path, line_no, *by_hand.padded(fields, 5))
+        (path, line_no, header, fields)
         for path, text in by_hand.routed_texts(landed, TEMPERATURES).items()
-        for line_no, fields in enumerate(by_hand.raw_temperature_records(text or ""), 1)
-        if len(fields) <= 5
+        for header, *found in [by_hand.read_csv(text or "") or [[]]]
+        for line_no, fields in enumerate(found, 1)
     ]
     assert_same_rows(jobs.scan_text_lines(spark, odd_dir, lake).drop("received_at"), lines)
     assert_same_rows(jobs.scan_csv(spark, odd_dir, lake).drop("received_at"), records)
+    for feed in (TEMPERATURES, TWEETS):
+        unread = [path for path, text in by_hand.routed_texts(landed, feed).items() if text is None]
+        assert_same_rows(lake.rejected_files(feed).read(), [(path, "not_utf8") for path in unread])
+
+
+@pytest.mark.parametrize("piece_bytes", [7, 150, 1 << 20])
+def test_stray_quotes_load_alike_at_every_piece_size(
+    spark, tmp_path, configure, new_lake, piece_bytes
+):
+    configure({PIECE_BYTES_SETTING: piece_bytes})
+    rooms = ['5" bay', *['"Hall\nA"'] * 30, '"never closed', "last"]
+    records = [f"{n},{room},,{'ERR' if n == 20 else n},In\n" for n, room in enumerate(rooms, 1)]
+    (tmp_path / "a.csv").write_text("".join(["id,room_id,noted_date,temp,in_out\n", *records]))
+    lake = new_lake()
+
+    run_pipeline(Folder.at(spark, tmp_path), lake, feeds=[TEMPERATURES])
+
+    staged = [(str(n), room.replace('"Hall\nA"', "Hall\nA")) for n, room in enumerate(rooms, 1)]
+    assert_same_rows(
+        lake.staging(TEMPERATURES).read().select("id", "room_id"), staged[:19] + staged[20:]
+    )
+    refused = lake.refused_records(TEMPERATURES).read()
+    assert tuples(refused.select("path", "record_no")) == [("a.csv", 20)]
+    ((name, written),) = files_in(lake.structured(TEMPERATURES)).items()
+    assert name == "a.csv"
+    assert [tuple(fields[:2]) for fields in by_hand.read_csv(written.decode())[1:]] == staged
 
 
 def test_inventory_shows_tampering_with_the_raw_zone(spark, odd_dir, new_lake):

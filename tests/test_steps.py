@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 from lakestage.feeds import REPORTS, TWEETS
@@ -57,9 +59,11 @@ def test_documents_without_tables_are_skipped(spark, odd_dir):
 
 
 def test_records_read_back_as_their_tweets(spark, odd_dir):
-    records = tuples(loads.write_csv(spark, odd_dir))
-    read_back = [(*place, *by_hand.read_csv(record)[0]) for *place, record in records]
-    assert_same_rows(read_back, tuples(run_sql(odd_dir, STRUCTURE_TWEETS).drop("output_file")))
+    expected, counts = [], Counter()
+    for source_file, _, output, *fields in sorted(tuples(run_sql(odd_dir, STRUCTURE_TWEETS))):
+        counts[source_file] += 1
+        expected.append((output, source_file, list(TWEETS.header), counts[source_file], fields))
+    assert_same_rows(loads.write_csv(spark, odd_dir), expected)
 
 
 def test_written_files_are_listed_with_their_sizes(spark, odd_dir, new_lake):

@@ -8,7 +8,7 @@ from lakestage.feeds import REPORTS, TEMPERATURES, TWEETS
 from lakestage.plans.reports.jobs import structure_financials
 from lakestage.plans.temperatures.jobs import structure_temperatures
 from lakestage.plans.tweets.jobs import structure_tweets
-from lakestage.sinks.csv_files import write_per_source
+from lakestage.sinks.csv_files import read_blocks, write_per_source
 from lakestage.storage import Folder
 from tests import by_hand
 from tests.odd_tables import TABLE_HEADER
@@ -73,27 +73,43 @@ def test_rerun_replaces_only_its_own_outputs(spark, tmp_path, new_lake):
     }
 
 
-def _write_numbers(spark, folder, name, n_rows, rows_per_part):
+def _write_numbers(spark, folder, name, n_rows):
     rows = spark.range(1, n_rows + 1, 1, 4).withColumn("source_file", F.lit(name))
     records = rows.withColumn("record", F.col("id").cast("string"))
-    write_per_source(records, folder, TEMPERATURES, "id", rows_per_part)
-    return [data.decode().split()[1:] for _, data in sorted(files_in(folder).items())]
+    return write_per_source(records, folder, TEMPERATURES, "id")
 
 
-def test_long_source_continues_in_parts_that_a_shorter_rerun_supersedes(
+def _numbers_file(n_rows):
+    lines = [",".join(TEMPERATURES.header), *range(1, n_rows + 1)]
+    return "".join(f"{line}\n" for line in lines).encode()
+
+
+def test_long_source_is_one_file_and_its_rerun_touches_no_other(
     spark, tmp_path, eager_skew_splitting
 ):
-    folder = Folder.at(spark, tmp_path)
-    parts = _write_numbers(spark, folder, "a.csv", 25_000, rows_per_part=10_000)
-    assert [len(part) for part in parts] == [10_000, 10_000, 5_000]
-    assert [int(n) for part in parts for n in part] == list(range(1, 25_001))
+    folder, long_name = Folder.at(spark, tmp_path), "a.csv.part-000001".ljust(236, "0") + ".csv"
+    blocks = _write_numbers(spark, folder, "a.csv", 250_000)
+    _write_numbers(spark, folder, long_name, 3)
+    assert files_in(folder) == {"a.csv": _numbers_file(250_000), long_name: _numbers_file(3)}
+    assert read_blocks(blocks, folder).where("record_no = fields[0]").count() == 250_000
+
+    _write_numbers(spark, folder, "a.csv", 2)
+    assert files_in(folder) == {"a.csv": _numbers_file(2), long_name: _numbers_file(3)}
+
 
-    assert _write_numbers(spark, folder, "a.csv", 2, rows_per_part=10_000) == [["1", "2"], [], []]
+def test_sources_that_share_an_output_follow_one_another(spark, tmp_path, new_lake):
+    places = [("a.txt.txt", 1), ("a.csv.txt", 100_001), ("a.csv.txt", 2)]
+    lines = [(name, line_no, NOON, f"|{name[2:5]}|{line_no}") for name, line_no in places]
+    lake = new_lake()
+    structure_tweets(spark, write_tables(tmp_path, tweet_lines=lines), lake)
+    assert files_in(lake.structured(TWEETS)) == {
+        "a.csv.csv": b"Date,Username,Tweet\n,csv,2\n,csv,100001\n,txt,1\n"
+    }
 
 
 def test_source_name_cannot_point_outside_the_zone(spark, tmp_path):
     zone = Folder.at(spark, tmp_path / "zone")
     for name in ("../escaped.csv", "..", "é" * 300 + ".csv"):
-        written = _write_numbers(spark, zone, name, 1, rows_per_part=10)
-    assert written == [["1"]] * 3
+        _write_numbers(spark, zone, name, 1)
+    assert list(files_in(zone).values()) == [_numbers_file(1)] * 3
     assert [entry.name for entry in tmp_path.iterdir()] == ["zone"]

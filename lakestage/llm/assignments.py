@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 _NAME = r"[A-Za-z_][\w.-]*+"
+_TEXT_TYPE = r"(?:[A-Z][a-z]++\[)?&?(?:str|[sS]tring|bytes|SecretStr)[\]?]?"
 _TARGET = re.compile(
     rf"""
       <(?P<element>{_NAME})>(?=[^<]*+</)                      # <name>value</name>
@@ -13,7 +14,7 @@ _TARGET = re.compile(
     | \(["'](?P<argument>{_NAME})["'],[ \t]*(?=["'])          # setenv("name", "value")
     | (?<![\w.-])--(?P<option>{_NAME})[ ](?![-=:])            # --name value
     | (?<![\w.-])-*+(?P<variable>{_NAME})["']?\]?             # name = value, "name": value
-      (?::[ ]?[\w&\[\]]++(?=[ ]=[ ]))?                        # name: type = value
+      (?::[ ]?{_TEXT_TYPE}(?=[ ]?=))?                         # name: str = value
       [ \t]*+(?:=>|:=|=(?!=)|:(?!:|//))[ \t]*(?:\(\s*)?
     """,
     re.ASCII | re.VERBOSE,

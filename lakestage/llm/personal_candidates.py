@@ -131,7 +131,7 @@ def span_features(text: str, span: Span) -> list[int]:
         *(value.count(sign) for sign in " .-(+:@"),
         cues[-1:] == [span.kind],
         cues[-1:] == [None],
-        bool(cues) and cues[-1] != span.kind,
+        bool(cues) and cues[-1] not in (span.kind, None),
         bool(_UNIT.match(after)),
         bool(_JOINED_NUMBER.match(after) or _JOINED_NUMBER.match(before[::-1])),
         bool(_NEARBY_NUMBER.match(after) or _NEARBY_NUMBER.match(before[::-1])),

@@ -45,7 +45,7 @@ _CUED_FORMATS = {
 # Formats that are personal unless a cue says that they are something else.
 _EXCUSED_FORMATS = ("################", "####-####-####-####", "###-###-####", "###-##-####")
 _LEADS = (" ", ": ", " is ", " no. ", " number ", " me on ", "=")
-_TAILS = (" ", ". ", ", ", "\n", ") ", "! ")
+_TAILS = (" ", " ", " ", ". ", ", ", "\n", ") ", "! ")
 
 
 def _word(draw: random.Random) -> str:
@@ -66,18 +66,25 @@ def _fill(form: str, draw: random.Random) -> str:
     return value[:-1] + next(last for last in string.digits if passes_luhn(digits + last))
 
 
+def _cue_and_value(kind: str | None, draw: random.Random) -> tuple[str, str]:
+    if _FORMATS[kind] and draw.random() < 0.5:
+        return "", _fill(draw.choice(_FORMATS[kind]), draw)
+    cued = _CUED_FORMATS.get(kind, ()) if kind else 2 * _EXCUSED_FORMATS
+    cue = draw.choice(CUES[kind]) + draw.choice(_LEADS)
+    return cue, _fill(draw.choice(_FORMATS[kind] + cued), draw)
+
+
 def example(number: int) -> tuple[str, list[Span]]:
-    """A sentence with one value in it, and that value's span if it is personal."""
+    """A sentence and its true spans: none for a look-alike, several as in a list of details."""
     draw = random.Random(number)
-    kind = draw.choice(KINDS) if draw.random() < 0.55 else None
-    has_cue = draw.random() < 0.5 or not _FORMATS[kind]
-    cued = _CUED_FORMATS.get(kind, ()) if kind else 2 * _EXCUSED_FORMATS
-    value = _fill(draw.choice(_FORMATS[kind] + (cued if has_cue else ())), draw)
-    lead = "".join(f"{_word(draw)} " for _ in range(draw.randrange(4)))
-    if has_cue:
-        lead += draw.choice(CUES[kind]) + draw.choice(_LEADS)
-    text = lead + value + draw.choice(_TAILS) + _word(draw)
-    return text, [Span(kind, len(lead), len(lead) + len(value))] if kind else []
+    n_personal = draw.choice([0, 0, 0, 1, 1, 2, 3])
+    text, spans = "".join(f"{_word(draw)} " for _ in range(draw.randrange(4))), []
+    for kind in draw.sample(KINDS, n_personal) or [None]:
+        cue, value = _cue_and_value(kind, draw)
+        text += cue + value
+        spans += [Span(kind, len(text) - len(value), len(text))] if kind else []
+        text += draw.choice(_TAILS)
+    return text + _word(draw), spans
 
 
 def generated_examples(spark: SparkSession, n_examples: int = 8_000) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A paragraph is what lies between two line feeds. A section ends after a blank paragraph and, so that
 texts without any have sections too, after about one paragraph in eight, chosen by its own hash. An
-edit therefore changes only the branches that it touches, even where it adds paragraphs.
+edit therefore changes only the branches that it touches, even where it adds paragraphs. The leaves
+are a paragraph's sentences, so that texts of a single paragraph can be partly alike too.
 """
 
 from collections.abc import Callable
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from lakestage.operators.joins import lookup
 
 _HASH_CHARS = 64
+# Together the matches are the whole paragraph, and a blank one has a single empty match.
+_SENTENCE = r"[^.!?。]++[.!?。]*+|[.!?。]++|\A\z"
 # Two of the sixteen digits that a hash can start with.
 _ENDS_SECTION_BELOW = "2"
 
@@ -27,36 +30,44 @@ def _node(level: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(level), content), 256)
 
 
-def _leaf(paragraph: Column) -> Column:
-    """A paragraph's hash, followed by its weight: its code points and its line feed."""
-    return F.concat(_node("paragraph", paragraph), (F.length(paragraph) + 1).cast("string"))
+def _leaf(sentence: Column) -> Column:
+    """A sentence's hash, followed by its weight: one more than its code points."""
+    return F.concat(_node("sentence", sentence), (F.length(sentence) + 1).cast("string"))
 
 
 def _weight(leaf: Column) -> Column:
     return F.substr(leaf, F.lit(_HASH_CHARS + 1)).cast("long")
 
 
-def _sections(leaves: Column) -> Column:
-    def end(leaf: Column, at: Column) -> Column:
-        is_last = at == F.size(leaves) - 1
-        return F.when((leaf < _ENDS_SECTION_BELOW) | (_weight(leaf) == 1) | is_last, at + 1)
+def _paragraph(text: Column) -> Column:
+    def branch(leaves: Column) -> Column:
+        digest = _node("paragraph", F.array_join(leaves, ","))
+        return F.struct(digest.alias("hash"), leaves.alias("leaves"))
+
+    return _let(F.transform(F.regexp_extract_all(text, F.lit(_SENTENCE), 0), _leaf), branch)
+
+
+def _sections(paragraphs: Column) -> Column:
+    def end(paragraph: Column, at: Column) -> Column:
+        is_blank, is_last = _weight(paragraph["leaves"][0]) == 1, at == F.size(paragraphs) - 1
+        return F.when((paragraph["hash"] < _ENDS_SECTION_BELOW) | is_blank | is_last, at + 1)
 
     def section(first: Column, end: Column) -> Column:
-        own = F.slice(leaves, first + 1, end - first)
-        digest = _node("section", F.array_join(own, ","))
-        return F.struct(digest.alias("hash"), first.alias("first"), own.alias("leaves"))
+        own = F.transform(F.sequence(first, end - 1), lambda at: F.get(paragraphs, at))
+        digest = _node("section", F.array_join(own["hash"], ","))
+        return F.struct(digest.alias("hash"), first.alias("first"), own.alias("paragraphs"))
 
     def between(ends: Column) -> Column:
         return F.zip_with(F.slice(F.array_prepend(ends, 0), 1, F.size(ends)), ends, section)
 
-    return _let(F.filter(F.transform(leaves, end), lambda at: at.isNotNull()), between)
+    return _let(F.filter(F.transform(paragraphs, end), lambda at: at.isNotNull()), between)
 
 
 def merkle_tree(text: Column) -> Column:
     """A struct of the `root` hash and the `sections`. A null text counts as the empty one.
 
-    A section has a `hash`, the number of its `first` paragraph and its `leaves`. Roots are equal
-    exactly if the texts are.
+    A section has a `hash`, the number of its `first` paragraph and its `paragraphs`, each of which
+    has a `hash` and `leaves`. Roots are equal exactly if the texts are.
     """
 
     def tree(sections: Column) -> Column:
@@ -64,22 +75,26 @@ def merkle_tree(text: Column) -> Column:
         return F.struct(root.alias("root"), sections.alias("sections"))
 
     paragraphs = F.split(F.coalesce(text, F.lit("")), "\n")
-    return _let(_let(F.transform(paragraphs, _leaf), _sections), tree)
+    return _let(_let(F.transform(paragraphs, _paragraph), _sections), tree)
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The share of two trees' characters that lie in paragraphs which both have, from 0 to 1.
+    """The share of two trees' characters that lie in sentences which both have, from 0 to 1.
 
-    A repeated paragraph counts once, and the order of paragraphs plays no part.
+    A repeated sentence counts once, and the order of sentences plays no part.
     """
 
-    def weight(leaves: Column) -> Column:
-        return F.aggregate(leaves, F.lit(0).cast("long"), lambda total, leaf: total + _weight(leaf))
+    def leaves(side: Column) -> Column:
+        return F.array_distinct(F.flatten(F.flatten(side["sections"]["paragraphs"])["leaves"]))
+
+    def weight(some: Column) -> Column:
+        return F.aggregate(some, F.lit(0).cast("long"), lambda total, leaf: total + _weight(leaf))
+
+    def shared(pair: Column) -> Column:
+        return 2 * weight(F.array_intersect(pair[0], pair[1])) / weight(F.flatten(pair))
 
-    ours, theirs = (F.flatten(side["sections"]["leaves"]) for side in (tree, other))
-    both = weight(F.array_distinct(ours)) + weight(F.array_distinct(theirs))
-    shared = 2 * weight(F.array_intersect(ours, theirs)) / both
-    return F.when(tree["root"] == other["root"], 1.0).otherwise(shared)
+    partly = _let(F.array(leaves(tree), leaves(other)), shared)
+    return F.when(tree["root"] == other["root"], 1.0).otherwise(partly)
 
 
 def first_difference(tree: Column, other: Column) -> Column:
@@ -91,8 +106,8 @@ def first_difference(tree: Column, other: Column) -> Column:
 
     def within(at: Column) -> Column:
         ours, theirs = F.get(tree["sections"], at), F.get(other["sections"], at)
-        offset = F.coalesce(first_unequal(ours["leaves"], theirs["leaves"]), F.lit(0))
-        return F.coalesce(ours["first"], theirs["first"]) + offset
+        offset = first_unequal(ours["paragraphs"]["hash"], theirs["paragraphs"]["hash"])
+        return F.coalesce(ours["first"], theirs["first"]) + F.coalesce(offset, F.lit(0))
 
     section = first_unequal(tree["sections"]["hash"], other["sections"]["hash"])
     return F.when(tree["root"] != other["root"], _let(section, within))
@@ -112,7 +127,7 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
 
     Each row has a `doc_id`, a `change` (`removed` or `added`), and the `section` and `paragraph`
     numbers of a paragraph that only one version has. Only the sections of documents whose roots
-    differ are opened, and only the leaves of sections whose hashes differ. Rows that share an id,
+    differ are opened, and only the paragraphs of sections whose hashes differ. Rows that share an id,
     or lack one, count as parts of one document.
     """
 
@@ -128,12 +143,12 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
         )
         for side in unmatched(roots)
     ]
-    leaves = [
-        side.selectExpr("doc_id", "section", "first", "posexplode(leaves) AS (place, hash)")
+    paragraphs = [
+        side.selectExpr("doc_id", "section", "first", "posexplode(paragraphs.hash) AS (place, hash)")
         for side in unmatched(sections)
     ]
     removed, added = (
         side.selectExpr("doc_id", f"'{change}' AS change", "section", "first + place AS paragraph")
-        for change, side in zip(("removed", "added"), unmatched(leaves))
+        for change, side in zip(("removed", "added"), unmatched(paragraphs))
     )
     return removed.union(added)

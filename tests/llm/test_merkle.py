@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 from itertools import zip_longest
 
 from pyspark.sql import functions as F
@@ -19,22 +20,25 @@ def _sha(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def _sentences(paragraph):
+    return re.split(r"(?<=[.!?。])(?=[^.!?。])", paragraph)
+
+
 def _plain_root(text):
     sections = [[]]
     for paragraph in (text or "").split("\n"):
-        sections[-1].append(f"{_sha('paragraph' + paragraph)}{len(paragraph) + 1}")
+        leaves = [f"{_sha('sentence' + some)}{len(some) + 1}" for some in _sentences(paragraph)]
+        sections[-1].append(_sha("paragraph" + ",".join(leaves)))
         if not paragraph or sections[-1][-1][0] in "01":
             sections.append([])
-    hashes = [_sha("section" + ",".join(leaves)) for leaves in sections if leaves]
+    hashes = [_sha("section" + ",".join(paragraphs)) for paragraphs in sections if paragraphs]
     return _sha("document" + ",".join(hashes))
 
 
 def _plain_comparison(text, other):
     ours, theirs = text.split("\n"), other.split("\n")
-    shared, *totals = (
-        sum(len(paragraph) + 1 for paragraph in some)
-        for some in (set(ours) & set(theirs), set(ours), set(theirs))
-    )
+    a, b = ({some for line in side for some in _sentences(line)} for side in (ours, theirs))
+    shared, *totals = (sum(len(sentence) + 1 for sentence in some) for some in (a & b, a, b))
     differing = (at for at, (one, another) in enumerate(zip_longest(ours, theirs)) if one != another)
     return text == other, 2 * shared / sum(totals), next(differing, None)
 
@@ -49,9 +53,9 @@ def test_roots_of_odd_rows_come_without_python(odd_docs, odd_rows, no_docs):
 def test_trees_compare_as_their_texts_do(spark):
     draw, pairs = random.Random(3), []
     for _ in range(400):
-        lines = draw.choices(["", "a", "é😀", "b\r", *map(str, range(12))], k=draw.randrange(30))
+        lines = draw.choices(["", "a", "é😀?! a.", "..b\r", *map(str, range(12))], k=draw.randrange(30))
         edited, at = list(lines), draw.randint(0, len(lines))
-        edited[at : at + draw.randrange(3)] = draw.choices(["", "new", "a"], k=draw.randrange(3))
+        edited[at : at + draw.randrange(3)] = draw.choices(["", "new. a.", "a"], k=draw.randrange(3))
         pairs.append(("\n".join(lines), "\n".join(edited)))
     many = "\n".join(map(str, range(60_000)))
     pairs.append((many, many + "!"))

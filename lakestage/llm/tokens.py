@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import string
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import batched
@@ -15,8 +17,10 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from lakestage.llm.arrays import (
+    as_binaries,
     as_lists,
     bounds_of,
+    flat_values,
     hash_strings,
     list_lengths,
     run_sums,
@@ -27,7 +31,27 @@ from lakestage.llm.arrays import (
 _IDS = pa.list_(pa.int32())
 _SLICE_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
-_PROBE = " It's  two\twords,\n\nthen\r\n4 2 ! ?\vÉ \u0301e\fΣ "
+_SIGNS = ".,;:!?#*$%&)"
+_PROBE = " It's  two\twords,\n\nthen\r\n4 2 ! ?\vÉ \u0301e\fΣ " + " ".join(
+    f"Word{sign} A{sign}{sign}b" for sign in _SIGNS
+)
+
+
+def _simplified(texts: pa.Array) -> pa.Array:
+    """The texts with A-Z in lower case, and with a space between a letter and a sign after it.
+
+    A capital stays if an accent could follow it, since some compose only with the small letter.
+    """
+    data, offsets = flat_values(texts)
+
+    def is_one_of(members: str) -> np.ndarray:
+        table = bytes(chr(byte) in members for byte in range(256))
+        return np.frombuffer(data.tobytes().translate(table), bool)
+
+    is_lowered = is_one_of(string.ascii_uppercase) & np.append(data[1:] < 0x80, True)
+    gaps = np.flatnonzero(is_one_of(string.ascii_letters)[:-1] & is_one_of(_SIGNS)[1:]) + 1
+    spaced = np.insert(data | is_lowered.view(np.uint8) << 5, gaps, ord(" "))
+    return as_binaries(spaced, np.diff(offsets + gaps.searchsorted(offsets))).view(pa.string())
 
 
 class _WordMemory:
@@ -50,12 +74,13 @@ class _WordMemory:
         self._hashes = np.insert(self._hashes, places[new], hashes[new])
         self._entries = np.insert(self._entries, places[new], entries[new])
 
-        new_words, encoded = words.take(new).cast(pa.string()), [self.ids]
-        for some in batched(new_words.to_pylist(), _WORDS_PER_CALL):
+        new_words, ids, lengths = words.take(new).cast(pa.string()), [], []
+        for some in batched(new_words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
             encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            encoded.append(as_lists(np.array(encoding.ids, np.int32), lengths))
-        self.words, self.ids = pa.concat_arrays([self.words, new_words]), pa.concat_arrays(encoded)
+            ids += encoding.ids
+            lengths += np.bincount(np.int64(encoding.word_ids), minlength=len(some)).tolist()
+        self.words = pa.concat_arrays([self.words, new_words])
+        self.ids = pa.concat_arrays([self.ids, as_lists(np.int32(ids), np.int64(lengths))])
         return entries
 
 
@@ -64,7 +89,8 @@ class Encoder:
 
     A tokenizer that drops white space gives a text the ids of its words, one after another. If a
     probe shows that, each different word is encoded once and remembered, up to `memory_bytes`. That
-    is several times faster. Other tokenizers get the texts as they are.
+    is several times faster. Other tokenizers get the texts as they are. If the probe also shows that
+    case does not matter and signs are split off, `Word,` is looked up as `word` and `,`.
     """
 
     def __init__(self, definition: str, end_id: int, memory_bytes: int = 64 << 20):
@@ -87,6 +113,17 @@ class Encoder:
     def _goes_word_by_word(self) -> bool:
         return self._plain(_PROBE) == [n for word in _PROBE.split() for n in self._plain(word)]
 
+    @cached_property
+    def _can_simplify(self) -> bool:
+        return self._plain(_PROBE) == self._plain(_simplified(pa.array([_PROBE]))[0].as_py())
+
+    def _with_fewer_spellings(self, texts: pa.Array) -> pa.Array:
+        """Special tokens are recognised as written, so anything like one leaves the texts alone."""
+        special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        pattern = "|".join(map(re.escape, special))
+        has_special = special and pc.match_substring_regex(texts, f"(?i){pattern}").true_count
+        return _simplified(texts) if self._can_simplify and not has_special else texts
+
     def _plain(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -96,7 +133,7 @@ class Encoder:
             return pa.array(([*self._plain(t), self._end_id] for t in texts.to_pylist()), _IDS)
         if self._memory.words.nbytes + self._memory.ids.nbytes > self._memory_bytes:
             self._memory = _WordMemory()
-        words, counts = split_words(texts)
+        words, counts = split_words(self._with_fewer_spellings(texts))
         coded = words.dictionary_encode()
         entries = self._memory.entries(coded.dictionary, self._tokenizer)
         by_word = self._memory.ids.take(entries).take(coded.indices)
@@ -111,3 +148,5 @@ class Encoder:
         for batch in batches:
             for rows in text_slices(batch["text"], _SLICE_BYTES):
                 yield batch["doc_id"][rows], self.encode(batch["text"][rows])
+            # The word memory is copied as it grows, and Arrow would hold on to the old copies.
+            pa.default_memory_pool().release_unused()

@@ -27,12 +27,12 @@ def write_tokens(
     end_id: int,
     encoding: str = "dictionary",
     row_group_bytes: int = 32 << 20,
-    page_bytes: int = 256 << 10,
+    page_rows: int = 128,
 ) -> None:
     """Encode every whole text, end it with `end_id` and store it in the new folder `path`.
 
     `encoding` is that of the ids, `dictionary` or `delta`; the other columns are delta encoded. Row
-    groups and pages are closed at about the given sizes, and every column has a page index, so a
+    groups and pages are closed at the given sizes, and every column has a page index, so a
     reader of some documents skips the pages of the others. A reader of lengths and offsets does not
     touch the ids at all. The texts are shuffled once, and the ids never.
 
@@ -58,7 +58,8 @@ def write_tokens(
         "parquet.enable.dictionary": False,
         "parquet.enable.dictionary#ids.list.element": encoding == "dictionary",
         "parquet.block.size": row_group_bytes,
-        "parquet.page.size": page_bytes,
+        # By rows, since all of a row group's document ids would fit one page of any useful size.
+        "parquet.page.row.count.limit": page_rows,
         "parquet.page.size.row.check.min": 8,
     }
     order = ["doc_id", F.xxhash64("text")]

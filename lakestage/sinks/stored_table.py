@@ -7,21 +7,22 @@ the table. A job that stops before its manifest exists has changed nothing.
 
 import json
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from lakestage.functions.times import covers_days
+from lakestage.functions.times import covers_days, day_number
 from lakestage.operators.joins import lookup
-from lakestage.operators.row_sets import absent_rows
+from lakestage.operators.row_sets import absent_rows, possible_matches
 from lakestage.schemas import DATE
-from lakestage.storage import Folder, ScratchFolder
+from lakestage.storage import Folder, ScratchFolder, publish_once
 from lakestage.workspace import Snapshot, observed
 
-_DAY = "_day"
+_DAY, _WEEK = "_day", "_week"
+_WEEK_OF_PATH = re.compile(rf"/{_WEEK}=(-?\d+)(?:/[^/]+)?$")
 _MANIFEST_NAME = re.compile(r"\d{10}\.json")
 
 
@@ -32,11 +33,13 @@ class ConcurrentWriteError(RuntimeError):
 class StoredTable:
     """A table as of the moment it was opened, plus this object's own commits.
 
-    A table takes one writer at a time. Readers are never disturbed, since no committed file is
-    changed or deleted. `initial` names Parquet data that the table holds before its first commit.
+    Of two writers that start from the same version, only the first to commit succeeds. Readers are
+    never disturbed, since no committed file is changed or deleted. `initial` names Parquet data
+    that the table holds before its first commit.
 
     With a `time_column`, each file is sorted by time and also stores each row's day. Spark pushes
-    filters on a date into Parquet, but none on a time without a zone.
+    filters on a date into Parquet, but none on a time without a zone. Merges also write one folder
+    per week, so that later ones need not even list the others.
 
     `progress` is a number that a writer commits together with its rows, to record how much of its
     input the table reflects.
@@ -56,7 +59,8 @@ class StoredTable:
         self.time_column = time_column
         self.initial = initial
         self._manifests = location / "manifests"
-        self._use(self._latest_manifest())
+        names = filter(_MANIFEST_NAME.fullmatch, (f.base_name for f in self._manifests.files()))
+        self._use(self._manifest(int(max(names, default="0").removesuffix(".json"))))
 
     def read(self) -> DataFrame:
         """The table's rows."""
@@ -64,15 +68,25 @@ class StoredTable:
 
     def read_days(self, days: Collection[int]) -> DataFrame:
         """At least the rows on these day numbers or without a time. Other pages are skipped."""
-        if not (self.time_column and self.paths):
-            return self.read()
+        paths = self._paths_of_days(days)
+        if not (self.time_column and paths):
+            return self._read(paths)
         with_day = StructType([*self.schema, StructField(_DAY, DATE)])
-        rows = self.spark.read.schema(with_day).parquet(*self.paths)
+        rows = self.spark.read.schema(with_day).parquet(*paths)
         # Initial files have no stored day, so they are filtered by the day of their time.
         for day in (F.col(_DAY), self._day()):
             rows = rows.where(day.isNull() | covers_days(day, days))
         return rows.drop(_DAY)
 
+    def read_from_day(self, day: int) -> DataFrame:
+        """At least the rows on or after this day number."""
+        return self._read(self._paths_of_weeks(lambda week: week >= day // 7))
+
+    def read_added(self, first_version: int) -> DataFrame:
+        """At least the rows that this version or a later one added. Version 0 added the initial."""
+        older = set(self._manifest(first_version - 1)["paths"]) if first_version else ()
+        return self._read([path for path in self.paths if path not in older])
+
     def append(self, rows: DataFrame, progress: int | None = None) -> int:
         """Add `rows` and return how many they were."""
         return self._write(rows, self.paths, progress)
@@ -94,34 +108,35 @@ class StoredTable:
     ) -> None:
         """Add `rows` in place of all stored rows with their `keys`, or with those of `outdated`.
 
-        Only the files that hold such a row are rewritten.
+        Only the files that hold such a row are rewritten. If the time is one of the keys, only the
+        weeks of those keys are searched for them.
         """
-        rows = rows.select(*self.schema.names)
+        rows, by_week = rows.select(*self.schema.names), bool(self.time_column)
         if not self.paths:
-            self.append(rows, progress)
+            self._write(rows, [], progress, by_week)
             return
         with Snapshot.of(rows) as incoming:
-            outdated = (incoming.rows if outdated is None else outdated).select(*keys).distinct()
-            touched, untouched = self._files_to_rewrite(outdated)
-            survivors = lookup(self._read(touched), outdated, keys, "left_anti")
-            self._write(survivors.unionByName(incoming.rows), untouched, progress)
+            wanted = (incoming.rows if outdated is None else outdated).select(*keys).distinct()
+            is_timed = self.time_column in keys
+            days = {"days": F.collect_set(day_number(self._day()))} if is_timed else {}
+            with Snapshot.of(wanted, **days) as replaced:
+                touched = self._files_holding(replaced)
+                survivors = lookup(self._read(sorted(touched)), replaced.rows, keys, "left_anti")
+                untouched = list(self._paths_without(touched))
+                self._write(survivors.unionByName(incoming.rows), untouched, progress, by_week)
 
     def commit(self, paths: Sequence[str], progress: int) -> None:
         """Make `paths` the table's content, in one step."""
         manifest = {"version": self.version + 1, "paths": list(paths), "progress": progress}
-        name = f"{manifest['version']:010d}.json"
-        if self._manifests.holds(name):
+        name, content = f"{manifest['version']:010d}.json", json.dumps(manifest, indent=1).encode()
+        if not publish_once(self.spark, self._manifests.make(), name, content):
             raise ConcurrentWriteError(f"{self.location.uri} has changed since it was opened.")
-        with self._manifests.make().create(name) as stream:
-            stream.write(json.dumps(manifest, indent=1).encode())
         self._use(manifest)
 
-    def _latest_manifest(self) -> dict:
-        names = filter(_MANIFEST_NAME.fullmatch, (f.base_name for f in self._manifests.files()))
-        latest = max(names, default=None)
-        if latest is None:
+    def _manifest(self, version: int) -> dict:
+        if not version:
             return {"version": 0, "paths": [self.initial] if self.initial else [], "progress": 0}
-        with self._manifests.open(latest) as stream:
+        with self._manifests.open(f"{version:010d}.json") as stream:
             return json.loads(stream.read())
 
     def _use(self, manifest: dict) -> None:
@@ -132,37 +147,65 @@ class StoredTable:
     def _day(self) -> Column:
         return F.col(self.time_column).cast(DATE)
 
+    def _paths_of_weeks(self, is_wanted: Callable[[int], bool]) -> list[str]:
+        """The paths of the wanted weeks, and those that are not of one week."""
+        weeks = ((path, _WEEK_OF_PATH.search(path)) for path in self.paths)
+        return [path for path, week in weeks if not week or is_wanted(int(week[1]))]
+
+    def _paths_of_days(self, days: Collection[int]) -> list[str]:
+        weeks = {day // 7 for day in days}
+        return self._paths_of_weeks(lambda week: week in weeks)
+
     def _read(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, kept: Sequence[str], progress: int | None) -> int:
-        rows = rows.select(*self.schema.names)
+    def _write(
+        self, rows: DataFrame, kept: Sequence[str], progress: int | None, by_week: bool = False
+    ) -> int:
+        rows, folders = rows.select(*self.schema.names), [_WEEK] if by_week else []
+        if by_week:
+            week = F.floor(day_number(self._day()) / 7)
+            rows = rows.withColumn(_WEEK, week).hint("rebalance", _WEEK)
+        rows, observation = observed(rows)
         if self.time_column:
-            rows = rows.sortWithinPartitions(self.time_column).withColumn(_DAY, self._day())
+            rows = rows.withColumn(_DAY, self._day())
+            rows = rows.sortWithinPartitions(*folders, self.time_column)
         folder = ScratchFolder(self.location / "data", f"v{self.version + 1}")
-        counted, observation = observed(rows)
-        counted.write.parquet(folder.uri)
+        rows.write.partitionBy(folders).parquet(folder.uri)
         n_rows = observation.get["n_rows"]
-        if not n_rows:
-            folder.discard()
 
-        paths = [*kept, folder.uri] if n_rows else list(kept)
+        paths = list(kept)
+        if n_rows:
+            paths += [written.uri for written in (folder.subfolders() if by_week else [folder])]
+        else:
+            folder.discard()
         progress = self.progress if progress is None else progress
         if (paths, progress) != (self.paths, self.progress):
             self.commit(paths, progress)
         return n_rows
 
-    def _files_to_rewrite(self, wanted: DataFrame) -> tuple[list[str], list[str]]:
-        """The table's files that may have a row matching one of `wanted`, and the others."""
-        if len(self.read().inputFiles()) == 1:
-            return self.paths, []
-        stored = self.read().select(*wanted.columns, F.col("_metadata.file_path").alias("file"))
-        marked = lookup(stored, wanted.withColumn("match", F.lit(1)), wanted.columns, "left")
-        files = marked.groupBy("file").agg(F.count("match").alias("n_matches")).collect()
-        return (
-            [unquote(row.file) for row in files if row.n_matches],
-            [unquote(row.file) for row in files if not row.n_matches],
-        )
+    def _files_holding(self, keys: Snapshot) -> set[str]:
+        """The files with a row that matches one of `keys`. No other file's name is collected."""
+        days, names = keys.metrics.get("days"), keys.rows.columns
+        paths = self.paths if days is None else self._paths_of_days(days)
+        if not (paths and keys.metrics["n_rows"]):
+            return set()
+        stored = self._read(paths).select(*names, F.col("_metadata.file_path").alias("_file"))
+        likely = possible_matches(stored, keys.rows, keys.metrics["n_rows"])
+        files = lookup(likely, keys.rows, names, "left_semi").select("_file").distinct()
+        return {_plain_uri(file) for (file,) in files.collect()}
+
+    def _paths_without(self, files: set[str]) -> Iterator[str]:
+        """The table's paths, with a folder that holds any of `files` replaced by its other files."""
+        folders = {file.rpartition("/")[0] for file in files}
+        for path in self.paths:
+            inside = map(_plain_uri, self._read([path]).inputFiles()) if path in folders else [path]
+            yield from sorted(set(inside) - files)
+
+
+def _plain_uri(escaped: str) -> str:
+    """A file's URI as Spark reports it, spelled as a `Folder` would."""
+    return unquote(escaped).replace(":///", ":/", 1)

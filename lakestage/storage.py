@@ -7,6 +7,7 @@ systems instead: local and mounted paths, HDFS, S3, GCS and Azure.
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -76,6 +77,11 @@ class Folder:
         entries = self._fs.get_file_info(fs.FileSelector(self._path, allow_not_found=True))
         return [entry for entry in entries if entry.is_file]
 
+    def subfolders(self) -> list[Folder]:
+        """The folders directly in the folder, by name."""
+        entries = self._fs.get_file_info(fs.FileSelector(self._path))
+        return [self / name for name in sorted(e.base_name for e in entries if not e.is_file)]
+
     def open(self, name: str) -> pa.NativeFile:
         """Open a file for reading at any offset."""
         return self._fs.open_input_file(f"{self._path}/{name}")
@@ -101,3 +107,27 @@ class ScratchFolder(Folder):
     def discard(self) -> None:
         """Remove the folder with all that was written to it."""
         self._fs.delete_dir(self._path)
+
+
+def publish_once(spark: SparkSession, folder: Folder, name: str, content: bytes) -> bool:
+    """Write a complete file unless the name is taken, and say whether it was written.
+
+    Of several racing writers exactly one succeeds, on local and mounted storage and on HDFS. An
+    object store gives that guarantee only if its rename does.
+    """
+    drafts = ScratchFolder(folder, ".draft").make()
+    try:
+        with drafts.create(name) as stream:
+            stream.write(content)
+        draft, target = f"{drafts.uri}/{name}", f"{folder.uri}/{name}"
+        if not target.startswith("file:"):
+            storage, hadoop_path = _in_hadoop(spark, target)
+            is_free = not storage.exists(hadoop_path)
+            return is_free and storage.rename(_in_hadoop(spark, draft)[1], hadoop_path)
+        # Unlike a local rename, a link never replaces its target.
+        os.link(draft.removeprefix("file:"), target.removeprefix("file:"))
+        return True
+    except FileExistsError:
+        return False
+    finally:
+        drafts.discard()

@@ -38,6 +38,7 @@ HOURLY_TEMPERATURE = View(
         mean_temp=DOUBLE,
     ),
     keys=[*SENSOR, "hour_start"],
+    summary_time="hour_start",
     time_column="noted_date",
     reach_days=0,
     refresh=_refresh_hours,

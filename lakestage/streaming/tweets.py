@@ -69,6 +69,7 @@ HASHTAG_COUNTS = View(
     name="hashtag_counts",
     schema=columns(window_start=TIME, hashtag=TEXT, n_posts=LONG, n_authors=LONG),
     keys=["window_start", "hashtag"],
+    summary_time="window_start",
     time_column="posted_at",
     reach_days=1,
     refresh=_refresh_windows,
@@ -76,7 +77,9 @@ HASHTAG_COUNTS = View(
 AUTHOR_SESSIONS = View(
     name="author_sessions",
     schema=columns(author=TEXT, started_at=TIME, ended_at=TIME, n_posts=LONG),
-    keys=["author", "started_at"],
+    # By its end, since a session that a new post can join may have started at any time.
+    keys=["author", "ended_at"],
+    summary_time="ended_at",
     time_column="posted_at",
     reach_days=0,
     refresh=_refresh_sessions,

@@ -39,19 +39,21 @@ class View:
     """A summary table, and how to bring it up to date.
 
     `refresh` receives each different fact up to `reach_days` from the batch's days once, flagged
-    `is_new`, and the summary as stored so far.
+    `is_new`, and the stored summary from the day before the first of those days on. The summary is
+    laid out by `summary_time`, one of its keys, so a batch rewrites only the weeks that it touches.
     """
 
     name: str
     schema: StructType
     keys: Sequence[str]
+    summary_time: str
     time_column: str
     reach_days: int
     refresh: Callable[[DataFrame, DataFrame], Change]
 
     def table(self, lake: Lake) -> StoredTable:
         """The summary as of the last finished batch."""
-        return lake.table(self.name, self.schema)
+        return lake.table(self.name, self.schema, self.summary_time)
 
     def follow(self, facts: DataFrame, lake: Lake) -> DataFrame:
         """Absorb all that has arrived in the stream `facts`, and return the summary."""
@@ -74,6 +76,7 @@ class View:
         nearby = seen.read_days(days)
         with Snapshot.of(mark_new(arrived.rows, nearby), replacing=arrived) as facts:
             if summary.progress < n_batches:
-                rows, outdated = self.refresh(facts.rows, summary.read())
+                recent = summary.read_from_day(min(days, default=0) - 1)
+                rows, outdated = self.refresh(facts.rows, recent)
                 summary.merge(rows, self.keys, outdated, progress=n_batches)
             seen.append(facts.rows.where("is_new"), progress=n_batches)

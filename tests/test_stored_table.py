@@ -1,8 +1,14 @@
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from urllib.parse import unquote
+
 import pytest
 from pyspark.sql import functions as F
 
 from lakestage.schemas import DATE, LONG, TEXT, TIME, columns
 from lakestage.sinks.stored_table import ConcurrentWriteError
+from lakestage.streaming.temperatures import HOURLY_TEMPERATURE
 from tests.support import assert_same_rows
 
 SCHEMA = columns(id=LONG, value=TEXT)
@@ -44,6 +50,25 @@ def test_writer_that_missed_a_commit_is_refused(spark, open_table):
     assert_same_rows(open_table().read(), [(0, "first")])
 
 
+def test_exactly_one_of_many_racing_commits_wins(open_table):
+    n_writers = 8
+    start = threading.Barrier(n_writers)
+
+    def wins(progress):
+        table = open_table()
+        start.wait()
+        try:
+            table.commit([], progress)
+        except ConcurrentWriteError:
+            return False
+        return True
+
+    with ThreadPoolExecutor(n_writers) as pool:
+        for _ in range(30):
+            outcomes = list(pool.map(wins, range(n_writers)))
+            assert sum(outcomes) == 1 and outcomes[open_table().progress]
+
+
 def test_reading_a_few_days_skips_most_of_the_file(spark, new_lake):
     table = new_lake().table("times", columns(time=TIME), "time")
     time = "if(id = 0, NULL, TIMESTAMP_NTZ '1970-01-01' + (1000000 - id) * INTERVAL 1 MINUTE)"
@@ -75,3 +100,38 @@ def test_merge_rewrites_only_files_with_a_replaced_row(spark, open_table):
     merged = open_table().read()
     assert_same_rows(merged, [(0, "cold"), (1, "cold"), (2, "warm"), (3, "new"), (4, "new")])
     assert set(merged.inputFiles()) & all_files == cold_files
+
+
+def test_merge_keeps_the_other_files_of_a_touched_folder(spark, open_table):
+    open_table().append(spark.range(0, 40, 1, 4).withColumn("value", F.lit("old")))
+    before = set(open_table().read().inputFiles())
+    for key in (5, 15):
+        open_table().merge(_rows(spark, key, key + 1, "new"), ["id"])
+
+    merged = open_table().read()
+    assert_same_rows(merged, [(n, "new" if n in (5, 15) else "old") for n in range(40)])
+    assert len(before & set(merged.inputFiles())) == 2
+
+
+def test_one_day_batch_neither_reads_nor_rewrites_other_weeks_of_a_summary(spark, new_lake):
+    def readings(first_day, last_day, temp):
+        time = "TIMESTAMP_NTZ '2026-01-01' + id * INTERVAL 1 HOUR AS noted_date"
+        hours = spark.range(24 * first_day, 24 * last_day)
+        return hours.selectExpr("'a' AS id", "'hall' AS room_id", "'in' AS side", time, f"{temp}D temp")
+
+    lake = new_lake()
+    HOURLY_TEMPERATURE.absorb(readings(0, 90, temp=20), lake)
+    summary = HOURLY_TEMPERATURE.table(lake).read()
+    nearby = summary.where("hour_start = '2026-02-20'").select("_metadata.file_path").first()[0]
+    files = [Path(unquote(file).removeprefix("file://")) for file in summary.inputFiles()]
+    others = {file: file.read_bytes() for file in files if not unquote(nearby).endswith(str(file))}
+    assert len(others) == len(files) - 1 == 12
+
+    for file in others:
+        file.write_bytes(b"corrupted by the test, so that reading it fails")
+    HOURLY_TEMPERATURE.absorb(readings(50, 51, temp=30), lake)
+    for file, content in others.items():
+        file.write_bytes(content)
+
+    summary = HOURLY_TEMPERATURE.table(lake).read()
+    assert_same_rows(summary.groupBy("mean_temp").count(), [(20.0, 89 * 24), (25.0, 24)])

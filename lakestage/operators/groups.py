@@ -155,14 +155,13 @@ class SlicedGroups:
         return _attach(rows, rows.groupBy(*keys).agg(*named), keys)
 
 
-def _census(rows: DataFrame, group_hash: str) -> tuple[int, int, dict[int, int]]:
+def _census(sizes: DataFrame) -> tuple[int, int, dict[int, int]]:
     """The number of rows, the most that one group may have, and the groups that have more.
 
     Unless the session sets a limit, a group may be as large as a task's share of the rows.
     """
-    spark = rows.sparkSession
+    spark = sizes.sparkSession
     fixed_limit = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, "0"))
-    sizes = rows.groupBy(F.expr(group_hash)).count()
     sizes, observation = observed(sizes, total=F.coalesce(F.sum("count"), F.lit(0)))
     sizeable = sizes.where(F.col("count") > (fixed_limit or _NEVER_SLICED_ROWS))
     largest = sizeable.orderBy(F.desc("count")).take(MAX_LISTED_GROUPS + 1)
@@ -173,14 +172,19 @@ def _census(rows: DataFrame, group_hash: str) -> tuple[int, int, dict[int, int]]
 
 
 def per_group(
-    rows: DataFrame, keys: Sequence[str], job: Callable[[DataFrame, Groups], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    job: Callable[[DataFrame, Groups], DataFrame],
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Run `job`, which treats each group of `keys` on its own, with no group too large for a task.
 
-    This counts the groups at once, in a pass that reads only the keys and filters of `rows`.
+    This counts the groups at once, in a pass that reads only the keys and filters of `rows`. A caller
+    that has the keys with a `count`, or with an upper bound on it, can pass those as `sizes`.
     """
     spark, group_hash = rows.sparkSession, f"xxhash64({', '.join(keys)})"
-    n_rows, limit, oversized = _census(rows, group_hash)
+    counted = rows.groupBy(F.expr(group_hash)).count()
+    n_rows, limit, oversized = _census(sizes.selectExpr(group_hash, "count") if sizes else counted)
 
     def whole(part: DataFrame, size: int) -> DataFrame:
         return job(part.repartition(task_count(spark, size), *keys), WholeGroups())

@@ -32,12 +32,12 @@ def first_rows(report_rows: DataFrame, count: int = 5) -> DataFrame:
 
 
 def _repair_losses(cells: DataFrame, groups: Groups) -> DataFrame:
-    records = structure.fold_rows(cells, groups, ["source_file"])
+    valid = structure.valid_cells(cells, groups, ["source_file"])
+    records = structure.fold_rows(valid, groups, ["source_file"])
     is_numbered = F.isnotnull("record_no")
     first = F.min(F.when(is_numbered, F.struct(*structure.RECORD_ORDER, "nama")))
-    orphans = F.when(in_table(WRAPPED_TABLE) & ~is_numbered, F.col("n_rows")).otherwise(0)
     return records.groupBy("source_file").agg(
-        F.sum(orphans).alias("orphan_rows"),
+        F.sum(F.when(is_numbered, F.col("n_rows")).otherwise(0)).alias("numbered_rows"),
         first["record_no"].alias("dropped_no"),
         first["nama"].alias("dropped_nama"),
         (F.greatest(F.count("record_no") - 1, F.lit(0)) + F.count("own_row")).alias("n_output"),
@@ -56,13 +56,15 @@ def document_audit(report_rows: DataFrame) -> DataFrame:
         .groupBy("source_file")
         .agg(
             F.min_by(names_assets, continued_row).alias("asset_header"),
+            F.count_if(in_table(WRAPPED_TABLE)).alias("wrapped_rows"),
             *(width.alias(name) for name, width in structure.table_widths().items()),
         )
         .withColumn("status", structure.document_status())
     )
     losses = per_group(structure.subsidiary_cells(report_rows), ["source_file"], _repair_losses)
     details = ("asset_header", "orphan_rows", "dropped_no", "dropped_nama", "n_output")
-    return headers.join(losses, "source_file", "left").select(
+    audited = headers.join(losses, "source_file", "left")
+    return audited.withColumn("orphan_rows", F.expr("wrapped_rows - numbered_rows")).select(
         "source_file",
         "status",
         *(F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in details),

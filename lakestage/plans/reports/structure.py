@@ -15,7 +15,7 @@ from lakestage.functions.aggregates import concat_ordered, first_non_null
 from lakestage.functions.csv_text import write_record
 from lakestage.functions.text import clean_text, remove_spaces, strip_thousands
 from lakestage.functions.values import number
-from lakestage.operators.groups import Groups, fill_forward, per_group, row_position
+from lakestage.operators.groups import Groups, fill_forward, per_group, row_position, running_total
 from lakestage.operators.records import by_position, check_types, fold_records
 from lakestage.sinks.csv_files import write_per_source
 from lakestage.sources import documents
@@ -33,11 +33,7 @@ RECORD_ORDER = ["record_value", "record_no"]
 
 JOINED_FIELDS = ("nama", "kegiatan_usaha")
 PROSE_FIELDS = ("nama", "kegiatan_usaha", "lokasi", "status_operasi")
-_FOLD_RULES = {
-    **{name: concat_ordered if name in JOINED_FIELDS else first_non_null for name in FIELDS},
-    "width": first_non_null,
-    "row_idx": first_non_null,
-}
+_FOLD_RULES = {name: concat_ordered if name in JOINED_FIELDS else first_non_null for name in FIELDS}
 
 
 def in_table(table_idx: int) -> Column:
@@ -83,10 +79,26 @@ def document_status() -> Column:
 
 
 def document_statuses(report_rows: DataFrame) -> DataFrame:
-    """The `status` of every `source_file`. No cell is read for it."""
+    """The `status` of every `source_file`, and the `count` of its rows. No cell is read for it."""
     widths = [width.alias(name) for name, width in table_widths().items()]
     per_document = report_rows.withColumn("width", F.size("header")).groupBy("source_file")
-    return per_document.agg(*widths).select("source_file", document_status().alias("status"))
+    measured = per_document.agg(*widths, F.count("*").alias("count"))
+    return measured.select("source_file", document_status().alias("status"), "count")
+
+
+def decoded_statuses(decoded: DataFrame) -> DataFrame:
+    """The `status` of every decoded `source_file` that is readable."""
+
+    def width(table_idx: int) -> Column:
+        table = F.get("tables", table_idx)
+        return F.when(F.size(table["rows"]) > 0, F.size(table["header"]))
+
+    widths = decoded.where(F.isnull("error")).select(
+        F.col("path").alias("source_file"),
+        width(WRAPPED_TABLE).alias("wrapped_width"),
+        width(CONTINUED_TABLE).alias("continued_width"),
+    )
+    return widths.select("source_file", document_status().alias("status"))
 
 
 def rejected_documents(statuses: DataFrame) -> DataFrame:
@@ -101,11 +113,16 @@ def number_wrapped_rows(cells: DataFrame, groups: Groups, document: Sequence[str
     return groups.scan(cells, [*document, "table_idx"], ["row_idx"], record_no=carried)
 
 
+def valid_cells(cells: DataFrame, groups: Groups, document: Sequence[str]) -> DataFrame:
+    """The cells of the documents whose status is `ok`."""
+    measured = groups.totals(cells, document, **table_widths())
+    return measured.where(document_status() == "ok").select(*cells.columns)
+
+
 def fold_rows(cells: DataFrame, groups: Groups, document: Sequence[str]) -> DataFrame:
-    """One row per record, with the `row_idx` of its first row.
+    """One row per record. Rows above the first record number are dropped before any is gathered.
 
-    Rows above the wrapped table's first record number are folded under a null `record_no`. Rows of
-    the continued table have none either; `own_row` keeps them apart and in order.
+    Rows of the continued table get no `record_no`; `own_row` keeps them apart and in order.
     """
     keyed = number_wrapped_rows(cells, groups, document).withColumns(
         {
@@ -115,7 +132,8 @@ def fold_rows(cells: DataFrame, groups: Groups, document: Sequence[str]) -> Data
     )
     keys = [*document, "table_idx", "record_no", "own_row"]
     no_text = F.when(in_table(WRAPPED_TABLE), "")
-    return fold_records(keyed, keys, "row_idx", _FOLD_RULES).withColumns(
+    in_record = keyed.where(F.isnotnull("record_no") | F.isnotnull("own_row"))
+    return fold_records(in_record, keys, "row_idx", _FOLD_RULES).withColumns(
         {"record_value": number("record_no")}
         | {name: F.coalesce(name, no_text) for name in JOINED_FIELDS}
     )
@@ -125,7 +143,7 @@ def repaired_records(report_rows: DataFrame) -> DataFrame:
     """Every record of the wrapped tables with its number and place, not cleaned in any way."""
 
     def repair(cells: DataFrame, groups: Groups) -> DataFrame:
-        records = fold_rows(cells, groups, ["source_file"]).where(F.isnotnull("record_no"))
+        records = fold_rows(cells, groups, ["source_file"])
         placed = groups.scan(records, ["source_file"], RECORD_ORDER, record_pos=row_position())
         return placed.select("source_file", "record_no", "record_pos", "n_rows", *FIELDS)
 
@@ -141,14 +159,10 @@ def structure_documents(
     `skip_records` records, whatever they hold.
     """
     is_wrapped = in_table(WRAPPED_TABLE)
-    records = groups.totals(
-        fold_rows(cells, groups, document),
-        document,
-        n_wrapped=F.count("record_no"),
-        **table_widths(),
-    ).where((document_status() == "ok") & (~is_wrapped | F.isnotnull("record_no")))
+    records = fold_rows(valid_cells(cells, groups, document), groups, document)
     order = ["table_idx", *RECORD_ORDER, "own_row"]
-    placed = groups.scan(records, document, order, place=row_position())
+    n_wrapped = running_total(is_wrapped.cast("int"))
+    placed = groups.scan(records, document, order, place=row_position(), n_wrapped=n_wrapped)
 
     # A wrapped line of business may break inside a word, so none of its spaces can be trusted.
     business = F.col("kegiatan_usaha")
@@ -163,29 +177,21 @@ def structure_documents(
     ).where(F.col("row_pos") > 0)
 
 
-def subsidiary_rows(report_rows: DataFrame, skip_records: int = 1) -> DataFrame:
-    """One clean row per subsidiary of every valid report."""
+def subsidiary_rows(
+    report_rows: DataFrame, skip_records: int = 1, statuses: DataFrame | None = None
+) -> DataFrame:
+    """One clean row per subsidiary of every valid report. Stored `statuses` spare it a pass."""
 
     def structure(cells: DataFrame, groups: Groups) -> DataFrame:
         return structure_documents(cells, groups, ["source_file"], skip_records)
 
-    return per_group(subsidiary_cells(report_rows), ["source_file"], structure)
+    return per_group(subsidiary_cells(report_rows), ["source_file"], structure, sizes=statuses)
 
 
 def structure_reports(files: DataFrame, decoder: documents.Decoder) -> tuple[DataFrame, DataFrame]:
     """Decode each file once; return the subsidiary rows and the rejected files with a reason."""
     decoded = cut_lineage(decoder(files, documents.REPORT_PAGES))
-
-    def width(table_idx: int) -> Column:
-        table = F.get("tables", table_idx)
-        return F.when(F.size(table["rows"]) > 0, F.size(table["header"]))
-
-    widths = decoded.where(F.isnull("error")).select(
-        F.col("path").alias("source_file"),
-        width(WRAPPED_TABLE).alias("wrapped_width"),
-        width(CONTINUED_TABLE).alias("continued_width"),
-    )
-    malformed = rejected_documents(widths.withColumn("status", document_status()))
+    malformed = rejected_documents(decoded_statuses(decoded))
     rejected = documents.unreadable_documents(decoded).unionByName(malformed)
     return subsidiary_rows(documents.document_rows(decoded)), rejected
 

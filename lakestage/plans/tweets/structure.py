@@ -9,6 +9,7 @@ from lakestage.functions.csv_text import write_record
 from lakestage.functions.text import extract_date, sanitize_message, sanitize_username, strip
 from lakestage.functions.values import iso_date, present
 from lakestage.operators.groups import Groups, per_group, row_position
+from lakestage.operators.joins import lookup
 from lakestage.operators.records import check_types, computed_once
 from lakestage.sinks.csv_files import output_name, write_per_source
 from lakestage.storage import Folder
@@ -93,22 +94,25 @@ def rejoined_tweets(lines: DataFrame) -> DataFrame:
     """The tweets that a line break cut short, with the `tweet` they would have been staged as.
 
     Non-blank lines without a pipe that directly follow a complete line are taken to continue it.
-    Only those few lines are ordered; the rest are merely looked up.
+    Each first learns which line comes before its run, so text is gathered only where that is a
+    tweet, and a stray file without pipes is never put together.
     """
 
     def runs(fragments: DataFrame, groups: Groups) -> DataFrame:
         numbered = groups.scan(fragments, ["source_file"], ["line_no"], place=row_position())
-        return numbered.groupBy("source_file", F.expr("line_no - place").alias("run")).agg(
-            (F.min("line_no") - 1).alias("line_no"),
-            (F.count("*") + 1).alias("n_lines"),
-            concat_ordered(F.col("value"), F.col("line_no"), separator="").alias("rest"),
-        )
+        in_runs = numbered.withColumn("run", F.expr("line_no - place"))
+        bounded = groups.totals(in_runs, ["source_file", "run"], first=F.min("line_no"))
+        return bounded.selectExpr("source_file", "first - 1 AS line_no", "place", "value")
 
+    line = ["source_file", "line_no"]
     fragments = lines.where(~F.col("value").contains("|") & (strip("value") != ""))
-    rests = per_group(fragments, ["source_file"], runs)
-    heads = complete_lines(lines.join(rests, ["source_file", "line_no"]))
-    tweet = sanitize_message(F.concat(F.get("fields", MESSAGE), "rest")).alias("tweet")
-    return heads.select("source_file", "line_no", "n_lines", tweet)
+    heads = complete_lines(lines).select(*line, F.get("fields", MESSAGE).alias("message"))
+    continuing = lookup(per_group(fragments, ["source_file"], runs), heads, line)
+    rest = concat_ordered(F.col("value"), F.col("place"), separator="")
+    return continuing.groupBy(*line).agg(
+        (F.count("*") + 1).alias("n_lines"),
+        sanitize_message(F.concat(F.first("message"), rest)).alias("tweet"),
+    )
 
 
 def tweet_lineage(lines: DataFrame) -> DataFrame:

@@ -51,6 +51,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         remaining = Snapshot.of(contracted, replacing=remaining)
         if not remaining.metrics["n_rows"]:
+            remaining.folder.discard()
             break
         edges = remaining.rows
 
@@ -73,34 +74,47 @@ def _best_per_pair(chains: DataFrame) -> DataFrame:
     )
 
 
+def _followed_by(heads: DataFrame, tails: DataFrame) -> DataFrame:
+    meet = F.col("head.dst") == F.col("tail.src")
+    return (
+        heads.alias("head")
+        .join(tails.alias("tail"), meet)
+        .selectExpr(
+            "head.src",
+            "tail.dst",
+            "head.depth + tail.depth AS depth",
+            "head.share * tail.share AS share",
+            "head.links + tail.links AS links",
+        )
+    )
+
+
 def strongest_chains(edges: DataFrame) -> DataFrame:
     """All pairs of different nodes joined by a chain of edges, whose `share` is in (0, 1].
 
     `depth` is the fewest links of any chain and `share` the greatest product along one.
 
-    Each pass doubles the length covered. Any part of a best chain is itself a best chain, so only
-    pairs whose best chain has exactly the length reached so far need to be extended.
+    Most edges end in a leaf, where no chain goes on. They stay out of the passes and are attached
+    once at the end. Each pass doubles the length covered. Any part of a best chain is itself a best
+    chain, so only pairs whose best chain has exactly the length reached so far are extended.
     """
 
     def is_longest(length: int) -> Column:
         return (F.col("depth") == length) | (F.col("links") == length)
 
-    length = 1
-    direct = edges.withColumns({"depth": F.lit(1), "links": F.lit(1)})
-    known = Snapshot.of(_best_per_pair(direct), n_longest=F.count("*"))
-    while known.metrics["n_longest"]:
-        head, tail = known.rows.where(is_longest(length)).alias("head"), known.rows.alias("tail")
-        extended = head.join(tail, F.col("head.dst") == F.col("tail.src")).selectExpr(
-            "head.src",
-            "tail.dst",
-            "head.depth + tail.depth AS depth",
-            "head.share * tail.share AS share",
-            "head.links + tail.links AS links",
-        )
-        length *= 2
-        merged = _best_per_pair(known.rows.unionByName(extended))
-        known = Snapshot.of(merged, replacing=known, n_longest=F.count_if(is_longest(length)))
-    return known.rows.drop("links")
+    single = edges.withColumns({"depth": F.lit(1), "links": F.lit(1)})
+    with Snapshot.of(_best_per_pair(single)) as direct:
+        senders = direct.rows.select(F.col("src").alias("dst")).distinct()
+        inner, to_leaves = (lookup(direct.rows, senders, ["dst"], how) for how in ("semi", "anti"))
+        known, length = Snapshot.of(inner, n_longest=F.count("*")), 1
+        while known.metrics["n_longest"]:
+            extended = _followed_by(known.rows.where(is_longest(length)), known.rows)
+            length *= 2
+            merged = _best_per_pair(known.rows.unionByName(extended))
+            known = Snapshot.of(merged, replacing=known, n_longest=F.count_if(is_longest(length)))
+        with known:
+            leaves = _best_per_pair(to_leaves.unionByName(_followed_by(known.rows, to_leaves)))
+            return cut_lineage(known.rows.unionByName(leaves).drop("links"))
 
 
 def _passed_on(links: DataFrame, state: DataFrame | None) -> DataFrame:

@@ -45,13 +45,13 @@ def _deletions(keys: DataFrame) -> DataFrame:
 
 def _neighbours(keys: DataFrame) -> DataFrame:
     """Each pair of keys one edit apart: their groups `a` and `b`, and the edit's `position`."""
-    deletions = Snapshot.of(_deletions(keys)).rows
-    left, right = (deletions.withColumnRenamed("group", side) for side in "ab")
-    # At most one key per letter of the alphabet shares a variant and a position.
-    replaced = left.join(right, ["variant", "position"]).where(F.col("a") < F.col("b"))
-    shorter = right.where(F.col("position") == 0).select("b", F.col("whole").alias("variant"))
-    inserted = left.where("ends_run").join(shorter, "variant")
-    return union_all(pairs.select("a", "b", "position") for pairs in (replaced, inserted))
+    with Snapshot.of(_deletions(keys)) as deletions:
+        left, right = (deletions.rows.withColumnRenamed("group", side) for side in "ab")
+        # At most one key per letter of the alphabet shares a variant and a position.
+        replaced = left.join(right, ["variant", "position"]).where(F.col("a") < F.col("b"))
+        shorter = right.where(F.col("position") == 0).select("b", F.col("whole").alias("variant"))
+        edits = (replaced, left.where("ends_run").join(shorter, "variant"))
+        return cut_lineage(union_all(pairs.select("a", "b", "position") for pairs in edits))
 
 
 def _is_one_edit_apart() -> Column:

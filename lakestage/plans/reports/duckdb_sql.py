@@ -355,7 +355,7 @@ WITH places AS (
 )
 SELECT company_key, cut.lokasi AS cut_location, min(longer.lokasi) AS full_location, cut.n_rows
 FROM places cut JOIN places longer USING (company_key)
-WHERE NOT contains(cut.lokasi, ' ') AND starts_with(longer.lokasi, cut.lokasi || ' ')
+WHERE starts_with(longer.lokasi, cut.lokasi || ' ')
 GROUP BY company_key, cut.lokasi, cut.n_rows
 HAVING count(*) = 1
 """

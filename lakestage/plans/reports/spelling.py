@@ -7,7 +7,7 @@ from lakestage.functions.text import lower_ascii, name_key, remove_spaces
 from lakestage.operators.graphs import connected_components
 from lakestage.operators.joins import lookup
 from lakestage.operators.similarity import pairs_within_one_edit
-from lakestage.workspace import cut_lineage
+from lakestage.workspace import cut_and_measure, cut_lineage
 
 
 def preferred_spellings(statements: DataFrame) -> DataFrame:
@@ -55,15 +55,23 @@ def canonical_names(statements: DataFrame) -> DataFrame:
 
 
 def full_locations(statements: DataFrame) -> DataFrame:
-    """The one-word locations of a company for which it is staged with exactly one longer form.
+    """The locations of a company that are the first words of exactly one other of its locations.
 
     Wrapped tables keep only the first line of a location, while continued tables keep all of it.
     """
-    location = F.col("lokasi")
-    longer = F.when(location.contains(" "), location)
-    first_word = F.substring_index(location, " ", 1).alias("cut_location")
-    places = statements.groupBy(name_key("nama").alias("company_key"), first_word).agg(
-        F.when(F.min(longer) == F.max(longer), F.min(longer)).alias("full_location"),
-        F.count_if(longer.isNull()).alias("n_rows"),
+    n_words = F.size(F.split("lokasi", " "))
+    places, measured = cut_and_measure(
+        statements.groupBy(name_key("nama").alias("company_key"), "lokasi").count().dropna(),
+        lengths=F.collect_set(n_words),
     )
-    return places.where(F.col("n_rows") > 0).dropna()
+    # Only beginnings as long as some location matter, which keeps a very long one cheap.
+    lengths = F.filter(F.lit(measured["lengths"]).cast("array<int>"), lambda n: n <= n_words)
+    cut, longer = F.col("cut_location"), F.nullif("lokasi", "cut_location")
+    beginnings = places.withColumn("length", F.explode(lengths)).withColumn(
+        "cut_location", F.expr("substring_index(lokasi, ' ', length)")
+    )
+    completed = beginnings.groupBy("company_key", cut).agg(
+        F.when(F.count(longer) == 1, F.min(longer)).alias("full_location"),
+        F.sum(F.when(longer.isNull(), F.col("count"))).alias("n_rows"),
+    )
+    return completed.dropna()

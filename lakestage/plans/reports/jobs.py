@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lakestage.feeds import REPORTS
 from lakestage.lake import Lake
 from lakestage.plans.reports import assets, audits, holdings, ownership, spelling, structure
+from lakestage.plans.reports.coverage import known_documents, unreported_quarters
 from lakestage.plans.reports.register import REGISTER, build_register, update_register
+from lakestage.sources.documents import Decoder, json_tables
 from lakestage.sources.tables import read_table
 from lakestage.workspace import cut_lineage
 
@@ -24,9 +26,9 @@ def structure_financials(
     """Repair and clean every report into subsidiary rows, and write one CSV file per report."""
     lake = lake or Lake.scratch(spark)
     report_rows = _report_rows(spark, tables_dir)
-    rejected = structure.rejected_documents(structure.document_statuses(report_rows))
-    lake.rejected_files(REPORTS).insert_absent(rejected)
-    rows = cut_lineage(structure.subsidiary_rows(report_rows))
+    statuses = cut_lineage(structure.document_statuses(report_rows))
+    lake.rejected_files(REPORTS).insert_absent(structure.rejected_documents(statuses))
+    rows = cut_lineage(structure.subsidiary_rows(report_rows, statuses=statuses))
     structure.write_subsidiaries(rows, lake.structured(REPORTS))
     return rows
 
@@ -56,6 +58,14 @@ def record_number_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.number_gaps(_report_rows(spark, tables_dir))
 
 
+def missing_reports(
+    spark: SparkSession, tables_dir: str, decoder: Decoder = json_tables
+) -> DataFrame:
+    """List the quarters for which an issuer's report was never delivered, or was rejected."""
+    landed = read_table(spark, tables_dir, "landed_files")
+    return unreported_quarters(known_documents(_report_rows(spark, tables_dir), landed, decoder))
+
+
 def subsidiary_register(
     spark: SparkSession, tables_dir: str, lake: Lake | None = None
 ) -> DataFrame:

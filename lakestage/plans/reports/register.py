@@ -24,7 +24,6 @@ REGISTER = StructType(
 _QUARTERS = ("I", "II", "III", "IV")
 _PREFIX = "Laporan-"
 _REPORT_NAME = rf"\A{_PREFIX}\d{{4}}-({'|'.join(_QUARTERS)})-[A-Z]+(-r[1-9])?\.pdf\z"
-_YEAR, _QUARTER, _ISSUER = 1, 2, 3
 
 
 def _report() -> Column:
@@ -33,8 +32,16 @@ def _report() -> Column:
     return F.substr(stem, F.lit(len(_PREFIX) + 1))
 
 
-def _name_part(part: int) -> Column:
-    return F.split_part("report", F.lit("-"), F.lit(part))
+def has_report_name(name: Column) -> Column:
+    """Whether a file is named for an issuer, a quarter and perhaps a revision."""
+    return name.rlike(_REPORT_NAME)
+
+
+def report_keys() -> dict[str, Column]:
+    """`issuer_code` and `report_period` of a `source_file` with such a name."""
+    year, quarter, issuer = (F.split_part(_report(), F.lit("-"), F.lit(n)) for n in (1, 2, 3))
+    number = F.find_in_set(quarter, F.lit(",".join(_QUARTERS)))
+    return {"issuer_code": issuer, "report_period": year.try_cast(INT) * 10 + number}
 
 
 def _revision() -> Column:
@@ -55,14 +62,9 @@ def build_register(report_rows: DataFrame) -> DataFrame:
         rows = groups.totals(rows, ["report"], latest=F.max(_revision()))
         return rows.where(_revision() == F.col("latest"))
 
-    named = report_rows.where(F.col("source_file").rlike(_REPORT_NAME))
+    named = report_rows.where(has_report_name(F.col("source_file")))
     cells = subsidiary_cells(named).withColumn("report", _report())
-    quarter = F.find_in_set(_name_part(_QUARTER), F.lit(",".join(_QUARTERS)))
-    keys = {
-        "issuer_code": _name_part(_ISSUER),
-        "report_period": _name_part(_YEAR).try_cast(INT) * 10 + quarter,
-        "company_key": name_key("nama"),
-    }
+    keys = report_keys() | {"company_key": name_key("nama")}
     rows = check_types(per_group(cells, ["report"], latest_revision), FINANCIAL_STATEMENT)
     return rows.withColumns(keys).select(*REGISTER.names)
 

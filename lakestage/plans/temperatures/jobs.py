@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakestage.feeds import TEMPERATURES
 from lakestage.lake import Lake
+from lakestage.plans.landing.routing import belongs_to
 from lakestage.plans.temperatures import clocks, corrections, models, series, structure, summaries
+from lakestage.plans.temperatures.by_header import structure_by_header
 from lakestage.sources.tables import read_lines, read_table
 
 
@@ -28,6 +30,14 @@ def structure_temperatures(
     return readings
 
 
+def structure_csv_by_header(
+    spark: SparkSession, tables_dir: str, lake: Lake | None = None
+) -> DataFrame:
+    """Clean `id` and `noted_date` in landed CSV files of any layout, keeping all other columns."""
+    files = read_table(spark, tables_dir, "landed_files").where(belongs_to(TEMPERATURES))
+    return structure_by_header(files, lake or Lake.scratch(spark))
+
+
 def temperature_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score each raw file for missing ids, lost times, bad values, repeats and late readings."""
     return structure.file_quality(_raw_rows(spark, tables_dir))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from lakestage.feeds import REPORTS, TEMPERATURES, TWEETS
 from lakestage.plans.reports.jobs import structure_financials
-from lakestage.plans.temperatures.jobs import structure_temperatures
+from lakestage.plans.temperatures import by_header
+from lakestage.plans.temperatures.jobs import structure_csv_by_header, structure_temperatures
 from lakestage.plans.tweets.jobs import structure_tweets
 from lakestage.sinks.csv_files import read_blocks, write_per_source
 from lakestage.storage import Folder
@@ -56,6 +57,38 @@ def test_temperature_files_read_back_as_the_rows_returned(spark, tables_dir, new
     assert {name: by_hand.read_csv(data.decode()) for name, data in written.items()} == expected
 
 
+def test_any_layout_is_cleaned_by_name_and_keeps_its_header(spark, tmp_path, new_lake):
+    header = b'noted_date,"a,b",,id,id\n'
+    files = {
+        "a.csv": header + b'8-3-2026 2:30, 007 ,NA, x , y \n\nsoon,"""",, \n1,2,3,4,5,6\n',
+        "bare.csv": b"\xef\xbb\xbfid,noted_date",
+        "other.csv": b"id, noted_date\n1,2",
+        "latin.csv": b"id,noted_date\n\xe9,",
+        "empty.csv": b"",
+        "sub/b.csv": header,
+    }
+    lake = new_lake()
+    tables = write_tables(tmp_path, landed_files=[(path, NOON, data) for path, data in files.items()])
+
+    for _ in range(2):
+        records = structure_csv_by_header(spark, tables, lake)
+
+    cleaned = [["2026-03-08 02:30:00", " 007 ", None, "x", " y "], [None, '"', None, "", None], None]
+    names = ["noted_date", "a,b", "", "id", "id"]
+    assert_same_rows(records, [("a.csv", n, names, fields) for n, fields in enumerate(cleaned, 1)])
+    assert files_in(by_header.output_folder(lake)) == {
+        "a.csv": header + b'2026-03-08 02:30:00, 007 ,,x, y \n,"""",,,\n',
+        "bare.csv": b"id,noted_date\n",
+    }
+    assert dict(tuples(by_header.rejected_files(lake).read())) == {
+        "other.csv": "header_lacks_noted_date",
+        "latin.csv": "not_utf8",
+        "empty.csv": "header_lacks_id",
+    }
+    refused = by_header.refused_records(lake).read()
+    assert tuples(refused) == [("a.csv", 3, "too_many_fields", list("123456"))]
+
+
 def test_rerun_replaces_only_its_own_outputs(spark, tmp_path, new_lake):
     def line(source_file, text):
         return source_file, 1, NOON, f"[2030-01-02 03:04:05] | @ana_b | {text}"

@@ -18,8 +18,8 @@ from lakestage.plans.pipeline.export import export_tables, pack_landing, pack_st
 from lakestage.plans.pipeline.run import forget_progress, run_pipeline
 from lakestage.plans.reports import jobs as reports
 from lakestage.plans.staging import jobs as staging
+from lakestage.plans.staging.database import load_new_files, mirror_staging
 from lakestage.plans.staging.loading import RefusedRecordsError
-from lakestage.plans.staging.mirror import mirror_staging
 from lakestage.plans.steps import lines as line_steps
 from lakestage.plans.steps import loads as load_steps
 from lakestage.plans.steps import reports as report_steps
@@ -28,6 +28,7 @@ from lakestage.plans.tweets import jobs as tweets
 from lakestage.session import build_session
 from lakestage.sinks.relational import Database
 from lakestage.sources.documents import Decoder, each_document, json_tables
+from lakestage.sources.tables import read_table
 from lakestage.storage import Folder
 from lakestage.streaming import jobs as streaming
 
@@ -72,6 +73,15 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
             print(f"{table}: {n_rows} rows added to the database")
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    lake = Lake.at(spark, args.staging, args.staging)
+    files = read_table(spark, args.tables, "structured_files")
+    for feed in FEEDS:
+        n_files, counts = load_new_files(files, lake, _database(), feed)
+        print(f"{feed.table}: {n_files} new files, {counts.inserted} rows added", end=", ")
+        print(f"{counts.refused} refused")
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     export_tables(Lake.at(spark, args.zones, args.staging, args.seed), args.tables, args.decoder)
 
@@ -128,6 +138,11 @@ def _parser() -> argparse.ArgumentParser:
     _add_lake_options(run, required=True)
     run.set_defaults(action=_run)
 
+    load = commands.add_parser("load", help="load new structured files into a database")
+    load.add_argument("--tables", required=True, help="folder that holds structured_files")
+    load.add_argument("--staging", required=True, help="folder for its records and the quarantine")
+    load.set_defaults(action=_load)
+
     export = commands.add_parser("export", help="write a lake as the tables that the jobs read")
     export.add_argument("--tables", required=True, help="folder to write the Parquet tables to")
     _add_lake_options(export, required=True)
@@ -161,6 +176,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"there is no job {args.name!r}; see `lakestage list`")
     if args.command == "job" and bool(args.zones) != bool(args.staging):
         parser.error("--zones and --staging go together")
+    if args.command == "load" and not _database():
+        parser.error(f"set {DATABASE_VARIABLE} to the database's JDBC URL")
     logging.basicConfig()
     logging.getLogger("lakestage").setLevel(logging.INFO)
     try:

@@ -12,13 +12,15 @@ class Feed:
     """One kind of landed file.
 
     `zone` is both the file suffix and the feed's folder in each zone. `header` starts its
-    structured CSV files. `time_column` lets a load skip the staged rows of other days.
+    structured CSV files. `time_column` lets a load skip the staged rows of other days. A feed
+    without one names a whole-number `split_column`, by which a database table is read in parts.
     """
 
     zone: str
     table: str
     header: tuple[str, ...]
     time_column: str | None = None
+    split_column: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -41,6 +43,7 @@ REPORTS = Feed(
         "Mata Uang",
         "Persentase (%)",
     ),
+    split_column="jumlah_aset",
 )
 TEMPERATURES = Feed(
     zone="csv",

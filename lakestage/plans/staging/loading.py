@@ -64,16 +64,25 @@ class Batch:
         refusal = F.when(F.isnotnull("reason"), F.struct(*REFUSED_RECORDS.names)).alias("refusal")
         metrics = {"n_refused": F.count("refusal")}
         if feed.time_column:
-            metrics["days"] = F.collect_set(day_number(F.col(feed.time_column)))
+            is_accepted, time = F.isnull("refusal"), F.col(feed.time_column)
+            metrics["days"] = F.collect_set(F.when(is_accepted, day_number(time)))
+            metrics["n_undated"] = F.count_if(is_accepted & time.isNull())
         self.feed = feed
         self.progress = progress
         self._parsed = Snapshot.of(checked.select(*feed.schema.names, refusal), **metrics)
         self.accepted = self._parsed.rows.where(F.isnull("refusal.reason")).drop("refusal")
         self.refused = self._parsed.rows.where(F.isnotnull("refusal.reason")).select("refusal.*")
         self.days: list[int] = self._parsed.metrics.get("days", [])
+        self.has_undated = bool(self._parsed.metrics.get("n_undated"))
         self.n_refused: int = self._parsed.metrics["n_refused"]
         self.n_accepted: int = self._parsed.metrics["n_rows"] - self.n_refused
 
+    @classmethod
+    def of_rows(cls, rows: DataFrame, feed: Feed, progress: int | None = None) -> Batch:
+        """A batch of rows that have their staging types already."""
+        no_refusal = {field.name: F.lit(None).cast(field.dataType) for field in REFUSED_RECORDS}
+        return cls(rows.withColumns(no_refusal), feed, progress)
+
     def __enter__(self) -> Batch:
         return self
 

@@ -4,7 +4,7 @@ import pytest
 
 from lakestage import cli
 from lakestage.sinks.relational import Database
-from tests.support import table_rows, tuples
+from tests.support import table_rows, tuples, write_tables
 
 
 def test_list_describes_every_job(capsys):
@@ -61,3 +61,12 @@ def test_from_landing_to_a_database_and_an_analysis(spark, tmp_path, monkeypatch
 
     silence = ("hall", datetime(2026, 3, 1, 8), datetime(2026, 3, 1, 12), 240)
     assert tuples(spark.read.parquet(f"{tmp_path}/out")) == [silence]
+
+
+def test_structured_files_are_loaded_into_a_database_once(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setenv(cli.DATABASE_VARIABLE, Database.embedded(spark).url)
+    files = [("txt/a.csv", datetime(2026, 3, 1), "a,b,c\n2026-03-01,u,t\n?,u,t")]
+    tables = write_tables(tmp_path, structured_files=files)
+    for n in (1, 0):
+        cli.main(["load", f"--tables={tables}", f"--staging={tmp_path}/staging"])
+        assert f"tweet_data: {n} new files, {n} rows added, {n} refused" in capsys.readouterr().out

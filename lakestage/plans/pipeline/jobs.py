@@ -7,14 +7,17 @@ They work in `lake`, or else in a new scratch lake whose staging tables start wi
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestage.feeds import REPORTS, TEMPERATURES, TWEETS, Feed
+from lakestage.feeds import FEEDS, REPORTS, TEMPERATURES, TWEETS, Feed
 from lakestage.lake import Lake
+from lakestage.operators.row_sets import union_all
 from lakestage.plans.landing.routing import route_files
 from lakestage.plans.pipeline import raw_rows
 from lakestage.plans.pipeline.drill import restart_drill
 from lakestage.plans.pipeline.run import run_pipeline
+from lakestage.plans.staging.replay import replay_feed, replay_report
 from lakestage.sources.documents import Decoder, json_tables
 from lakestage.sources.tables import read_table
+from lakestage.workspace import concurrently
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,6 +69,19 @@ def run_all_feeds(
     return run_pipeline(_landed(spark, tables_dir), lake, decoder)
 
 
+def replay_refused_records(
+    spark: SparkSession,
+    tables_dir: str,
+    lake: Lake | None = None,
+    decoder: Decoder = json_tables,
+) -> DataFrame:
+    """Run, then load the quarantined records whose number only had a unit or a decimal comma."""
+    lake = lake or Lake.scratch(spark, seed=tables_dir)
+    run_pipeline(_landed(spark, tables_dir), lake, decoder)
+    concurrently(spark, lambda feed: replay_feed(lake, feed), FEEDS)
+    return union_all(replay_report(lake, feed) for feed in FEEDS)
+
+
 def resume_stopped_run(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Stop a run in mid-load, restart it and rerun it, counting the visible rows each time."""
     return restart_drill(_landed(spark, tables_dir), lake or Lake.scratch(spark, seed=tables_dir))

@@ -66,8 +66,9 @@ def near_duplicate_classes(
             F.min(rank).alias("first"),
             F.first("tokens", ignorenulls=True).alias("tokens"),
         )
+        n_shared = F.size("tokens").cast("long")
         with (
-            Snapshot.of(collapsed.withColumn("n_shared", F.size("tokens").cast("long"))) as variants,
+            Snapshot.of(collapsed.withColumn("n_shared", n_shared)) as variants,
             link_variants(variants.rows, percent, block_weight) as links,
         ):
             classes = _classes(variants.rows, links.rows, percent)

@@ -6,11 +6,15 @@ filtered, and only the survivors are expanded into their members and verified.
 
 Pairs of groups or members never become rows. Groups that share a prefix token are gathered in
 blocks of bounded size. Spark finds the pairs of blocks that can hold a link, and a task reduces
-each such tile to a spanning forest and a count of links. A large family of near copies is thus
-spread over many tiles, and leaves each with one row per member.
+each such tile to a spanning forest and a count of links.
+
+A family of near copies can be too large for a block. Its members that are close enough to its
+common core are provably all linked. They form a clique, whose links are counted and never compared,
+so such a family costs time in proportion to its size. Only its outliers need tiles.
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -20,60 +24,108 @@ from pyspark.sql import functions as F
 from lakestage.llm.arrays import list_lengths, owners_of
 from lakestage.llm.shingles import token_level
 from lakestage.operators.joins import lookup
-from lakestage.workspace import Snapshot
+from lakestage.workspace import Snapshot, cut_lineage
 
 # A member weighs its tokens plus this, so that a block of short sets is bounded in rows too.
 _MEMBER_WEIGHT = 1024
 BLOCK_WEIGHT = 1 << 20
 _SLAB_TOKENS = 4096
+_HOME = ["home", "in_clique"]
 _LINKS = "variant binary, leader binary, n_links long"
 
 
-def _blocks(variants: DataFrame, percent: int, block_weight: int) -> DataFrame:
-    """One row per `block`, with its `groups`: `size`, `n_shared`, `prefix` and `members`."""
+def _anchored(variants: DataFrame, percent: int) -> DataFrame:
+    """Add each set's `prefix`, and one token of it as its `home`."""
     # The unshared shingles are the rarest, and have used up the start of the prefix.
     n_prefix = F.expr(f"n_shared - ({percent} * size + 99) DIV 100 + 1").cast("int")
     # Near copies differ in their rarest tokens, but mostly agree on the first of their common ones.
     last_level = token_level(F.element_at("prefix", -1))
-    anchor = F.filter("prefix", lambda token: token_level(token) == last_level)[0]
+    home = F.filter("prefix", lambda token: token_level(token) == last_level)[0]
     prefixed = variants.withColumn("prefix", F.slice("tokens", 1, n_prefix))
-    prefixed = prefixed.withColumn("anchor", anchor)
+    return prefixed.withColumns({"home": home, "in_clique": F.lit(False)})
+
 
+def _crowds(sets: DataFrame, block_weight: int) -> DataFrame:
+    """The homes whose sets need several blocks."""
     n_salts = F.ceil(F.sum(F.col("n_shared") + _MEMBER_WEIGHT) / block_weight).alias("n_salts")
-    crowded = prefixed.groupBy("anchor").agg(n_salts).where("n_salts > 1")
-    salt = F.pmod(F.xxhash64("variant"), F.coalesce("n_salts", F.lit(1)))
+    return sets.groupBy(*_HOME).agg(n_salts, F.count("*").alias("n_sets")).where("n_salts > 1")
+
+
+def _with_cliques(sets: DataFrame, crowds: DataFrame, percent: int) -> DataFrame:
+    """Move the sets that are close to a crowd's core into its clique.
+
+    The core is the tokens that most of the crowd has. Sets with `j` and `k` of its `c` tokens share
+    at least `j + k - c`. Any two that would pass on that bound with a twin pass with each other.
+    """
+    core_tokens = cut_lineage(
+        lookup(sets, crowds, _HOME)
+        .select(F.col("home").alias("crowd"), "n_sets", F.explode("tokens").alias("token"))
+        .groupBy("crowd", "n_sets", "token")
+        .count()
+        .where("2 * count > n_sets")
+    )
+    cores = core_tokens.groupBy("crowd").agg(F.collect_list("token").alias("core"))
+    # A member that has lost the family's home token lives at another token of the same core.
+    offers = (
+        core_tokens.groupBy(F.col("token").alias("home"))
+        .agg(F.max(F.struct("n_sets", "crowd"))["crowd"].alias("crowd"))
+        .join(sets.select("home").distinct(), "home")
+        .join(cores, "crowd")
+    )
+    least_overlap = "2 * size(array_intersect(tokens, core)) - size(core)"
+    is_close = F.expr(f"{100 + percent}L * ({least_overlap}) >= {2 * percent} * size")
+    return (
+        lookup(sets, offers, ["home"], "left")
+        .withColumn("in_clique", F.isnotnull("core") & is_close)
+        .withColumn("home", F.expr("IF(in_clique, crowd, home)"))
+        .select(*sets.columns)
+    )
+
+
+def _clique_links(sets: DataFrame) -> DataFrame:
+    members = sets.where("in_clique").select("home", "variant", "copies")
+    cliques = members.groupBy("home").agg(F.min("variant"), F.sum("copies"))
+    linked = lookup(members, cliques.toDF("home", "leader", "total"), ["home"])
+    return linked.selectExpr("variant", "leader", "total - copies AS n_links")
+
+
+def _blocks(salted: DataFrame) -> DataFrame:
+    """One row per block, with its `groups`: `size`, `n_shared`, `prefix` and `members`.
+
+    Blocks are paired by `unit`. All blocks of a clique are one unit, and any other is its own.
+    """
+    block = [*_HOME, "salt"]
     return (
-        lookup(prefixed, crowded, ["anchor"], "left")
-        .withColumn("block", F.xxhash64("anchor", salt))
-        .repartition("block")
-        .groupBy("block", "size", "n_shared", "prefix")
+        salted.repartition(*block)
+        .groupBy(*block, "size", "n_shared", "prefix")
         .agg(F.collect_list(F.struct("variant", "copies", "tokens")).alias("members"))
-        .groupBy("block")
+        .groupBy(*block)
         .agg(
+            F.expr("struct(home, IF(in_clique, -1, salt) AS salt)").alias("unit"),
             F.sum(F.size("members")).alias("n_members"),
             F.collect_list(F.struct("size", "n_shared", "prefix", "members")).alias("groups"),
         )
     )
 
 
-def _block_pairs(blocks: DataFrame, percent: int) -> DataFrame:
-    """Each pair of different blocks that share a prefix token early enough for their sizes.
+def _unit_pairs(blocks: DataFrame, percent: int) -> DataFrame:
+    """Each pair of different units that share a prefix token early enough for their sizes.
 
     If a token is the first that two sets share, their overlap is at most the tokens from there on.
     That bounds the partner's size: its `reach`.
     """
     reach = F.expr(f"(n_shared - place) * {100 + percent} DIV {percent} - size")
     postings = (
-        blocks.select("block", F.inline("groups"))
-        .select("block", "size", "n_shared", F.posexplode("prefix").alias("place", "token"))
-        .groupBy("token", "block")
+        blocks.select("unit", F.inline("groups"))
+        .select("unit", "size", "n_shared", F.posexplode("prefix").alias("place", "token"))
+        .groupBy("token", "unit")
         .agg(F.min("size").alias("size"), F.max(reach).alias("reach"))
     )
     return (
         postings.alias("a")
         .join(postings.alias("b").hint("merge"), "token")
-        .where("a.block < b.block AND a.size <= b.reach AND b.size <= a.reach")
-        .selectExpr("a.block AS block", "b.block AS other")
+        .where("a.unit < b.unit AND a.size <= b.reach AND b.size <= a.reach")
+        .selectExpr("a.unit AS unit", "b.unit AS other")
         .distinct()
     )
 
@@ -150,6 +202,25 @@ def _join_tile(
     return links.filter(n_links > 0)
 
 
+def _tile_links(blocks: DataFrame, percent: int) -> DataFrame:
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tiles = zip(batch["groups"], batch["other_groups"])
+            found = (_join_tile(left.values, right.values, percent) for left, right in tiles)
+            if links := [some for some in found if some is not None]:
+                yield pa.concat_batches(links)
+
+    within = blocks.where("n_members > 1 AND NOT in_clique").select("groups")
+    sides = blocks.select("unit", "groups")
+    across = (
+        _unit_pairs(sides, percent)
+        .join(sides.hint("merge"), "unit")
+        .join(sides.toDF("other", "other_groups").hint("merge"), "other")
+        .select("groups", "other_groups")
+    )
+    return across.unionByName(within, allowMissingColumns=True).mapInArrow(join, _LINKS)
+
+
 def link_variants(variants: DataFrame, percent: int, block_weight: int = BLOCK_WEIGHT) -> Snapshot:
     """Join the stored sets that are `percent` alike or more.
 
@@ -158,22 +229,14 @@ def link_variants(variants: DataFrame, percent: int, block_weight: int = BLOCK_W
     connect exactly what the links do. A variant's `n_links` add up to the copies of all the other
     variants that it is linked with.
     """
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tiles = zip(batch["groups"], batch["other_groups"])
-            found = (_join_tile(left.values, right.values, percent) for left, right in tiles)
-            if links := [some for some in found if some is not None]:
-                yield pa.concat_batches(links)
-
-    with Snapshot.of(_blocks(variants, percent, block_weight)) as stored:
-        blocks = stored.rows.select("block", "groups")
-        within = stored.rows.where("n_members > 1").select("groups")
-        across = (
-            _block_pairs(blocks, percent)
-            .join(blocks.hint("merge"), "block")
-            .join(blocks.toDF("other", "other_groups").hint("merge"), "other")
-            .select("groups", "other_groups")
-        )
-        tiles = across.unionByName(within, allowMissingColumns=True)
-        return Snapshot.of(tiles.mapInArrow(join, _LINKS))
+    with ExitStack() as scope:
+        sets = _anchored(variants, percent)
+        crowds = scope.enter_context(Snapshot.of(_crowds(sets, block_weight)))
+        salted = sets.withColumn("salt", F.lit(0))
+        if crowds.metrics["n_rows"]:
+            sets = scope.enter_context(Snapshot.of(_with_cliques(sets, crowds.rows, percent))).rows
+            salt = F.pmod(F.xxhash64("variant"), F.coalesce("n_salts", F.lit(1)))
+            sized = lookup(sets, _crowds(sets, block_weight), _HOME, "left")
+            salted = sized.withColumn("salt", salt)
+        blocks = scope.enter_context(Snapshot.of(_blocks(salted)))
+        return Snapshot.of(_tile_links(blocks.rows, percent).unionByName(_clique_links(sets)))

@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 from pyspark import TaskContext
 
-from lakestage.llm import jobs, near_duplicates, shingles
+from lakestage.llm import jobs, near_duplicates, prefix_join, shingles
 from lakestage.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpus import Doc, as_frame, prose, words
 from tests.support import assert_same_rows, tuples
@@ -54,8 +54,8 @@ def _families():
     return [Doc(1000 + at, text) for at, text in enumerate(texts)]
 
 
-@pytest.mark.parametrize(("width", "percent", "block_weight"), [(5, 75, 1 << 20), (2, 50, 8_000)])
-def test_classes_equal_those_of_all_pairs(spark, odd_rows, monkeypatch, width, percent, block_weight):
+@pytest.mark.parametrize(("width", "percent", "block_weight"), [(5, 75, 20_000), (2, 50, 8_000)])
+def test_classes_match_all_pairs(spark, odd_rows, monkeypatch, width, percent, block_weight):
     monkeypatch.setattr(shingles, "_CHUNK_BYTES", 5_000)
     monkeypatch.setattr(shingles, "_BUCKET_TEXT_BYTES", block_weight // 64)
     rows = odd_rows + _families()
@@ -77,6 +77,22 @@ def test_sample_corpus_with_every_hashing_task_failing_once(
     assert_same_rows(jobs.jaccard_join(spark, sample_dir), _all_pairs(sample_rows))
 
 
+def test_large_family_of_near_copies_is_linked_without_comparing_pairs(spark, monkeypatch):
+    def no_tile(*_):
+        raise AssertionError("a tile was opened")
+
+    monkeypatch.setattr(prefix_join, "_join_tile", no_tile)
+    n_copies = 5_000
+    edits = random.Random(1).sample(list(combinations(range(200), 2)), n_copies)
+    rows = [
+        Doc(n, " ".join(f"edit{n}" if at in places else f"word{at}" for at in range(200)))
+        for n, places in enumerate(edits)
+    ]
+    classes = near_duplicate_classes(as_frame(spark, rows))
+    sizes = classes.groupBy("component_id", "n_links").count()
+    assert tuples(sizes) == [(0, n_copies - 1, n_copies)]
+
+
 def test_one_row_of_each_class_stays_without_a_broadcast(odd_docs, odd_rows, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_MAX_BROADCAST_ROWS", 0)
     first = odd_rows[4]

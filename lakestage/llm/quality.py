@@ -19,6 +19,7 @@ MAX_REPEAT_PERCENT = 50
 SAMPLE_ROWS = 20_000
 # For a corpus without both good and bad labelled rows to calibrate on.
 DEFAULT_THRESHOLD = 0.72
+_DRAWS = 1 << 48
 
 
 def fails_hard_limits(statistics: Column | dict[str, np.ndarray]) -> Column | np.ndarray:
@@ -75,7 +76,10 @@ def measure(docs: DataFrame) -> DataFrame:
 
 def _sample(measured: DataFrame, n_rows: int) -> np.ndarray:
     """The features of the same `n_rows` rows in the same order, however the table is laid out."""
-    chosen = measured.select("statistics").orderBy(F.xxhash64("statistics")).limit(n_rows)
+    draw = F.pmod(F.xxhash64("doc_id", "statistics"), F.lit(_DRAWS))
+    # Thinned first, so that the tasks together offer about twice the rows wanted, not each as many.
+    likely = measured.where(draw < _DRAWS * 2 * n_rows / max(measured.count(), 1))
+    chosen = likely.orderBy(draw, "statistics").limit(n_rows)
     return _features(chosen.toArrow()["statistics"].combine_chunks())
 
 

@@ -44,10 +44,11 @@ class BoostedTrees:
         for tree in range(n_trees):
             predicted, node = _probability(log_odds), np.zeros(n_rows, np.int64)
             derivatives = (labels - predicted, predicted * (1 - predicted))
+            per_cell = np.repeat(derivatives, n_features, axis=1)
             for width in (2**level for level in range(depth)):
                 shape = (width, n_features, N_VALUES)
                 cells = (bins + node[:, None] * n_features * N_VALUES).ravel()
-                sums = [np.bincount(cells, d.repeat(n_features), np.prod(shape)) for d in derivatives]
+                sums = [np.bincount(cells, weights, np.prod(shape)) for weights in per_cell]
                 left = np.reshape(sums, (2, *shape)).cumsum(axis=-1)
                 gains = fit_of(*left) + fit_of(*(left[..., -1:] - left))
                 chosen, value = np.divmod(gains.reshape(width, -1).argmax(axis=1), N_VALUES)

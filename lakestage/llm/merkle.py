@@ -127,8 +127,8 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
 
     Each row has a `doc_id`, a `change` (`removed` or `added`), and the `section` and `paragraph`
     numbers of a paragraph that only one version has. Only the sections of documents whose roots
-    differ are opened, and only the paragraphs of sections whose hashes differ. Rows that share an id,
-    or lack one, count as parts of one document.
+    differ are opened, and only the paragraphs of sections whose hashes differ. Rows that share an
+    id, or lack one, count as parts of one document.
     """
 
     def unmatched(sides: list[DataFrame]) -> list[DataFrame]:
@@ -144,7 +144,7 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
         for side in unmatched(roots)
     ]
     paragraphs = [
-        side.selectExpr("doc_id", "section", "first", "posexplode(paragraphs.hash) AS (place, hash)")
+        side.drop("hash").selectExpr("*", "posexplode(paragraphs.hash) AS (place, hash)")
         for side in unmatched(sections)
     ]
     removed, added = (

@@ -105,7 +105,7 @@ def candidate_spans(text: str) -> list[Span]:
     for run in _NUMERIC_RUN.finditer(text):
         start, end = max(run.start() - _LONGEST_LEAD, 0), run.end() + 1
         for kind, generator in _GENERATORS:
-            found.update(Span(kind, *match.span()) for match in generator.finditer(text, start, end))
+            found |= {Span(kind, *match.span()) for match in generator.finditer(text, start, end)}
     return sorted(found)
 
 

@@ -28,7 +28,7 @@ _FORMATS = {
     "phone": ("(###) ###-####", "###-###-####", "###.###.####", "+# (###) ###-####")
     + ("+## ## #### ####", "0# ## ## ## ##", "0###/#######", "0## #### ####", "+###########"),
     "national_id": ("###-##-####", "### ## ####"),
-    "iban": ("DE## #### #### #### #### ##", "ES######################", "GB## BANK #### #### #### ##"),
+    "iban": ("DE## #### #### #### #### ##", "ES" + "#" * 22, "GB## BANK #### #### #### ##"),
     "birth_date": (),
     None: ("20##-0#-1#", "1#.0#.19##", "#/1#/20##", "20##-0#-2# 1#:3#", "1#:2#:3#", "19##-20##")
     + ("#.###.###", "## ### ###", "#.###.###.###", "###.######", "#.##############", "17########")

@@ -89,8 +89,8 @@ class Encoder:
 
     A tokenizer that drops white space gives a text the ids of its words, one after another. If a
     probe shows that, each different word is encoded once and remembered, up to `memory_bytes`. That
-    is several times faster. Other tokenizers get the texts as they are. If the probe also shows that
-    case does not matter and signs are split off, `Word,` is looked up as `word` and `,`.
+    is several times faster. Other tokenizers get the texts as they are. If the probe also shows
+    that case does not matter and signs are split off, `Word,` is looked up as `word` and `,`.
     """
 
     def __init__(self, definition: str, end_id: int, memory_bytes: int = 64 << 20):
@@ -99,7 +99,7 @@ class Encoder:
 
     @classmethod
     def shared(cls, spark: SparkSession, tokenizer_file: str, end_id: int) -> Broadcast[Encoder]:
-        """Send the vocabulary to the executors, where each worker keeps one encoder across tasks."""
+        """Send the vocabulary to the executors. Each worker keeps one encoder across tasks."""
         return spark.sparkContext.broadcast(cls(Path(tokenizer_file).read_text("utf-8"), end_id))
 
     @cached_property

@@ -39,7 +39,7 @@ def _plain_comparison(text, other):
     ours, theirs = text.split("\n"), other.split("\n")
     a, b = ({some for line in side for some in _sentences(line)} for side in (ours, theirs))
     shared, *totals = (sum(len(sentence) + 1 for sentence in some) for some in (a & b, a, b))
-    differing = (at for at, (one, another) in enumerate(zip_longest(ours, theirs)) if one != another)
+    differing = (at for at, pair in enumerate(zip_longest(ours, theirs)) if pair[0] != pair[1])
     return text == other, 2 * shared / sum(totals), next(differing, None)
 
 
@@ -52,10 +52,11 @@ def test_roots_of_odd_rows_come_without_python(odd_docs, odd_rows, no_docs):
 
 def test_trees_compare_as_their_texts_do(spark):
     draw, pairs = random.Random(3), []
+    usual, inserted = ["", "a", "é😀?! a.", "..b\r", *map(str, range(12))], ["", "new. a.", "a"]
     for _ in range(400):
-        lines = draw.choices(["", "a", "é😀?! a.", "..b\r", *map(str, range(12))], k=draw.randrange(30))
+        lines = draw.choices(usual, k=draw.randrange(30))
         edited, at = list(lines), draw.randint(0, len(lines))
-        edited[at : at + draw.randrange(3)] = draw.choices(["", "new. a.", "a"], k=draw.randrange(3))
+        edited[at : at + draw.randrange(3)] = draw.choices(inserted, k=draw.randrange(3))
         pairs.append(("\n".join(lines), "\n".join(edited)))
     many = "\n".join(map(str, range(60_000)))
     pairs.append((many, many + "!"))
@@ -79,5 +80,6 @@ def test_differing_branches_locate_edits(spark):
         [(1, "added", 10), (1, "added", 151), (1, "removed", 150), (3, "removed", 0)]
         + [(None, "removed", 1), (None, "added", 1)],
     )
-    before, after = (t.where("doc_id = 1").select("tree.sections.hash").first()[0] for t in (old, new))
+    sections = (side.where("doc_id = 1").select("tree.sections.hash") for side in (old, new))
+    before, after = (side.first()[0] for side in sections)
     assert len(before) > 15 and len(set(after) - set(before)) <= 4

@@ -24,8 +24,8 @@ def _plain_pieces(rows, plain_ids, capacity):
 
 def _fills(placed, capacity):
     """The tokens in each sequence, whose pieces must leave no gap."""
-    fills = defaultdict(int)
-    for sequence_id, offset, length in sorted(tuples(placed.select(["sequence_id", "offset", "length"]))):
+    fills, places = defaultdict(int), placed.select(["sequence_id", "offset", "length"])
+    for sequence_id, offset, length in sorted(tuples(places)):
         assert offset == fills[sequence_id] <= capacity - length
         fills[sequence_id] += length
     return list(fills.values())
@@ -65,7 +65,7 @@ def test_odd_rows_come_back_from_their_sequences(odd_docs, odd_rows, plain_ids):
 
 
 def test_identical_rows_are_spread_over_pools(spark):
-    pieces = spark.range(1_000).selectExpr("7 AS doc_id", "0 AS piece", "1 AS length", "9 AS offset")
+    pieces = spark.range(1_000).selectExpr("7 doc_id", "0 piece", "1 length", "9 AS offset")
     fills = _fills(place_pieces(pieces, capacity=500, pool_pieces=100), 500)
     assert len(fills) == 10 and max(fills) <= 104
     with pytest.raises(ValueError, match="length"):

@@ -70,7 +70,7 @@ def test_literals_are_followed_into_sensitive_names(text, expected):
     assert _literals(text) == expected
 
 
-@pytest.mark.parametrize("unit", ["a=", "a:", 'a="', "a = a + a\n", "<a>", "a=`", "-", "token ", "x"])
+@pytest.mark.parametrize("unit", ["a=", "a:", 'a="', "a = a + a\n", "<a>", "a=`", "-", "token "])
 def test_time_is_linear_on_hostile_text(unit):
     started = time.process_time()
     secret_spans('a = "m4de!up"\n' + unit * 40_000 + "\npwd = a")

@@ -19,7 +19,7 @@ def _smallest_capacity(texts, n_shards):
     ends = np.cumsum([0, *(sizes[digest] for digest in sorted(sizes))])
     best = ends
     for _ in range(n_shards - 1):
-        best = [np.maximum(best[: at + 1], end - ends[: at + 1]).min() for at, end in enumerate(ends)]
+        best = [np.maximum(best[:n], end - ends[:n]).min() for n, end in enumerate(ends, 1)]
     return best[-1]
 
 

@@ -58,13 +58,13 @@ def test_odd_captures(spark):
         ("http://a.example@b.example", night, True),
         *[("a.example", None, True), (None, night, True), ("", night, True)],
     ]
-    captures = spark.createDataFrame([row[:2] for row in expected], CAPTURES)
-    captures = captures.withColumns(dict.fromkeys(["kept", "pattern", "visit", "verdict"], F.lit(7)))
+    clashing = dict.fromkeys(["kept", "pattern", "visit", "verdict"], F.lit(7))
+    captures = spark.createDataFrame([row[:2] for row in expected], CAPTURES).withColumns(clashing)
     listed = spark.createDataFrame(entries, ENTRIES)
 
-    judged = judge_captures(captures, listed)
+    judged = judge_captures(captures, listed).select("url", "fetched_at", "kept", "visit")
 
-    assert_same_rows(judged.select("url", "fetched_at", "kept", "visit"), [(*r, 7) for r in expected])
+    assert_same_rows(judged, [(*row, 7) for row in expected])
     assert tuples(judge_captures(captures, listed.limit(0)).select("kept").distinct()) == [(True,)]
     assert tuples(judge_captures(captures.limit(0), listed)) == []
 
@@ -76,7 +76,7 @@ def _replay(entries, host, path, day):
         entries, key=lambda entry: (entry[3], ACTIONS.index(entry[1]), entry[4] or date.max)
     ):
         if listed_on <= day:
-            state[pattern] = action if action != "remove" and day < (expires_on or date.max) else None
+            state[pattern] = action != "remove" and day < (expires_on or date.max) and action
     matching = [
         (len(site), len(pattern), pattern, action)
         for pattern, action in state.items()
@@ -96,7 +96,7 @@ def test_join_equals_replaying_the_list(spark, eager_skew_splitting):
         for _ in range(90)
     ]
     visits = [(draw.choice(hosts), draw.choice(paths), draw.choice(days)) for _ in range(1_500)]
-    captures = [(f"http://{host}{path}", datetime(2026, 3, day.day, 23)) for host, path, day in visits]
+    captures = [(f"http://{host}{path}", datetime(2026, 3, d.day, 23)) for host, path, d in visits]
 
     judged = judge_captures(
         spark.createDataFrame(captures, CAPTURES), spark.createDataFrame(entries, ENTRIES)

@@ -2,7 +2,7 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString
+from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +18,8 @@ NEGATIONS = ("bukan", "enggak", "ga", "gak", "kurang", "nggak", "tak", "tidak")
 _LINE = ["source_file", "line_no"]
 _TOKEN = r"[@#]?[\p{L}\d_]++|\p{So}|\z"
 _HOLD_OUT_EVERY = 5
-_MAX_VOCABULARY = 1 << 18
-_MIN_TEXTS_PER_TOKEN = 3
+# Every token is hashed to one of this many features, so no number of tokens outgrows the model.
+_N_FEATURES = 1 << 18
 
 
 def _tokens(text: Column) -> Column:
@@ -47,17 +47,15 @@ def predict(model: PipelineModel | None, tokenized: DataFrame) -> DataFrame:
     return model.transform(tokenized).select(*tokenized.columns, "predicted")
 
 
-def _fit(examples: DataFrame, n_examples: int, classes: list[str]) -> PipelineModel:
-    vectorizer = CountVectorizer(
-        inputCol="tokens",
-        outputCol="features",
-        vocabSize=_MAX_VOCABULARY,
-        minDF=min(_MIN_TEXTS_PER_TOKEN, n_examples),
-    ).fit(examples)
+def _fit(examples: DataFrame, classes: list[str]) -> PipelineModel:
+    n_tokens = examples.select(F.explode("tokens")).distinct().count()
+    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_N_FEATURES)
+    # One imagined use of every token, however many features are left empty.
+    learner = NaiveBayes(smoothing=min(n_tokens / _N_FEATURES, 1.0))
     label = F.find_in_set("sentiment", F.lit(",".join(classes))) - 1
-    classifier = NaiveBayes().fit(vectorizer.transform(examples).withColumn("label", label))
+    classifier = learner.fit(hasher.transform(examples).withColumn("label", label))
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)
-    return PipelineModel([vectorizer, classifier, names])
+    return PipelineModel([hasher, classifier, names])
 
 
 def train(tokenized: DataFrame, labels: DataFrame) -> tuple[PipelineModel | None, dict]:
@@ -73,7 +71,7 @@ def train(tokenized: DataFrame, labels: DataFrame) -> tuple[PipelineModel | None
     )
     model = None
     if seen["n_training"]:
-        model = _fit(examples.where(~held_out), seen["n_training"], sorted(seen["classes"]))
+        model = _fit(examples.where(~held_out), sorted(seen["classes"]))
     shares = [F.avg((sentiment == name).cast("double")) for name in SENTIMENTS]
     scores = predict(model, examples.where(held_out)).agg(
         F.count("*").alias("n_held_out"),

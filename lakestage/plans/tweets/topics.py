@@ -1,26 +1,33 @@
-"""What the tweets are about, by latent Dirichlet allocation."""
+"""What the tweets are about, by latent Dirichlet allocation over hashed terms."""
 
-from pyspark.ml.clustering import LDA
+from operator import itemgetter
+
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakestage.functions.aggregates import concat_ordered
+from lakestage.operators.joins import lookup
+from lakestage.operators.ranking import top_rows
 from lakestage.operators.sizing import task_count
 from lakestage.plans.tweets.activity import terms
-from lakestage.workspace import cut_and_measure
+from lakestage.workspace import concurrently, cut_and_measure, cut_lineage
 
-# The model has one weight per topic and term, so this bounds its size whatever the input.
-_MAX_VOCABULARY = 50_000
+# Every term is hashed to one of this many features, so no number of terms outgrows the model.
+_N_FEATURES = 1 << 18
 _MIN_TWEETS_PER_TERM = 5
 # Words in more of the tweets, such as the brand and fillers, tell no topic from another.
 _MAX_SHARE_PER_TERM = 0.1
 # A word that follows one and the same word more often than this is part of a set phrase.
 _MAX_PHRASE_SHARE = 0.4
+# From an unlucky start two subjects end up in one topic, so the best of a few fits is kept.
+_STARTS = 3
 
 
-def _vocabulary(tweets: DataFrame, n_tweets: int) -> list[str]:
-    """The commonest terms that can tell topics apart.
+def _telling_terms(tweets: DataFrame, n_tweets: int) -> DataFrame:
+    """Every `term` that can tell topics apart, with the number of its `feature`.
 
     A set phrase keeps only its first word. Otherwise its words, which always occur together, would
     pass for a topic.
@@ -33,32 +40,43 @@ def _vocabulary(tweets: DataFrame, n_tweets: int) -> list[str]:
     )
     is_telling = F.col("n").between(_MIN_TWEETS_PER_TERM, _MAX_SHARE_PER_TERM * n_tweets)
     telling = counted.where(is_telling & (F.col("phrase_share") < _MAX_PHRASE_SHARE))
-    return [row.term for row in telling.orderBy(F.desc("n"), "term").take(_MAX_VOCABULARY)]
-
-
-def _with_topic_shares(
-    tweets: DataFrame, vocabulary: list[str], n_topics: int, n_terms: int, seed: int
-) -> tuple[DataFrame, list[str]]:
-    """`tweets` with their `shares` of each topic, and each topic's leading terms."""
-    if not vocabulary:
-        return tweets.withColumn("shares", F.lit([0.0])), [""]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    counted = vectorizer.transform(tweets)
-    model = LDA(
-        k=n_topics,
-        seed=seed,
-        # A tweet is short and mostly about one thing.
-        docConcentration=[0.05],
-        optimizeDocConcentration=False,
-        # Twenty minibatches make four passes, so the first ones must already move the model.
-        maxIter=20,
-        subsamplingRate=0.2,
-        learningOffset=2.0,
-    ).fit(counted)
-    topics = sorted(model.describeTopics(n_terms).take(n_topics))
-    names = [" ".join(vocabulary[term] for term in topic.termIndices) for topic in topics]
-    shares = vector_to_array(F.col("topicDistribution"))
-    return model.transform(counted).withColumn("shares", shares), names
+    return telling.selectExpr("term", f"string(pmod(xxhash64(term), {_N_FEATURES})) AS feature")
+
+
+def _with_topic_shares(bags: DataFrame, in_use: list[str], n_topics: int, seed: int) -> DataFrame:
+    """Bags of `hashed` terms with their `shares` of each topic.
+
+    Only the features `in_use` enter the model. The prior of empty ones would drown small topics.
+    """
+    if not in_use:
+        return bags.withColumn("shares", F.lit([0.0]))
+    counted = CountVectorizerModel.from_vocabulary(in_use, "hashed", "features").transform(bags)
+
+    def fit(start: int) -> tuple[float, LDAModel]:
+        model = LDA(
+            k=n_topics,
+            seed=seed + start,
+            # A tweet is short and mostly about one thing.
+            docConcentration=[0.05],
+            optimizeDocConcentration=False,
+            # Twenty minibatches make four passes, so the first ones must already move the model.
+            maxIter=20,
+            subsamplingRate=0.2,
+            learningOffset=2.0,
+        ).fit(counted)
+        return model.logLikelihood(counted), model
+
+    _, model = max(concurrently(bags.sparkSession, fit, range(_STARTS)), key=itemgetter(0))
+    return model.transform(counted).withColumn("shares", vector_to_array("topicDistribution"))
+
+
+def _topic_names(scored: DataFrame, n_terms: int) -> DataFrame:
+    """Per topic, the terms that most of its tweets use."""
+    uses = scored.select("topic_id", F.explode("terms").alias("term"))
+    counted = uses.groupBy("topic_id", "term").count()
+    leading = top_rows(counted, ["topic_id"], [F.desc("count"), "term"], n_terms)
+    name = concat_ordered(F.col("term"), F.col("place")).alias("topic_terms")
+    return leading.groupBy("topic_id").agg(name)
 
 
 def main_topics(
@@ -66,20 +84,29 @@ def main_topics(
 ) -> DataFrame:
     """Each different tweet with its main `topic_id`, that topic's share of it and its top terms.
 
-    All three are null for a tweet without any telling word.
+    All three are null for a tweet without any telling word. Every telling word counts, however
+    many there are, and no list of them leaves the executors.
     """
     texts = staged.where(F.isnotnull("tweet"))
     n_tasks = task_count(staged.sparkSession, texts.count())
-    tweets, measured = cut_and_measure(
-        texts.distinct().repartition(n_tasks).withColumn("terms", F.array_distinct(terms()))
+    described = {"tweet_no": F.monotonically_increasing_id(), "terms": F.array_distinct(terms())}
+    tweets, measured = cut_and_measure(texts.distinct().repartition(n_tasks).withColumns(described))
+    telling, features = cut_and_measure(
+        _telling_terms(tweets, measured["n_rows"]),
+        in_use=F.array_join(F.sort_array(F.collect_set("feature")), " "),
     )
-    vocabulary = _vocabulary(tweets, measured["n_rows"])
-    scored, names = _with_topic_shares(tweets, vocabulary, n_topics, n_terms, seed)
-    share = F.when(F.array_max("shares") > 0, F.array_max("shares"))
-    topic_id = (F.array_position("shares", share) - 1).cast("int")
-    return scored.select(
-        *staged.columns,
-        topic_id.alias("topic_id"),
-        share.alias("topic_share"),
-        F.get(F.lit(names), topic_id).alias("topic_terms"),
+
+    uses = lookup(tweets.select("tweet_no", F.explode("terms").alias("term")), telling, ["term"])
+    bags = cut_lineage(
+        uses.repartition(n_tasks, "tweet_no")
+        .groupBy("tweet_no")
+        .agg(F.collect_list("term").alias("terms"), F.collect_list("feature").alias("hashed"))
+        .sortWithinPartitions("tweet_no")
     )
+    share = F.array_max("shares").alias("topic_share")
+    topic_id = (F.array_position("shares", share) - 1).cast("int").alias("topic_id")
+    shared = _with_topic_shares(bags, features["in_use"].split(), n_topics, seed)
+    scored = cut_lineage(shared.select("tweet_no", "terms", topic_id, share))
+
+    named = lookup(scored.drop("terms"), _topic_names(scored, n_terms), ["topic_id"])
+    return tweets.join(named, "tweet_no", "left").drop("tweet_no", "terms")

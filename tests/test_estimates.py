@@ -209,6 +209,13 @@ def test_topics_follow_planted_vocabularies(spark):
     assert matches[None] == 1 and matches[True] >= 0.95 * len(rows)
 
 
+def test_no_telling_term_is_left_out_however_many_there_are(spark):
+    staged = spark.range(300_000).selectExpr(
+        "DATE '2026-03-01' AS date", "string(id) AS username", "'term' || id % 60000 AS tweet"
+    )
+    assert main_topics(staged, n_topics=2).dropna().count() == 300_000
+
+
 def test_every_different_tweet_gets_a_row_of_topics(spark, tables_dir):
     staged = {row for row in table_rows(tables_dir, "tweet_data") if row[2] is not None}
     assert_same_rows([row[:3] for row in tuples(tweets.tweet_topics(spark, tables_dir))], staged)

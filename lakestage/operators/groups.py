@@ -179,8 +179,8 @@ def per_group(
 ) -> DataFrame:
     """Run `job`, which treats each group of `keys` on its own, with no group too large for a task.
 
-    This counts the groups at once, in a pass that reads only the keys and filters of `rows`. A caller
-    that has the keys with a `count`, or with an upper bound on it, can pass those as `sizes`.
+    This counts the groups at once, in a pass that reads only the keys and filters of `rows`. A
+    caller that has the keys with a `count`, or an upper bound on it, can pass those as `sizes`.
     """
     spark, group_hash = rows.sparkSession, f"xxhash64({', '.join(keys)})"
     counted = rows.groupBy(F.expr(group_hash)).count()

@@ -101,7 +101,8 @@ def scan_files(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -
 def _scanned_files(lake: Lake, feed: Feed) -> DataFrame:
     """The feed's ledger rows, after setting the unreadable files aside."""
     routed = lake.routed_files().read().where(F.col("zone") == feed.zone)
-    lake.rejected_files(feed).insert_absent(raw_rows.faulty_files(routed, raw_rows.encoding_fault()))
+    unreadable = raw_rows.faulty_files(routed, raw_rows.encoding_fault())
+    lake.rejected_files(feed).insert_absent(unreadable)
     return routed
 
 

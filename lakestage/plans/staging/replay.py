@@ -28,7 +28,7 @@ def without_unit(text: Column, unit: str) -> Column:
 
 
 def replayed_records(lake: Lake, feed: Feed) -> StoredTable:
-    """Every record that left the feed's quarantine, with its original `fields` and its `outcome`."""
+    """Every record that left the feed's quarantine, with its original `fields` and `outcome`."""
     return lake.table(f"{feed.table}_replayed_records", _REPLAYED)
 
 

@@ -50,11 +50,19 @@ class Dimension:
         return lake.table(f"dim_{self.name}", columns(**{self.key: LONG, "member": TEXT}))
 
 
+def _author(username: Column) -> Column:
+    return F.nullif(lower_ascii(strip(username)), F.lit(""))
+
+
+def _day(time: Column) -> Column:
+    return time.cast(DATE).cast(TEXT)
+
+
 DIMENSIONS = (
     Dimension("company", {REPORTS: "nama"}),
     Dimension("room", {TEMPERATURES: "room_id"}),
-    Dimension("author", {TWEETS: "username"}, lambda v: F.nullif(lower_ascii(strip(v)), F.lit(""))),
-    Dimension("day", {TEMPERATURES: "noted_date", TWEETS: "date"}, lambda v: v.cast(DATE).cast(TEXT)),
+    Dimension("author", {TWEETS: "username"}, _author),
+    Dimension("day", {TEMPERATURES: "noted_date", TWEETS: "date"}, _day),
 )
 
 

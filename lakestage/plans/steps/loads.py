@@ -9,7 +9,7 @@ from lakestage.lake import Lake
 from lakestage.operators import records
 from lakestage.operators.row_sets import absent_rows
 from lakestage.plans.staging.loading import feed_files
-from lakestage.plans.tweets.structure import with_records, write_tweets
+from lakestage.plans.tweets.structure import write_tweets
 from lakestage.sinks.csv_files import file_sizes, read_blocks
 from lakestage.sources.contents import csv_header, csv_records
 from lakestage.sources.tables import read_table

@@ -127,7 +127,8 @@ def write_per_source(
 def read_blocks(blocks: DataFrame, folder: Folder) -> DataFrame:
     """The written records: `path`, `source_file`, `header`, `record_no` in the source, `fields`."""
     contents = read_files(spread_files(blocks, ["path", "start"]), folder)
-    records = csv_records(contents.select("path", "source_file", "records_before", "content"), False)
+    pieces = contents.select("path", "source_file", "records_before", "content")
+    records = csv_records(pieces, spread=False)
     record_no = F.col("records_before") + F.col("record_no")
     return records.withColumn("record_no", record_no).drop("records_before")
 

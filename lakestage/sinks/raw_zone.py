@@ -1,7 +1,7 @@
 """The raw zone: landed files, with their names and bytes unchanged.
 
-Storing a file is the only sequential work on it, and it streams. It also notes where the file can be
-cut between records, so that later steps read it in pieces, side by side.
+Storing a file is the only sequential work on it, and it streams. It also notes where the file can
+be cut between records, so that later steps read it in pieces, side by side.
 """
 
 import codecs

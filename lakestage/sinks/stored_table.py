@@ -199,7 +199,7 @@ class StoredTable:
         return {_plain_uri(file) for (file,) in files.collect()}
 
     def _paths_without(self, files: set[str]) -> Iterator[str]:
-        """The table's paths, with a folder that holds any of `files` replaced by its other files."""
+        """The table's paths, in which a folder with any of `files` gives way to its other files."""
         folders = {file.rpartition("/")[0] for file in files}
         for path in self.paths:
             inside = map(_plain_uri, self._read([path]).inputFiles()) if path in folders else [path]

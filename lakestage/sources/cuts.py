@@ -64,7 +64,7 @@ class CsvCuts:
             n_read *= 2
 
     def _skip(self, pattern: re.Pattern, at: int, limit: int) -> int:
-        """Move on from outside quotes until `pattern` ends, or until outside quotes past `limit`."""
+        """Go on until `pattern` ends or `limit` is reached, starting and ending outside quotes."""
         while at < limit:
             before = b"\n" if at == self._header_start else _read(self._stream, at - 1, 1)
             window = before + _read(self._stream, at, min(_WINDOW_BYTES, limit - at))

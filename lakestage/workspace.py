@@ -99,7 +99,7 @@ class Snapshot:
 
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each query's shuffle files when it ends, not at some later garbage collection.
+    """Have Spark drop each query's shuffle files when it ends, not at a later garbage collection.
 
     For steps that store their results, so that their shuffles do not add up on the disks.
     """

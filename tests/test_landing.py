@@ -125,7 +125,8 @@ def test_files_in_subfolders_compete_for_their_names(spark, new_lake, monkeypatc
 
 
 def test_report_names_the_stand_in_for_an_overlong_name(spark, tmp_path, new_lake):
-    lake, tables = new_lake(), write_tables(tmp_path, landed_files=[("é" * 200 + ".txt", NOON, b"x")])
+    lake = new_lake()
+    tables = write_tables(tmp_path, landed_files=[("é" * 200 + ".txt", NOON, b"x")])
     raw_path = jobs.route_landed_files(spark, tables, lake).first().raw_path
     assert (local_path(lake.zones) / raw_path).read_bytes() == b"x"
 

@@ -117,7 +117,7 @@ def test_one_day_batch_neither_reads_nor_rewrites_other_weeks_of_a_summary(spark
     def readings(first_day, last_day, temp):
         time = "TIMESTAMP_NTZ '2026-01-01' + id * INTERVAL 1 HOUR AS noted_date"
         hours = spark.range(24 * first_day, 24 * last_day)
-        return hours.selectExpr("'a' AS id", "'hall' AS room_id", "'in' AS side", time, f"{temp}D temp")
+        return hours.selectExpr("'a' id", "'hall' room_id", "'in' side", time, f"{temp}D temp")
 
     lake = new_lake()
     HOURLY_TEMPERATURE.absorb(readings(0, 90, temp=20), lake)

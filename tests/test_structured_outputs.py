@@ -67,13 +67,14 @@ def test_any_layout_is_cleaned_by_name_and_keeps_its_header(spark, tmp_path, new
         "empty.csv": b"",
         "sub/b.csv": header,
     }
-    lake = new_lake()
-    tables = write_tables(tmp_path, landed_files=[(path, NOON, data) for path, data in files.items()])
+    lake, landed = new_lake(), [(path, NOON, content) for path, content in files.items()]
+    tables = write_tables(tmp_path, landed_files=landed)
 
     for _ in range(2):
         records = structure_csv_by_header(spark, tables, lake)
 
-    cleaned = [["2026-03-08 02:30:00", " 007 ", None, "x", " y "], [None, '"', None, "", None], None]
+    cleaned = [["2026-03-08 02:30:00", " 007 ", None, "x", " y "], [None, '"', None, "", None]]
+    cleaned.append(None)
     names = ["noted_date", "a,b", "", "id", "id"]
     assert_same_rows(records, [("a.csv", n, names, fields) for n, fields in enumerate(cleaned, 1)])
     assert files_in(by_header.output_folder(lake)) == {

@@ -33,11 +33,12 @@ def _report(name, owner, *holdings):
 @pytest.fixture(scope="module")
 def examples_dir(tmp_path_factory):
     bima, citra = ("PT Bima", "Aktif", "50"), ("PT Citra", "Aktif", "10")
+    owned_by_bima = [("PT Citra", None, "50"), ("PT Aru", None, "5")]
     report_rows = [
         *_report("Laporan-2024-IV-A.pdf", "PT Aru", bima, citra),
         *_report("Laporan-2025-I-A.pdf", "PT Aru", ("pt. bima", "AKTIF", "50")),
         *_report("Laporan-2025-IV-A.pdf", "PT Aru", ("PT Bima", "Aktif", "60"), citra),
-        *_report("Laporan-2025-IV-B.pdf", "PT Bima", ("PT Citra", None, "50"), ("PT Aru", None, "5")),
+        *_report("Laporan-2025-IV-B.pdf", "PT Bima", *owned_by_bima),
         ("Laporan-2025-II-A.pdf", 1, 0, TABLE_HEADER, ["1"]),
     ]
     usable = json.dumps([{"page": 1, "header": TABLE_HEADER, "rows": [["1"]]}] * 3).encode()

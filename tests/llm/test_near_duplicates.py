@@ -2,11 +2,14 @@ import random
 import string
 from itertools import combinations
 
+import duckdb
 import pytest
 from pyspark import TaskContext
 
 from lakestage.llm import jobs, near_duplicates, prefix_join, shingles
+from lakestage.llm.duckdb_sql import NEAR_DUPLICATE_CLASSES
 from lakestage.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from lakestage.sources.tables import table_path
 from tests.llm.corpus import Doc, as_frame, prose, words
 from tests.support import assert_same_rows, tuples
 
@@ -63,9 +66,7 @@ def test_classes_match_all_pairs(spark, odd_rows, monkeypatch, width, percent, b
     assert_same_rows(classes.select(*RESULT), _all_pairs(rows, width, percent))
 
 
-def test_sample_corpus_with_every_hashing_task_failing_once(
-    spark, sample_dir, sample_rows, monkeypatch
-):
+def test_sample_corpus_with_every_hashing_task_failing_once(spark, sample_dir, monkeypatch):
     post = shingles._post
 
     def post_and_die_once(batches, **settings):
@@ -74,7 +75,10 @@ def test_sample_corpus_with_every_hashing_task_failing_once(
             raise RuntimeError("stopped by the test")
 
     monkeypatch.setattr(shingles, "_post", post_and_die_once)
-    assert_same_rows(jobs.jaccard_join(spark, sample_dir), _all_pairs(sample_rows))
+    with duckdb.connect() as connection:
+        connection.read_parquet(table_path(sample_dir, "documents")).create_view("documents")
+        expected = connection.sql(NEAR_DUPLICATE_CLASSES).fetchall()
+    assert_same_rows(jobs.jaccard_join(spark, sample_dir), expected)
 
 
 def test_large_family_of_near_copies_is_linked_without_comparing_pairs(spark, monkeypatch):

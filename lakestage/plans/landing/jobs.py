@@ -6,12 +6,12 @@ from lakestage.feeds import REPORTS, TEMPERATURES, Feed
 from lakestage.lake import Lake
 from lakestage.plans.landing import inspection, routing
 from lakestage.sources import documents
-from lakestage.sources.tables import read_table
+from lakestage.sources.tables import read_lines, read_table
 from lakestage.workspace import cut_lineage
 
 
 def _landed_feed(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
-    return read_table(spark, tables_dir, "landed_files").where(routing.belongs_to(feed))
+    return read_lines(spark, tables_dir, "landed_files").where(routing.belongs_to(feed))
 
 
 def route_landed_files(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -34,7 +34,7 @@ def structure_csv_by_header(
     spark: SparkSession, tables_dir: str, lake: Lake | None = None
 ) -> DataFrame:
     """Clean `id` and `noted_date` in landed CSV files of any layout, keeping all other columns."""
-    files = read_table(spark, tables_dir, "landed_files").where(belongs_to(TEMPERATURES))
+    files = read_lines(spark, tables_dir, "landed_files").where(belongs_to(TEMPERATURES))
     return structure_by_header(files, lake or Lake.scratch(spark))
 
 

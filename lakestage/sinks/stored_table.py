@@ -200,7 +200,7 @@ class StoredTable:
 
     def _paths_without(self, files: set[str]) -> Iterator[str]:
         """The table's paths, in which a folder with any of `files` gives way to its other files."""
-        folders = {file.rpartition("/")[0] for file in files}
+        folders = {file[: slash.start()] for file in files for slash in re.finditer("/", file)}
         for path in self.paths:
             inside = map(_plain_uri, self._read([path]).inputFiles()) if path in folders else [path]
             yield from sorted(set(inside) - files)

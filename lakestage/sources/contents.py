@@ -7,6 +7,8 @@ from lakestage.functions.csv_text import first_record, split_fields, split_recor
 from lakestage.operators.records import computed_once
 
 _SLAB_RECORDS = 5_000
+# A smaller file is parsed by the task that reads it, which spares its text a shuffle.
+_MIN_SPREAD_BYTES = 256 << 10
 
 
 def _text() -> Column:
@@ -41,8 +43,8 @@ def csv_header(content: Column) -> Column:
 def csv_records(files: DataFrame, spread: bool = True, keep_empty: bool = False) -> DataFrame:
     """One row per CSV record: the file's `header`, `record_no` from 1 and the record's `fields`.
 
-    The task that reads a file only finds where its records end. With `spread`, they then go out
-    in slabs to be parsed, so one huge file does not hold up the job; turn it off where the
+    With `spread`, the task that reads a large file only finds where its records end. They then go
+    out in slabs to be parsed, so one huge file does not hold up the job; turn it off where the
     contents are of bounded size already. With `keep_empty`, a file without records gives one row
     whose `record_no` and `fields` are null.
     """
@@ -50,13 +52,18 @@ def csv_records(files: DataFrame, spread: bool = True, keep_empty: bool = False)
     lines = F.col("_lines")
     slab_starts = F.sequence(F.lit(2), F.greatest(F.size(lines), F.lit(2)), F.lit(_SLAB_RECORDS))
     slab_list = F.transform(slab_starts, lambda start: F.slice(lines, start, _SLAB_RECORDS))
-    slabs = (
-        files.select(*kept, split_records(_text()).alias("_lines"))
-        .withColumn("header", split_fields(F.get(lines, 0)))
-        .select(*kept, "header", F.posexplode(slab_list).alias("_slab", "_records"))
-    )
+
+    def slabs_of(some: DataFrame) -> DataFrame:
+        return (
+            some.select(*kept, split_records(_text()).alias("_lines"))
+            .withColumn("header", split_fields(F.get(lines, 0)))
+            .select(*kept, "header", F.posexplode(slab_list).alias("_slab", "_records"))
+        )
+
+    is_large = F.octet_length("content") >= _MIN_SPREAD_BYTES
+    slabs = slabs_of(files.where(~is_large) if spread else files)
     if spread:
-        slabs = slabs.repartition("path", "_slab")
+        slabs = slabs.union(slabs_of(files.where(is_large)).repartition("path", "_slab"))
     explode = F.posexplode_outer if keep_empty else F.posexplode
     record_no = F.col("_slab").cast("long") * _SLAB_RECORDS + F.col("_place") + 1
     records = slabs.select(*kept, "header", "_slab", explode("_records").alias("_place", "_record"))

@@ -32,7 +32,7 @@ def stream_table(
 
 
 def read_lines(spark: SparkSession, tables_dir: str, name: str, stream: bool = False) -> DataFrame:
-    """Read a table of raw lines for a job whose main cost is parsing them.
+    """Read a table of raw lines, or of files, for a job whose main cost is parsing them.
 
     A table too small to be sure of one split per core is dealt out to all cores first. Larger ones
     are not shuffled.
@@ -42,5 +42,6 @@ def read_lines(spark: SparkSession, tables_dir: str, name: str, stream: bool = F
     if len(table.inputFiles()) < cores:
         n_bytes = stored_bytes(spark, table_path(tables_dir, name))
         if _MIN_SPREAD_BYTES < n_bytes < cores * _ROW_GROUP_BYTES:
-            return lines.repartition(cores, "source_file", "line_no")
+            key = ["path"] if "path" in table.columns else ["source_file", "line_no"]
+            return lines.repartition(cores, *key)
     return lines

@@ -12,6 +12,7 @@ _TARGET = re.compile(
     | \b(?:key|name)=["'](?P<attribute>{_NAME})["']\s+value=  # key="name" value="value"
     | (?:\#define|\bENV)[ \t]+(?P<directive>{_NAME})[ \t]+    # #define name value
     | \(["'](?P<argument>{_NAME})["'],[ \t]*(?=["'])          # setenv("name", "value")
+    | ://[\w.%-]*+(?P<login>:)(?=[^\s/@]++@)                  # scheme://user:password@host
     | (?<![\w.-])--(?P<option>{_NAME})[ ](?![-=:])            # --name value
     | (?<![\w.-])-*+(?P<variable>{_NAME})["']?\]?             # name = value, "name": value
       (?::[ ]?{_TEXT_TYPE}(?=[ ]?=))?                         # name: str = value
@@ -28,8 +29,18 @@ _TERM = re.compile(
     """,
     re.VERBOSE,
 )
-_ELEMENT_TEXT = re.compile(r"\s*+(?P<string>[^<]*[^<\s])")
-_JOINER = re.compile(r"""\s*+(?:\+|\|\||\.\.?(?=[ ]?["'$]))\s*|(?<=["'])\s+(?=["'])""")
+# Targets after which a value is neither quoted nor ended by the usual signs.
+_OWN_TERMS = {
+    "element": re.compile(r"\s*+(?P<string>[^<]*[^<\s])"),
+    "login": re.compile(r"(?P<string>[^@]++)"),
+}
+_JOINER = re.compile(
+    r"""
+      \s*+(?:\+|\|\||\.\.?(?=[ ]?["'$]))\s*
+    | (?<=["'])\s++(?=["'])(?!["'][\w.-]++["'][ ]*+[:=])  # strings side by side, but not a next key
+    """,
+    re.VERBOSE,
+)
 _INTERPOLATION = re.compile(r"[$#]?\{(\w+)\}|\$(\w+)|%\((\w+)\)s")
 _OWNER = re.compile(r"^(?:self|this|cls)\.")
 
@@ -46,14 +57,22 @@ class Assignment:
 
 def _terms(text: str, target: re.Match) -> Iterator[re.Match]:
     """The strings and bare words that are joined into the value after `target`."""
-    first = _ELEMENT_TEXT if target.lastgroup == "element" else _TERM
-    term = first.match(text, target.end(), target.endpos)
+    term = _OWN_TERMS.get(target.lastgroup, _TERM).match(text, target.end(), target.endpos)
     while term and term.lastgroup != "call":
         yield term
         joiner = _JOINER.match(text, term.end(), target.endpos)
         term = joiner and _TERM.match(text, joiner.end(), target.endpos)
 
 
+def _is_next_target(word: re.Match) -> bool:
+    """Whether a bare word has a value of its own further on, as after a label: `Note: a = 1`."""
+    target = _TARGET.match(word.string, word.start(), word.endpos)
+    if not target or target.end() < word.end():
+        return False
+    is_padding = word[0].endswith("=") and target.end() > word.end()
+    return not is_padding and bool(_TERM.match(word.string, target.end(), word.endpos))
+
+
 def _add_term(assignment: Assignment, term: re.Match, latest: dict[str, int]) -> None:
     start, end = term.span(term.lastgroup)
     if term.lastgroup != "bare":
@@ -84,7 +103,8 @@ def parse_assignments(text: str) -> list[Assignment]:
 
     def scan(at: int, end: int, is_inside_value: bool) -> None:
         while target := _TARGET.search(text, at, end):
-            assignment, at = Assignment(_OWNER.sub("", target[target.lastgroup])), target.end()
+            name = "password" if target.lastgroup == "login" else target[target.lastgroup]
+            assignment, at = Assignment(_OWNER.sub("", name)), target.end()
             for term in _terms(text, target):
                 if term.lastgroup == "bare" and _is_next_target(term):
                     break
@@ -97,12 +117,3 @@ def parse_assignments(text: str) -> list[Assignment]:
 
     scan(0, len(text), is_inside_value=False)
     return found
-
-
-def _is_next_target(word: re.Match) -> bool:
-    """Whether a bare word has a value of its own further on, as after a label: `Note: a = 1`."""
-    target = _TARGET.match(word.string, word.start(), word.endpos)
-    if not target or target.end() < word.end():
-        return False
-    is_padding = word[0].endswith("=") and target.end() > word.end()
-    return not is_padding and bool(_TERM.match(word.string, target.end(), word.endpos))

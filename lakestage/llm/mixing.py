@@ -144,7 +144,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     spark = docs.sparkSession
     measured = docs.select(
         "doc_id",
-        "source",
+        F.col("source").cast("string"),
         _content_hash(),
         word_count(F.col("text")).alias("size"),
         F.lit(1).alias("one"),

@@ -39,7 +39,7 @@ _ENDINGS = [
     (re.compile(rf"{ending}(?:_(?:\d+|value|str|string|hex|b_64|prod|dev))?$"), weight)
     for ending, weight in _SENSITIVITY.items()
 ]
-_HINT = "AKIA|[0-9a-f]{24}|(?i:pass|secret|key|credential|token|pwd|auth|salt)"
+_HINT = "AKIA|[0-9a-f]{24}|://[^/]*@|(?i:pass|secret|key|credential|token|pwd|auth|salt)"
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 _PLACEHOLDER = re.compile(
     r"(.)\1*|<.*>|\[.*\]|[$#]?\{.*\}|%\(\w+\)s|(?-i:\$[A-Z_]+)|your[\w -]*|change_?me"

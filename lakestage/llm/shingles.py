@@ -82,7 +82,8 @@ def _post_chunk(docs: pa.RecordBatch, chunk: int, width: int, bucket_bits: int)
     tags = np.where(n_holders > 1, _SEVERAL + n_holders, holders[bounds_of(n_holders)[:-1]])
     buckets, lengths = np.unique(shingles >> low_bits, return_counts=True)
     sizes = pa.array(np.bincount(holders, minlength=len(docs)))
-    roster = pa.StructArray.from_arrays([docs["doc_id"], docs["text_hash"], sizes], type=_ROSTER)
+    doc_ids = docs["doc_id"].cast(pa.int64())
+    roster = pa.StructArray.from_arrays([doc_ids, docs["text_hash"], sizes], type=_ROSTER)
     remembered = holders[np.repeat(n_holders > 1, n_holders)].astype(np.uint16)
     nothing = np.zeros_like(lengths)
     columns = [

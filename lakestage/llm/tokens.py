@@ -147,6 +147,6 @@ class Encoder:
         """`doc_id` and the ids of `text`, for a few megabytes of rows at a time."""
         for batch in batches:
             for rows in text_slices(batch["text"], _SLICE_BYTES):
-                yield batch["doc_id"][rows], self.encode(batch["text"][rows])
+                yield batch["doc_id"][rows].cast(pa.int64()), self.encode(batch["text"][rows])
             # The word memory is copied as it grows, and Arrow would hold on to the old copies.
             pa.default_memory_pool().release_unused()

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lakestage.llm import jobs
+from lakestage.llm import jobs, secrets
 from lakestage.llm.secrets import redact_secrets, scan_secrets, secret_spans
 from tests.llm.corpus import Doc, as_frame
 from tests.support import assert_same_rows, tuples
@@ -60,6 +60,9 @@ def test_patterns_match_their_plain_form(parts):
         ("define('DB_PASSWORD', 'm4de!up');", ["m4de!up"]),
         ("tool --password m4de!up --user some1.else", ["m4de!up"]),
         ('url = "Server=a;Pwd=m4de!up;Port=1"', ["m4de!up"]),
+        ("url = postgres://ana:m4de!up@db.example:5432/x", ["m4de!up"]),
+        ('"user" = "ana"\n"db.pass" = "m4de!up"', ["m4de!up"]),
+        ('pwd = getenv("DB_PASS", "m4de!up")', ["m4de!up"]),
         ("Don't share it. Note: pwd = 'm4de!up'", ["m4de!up"]),
         ('password_file = "/etc/made/up1"\nbypass = "m4de!up"\ngreeting = "m4de!up"', []),
         ('pwd = read("a1.txt")\ndb_pass = "${FROM_VAULT}"\npassphrase = "<your words>"', []),
@@ -68,9 +71,10 @@ def test_patterns_match_their_plain_form(parts):
 )
 def test_literals_are_followed_into_sensitive_names(text, expected):
     assert _literals(text) == expected
+    assert re.search(secrets._HINT, text)
 
 
-@pytest.mark.parametrize("unit", ["a=", "a:", 'a="', "a = a + a\n", "<a>", "a=`", "-", "token "])
+@pytest.mark.parametrize("unit", ["a=", "a:", 'a="', "a = a + a\n", "<a>", "a=`", "-", "://a:"])
 def test_time_is_linear_on_hostile_text(unit):
     started = time.process_time()
     secret_spans('a = "m4de!up"\n' + unit * 40_000 + "\npwd = a")

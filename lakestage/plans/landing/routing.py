@@ -13,7 +13,7 @@ from lakestage.functions.text import file_name
 from lakestage.lake import RAW_ZONE, Lake
 from lakestage.operators.joins import lookup
 from lakestage.sinks.raw_zone import checksums, store_files
-from lakestage.sources.folders import list_files, spread_files
+from lakestage.sources.folders import list_files, spread_files, total_weight
 from lakestage.storage import Folder
 from lakestage.workspace import cut_and_measure
 
@@ -114,10 +114,11 @@ def route_files(
         .agg(F.min(F.struct(*listed)).alias("first"), F.count("*").alias("n_rivals"))
         .select("path", "first.*", "n_rivals"),
         most_rivals=F.max("n_rivals"),
+        **({"weight": total_weight()} if is_folder else {}),
     )
     if measured["n_rows"]:
         if is_folder:
-            stored = store_files(spread_files(new), lake.raw, landing)
+            stored = store_files(spread_files(new, weight=measured["weight"]), lake.raw, landing)
         else:
             stored = _store_from_table(files, new, measured, lake)
         ledger.append(stored.withColumn("delivery", F.lit(delivery).cast("long")))

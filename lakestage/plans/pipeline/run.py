@@ -20,17 +20,19 @@ from lakestage.plans.pipeline import structuring
 from lakestage.plans.staging.loading import Batch, LoadCounts
 from lakestage.sinks.csv_files import read_blocks
 from lakestage.sources.documents import Decoder, json_tables
-from lakestage.workspace import concurrently
+from lakestage.sources.folders import total_weight
+from lakestage.workspace import concurrently, observed
 
 
-def structure_feed(lake: Lake, feed: Feed, decoder: Decoder = json_tables) -> None:
+def structure_feed(lake: Lake, feed: Feed, decoder: Decoder = json_tables) -> int | None:
     """Write structured files for the feed's raw files, if any were routed since the last time.
 
     Files that still await their load are written again with them, as two can share an output.
+    Returns the `total_weight` of what was written, if anything.
     """
     ledger, outputs = lake.routed_files(), lake.structured_outputs(feed)
     if outputs.progress == ledger.version:
-        return
+        return None
     structure = {
         REPORTS: partial(structuring.structure_report_files, decoder=decoder),
         TEMPERATURES: structuring.structure_temperature_files,
@@ -40,18 +42,21 @@ def structure_feed(lake: Lake, feed: Feed, decoder: Decoder = json_tables) -> No
     written, rejected = structure(ledger.read().where(is_pending), lake)
     lake.rejected_files(feed).insert_absent(rejected)
     delivery = F.lit(ledger.version).cast("long")
-    outputs.append(written.withColumn("delivery", delivery), progress=ledger.version)
+    blocks, observation = observed(written.withColumn("delivery", delivery), weight=total_weight())
+    outputs.append(blocks, progress=ledger.version)
+    return observation.get["weight"]
 
 
-def pending_batch(lake: Lake, feed: Feed) -> Batch | None:
+def pending_batch(lake: Lake, feed: Feed, weight: int | None = None) -> Batch | None:
     """The records of the structured files that the feed's staging table does not reflect yet."""
     outputs = lake.structured_outputs(feed)
     if lake.staging(feed).progress == outputs.progress:
         return None
     pending = outputs.read().where(F.col("delivery") == outputs.progress)
+    records = read_blocks(pending, lake.structured(feed), weight)
     # A refused record is filed under the landed file that it came from.
-    records = read_blocks(pending, lake.structured(feed)).withColumn("path", F.col("source_file"))
-    return Batch(bind_schema(records, feed.schema), feed, progress=outputs.progress)
+    checked = bind_schema(records.withColumn("path", F.col("source_file")), feed.schema)
+    return Batch(checked, feed, progress=outputs.progress)
 
 
 def forget_progress(lake: Lake, feed: Feed) -> None:
@@ -97,8 +102,7 @@ def run_pipeline(
     """
 
     def prepare(feed: Feed) -> Batch | None:
-        structure_feed(lake, feed, decoder)
-        return pending_batch(lake, feed)
+        return pending_batch(lake, feed, structure_feed(lake, feed, decoder))
 
     routed = route_files(landing, lake, feeds)
     with ExitStack() as scope:

@@ -7,7 +7,7 @@ a single byte of them.
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -37,9 +37,19 @@ def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
     return cut_lineage(map_batches(spark.range(0, 1, 1, 1), task, _LISTING))
 
 
-def spread_files(files: DataFrame, keys: Sequence[str] = ("path",)) -> DataFrame:
-    """Partition a listing by the `n_bytes` that its rows stand for, not by its own small size."""
-    total = files.agg(F.sum(F.col("n_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
+def total_weight() -> Column:
+    """An aggregate for the cost of reading a listing's files, in bytes."""
+    return F.coalesce(F.sum(F.col("n_bytes") + _OPEN_COST_BYTES), F.lit(0))
+
+
+def spread_files(
+    files: DataFrame, keys: Sequence[str] = ("path",), weight: int | None = None
+) -> DataFrame:
+    """Partition a listing by the `n_bytes` that its rows stand for, not by its own small size.
+
+    That takes a job, unless the caller measured `total_weight` while writing the listing.
+    """
+    total = files.agg(total_weight()).first()[0] if weight is None else weight
     n_tasks = task_count(files.sparkSession, total, _MIN_TASK_BYTES, _MAX_TASK_BYTES)
     return files.repartition(n_tasks, *keys)
 

@@ -124,9 +124,9 @@ def write_per_source(
     return write_blocks(blocked.repartition("source_file", "block"), folder, feed, position)
 
 
-def read_blocks(blocks: DataFrame, folder: Folder) -> DataFrame:
+def read_blocks(blocks: DataFrame, folder: Folder, weight: int | None = None) -> DataFrame:
     """The written records: `path`, `source_file`, `header`, `record_no` in the source, `fields`."""
-    contents = read_files(spread_files(blocks, ["path", "start"]), folder)
+    contents = read_files(spread_files(blocks, ["path", "start"], weight), folder)
     pieces = contents.select("path", "source_file", "records_before", "content")
     records = csv_records(pieces, spread=False)
     record_no = F.col("records_before") + F.col("record_no")

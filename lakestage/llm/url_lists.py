@@ -71,7 +71,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 def _verdicts(visits: DataFrame, histories: DataFrame) -> DataFrame:
     """For each `visit`, the most specific interval that covers it, as `verdict`."""
-    labels, segments, day = (F.col("visit")[name] for name in ("labels", "segments", "day"))
+    labels, segments, day = F.col("visit.labels"), F.col("visit.segments"), F.col("day")
     n_labels, n_segments = F.col("n_labels"), F.col("n_segments")
 
     def covers(interval: Column) -> Column:
@@ -79,14 +79,20 @@ def _verdicts(visits: DataFrame, histories: DataFrame) -> DataFrame:
         return (interval["valid_from"] <= day) & ~has_ended
 
     probes = (
-        visits.where((F.size(labels) > 0) & day.isNotNull())
+        visits.select("visit", "visit.day")
+        .where((F.size(labels) > 0) & day.isNotNull())
         .withColumn("n_labels", F.explode(F.sequence(F.lit(1), F.size(labels))))
         .withColumn("n_segments", F.explode(F.sequence(F.lit(0), F.size(segments))))
         .withColumn("pattern", _pattern(_last(labels, n_labels), F.slice(segments, 1, n_segments)))
     )
+    in_force = (
+        probes.select("pattern", "day")
+        .distinct()
+        .join(histories, "pattern")
+        .select("pattern", "day", F.explode(F.filter("intervals", covers)).alias("verdict"))
+    )
     return (
-        probes.join(histories, "pattern")
-        .withColumn("verdict", F.explode(F.filter("intervals", covers)))
+        lookup(probes, in_force, ["pattern", "day"])
         .groupBy("visit")
         .agg(F.max_by("verdict", F.struct(n_labels, n_segments)).alias("verdict"))
     )
@@ -102,9 +108,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     longest host wins, and then the longest path, so an `allow` can make an exception to a `block`.
     Scheme, user, port, query, fragment and the case of the host play no part.
 
-    The as-of join matches each different site, path and day once, against one row per pattern, so a
-    busy host is neither piled up nor multiplied by its history. A URL of any length is compared as
-    deep as the list's deepest pattern. An entry holds on its first day, but not on the day it ends.
+    A pattern's history is searched once per day on which it is asked for, so a busy host is not
+    multiplied by its history. A URL of any length is compared as deep as the list's deepest
+    pattern. An entry holds on its first day, but not on the day it ends.
     Captures with a null URL or time are kept, repeated rows stay, and an empty list keeps all.
     """
     histories = (

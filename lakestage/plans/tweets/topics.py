@@ -1,11 +1,9 @@
 """What the tweets are about, by latent Dirichlet allocation over hashed terms."""
 
-from operator import itemgetter
-
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestage.functions.aggregates import concat_ordered
@@ -43,6 +41,20 @@ def _telling_terms(tweets: DataFrame, n_tweets: int) -> DataFrame:
     return telling.selectExpr("term", f"string(pmod(xxhash64(term), {_N_FEATURES})) AS feature")
 
 
+def _information(shared: DataFrame) -> float:
+    """The mutual information of tweet and topic: high if tweets are clear-cut and topics all used.
+
+    Spark's own likelihood would cost each tweet a pass over the whole vocabulary.
+    """
+
+    def entropy(share: Column) -> Column:
+        return -share * F.log(share)
+
+    each, share = shared.select(F.posexplode("shares").alias("topic", "share")), F.col("share")
+    gains = each.groupBy("topic").agg((entropy(F.avg(share)) - F.avg(entropy(share))).alias("gain"))
+    return gains.agg(F.sum("gain")).first()[0]
+
+
 def _with_topic_shares(bags: DataFrame, in_use: list[str], n_topics: int, seed: int) -> DataFrame:
     """Bags of `hashed` terms with their `shares` of each topic.
 
@@ -52,7 +64,7 @@ def _with_topic_shares(bags: DataFrame, in_use: list[str], n_topics: int, seed:
         return bags.withColumn("shares", F.lit([0.0]))
     counted = CountVectorizerModel.from_vocabulary(in_use, "hashed", "features").transform(bags)
 
-    def fit(start: int) -> tuple[float, LDAModel]:
+    def fit(start: int) -> DataFrame:
         model = LDA(
             k=n_topics,
             seed=seed + start,
@@ -64,10 +76,10 @@ def _with_topic_shares(bags: DataFrame, in_use: list[str], n_topics: int, seed:
             subsamplingRate=0.2,
             learningOffset=2.0,
         ).fit(counted)
-        return model.logLikelihood(counted), model
+        shares = vector_to_array("topicDistribution").alias("shares")
+        return cut_lineage(model.transform(counted).select("tweet_no", "terms", shares))
 
-    _, model = max(concurrently(bags.sparkSession, fit, range(_STARTS)), key=itemgetter(0))
-    return model.transform(counted).withColumn("shares", vector_to_array("topicDistribution"))
+    return max(concurrently(bags.sparkSession, fit, range(_STARTS)), key=_information)
 
 
 def _topic_names(scored: DataFrame, n_terms: int) -> DataFrame:

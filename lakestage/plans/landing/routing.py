@@ -58,7 +58,21 @@ def _raw_path() -> Column:
     return F.concat_ws("/", F.lit(RAW_ZONE), "zone", file_name("path")).alias("raw_path")
 
 
-def _store_from_table(files: DataFrame, new: DataFrame, measured: dict, lake: Lake) -> DataFrame:
+def _store_from_folder(files: DataFrame, landing: Folder, lake: Lake) -> DataFrame:
+    unrouted = files.join(lake.routed_files().read(), "path", "left_anti")
+    new, measured = cut_and_measure(unrouted, weight=total_weight())
+    return store_files(spread_files(new, weight=measured["weight"]), lake.raw, landing)
+
+
+def _store_from_table(files: DataFrame, lake: Lake) -> DataFrame:
+    new, measured = cut_and_measure(
+        files.select("path", "modified_at", "landed_path")
+        .join(lake.routed_files().read(), "path", "left_anti")
+        .groupBy("path")
+        .agg(F.min(F.struct("modified_at", "landed_path")).alias("first"), F.count("*").alias("n"))
+        .select("first.landed_path", "n"),
+        most_rivals=F.max("n"),
+    )
     if measured["n_rows"] <= MAX_BROADCAST_PATHS:
         digest = F.unhex(F.md5("landed_path"))
         wanted = F.broadcast(new.select(digest.alias("wanted")))
@@ -106,23 +120,13 @@ def route_files(
     landed = list_files(lake.spark, landing.required()) if is_folder else landing
     files = _routable(landed, feeds, subfolders)
 
-    listed = ["modified_at", "landed_path", "zone", *(["n_bytes"] if is_folder else [])]
-    new, measured = cut_and_measure(
-        files.select("path", *listed)
-        .join(ledger.read(), "path", "left_anti")
-        .groupBy("path")
-        .agg(F.min(F.struct(*listed)).alias("first"), F.count("*").alias("n_rivals"))
-        .select("path", "first.*", "n_rivals"),
-        most_rivals=F.max("n_rivals"),
-        **({"weight": total_weight()} if is_folder else {}),
-    )
-    if measured["n_rows"]:
-        if is_folder:
-            stored = store_files(spread_files(new, weight=measured["weight"]), lake.raw, landing)
-        else:
-            stored = _store_from_table(files, new, measured, lake)
-        ledger.append(stored.withColumn("delivery", F.lit(delivery).cast("long")))
-    if delivery > 1 or (measured["most_rivals"] or 0) > 1:
+    may_clash = subfolders or ledger.version > 0
+    if is_folder:
+        stored = _store_from_folder(files, landing, lake)
+    else:
+        stored = _store_from_table(files, lake) if may_clash else store_files(files, lake.raw)
+    ledger.append(stored.withColumn("delivery", F.lit(delivery).cast("long")))
+    if may_clash:
         _record_redeliveries(files, landing, lake)
     return ledger.read().where(F.col("delivery") == delivery)
 

@@ -12,6 +12,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
@@ -36,14 +37,29 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
 
 
 class Folder:
-    """A folder, named by a fully qualified Hadoop URI. It need not exist yet."""
+    """A folder, named by a fully qualified Hadoop URI. It need not exist yet.
+
+    Arrow connects at the first access to a file. A folder that only Spark reads and writes can
+    therefore be on any storage that Spark reaches.
+    """
 
     def __init__(self, uri: str):
         self.uri = uri.rstrip("/")
+
+    @cached_property
+    def _in_arrow(self) -> tuple[fs.FileSystem, str]:
         scheme, host, path = _URI.fullmatch(self.uri).group("scheme", "host", "path")
         root_uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host or ''}/"
-        self._fs, root = fs.FileSystem.from_uri(root_uri)
-        self._path = root.rstrip("/") + path
+        storage, root = fs.FileSystem.from_uri(root_uri)
+        return storage, root.rstrip("/") + path
+
+    @property
+    def _fs(self) -> fs.FileSystem:
+        return self._in_arrow[0]
+
+    @property
+    def _path(self) -> str:
+        return self._in_arrow[1]
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> Folder:
@@ -106,7 +122,8 @@ class ScratchFolder(Folder):
 
     def discard(self) -> None:
         """Remove the folder with all that was written to it."""
-        self._fs.delete_dir(self._path)
+        storage, hadoop_path = _in_hadoop(SparkSession.active(), self.uri)
+        storage.delete(hadoop_path, True)
 
 
 def publish_once(spark: SparkSession, folder: Folder, name: str, content: bytes) -> bool:

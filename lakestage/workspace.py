@@ -33,7 +33,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     in_use = context.getCheckpointDir()
     path = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not path:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
         path = tempfile.mkdtemp(prefix="lakestage-")
         atexit.register(shutil.rmtree, path, ignore_errors=True)

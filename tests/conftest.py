@@ -4,6 +4,7 @@ import pytest
 
 from lakestage.lake import Lake
 from lakestage.session import build_session
+from lakestage.workspace import CHECKPOINT_SETTING
 from tests import odd_tables
 from tests.support import write_tables
 
@@ -78,6 +79,19 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def hadoop_only_shared_folder(spark, configure, tmp_path_factory):
+    """Puts the shared folder behind a scheme that Arrow lacks, and gives its local path."""
+    folder = tmp_path_factory.mktemp("mounted")
+    mount = f"fs.viewfs.mounttable.{folder.name}.link./shared"
+    spark._jsc.hadoopConfiguration().set(mount, folder.as_uri())
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False})
+    earlier = spark.conf.get(CHECKPOINT_SETTING)
+    spark.conf.set(CHECKPOINT_SETTING, f"viewfs://{folder.name}/shared")
+    yield folder
+    spark.conf.set(CHECKPOINT_SETTING, earlier)
+
+
 @pytest.fixture
 def eager_skew_splitting(configure):
     """Makes Spark treat small joins as it would treat large, skewed ones."""

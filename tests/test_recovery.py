@@ -60,21 +60,23 @@ def test_snapshot_lies_in_the_shared_folder_until_its_block_ends(spark):
     assert not folder.exists()
 
 
-def test_checkpoints_follow_the_setting_of_the_session(spark, tmp_path, configure):
-    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False})
-    earlier = spark.conf.get(workspace.CHECKPOINT_SETTING)
-    spark.conf.set(workspace.CHECKPOINT_SETTING, str(tmp_path))
-    try:
-        for _ in range(2):
-            workspace.cut_lineage(spark.range(3))
-    finally:
-        spark.conf.set(workspace.CHECKPOINT_SETTING, earlier)
-    (folder,) = tmp_path.iterdir()
+def test_checkpoints_follow_the_setting_of_the_session(spark, hadoop_only_shared_folder):
+    for _ in range(2):
+        workspace.cut_lineage(spark.range(3))
+    (folder,) = hadoop_only_shared_folder.iterdir()
     assert len(list(folder.iterdir())) == 2
 
 
-def test_cluster_gets_neither_a_local_folder_nor_an_embedded_database():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_snapshots_need_no_storage_access_beyond_sparks_own(spark, hadoop_only_shared_folder):
+    with workspace.Snapshot.of(spark.range(3)) as snapshot:
+        assert snapshot.rows.count() == 3
+        assert len(list(hadoop_only_shared_folder.glob("snapshot-*"))) == 1
+    assert not list(hadoop_only_shared_folder.glob("snapshot-*"))
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_cluster_gets_neither_a_local_folder_nor_an_embedded_database(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     session = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(ValueError, match=workspace.CHECKPOINT_SETTING):
         workspace.shared_folder(session)

@@ -20,7 +20,7 @@ from lakestage.workspace import cut_and_measure
 # A real folder, or a table of its files with `path`, `modified_at` and `content`.
 Landing = Folder | DataFrame
 
-# Up to this many new files have the 16-byte digests of their paths broadcast.
+# Up to this many files have the 16-byte digests of their paths broadcast.
 MAX_BROADCAST_PATHS = 1_000_000
 
 
@@ -64,22 +64,29 @@ def _store_from_folder(files: DataFrame, landing: Folder, lake: Lake) -> DataFra
     return store_files(spread_files(new, weight=measured["weight"]), lake.raw, landing)
 
 
+def _matched_in_place(files: DataFrame, few: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on `landed_path` that leaves `files` where they are."""
+    digest = F.unhex(F.md5("landed_path"))
+    return files.join(F.broadcast(few.select(digest.alias("named"))), digest == F.col("named"), how)
+
+
 def _store_from_table(files: DataFrame, lake: Lake) -> DataFrame:
     new, measured = cut_and_measure(
         files.select("path", "modified_at", "landed_path")
         .join(lake.routed_files().read(), "path", "left_anti")
         .groupBy("path")
         .agg(F.min(F.struct("modified_at", "landed_path")).alias("first"), F.count("*").alias("n"))
-        .select("first.landed_path", "n"),
-        most_rivals=F.max("n"),
+        .select("path", "first.landed_path", "n"),
+        n_losers=F.sum(F.col("n") - 1),
     )
     if measured["n_rows"] <= MAX_BROADCAST_PATHS:
-        digest = F.unhex(F.md5("landed_path"))
-        wanted = F.broadcast(new.select(digest.alias("wanted")))
-        return store_files(files.join(wanted, digest == F.col("wanted"), "left_semi"), lake.raw)
-    if measured["most_rivals"] == 1:
-        # Storing never overwrites, so all files may be offered and the new ones picked out after.
-        return store_files(files, lake.raw).join(new, "landed_path", "left_semi")
+        return store_files(_matched_in_place(files, new, "left_semi"), lake.raw)
+    if measured["n_losers"] <= MAX_BROADCAST_PATHS:
+        rivals = files.select("path", "landed_path").join(new, "path", "left_semi")
+        losers = rivals.join(new, "landed_path", "left_anti")
+        # Storing never overwrites, so known files may be offered and the new ones picked out after.
+        offered = _matched_in_place(files, losers, "left_anti")
+        return store_files(offered, lake.raw).join(new, "landed_path", "left_semi")
     return store_files(files.join(new, "landed_path", "left_semi"), lake.raw)
 
 

@@ -85,12 +85,11 @@ def test_changed_file_in_a_real_folder_is_reported_once(spark, tmp_path, new_lak
     assert files_in(lake.raw / "txt") == {"a.txt": b"first"}
 
 
-@pytest.mark.parametrize("max_paths", [0, 10])
-def test_second_delivery_shuffles_no_content(spark, new_lake, configure, monkeypatch, max_paths):
+@pytest.fixture
+def shuffled(spark, configure, monkeypatch):
+    """The columns of every exchange on the way into a stored table, with no automatic broadcast."""
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    monkeypatch.setattr(routing, "MAX_BROADCAST_PATHS", max_paths)
-    lake, append, shuffled = new_lake(), StoredTable.append, []
-    route_files(spark.createDataFrame([("a.txt", NOON, b"first")], LANDED_FILES), lake)
+    append, shuffled = StoredTable.append, []
 
     def append_noting_shuffles(table, rows):
         plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
@@ -98,6 +97,14 @@ def test_second_delivery_shuffles_no_content(spark, new_lake, configure, monkeyp
         return append(table, rows)
 
     monkeypatch.setattr(StoredTable, "append", append_noting_shuffles)
+    return shuffled
+
+
+@pytest.mark.parametrize("max_paths", [0, 10])
+def test_second_delivery_shuffles_no_content(spark, new_lake, shuffled, monkeypatch, max_paths):
+    monkeypatch.setattr(routing, "MAX_BROADCAST_PATHS", max_paths)
+    lake = new_lake()
+    route_files(spark.createDataFrame([("a.txt", NOON, b"first")], LANDED_FILES), lake)
     second = [("a.txt", NOON, b"other"), ("b.txt", NOON, b"new")]
     stored = route_files(spark.createDataFrame(second, LANDED_FILES), lake)
 
@@ -107,6 +114,18 @@ def test_second_delivery_shuffles_no_content(spark, new_lake, configure, monkeyp
     assert files_in(lake.raw / "txt") == {"a.txt": b"first", "b.txt": b"new"}
 
 
+def test_many_new_files_with_few_rivals_shuffle_no_content(spark, new_lake, shuffled, monkeypatch):
+    monkeypatch.setattr(routing, "MAX_BROADCAST_PATHS", 1)
+    lake, later = new_lake(), NOON.replace(hour=13)
+    files = [("a.txt", later, b"late"), ("x/a.txt", NOON, b"early"), ("b.txt", NOON, b"alone")]
+
+    stored = route_files(spark.createDataFrame(files, LANDED_FILES), lake, subfolders=True)
+
+    assert shuffled and not any("content" in columns for columns in shuffled)
+    assert_same_rows(stored.select("landed_path"), [("x/a.txt",), ("b.txt",)])
+    assert files_in(lake.raw / "txt") == {"a.txt": b"early", "b.txt": b"alone"}
+
+
 @pytest.mark.parametrize("max_paths", [0, 10])
 def test_files_in_subfolders_compete_for_their_names(spark, new_lake, monkeypatch, max_paths):
     monkeypatch.setattr(routing, "MAX_BROADCAST_PATHS", max_paths)

@@ -21,6 +21,7 @@ from lakestage.llm.personal_candidates import (
     pattern_spans,
     span_features,
 )
+from lakestage.llm.sampling import training_sample
 from lakestage.llm.spans import Span, found_spans, redacted
 from lakestage.operators.tasks import Record, map_batches
 from lakestage.workspace import Snapshot
@@ -90,8 +91,7 @@ def fit_personal_data_model(
     schema = StructType.fromDDL("kind string, features array<int>, is_positive boolean, draw long")
     is_held_out = F.pmod("draw", F.lit(4)) == 0
     with Snapshot.of(map_batches(texts, _labelled_candidates, schema)) as candidates:
-        training = candidates.rows.where(~is_held_out).orderBy("draw", "features")
-        sample = training.limit(sample_rows).toArrow()
+        sample = training_sample(candidates.rows.where(~is_held_out), sample_rows)
         features = _matrix(sample["features"].combine_chunks())
         trees = BoostedTrees.fit(features, sample["is_positive"].to_numpy())
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakestage.llm.arrays import text_function
 from lakestage.llm.calibration import calibrate
 from lakestage.llm.isolation_forest import IsolationForest
+from lakestage.llm.sampling import training_sample
 from lakestage.llm.text_statistics import STATISTICS, count_statistics, text_statistics
 from lakestage.operators.joins import lookup
 from lakestage.workspace import Snapshot
@@ -19,7 +20,6 @@ MAX_REPEAT_PERCENT = 50
 SAMPLE_ROWS = 20_000
 # For a corpus without both good and bad labelled rows to calibrate on.
 DEFAULT_THRESHOLD = 0.72
-_DRAWS = 1 << 48
 
 
 def fails_hard_limits(statistics: Column | dict[str, np.ndarray]) -> Column | np.ndarray:
@@ -74,15 +74,6 @@ def measure(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", text_statistics(F.col("text")).alias("statistics"))
 
 
-def _sample(measured: DataFrame, n_rows: int) -> np.ndarray:
-    """The features of the same `n_rows` rows in the same order, however the table is laid out."""
-    draw = F.pmod(F.xxhash64("doc_id", "statistics"), F.lit(_DRAWS))
-    # Thinned first, so that the tasks together offer about twice the rows wanted, not each as many.
-    likely = measured.where(draw < _DRAWS * 2 * n_rows / max(measured.count(), 1))
-    chosen = likely.orderBy(draw, "statistics").limit(n_rows)
-    return _features(chosen.toArrow()["statistics"].combine_chunks())
-
-
 def fit_quality_model(
     measured: DataFrame,
     labels: DataFrame,
@@ -107,7 +98,9 @@ def fit_quality_model(
         n_bad = labelled.metrics["n_bad"]
         n_good = labelled.metrics["n_rows"] - n_bad
         unlabelled = lookup(passing, verdicts, ["doc_id"], "left_anti")
-        points = _sample(labelled.rows.where("NOT is_bad") if n_good else unlabelled, sample_rows)
+        ordinary = labelled.rows.where("NOT is_bad") if n_good else unlabelled
+        sample = training_sample(ordinary.select("doc_id", "statistics"), sample_rows)
+        points = _features(sample["statistics"].combine_chunks())
         model = QualityModel(IsolationForest.fit(points) if len(points) else None)
         if not (n_good and n_bad):
             return model

@@ -108,15 +108,22 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int)
 def place_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 20_000) -> DataFrame:
     """`pieces` with a `sequence_id` and an `offset` in it, which replace columns of those names.
 
-    The pieces are dealt in turn into pools of about `pool_pieces`, so no key can make a pool large
-    and all pools get the same mix of lengths. Each is packed by one task, at the cost of about one
+    A piece of the full `capacity` is a sequence by itself, with an odd id, and is not shuffled. The
+    others are dealt in turn into pools of about `pool_pieces`, so no key can make a pool large and
+    all pools get the same mix of lengths. Each is packed by one task, at the cost of about one
     partly filled sequence. A `length` that is null or not from 1 to `capacity` is an error.
     """
-    is_valid = F.col("length").between(1, capacity)
-    stored = Snapshot.of(pieces.drop(*_PLACE), n_valid=F.count_if(is_valid))
+    is_valid, is_full = F.col("length").between(1, capacity), F.col("length") == capacity
+    # Numbered before they are stored, so that a task which runs again gives the same ids.
+    own_sequence = F.when(is_full, 2 * F.monotonically_increasing_id() + 1)
+    stored = Snapshot.of(
+        pieces.drop(*_PLACE).withColumn("sequence_id", own_sequence),
+        n_valid=F.count_if(is_valid),
+        n_pooled=F.count_if(~is_full),
+    )
     if stored.metrics["n_valid"] != stored.metrics["n_rows"]:
         raise ValueError(f"Every length must be from 1 to {capacity}.")
-    n_pools = max(math.ceil(stored.metrics["n_rows"] / pool_pieces), 1)
+    n_pools = max(math.ceil(stored.metrics["n_pooled"] / pool_pieces), 1)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (batches := list(batches)):
@@ -125,7 +132,7 @@ def place_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 20_000) ->
         pool = pool.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
         slots = []
         for number, held in enumerate(best_two_fit(pool["length"].to_numpy(), capacity)):
-            sequence_id, offset = number * n_pools + TaskContext.get().partitionId(), 0
+            sequence_id, offset = 2 * (number * n_pools + TaskContext.get().partitionId()), 0
             for length in held:
                 slots.append((length, sequence_id, offset))
                 offset += length
@@ -134,8 +141,10 @@ def place_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 20_000) ->
             pool = pool.append_column(name, pa.array(values))
         yield from pool.to_batches(2048)
 
-    schema = StructType([*stored.rows.schema, *(StructField(name, LongType()) for name in _PLACE)])
-    return stored.rows.repartition(n_pools).mapInArrow(pack, schema)
+    full = stored.rows.where(is_full).withColumn("offset", F.lit(0).cast("long"))
+    pooled = stored.rows.where(~is_full).drop("sequence_id")
+    schema = StructType([*pooled.schema, *(StructField(name, LongType()) for name in _PLACE)])
+    return pooled.repartition(n_pools).mapInArrow(pack, schema).unionByName(full)
 
 
 def pack_documents(

@@ -72,6 +72,11 @@ def test_identical_rows_are_spread_over_pools(spark):
         place_pieces(pieces, capacity=0)
 
 
+def test_full_pieces_take_no_room_in_the_pools(spark):
+    pieces = spark.range(1_000).selectExpr("7 doc_id", "0 piece", "IF(id % 10 = 0, 5, 500) length")
+    assert _fills(place_pieces(pieces, capacity=500, pool_pieces=100), 500) == [500] * 901
+
+
 def test_no_rows(no_docs):
     assert tuples(pack_documents(no_docs, jobs.default_tokenizer(), jobs.END_ID, 500)) == []
 

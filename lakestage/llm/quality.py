@@ -20,6 +20,8 @@ MAX_REPEAT_PERCENT = 50
 SAMPLE_ROWS = 20_000
 # For a corpus without both good and bad labelled rows to calibrate on.
 DEFAULT_THRESHOLD = 0.72
+# One long a row: about 64 MB as a hash table.
+_MAX_BROADCAST_LABELS = 2_000_000
 
 
 def fails_hard_limits(statistics: Column | dict[str, np.ndarray]) -> Column | np.ndarray:
@@ -112,6 +114,26 @@ def fit_quality_model(
         return QualityModel(model.forest, calibrate(scored, false_rejection_cost)["anomaly"])
 
 
+def fit_on_documents(
+    docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS
+) -> QualityModel:
+    """The model of `fit_quality_model`, from the labelled texts alone where those are enough.
+
+    The whole corpus is measured only if no good label applies, or if the labelled ids are too many
+    to broadcast. The model is the same either way, and the texts are never shuffled.
+    """
+
+    def fit(some: DataFrame) -> QualityModel:
+        with Snapshot.of(measure(some)) as measured:
+            return fit_quality_model(measured.rows, labels, sample_rows)
+
+    labelled_ids = labels.select("doc_id", "quality").dropna().select("doc_id")
+    if labelled_ids.count() > _MAX_BROADCAST_LABELS:
+        return fit(docs)
+    model = fit(docs.join(F.broadcast(labelled_ids), "doc_id", "left_semi"))
+    return model if model.forest else fit(docs)
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Per row: `doc_id`, its statistics, `base_failed`, `anomaly`, `kept` and `threshold`.
 

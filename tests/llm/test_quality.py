@@ -3,10 +3,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from lakestage.llm import jobs
+from lakestage.llm import jobs, quality
 from lakestage.llm.calibration import calibrate
 from lakestage.llm.isolation_forest import IsolationForest
-from lakestage.llm.quality import judge_quality
+from lakestage.llm.quality import drop_low_quality, fit_on_documents, judge_quality
 from tests.llm.corpus import Doc, as_frame, prose, words
 from tests.support import assert_same_rows, tuples
 
@@ -60,6 +60,24 @@ def test_odd_rows(spark, odd_rows, labels):
     assert kept >= {4, 5, 92, None, *range(10, 50)} and not kept & {0, 1, 2, 7, 90, 91}
 
 
+@pytest.mark.parametrize(
+    ("good_ids", "max_labels"),
+    [(range(10, 30), 100), (range(10, 30), 0), ([1], 100)],
+    ids=["few labels", "many labels", "no usable good label"],
+)
+def test_filter_keeps_what_the_report_keeps(spark, odd_rows, monkeypatch, good_ids, max_labels):
+    monkeypatch.setattr(quality, "_MAX_BROADCAST_LABELS", max_labels)
+    # Deliberately corrupted text, made up for the test.
+    docs = as_frame(spark, [*odd_rows, Doc(90, "$$$ ".join(words(prose(90, 200))).upper())])
+    labels = spark.createDataFrame([(90, 0), (31, None), *((n, 1) for n in good_ids)], LABELS)
+
+    model, judged = fit_on_documents(docs, labels), judge_quality(docs, labels)
+
+    assert model.forest and model.threshold == judged.first().threshold
+    expected = tuples(judged.where("kept").select("doc_id"))
+    assert_same_rows(drop_low_quality(docs, model).select("doc_id"), expected)
+
+
 def test_no_rows(spark, no_docs):
     assert tuples(judge_quality(no_docs, spark.createDataFrame([], LABELS))) == []
 

@@ -12,7 +12,7 @@ from lakestage.llm import jobs
 from lakestage.llm.mixing import mix_documents
 from lakestage.llm.near_duplicates import drop_near_duplicates
 from lakestage.llm.packing import pack_documents
-from lakestage.llm.quality import drop_low_quality, fit_quality_model, measure
+from lakestage.llm.quality import drop_low_quality, fit_on_documents
 from lakestage.llm.secrets import redact_secrets
 from lakestage.workspace import Snapshot, freeing_shuffles
 
@@ -22,9 +22,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Only the text decides, so repeated rows share one fate and nulls elsewhere do not matter.
     """
-    with Snapshot.of(measure(docs)) as measured:
-        model = fit_quality_model(measured.rows, jobs.read_labels(spark, sf_dir))
-    return drop_low_quality(docs, model)
+    return drop_low_quality(docs, fit_on_documents(docs, jobs.read_labels(spark, sf_dir)))
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

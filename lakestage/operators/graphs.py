@@ -14,7 +14,8 @@ from lakestage.workspace import Snapshot, cut_lineage
 
 # A hub leaves a pass with a very low hash. Keeping the hash lets it absorb all its neighbours.
 _PASSES_PER_HASH = 3
-_RANK_STEPS_PER_PASS = 9
+# Extrapolation settles the closed groups whose period divides this: pairs, triangles and any mesh.
+_RANK_STEPS_PER_PASS = 6
 
 
 def _relabelled(edges: DataFrame, leaders: DataFrame, end: str) -> DataFrame:
@@ -125,12 +126,29 @@ def _passed_on(links: DataFrame, state: DataFrame | None) -> DataFrame:
     received = gain = F.col("share")
     if state is not None:
         links = lookup(links, state.withColumnRenamed("node", "src"), ["src"], "left")
-        received, gain = F.expr("share * (1 + coalesce(received, 0))"), F.expr("share * gain")
+        received = F.expr("share * (1 + coalesce(received, 0))")
+        gain = F.expr("share * coalesce(gain, 0)")
     return links.groupBy(F.col("dst").alias("node")).agg(
         F.sum(received).alias("received"), F.sum(gain).alias("gain")
     )
 
 
+def _estimates(state: DataFrame, earlier: DataFrame | None, decay: float) -> DataFrame:
+    """Per `node`, `state` as it is (`plain`) and, if there is an `earlier` one, `extrapolated`.
+
+    The latter lacks the part of the error that has shrunk by exactly `decay` between the two.
+    """
+    figures = ("received", "gain")
+    plain = state.select("node", F.struct(*figures).alias("plain"))
+    if earlier is None:
+        return plain
+    limits = [
+        ((F.col("plain")[name] - decay * F.col(name)) / (1 - decay)).alias(name) for name in figures
+    ]
+    extrapolated = F.struct(*limits).alias("extrapolated")
+    return plain.join(earlier, "node").select("node", "plain", extrapolated)
+
+
 def page_rank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
@@ -140,6 +158,11 @@ def page_rank(
     only rescale the result (Del Corso, Gullí and Romani, 2005). The iteration therefore leaves them
     out and needs no global sum per step. It runs until the scores' summed error is provably below
     `tolerance`.
+
+    A group that no edge leaves, such as a mutual pair, would hold that up for over a hundred steps:
+    its error shrinks by just `damping` each time. Power extrapolation (Haveliwala et al., 2003)
+    cancels that error. Each pass goes on from the plain or the extrapolated scores, whichever are
+    provably closer.
     """
     senders = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     relays = senders.select(F.col("src").alias("dst"), F.lit(True).alias("is_relayed"))
@@ -148,16 +171,20 @@ def page_rank(
     links = Snapshot.of(weighted.select("src", "dst", share, "is_relayed"))
     relayed = links.rows.where("is_relayed")
 
-    n_nodes, snapshot, error = nodes.count(), None, float("inf")
+    n_nodes, state, snapshot, error = nodes.count(), None, None, float("inf")
     while error > tolerance * n_nodes:
-        state = snapshot and snapshot.rows
+        earlier = state
         for _ in range(_RANK_STEPS_PER_PASS):
             state = _passed_on(relayed, state)
-        snapshot = Snapshot.of(state, replacing=snapshot, gain=F.sum("gain"))
+        estimates = _estimates(state, earlier, damping**_RANK_STEPS_PER_PASS)
+        gains = {name: F.sum(F.abs(f"{name}.gain")) for name in estimates.columns[1:]}
+        snapshot = Snapshot.of(estimates, replacing=snapshot, **gains)
+        gain, closer = min((snapshot.metrics[name] or 0, name) for name in gains)
+        state = snapshot.rows.select("node", f"{closer}.*")
         # Each step gains at most `damping` times the last one's; rescaling can double the error.
-        error = 2 * (snapshot.metrics["gain"] or 0) * damping / (1 - damping)
+        error = 2 * gain * damping / (1 - damping)
 
-    scored = nodes.join(_passed_on(links.rows, snapshot.rows), "node", "left").select(
+    scored = nodes.join(_passed_on(links.rows, state), "node", "left").select(
         *nodes.columns, F.expr("1 + coalesce(received, 0)").alias("score")
     )
     final = Snapshot.of(scored, replacing=snapshot, total=F.sum("score"))

@@ -1,5 +1,6 @@
 import random
 from itertools import combinations, pairwise, product
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from lakestage.operators.ranking import top_rows
 from lakestage.operators.similarity import pairs_within_one_edit
 from lakestage.plans.tweets.duckdb_sql import MENTION_EDGES, POSTS
 from lakestage.plans.tweets.jobs import mention_rank
+from lakestage.workspace import Snapshot
 from tests.support import assert_same_rows, run_sql, tuples
 
 
@@ -139,6 +141,18 @@ def test_page_rank_with_a_closed_cycle_a_dead_end_and_a_lone_node(spark):
     _assert_page_rank(dict(tuples(ranked)), range(6), edges)
 
 
+def test_page_rank_settles_closed_pairs_and_triangles_in_two_passes(spark):
+    edges = [(0, 1, 1), (1, 0, 1), (2, 3, 1), (3, 4, 1), (4, 2, 1), (5, 0, 2), (5, 2, 1)]
+    frame = spark.createDataFrame(edges, "src long, dst long, weight long")
+
+    with patch.object(Snapshot, "of", wraps=Snapshot.of) as store:
+        ranked = page_rank(spark.range(6).toDF("node"), frame)
+
+    _assert_page_rank(dict(tuples(ranked)), range(6), edges)
+    # The links and the final scores are stored too.
+    assert store.call_count == 2 + 2
+
+
 def test_mention_rank(spark, tables_dir):
     edges = [row[:3] for row in tuples(run_sql(tables_dir, MENTION_EDGES))]
     mentioned = [dst for _, dst, _ in edges]

@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any, TypeVar
 
@@ -20,6 +21,9 @@ from lakestage.storage import Folder, ScratchFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The folders of the snapshots made so far within the innermost `Snapshot.of_work`.
+_work_folders: ContextVar[list[ScratchFolder]] = ContextVar("work_folders")
+
 T = TypeVar("T")
 R = TypeVar("R")
 
@@ -84,12 +88,31 @@ class Snapshot:
         """Write `rows`, computing `n_rows` and `metrics` on the way; then free `replacing`."""
         spark = rows.sparkSession
         folder = scratch_folder(spark, "snapshot")
+        _work_folders.get([]).append(folder)
         measured, observation = observed(rows, **metrics)
         measured.write.parquet(folder.uri)
         if replacing:
             replacing.folder.discard()
         return cls(spark.read.schema(rows.schema).parquet(folder.uri), observation.get, folder)
 
+    @classmethod
+    def of_work(cls, work: Callable[[], DataFrame], replacing: Snapshot | None = None) -> Snapshot:
+        """Write what `work` returns, then free the snapshots that it made, also if it fails.
+
+        An operator cannot free a snapshot that its lazy result still reads. Its caller can, here.
+        """
+        folders: list[ScratchFolder] = []
+        outer = _work_folders.set(folders)
+        try:
+            result = cls.of(work(), replacing)
+            folders.remove(result.folder)
+        finally:
+            _work_folders.reset(outer)
+            for folder in folders:
+                folder.discard()
+        _work_folders.get([]).append(result.folder)
+        return result
+
     def __enter__(self) -> Snapshot:
         return self
 

@@ -5,6 +5,8 @@ All but the last return the columns that they were given, extra ones included, w
 names. Texts of any length are processed whole, and no rows give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,10 +66,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is stored in the shared folder and read back."""
+    """Apply the stages to `documents`. Each result is stored in the shared folder and read back.
+
+    Once it is stored, the stage's working tables and the result before it are freed.
+    """
     docs, stored = jobs.read_documents(spark, sf_dir), None
     with freeing_shuffles(spark):
         for _, stage in STAGES:
-            stored = Snapshot.of(stage(spark, docs, sf_dir), replacing=stored)
+            stored = Snapshot.of_work(partial(stage, spark, docs, sf_dir), replacing=stored)
             docs = stored.rows
     return docs

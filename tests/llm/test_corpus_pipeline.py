@@ -40,13 +40,14 @@ def test_every_stage_takes_effect_on_odd_rows(spark, odd_rows, plain_ids, tmp_pa
     assert sum(results[-1]["length"].to_pylist()) == sum(len(plain_ids(row.text)) for row in mixed)
 
 
-def test_run_on_storage_that_only_spark_reaches(
+def test_run_leaves_one_table_on_storage_that_only_spark_reaches(
     spark, odd_docs, tmp_path, hadoop_only_shared_folder
 ):
     pq.write_table(odd_docs.toArrow(), table_path(tmp_path, "documents"))
     _write_labels(tmp_path, dict.fromkeys(range(10, 50), 1))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert tuples(packed) and {uri.partition(":")[0] for uri in packed.inputFiles()} == {"viewfs"}
+    assert len(list(hadoop_only_shared_folder.glob("snapshot-*"))) == 1
 
 
 def test_run_without_documents(spark, no_docs, tmp_path):

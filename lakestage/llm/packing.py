@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -105,13 +106,16 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int)
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(cut, _PIECES)
 
 
-def place_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 20_000) -> DataFrame:
+def place_pieces(
+    pieces: DataFrame, capacity: int, pool_pieces: int = 20_000, pool_tokens: int = 1 << 24
+) -> DataFrame:
     """`pieces` with a `sequence_id` and an `offset` in it, which replace columns of those names.
 
     A piece of the full `capacity` is a sequence by itself, with an odd id, and is not shuffled. The
-    others are dealt in turn into pools of about `pool_pieces`, so no key can make a pool large and
-    all pools get the same mix of lengths. Each is packed by one task, at the cost of about one
-    partly filled sequence. A `length` that is null or not from 1 to `capacity` is an error.
+    others are dealt in turn into pools of up to about `pool_pieces` and `pool_tokens`, so neither a
+    key nor long pieces can make a pool large, and all pools get the same mix of lengths. Each is
+    packed by one task, at the cost of about one partly filled sequence. A `length` that is null or
+    not from 1 to `capacity` is an error.
     """
     is_valid, is_full = F.col("length").between(1, capacity), F.col("length") == capacity
     # Numbered before they are stored, so that a task which runs again gives the same ids.
@@ -120,25 +124,28 @@ def place_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 20_000) ->
         pieces.drop(*_PLACE).withColumn("sequence_id", own_sequence),
         n_valid=F.count_if(is_valid),
         n_pooled=F.count_if(~is_full),
+        pooled_tokens=F.sum(F.when(~is_full, F.col("length"))),
     )
     if stored.metrics["n_valid"] != stored.metrics["n_rows"]:
+        stored.folder.discard()
         raise ValueError(f"Every length must be from 1 to {capacity}.")
-    n_pools = max(math.ceil(stored.metrics["n_pooled"] / pool_pieces), 1)
+    n_pooled, pooled_tokens = stored.metrics["n_pooled"], stored.metrics["pooled_tokens"] or 0
+    n_pools = math.ceil(max(n_pooled / pool_pieces, pooled_tokens / pool_tokens, 1))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (batches := list(batches)):
             return
-        pool = pa.Table.from_batches(batches)
-        pool = pool.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
-        slots = []
+        pool, slots = pa.Table.from_batches(batches), []
         for number, held in enumerate(best_two_fit(pool["length"].to_numpy(), capacity)):
             sequence_id, offset = 2 * (number * n_pools + TaskContext.get().partitionId()), 0
             for length in held:
                 slots.append((length, sequence_id, offset))
                 offset += length
-        # Sorted by length, the slots line up with the pool's rows.
+        # Each row takes the slot of its rank by length, so the ids need not be moved.
+        order = [(name, "ascending") for name in ("length", "doc_id", "piece")]
+        ranks = np.argsort(pc.sort_indices(pool, order).to_numpy())
         for name, values in zip(_PLACE, np.array(sorted(slots)).T[1:]):
-            pool = pool.append_column(name, pa.array(values))
+            pool = pool.append_column(name, pa.array(values[ranks]))
         yield from pool.to_batches(2048)
 
     full = stored.rows.where(is_full).withColumn("offset", F.lit(0).cast("long"))

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lakestage.llm import jobs
 from lakestage.llm.packing import assemble_sequences, best_two_fit, pack_documents, place_pieces
@@ -72,6 +73,14 @@ def test_identical_rows_are_spread_over_pools(spark):
         place_pieces(pieces, capacity=0)
 
 
+def test_long_pieces_make_smaller_pools(spark):
+    pieces = spark.range(1_000).selectExpr("id AS doc_id", "0 piece", "499 length")
+    placed = place_pieces(pieces, capacity=500, pool_tokens=50_000)
+    pools = placed.groupBy(F.spark_partition_id()).sum("length")
+    tokens = [n_tokens for _, n_tokens in tuples(pools)]
+    assert len(tokens) == 10 and sum(tokens) == 499_000 and max(tokens) <= 52_000
+
+
 def test_full_pieces_take_no_room_in_the_pools(spark):
     pieces = spark.range(1_000).selectExpr("7 doc_id", "0 piece", "IF(id % 10 = 0, 5, 500) length")
     assert _fills(place_pieces(pieces, capacity=500, pool_pieces=100), 500) == [500] * 901

@@ -8,8 +8,6 @@ from lakestage.workspace import CHECKPOINT_SETTING
 from tests import odd_tables
 from tests.support import write_tables
 
-_SHORT_QUERY_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,9 +16,8 @@ def spark(tmp_path_factory):
             # Four cores, and a second attempt for a task that fails.
             "spark.master": "local[4,2]",
             "spark.sql.shuffle.partitions": "4",
-            # Thousands of tiny queries share one JVM: keep little history, and compile quickly.
+            # Thousands of tiny queries share one JVM: give it room, and keep little history.
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": _SHORT_QUERY_JVM,
             "spark.sql.ui.retainedExecutions": "20",
             "spark.sql.ui.explainMode": "simple",
             "spark.ui.retainedJobs": "50",

@@ -3,6 +3,10 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given, extra ones included, whatever their
 names. Texts of any length are processed whole, and no rows give no rows.
+
+The stages share executors, whose memory outside the heap grows with every stage that hands Python
+large batches of text. So each stage makes the session's batches small. Since its result is lazy, a
+stage called on its own leaves that setting in place; `run` restores it.
 """
 
 from functools import partial
@@ -16,7 +20,7 @@ from lakestage.llm.near_duplicates import drop_near_duplicates
 from lakestage.llm.packing import pack_documents
 from lakestage.llm.quality import drop_low_quality, fit_on_documents
 from lakestage.llm.secrets import redact_secrets
-from lakestage.workspace import Snapshot, freeing_shuffles
+from lakestage.workspace import Snapshot, freeing_shuffles, keep_batches_small, small_batches
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,6 +28,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Only the text decides, so repeated rows share one fate and nulls elsewhere do not matter.
     """
+    keep_batches_small(spark)
     return drop_low_quality(docs, fit_on_documents(docs, jobs.read_labels(spark, sf_dir)))
 
 
@@ -32,11 +37,13 @@ def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Repeated rows are copies. Rows without words are like no other, and all stay.
     """
+    keep_batches_small(spark)
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Blank out credentials and count `n_chars` anew. Every row stays; a null text stays null."""
+    keep_batches_small(spark)
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -45,6 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null is a source of its own, rows without words go, and repeated rows each count.
     """
+    keep_batches_small(spark)
     return mix_documents(docs, jobs.RECIPE).select("document.*")
 
 
@@ -53,6 +61,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is just the end id. `assemble_sequences` joins the pieces up.
     """
+    keep_batches_small(spark)
     return pack_documents(docs, jobs.default_tokenizer(), jobs.END_ID, jobs.SEQUENCE_TOKENS)
 
 
@@ -71,7 +80,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Once it is stored, the stage's working tables and the result before it are freed.
     """
     docs, stored = jobs.read_documents(spark, sf_dir), None
-    with freeing_shuffles(spark):
+    with freeing_shuffles(spark), small_batches(spark):
         for _, stage in STAGES:
             stored = Snapshot.of_work(partial(stage, spark, docs, sf_dir), replacing=stored)
             docs = stored.rows

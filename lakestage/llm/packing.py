@@ -10,14 +10,17 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, NumericType, StructField, StructType
 
 from lakestage.llm.arrays import as_binaries, list_lengths, owners_of, ranges, whole_text
 from lakestage.llm.tokens import Encoder
-from lakestage.workspace import Snapshot
+from lakestage.operators.sizing import task_count
+from lakestage.workspace import Snapshot, small_batches
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PLACE = ("sequence_id", "offset")
+_RANKED_BY = ("length", "doc_id", "piece")
+_ROW = "_piece_row"
 
 
 class _Unpacked:
@@ -116,16 +119,24 @@ def place_pieces(
     key nor long pieces can make a pool large, and all pools get the same mix of lengths. Each is
     packed by one task, at the cost of about one partly filled sequence. A `length` that is null or
     not from 1 to `capacity` is an error.
+
+    A pool holds only `doc_id` and the numeric columns. The others, such as the ids, stay in Spark
+    and are joined to the places afterwards, so their size does not matter to the packing task.
     """
+    spark, pieces = pieces.sparkSession, pieces.drop(*_PLACE)
+    numeric = [column.name for column in pieces.schema if isinstance(column.dataType, NumericType)]
+    bulky = [name for name in pieces.columns if name not in (*numeric, *_RANKED_BY)]
     is_valid, is_full = F.col("length").between(1, capacity), F.col("length") == capacity
     # Numbered before they are stored, so that a task which runs again gives the same ids.
     own_sequence = F.when(is_full, 2 * F.monotonically_increasing_id() + 1)
-    stored = Snapshot.of(
-        pieces.drop(*_PLACE).withColumn("sequence_id", own_sequence),
-        n_valid=F.count_if(is_valid),
-        n_pooled=F.count_if(~is_full),
-        pooled_tokens=F.sum(F.when(~is_full, F.col("length"))),
-    )
+    numbered = pieces.withColumn(_ROW, F.monotonically_increasing_id()) if bulky else pieces
+    with small_batches(spark):
+        stored = Snapshot.of(
+            numbered.withColumn("sequence_id", own_sequence),
+            n_valid=F.count_if(is_valid),
+            n_pooled=F.count_if(~is_full),
+            pooled_tokens=F.sum(F.when(~is_full, F.col("length"))),
+        )
     if stored.metrics["n_valid"] != stored.metrics["n_rows"]:
         stored.folder.discard()
         raise ValueError(f"Every length must be from 1 to {capacity}.")
@@ -141,8 +152,8 @@ def place_pieces(
             for length in held:
                 slots.append((length, sequence_id, offset))
                 offset += length
-        # Each row takes the slot of its rank by length, so the ids need not be moved.
-        order = [(name, "ascending") for name in ("length", "doc_id", "piece")]
+        # Each row takes the slot of its rank by length.
+        order = [(name, "ascending") for name in _RANKED_BY]
         ranks = np.argsort(pc.sort_indices(pool, order).to_numpy())
         for name, values in zip(_PLACE, np.array(sorted(slots)).T[1:]):
             pool = pool.append_column(name, pa.array(values[ranks]))
@@ -150,8 +161,15 @@ def place_pieces(
 
     full = stored.rows.where(is_full).withColumn("offset", F.lit(0).cast("long"))
     pooled = stored.rows.where(~is_full).drop("sequence_id")
-    schema = StructType([*pooled.schema, *(StructField(name, LongType()) for name in _PLACE)])
-    return pooled.repartition(n_pools).mapInArrow(pack, schema).unionByName(full)
+    slim = pooled.drop(*bulky)
+    schema = StructType([*slim.schema, *(StructField(name, LongType()) for name in _PLACE)])
+    placed = slim.repartition(n_pools).mapInArrow(pack, schema)
+    if bulky:
+        n_tasks = task_count(spark, pooled_tokens)
+        # Hashing the places lets the wide rows stream through the join without being sorted.
+        places = placed.select(_ROW, *_PLACE).repartition(n_tasks, _ROW).hint("shuffle_hash")
+        placed = pooled.repartition(n_tasks, _ROW).join(places, _ROW)
+    return placed.unionByName(full).drop(_ROW)
 
 
 def pack_documents(

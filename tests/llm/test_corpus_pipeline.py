@@ -55,3 +55,17 @@ def test_run_without_documents(spark, no_docs, tmp_path):
     _write_labels(tmp_path, {})
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert "sequence_id" in packed.columns and tuples(packed) == []
+
+
+def test_a_lazy_stage_hands_python_a_few_megabytes_at_a_time(spark, configure):
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "64m"})
+    docs = spark.range(0, 100, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 20000) text")
+
+    def measure(batches):
+        for batch in batches:
+            yield batch.drop_columns("text").append_column("held", [batch.nbytes] * len(batch))
+
+    masked = corpus_pipeline.mask_secrets(spark, docs, "").select("doc_id", "text")
+    held = masked.mapInArrow(measure, "doc_id long, held long").toArrow()["held"].to_pylist()
+
+    assert len(held) == 100 and max(held) < 3 << 20

@@ -86,6 +86,39 @@ def test_full_pieces_take_no_room_in_the_pools(spark):
     assert _fills(place_pieces(pieces, capacity=500, pool_pieces=100), 500) == [500] * 901
 
 
+def test_ids_stay_out_of_the_pools_and_with_their_own_pieces(spark, capsys):
+    pieces = spark.range(1_000).selectExpr(
+        "NULLIF(id % 3, 0) doc_id", "0 piece", "200 + id % 7 * 50 length", "binary(hex(id)) ids"
+    )
+    pieces = pieces.union(pieces)
+
+    placed = place_pieces(pieces, capacity=500, pool_pieces=500)
+
+    placed.explain()
+    [packing] = [step for step in capsys.readouterr().out.splitlines() if "MapInArrow" in step]
+    assert "length#" in packing and "ids#" not in packing
+    placed = placed.toArrow()
+    assert placed.column_names == [*pieces.columns, "sequence_id", "offset"]
+    assert_same_rows(tuples(placed.select(pieces.columns)), tuples(pieces))
+    assert sum(_fills(placed, 500)) == sum(placed["length"].to_pylist())
+
+
+def test_pieces_are_made_from_a_few_megabytes_of_text_at_a_time(spark, configure):
+    def cut(batches):
+        for batch in batches:
+            yield batch.drop_columns("text").append_column("held", [batch.nbytes] * len(batch))
+
+    docs = spark.range(0, 200, 1, 1).selectExpr("id AS doc_id", "repeat('a', 100000) text")
+    pieces = docs.mapInArrow(cut, "doc_id long, held long").selectExpr("*", "0 piece", "1 length")
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    configure({setting: "64m"})
+
+    held = place_pieces(pieces, capacity=500).toArrow()["held"].to_pylist()
+
+    assert len(held) == 200 and max(held) < 3 << 20
+    assert spark.conf.get(setting) == "64m"
+
+
 def test_no_rows(no_docs):
     assert tuples(pack_documents(no_docs, jobs.default_tokenizer(), jobs.END_ID, 500)) == []
 

@@ -1,7 +1,6 @@
 """Python inside tasks, for the work that no Spark function does: file access and decoding."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
 from typing import Any
 
 import pyarrow as pa
@@ -14,7 +13,9 @@ import lakestage
 
 Record = dict[str, Any]
 
-_OUTPUT_BATCH_ROWS = 256
+# About what a task holds as Python objects at a time. A larger row is still held whole.
+_HELD_ROWS = 256
+_HELD_BYTES = 1 << 20
 
 
 def ship_package() -> None:
@@ -25,6 +26,28 @@ def ship_package() -> None:
 ship_package()
 
 
+def _records(batch: pa.RecordBatch) -> Iterator[Record]:
+    """The rows of a batch, copied out of it a few at a time."""
+    if len(batch) > _HELD_ROWS or (len(batch) > 1 and batch.nbytes > _HELD_BYTES):
+        yield from _records(batch[: len(batch) // 2])
+        yield from _records(batch[len(batch) // 2 :])
+    else:
+        yield from batch.to_pylist()
+
+
+def _batches(records: Iterable[Record], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Hand rows on a few at a time. Their texts and bytes count, also those not in `schema`."""
+    held, n_bytes = [], 0
+    for record in records:
+        held.append(record)
+        n_bytes += sum(len(value) for value in record.values() if isinstance(value, bytes | str))
+        if len(held) == _HELD_ROWS or n_bytes >= _HELD_BYTES:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+
 def map_batches(
     rows: DataFrame,
     task: Callable[[Iterator[pa.RecordBatch]], Iterable[Record]],
@@ -32,18 +55,13 @@ def map_batches(
 ) -> DataFrame:
     """Run `task` on the Arrow batches of each partition. It yields rows as dictionaries."""
     arrow_schema = to_arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in batched(task(batches), _OUTPUT_BATCH_ROWS):
-            yield pa.RecordBatch.from_pylist(list(records), arrow_schema)
-
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(lambda batches: _batches(task(batches), arrow_schema), schema)
 
 
 def map_files(files: DataFrame, step: Callable[[Record], Record], schema: StructType) -> DataFrame:
     """Run `step` on each row, which stands for one file. Columns it leaves out are copied."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
-        return (file | step(file) for batch in batches for file in batch.to_pylist())
+        return (file | step(file) for batch in batches for file in _records(batch))
 
     return map_batches(files, task, schema)

@@ -7,7 +7,7 @@ from lakestage.lake import Lake
 from lakestage.plans.landing import inspection, routing
 from lakestage.sources import documents
 from lakestage.sources.tables import read_lines, read_table
-from lakestage.workspace import cut_lineage
+from lakestage.workspace import cut_lineage, small_batches
 
 
 def _landed_feed(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
@@ -32,7 +32,8 @@ def decode_report_tables(
     """Decode landed reports into ordered table rows, setting unreadable documents aside."""
     lake = lake or Lake.scratch(spark)
     files = _landed_feed(spark, tables_dir, REPORTS)
-    decoded = cut_lineage(decoder(files, pages))
+    with small_batches(spark):
+        decoded = cut_lineage(decoder(files, pages))
     lake.rejected_files(REPORTS).insert_absent(documents.unreadable_documents(decoded))
     return documents.document_rows(decoded)
 

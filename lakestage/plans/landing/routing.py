@@ -15,7 +15,7 @@ from lakestage.operators.joins import lookup
 from lakestage.sinks.raw_zone import checksums, store_files
 from lakestage.sources.folders import list_files, spread_files, total_weight
 from lakestage.storage import Folder
-from lakestage.workspace import cut_and_measure
+from lakestage.workspace import cut_and_measure, small_batches
 
 # A real folder, or a table of its files with `path`, `modified_at` and `content`.
 Landing = Folder | DataFrame
@@ -132,7 +132,8 @@ def route_files(
         stored = _store_from_folder(files, landing, lake)
     else:
         stored = _store_from_table(files, lake) if may_clash else store_files(files, lake.raw)
-    ledger.append(stored.withColumn("delivery", F.lit(delivery).cast("long")))
+    with small_batches(lake.spark):
+        ledger.append(stored.withColumn("delivery", F.lit(delivery).cast("long")))
     if may_clash:
         _record_redeliveries(files, landing, lake)
     return ledger.read().where(F.col("delivery") == delivery)

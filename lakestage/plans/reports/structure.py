@@ -20,7 +20,7 @@ from lakestage.operators.records import by_position, check_types, fold_records
 from lakestage.sinks.csv_files import write_per_source
 from lakestage.sources import documents
 from lakestage.storage import Folder
-from lakestage.workspace import cut_lineage
+from lakestage.workspace import cut_lineage, small_batches
 
 COVER_TABLE, WRAPPED_TABLE, CONTINUED_TABLE = 0, 1, 2
 
@@ -190,7 +190,8 @@ def subsidiary_rows(
 
 def structure_reports(files: DataFrame, decoder: documents.Decoder) -> tuple[DataFrame, DataFrame]:
     """Decode each file once; return the subsidiary rows and the rejected files with a reason."""
-    decoded = cut_lineage(decoder(files, documents.REPORT_PAGES))
+    with small_batches(files.sparkSession):
+        decoded = cut_lineage(decoder(files, documents.REPORT_PAGES))
     malformed = rejected_documents(decoded_statuses(decoded))
     rejected = documents.unreadable_documents(decoded).unionByName(malformed)
     return subsidiary_rows(documents.document_rows(decoded)), rejected
